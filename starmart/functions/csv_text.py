@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 # The field syntax of RFC 4180. Possessive quantifiers keep matching linear on long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_LINE_END = r"\r?\n"
-_WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
+_WHOLE_NUMBER_PER_LINE = r"\A(?:-?[0-9]++(?:\.0++)?(?:\n|\z))*+\z"
 
 
 def split_lines(text: Column) -> Column:
     """The lines of ``text``, empty ones included, without their LF or CRLF."""
-    return F.split(text, _LINE_END)
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def first_line(text: Column) -> Column:
     """The header line of ``text``."""
-    return F.get(F.split(text, _LINE_END, 2), 0)
+    return F.substring_index(F.substring_index(text, "\r\n", 1), "\n", 1)
 
 
 def split_fields(line: Column) -> Column:
@@ -32,9 +31,13 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def whole_number(field: Column) -> Column:
-    """The 64-bit value of a field such as ``7``, ``007`` or ``-7.0``; null for anything else."""
-    return F.when(field.rlike(_WHOLE_NUMBER), F.substring_index(field, ".", 1).try_cast("bigint"))
+def whole_numbers(fields: Column) -> Column:
+    """The values of a list of fields such as ``7``, ``007`` or ``-7.0``, or null if one is anything else.
+
+    A null field stays null, and a number that needs more than 64 bits becomes null.
+    """
+    all_whole = F.array_join(fields, "\n").rlike(_WHOLE_NUMBER_PER_LINE)
+    return F.when(all_whole, F.transform(fields, lambda field: F.substring_index(field, ".", 1).try_cast("bigint")))
 
 
 def _unquote(field: Column) -> Column:

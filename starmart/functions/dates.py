@@ -17,10 +17,10 @@ def strict_date(name: str = "tanggal") -> Column:
     positions shuts those out at a fraction of the cost of a regular expression.
     """
     text = quoted(name)
+    eighth, tenth = (f"substr(binary({text}), {position}, 1)" for position in (8, 10))
     return F.expr(
-        f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
-                  AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
-                  AND substr({text}, 10, 1) >= '0' AND substr({text}, 10, 1) <= '9'
+        f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001' AND instr({text}, '-') = 5
+                  AND {eighth} = binary('-') AND {tenth} >= binary('0') AND {tenth} <= binary('9')
             THEN try_cast({text} AS DATE) END"""
     )
 

@@ -1,18 +1,21 @@
-"""Strict reading of JSON text through Spark's variant type."""
+"""Strict reading of JSON text.
+
+Spark's parsers stop after the first JSON value and would accept a page of HTML behind it. A text is
+therefore parsed as the first element of a list whose second element is a *seal*, a hash of the text.
+The seal is only found in its place if the text is exactly one well-formed value.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where :func:`parse_sealed` puts the document.
 DOCUMENT_ROOT = "$[0]"
-_INTEGER = r"\A-?[0-9]++\z"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
-def parse_sealed(text: Column) -> Column:
-    """Parse ``[text, seal]``, which puts the document at ``DOCUMENT_ROOT``.
 
-    Spark stops reading after the first JSON value and would accept a page of HTML behind it. The
-    seal, a hash of the text, is only found in second place if the text is exactly one value.
-    """
+def parse_sealed(text: Column) -> Column:
+    """Parse a document of any shape into a variant."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
 
 
@@ -21,11 +24,30 @@ def is_well_formed(sealed: Column, text: Column) -> Column:
     return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_seal(text))
 
 
-def json_integer(value: Column) -> Column:
-    """The 64-bit value of a JSON integer, quoted or not; null for any other value."""
-    kind = F.schema_of_variant(value)
-    quoted_integer = (kind == "STRING") & value.cast("string").rlike(_INTEGER)
-    return F.when((kind == "BIGINT") | quoted_integer, value.try_cast("bigint"))
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse straight into a struct of ``fields``, which takes half the time of going through a variant.
+
+    The result is null unless the text is well-formed and every declared field has its declared shape.
+    """
+    wrapped = F.concat(F.lit('{"parts": ['), text, F.lit(', {"seal": '), _seal(text), F.lit("}]}"))
+    parsed = F.from_json(wrapped, f"unread string, parts array<struct<seal: string, {fields}>>", _STRICT)
+
+    def document(result: Column) -> Column:
+        sound = result["unread"].isNull() & (F.get(result["parts"], 1)["seal"] == _seal(text))
+        return F.when(sound, result["parts"][0])
+
+    # Passing the parse to a function keeps it from being repeated for each of its uses.
+    return F.transform(F.array(parsed), document)[0]
+
+
+def integer_sql(text: str) -> str:
+    """SQL for the 64-bit integer that a JSON value spells, quoted or not; null for any other value."""
+    return rf"CASE WHEN {text} RLIKE r'\A-?[0-9]++\z' THEN try_cast({text} AS BIGINT) END"
+
+
+def variant_integer_sql(value: str) -> str:
+    """:func:`integer_sql` for a variant, whose text would show the decimal ``7.0`` as ``7``."""
+    return f"CASE WHEN schema_of_variant({value}) IN ('BIGINT', 'STRING') THEN {integer_sql(f'string({value})')} END"
 
 
 def json_kind(value: Column) -> Column:

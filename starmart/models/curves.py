@@ -28,7 +28,8 @@ def yearly_profiles(feed: DataFrame, count: str = WATCHED_COUNT) -> DataFrame:
         "district_id",
         "year",
         F.expr("int(array_position(means, array_max(means)))").alias("peak_month"),
-        F.transform("means", lambda mean: mean / F.col("whole")).alias("profile"),
+        # Twelve places make the profiles of proportional curves equal despite division error.
+        F.transform("means", lambda mean: F.round(mean / F.col("whole"), 12)).alias("profile"),
     )
 
 
@@ -36,17 +37,19 @@ def cluster_curves(feed: DataFrame, count: str = WATCHED_COUNT, clusters: int =
     """Each district year's ``peak_month`` and the k-means ``cluster`` of its profile."""
     profiles = materialize(yearly_profiles(feed, count))
     spread = " + ".join(f"var_pop(profile[{month - 1}])" for month in MONTHS)
-    variance = profiles.agg(F.expr(f"({spread}) * count(*)")).first()[0]
-    if not variance:
+    variance, shapes = profiles.agg(F.expr(f"({spread}) * count(*)"), F.count_distinct("profile")).first()
+    if shapes < 2:
         return profiles.drop("profile").withColumn("cluster", F.lit(0))
     points = profiles.withColumn("profile", array_to_vector("profile"))
-    return _best_fit(points, clusters, variance).transform(points).drop("profile")
+    return _best_fit(points, min(clusters, shapes), variance).transform(points).drop("profile")
 
 
 def _best_fit(points: DataFrame, clusters: int, variance: float) -> KMeansModel:
+    # MLlib fails if seeding finds fewer centres than asked for, and a step may find only one.
+    solver = KMeans(k=clusters, initSteps=clusters + 1, featuresCol="profile", predictionCol="cluster")
     fits = []
     for seed in range(MAX_STARTS):
-        fits.append(KMeans(k=clusters, seed=seed, featuresCol="profile", predictionCol="cluster").fit(points))
+        fits.append(solver.setSeed(seed).fit(points))
         if fits[-1].summary.trainingCost <= GOOD_ENOUGH * variance:
             break
     return min(fits, key=lambda model: model.summary.trainingCost)

@@ -1,5 +1,6 @@
 """Dimensions: places from the feed's rows, case statuses from its column names."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,4 +42,4 @@ def with_status_detail(long: DataFrame, cases: Sequence[Case]) -> DataFrame:
 
 def mentions_any(name: Column, keywords: Sequence[str]) -> Column:
     """Whether a column name that arrives as data contains one of ``keywords``, ignoring case."""
-    return F.exists(F.lit([word.lower() for word in keywords]), lambda word: F.lower(name).contains(word))
+    return F.lower(name).rlike("|".join(re.escape(word.lower()) for word in keywords))

@@ -1,15 +1,16 @@
 """The fact builder: any wide feed in, numbered totals per place, case status and period out."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.feed import CASES, Case
+from starmart.functions.counts import totals_of
 from starmart.operators.numbering import number_sorted
 from starmart.operators.reshape import unpivot_cases
 from starmart.operators.totals import dated_rows, period_totals, sum_by_period
-from starmart.star import Fact
+from starmart.star import DAY, Fact, Level, Period
 
 
 def fact_totals(feed: DataFrame, fact: Fact, cases: Sequence[Case] = CASES) -> DataFrame:
@@ -24,31 +25,52 @@ def fact_totals(feed: DataFrame, fact: Fact, cases: Sequence[Case] = CASES) -> D
 
 def build_fact(feed: DataFrame, fact: Fact, cases: Sequence[Case] = CASES, date_column: str = "tanggal") -> DataFrame:
     """The rows of :func:`fact_totals` with an ``id`` that runs 1..n by place, case and period."""
-    return dict(build_facts(feed, [fact], cases, date_column))[fact]
+    return build_facts(feed, fact.level, [fact.period], cases, date_column)[fact]
 
 
 def build_facts(
-    feed: DataFrame, facts: Sequence[Fact], cases: Sequence[Case] = CASES, date_column: str = "tanggal"
-) -> Iterator[tuple[Fact, DataFrame]]:
-    """Build several facts, rolling each up from a finer one before it rather than rereading the feed."""
+    feed: DataFrame,
+    level: Level,
+    periods: Sequence[Period],
+    cases: Sequence[Case] = CASES,
+    date_column: str = "tanggal",
+) -> dict[Fact, DataFrame]:
+    """Build a level's facts for several periods with one scan of the feed and two shuffles in all.
+
+    The first shuffle sums the feed at the finest period. The second hands each task a range of places,
+    within which it rolls the sums up to the coarser periods and ranks them.
+    """
     counts = [case.status_detail for case in cases]
-    built: dict[Fact, DataFrame] = {}
-    for fact in facts:
-        finer = [built[other] for other in built if other.level == fact.level and other.period.unit in fact.period.made_of]
-        source = finer[-1] if finer else dated_rows(feed, [fact.level], date_column)
-        built[fact] = _rank_periods(sum_by_period(source, [fact.level], fact.period, counts), fact)
-        yield fact, _unpivot_with_ids(built[fact], fact, cases)
-
-
-def _rank_periods(wide: DataFrame, fact: Fact) -> DataFrame:
-    """Give each wide row its rank within its place and within the whole table, both from 0."""
-    place = fact.level.id_column
-    by_date = Window.partitionBy(place).orderBy("date")
+    finest = sum_by_period(dated_rows(feed, [level], date_column), [level], _common_unit(periods), counts)
+    ranked = _rank(_roll_up(finest.repartitionByRange(level.id_column), level, periods, counts), level)
+    facts = [Fact(level, period) for period in periods]
+    return {fact: _unpivot_with_ids(ranked.where(f"_grain = {index}"), fact, cases) for index, fact in enumerate(facts)}
+
+
+def _common_unit(periods: Sequence[Period]) -> Period:
+    """A period that each of ``periods`` is made of."""
+    fitting = (one for one in periods if all(one == other or one.unit in other.made_of for other in periods))
+    return next(fitting, DAY)
+
+
+def _roll_up(finest: DataFrame, level: Level, periods: Sequence[Period], counts: Sequence[str]) -> DataFrame:
+    """The sums for all ``periods``, with ``_grain`` as the index of each row's period."""
+    if len(periods) == 1:
+        return finest.withColumn("_grain", F.lit(0))
+    starts = F.posexplode(F.array(*[period.start(F.col("date")) for period in periods])).alias("_grain", "_start")
+    keys = [level.id_column, "_grain", F.col("_start").alias("date")]
+    return finest.select("*", starts).groupBy(*keys).agg(*totals_of(counts))
+
+
+def _rank(wide: DataFrame, level: Level) -> DataFrame:
+    """Give each wide row its rank within its place and within its whole fact, both from 0."""
+    by_date = Window.partitionBy("_grain", level.id_column).orderBy("date")
     whole_place = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = wide.repartitionByRange(place).withColumns(
+    ranked = wide.withColumns(
         {"_rank_in_place": F.row_number().over(by_date) - 1, "_periods": F.count("*").over(whole_place)}
     )
-    return number_sorted(ranked.sortWithinPartitions(place, "date"), "_rank", start=0)
+    in_order = ranked.sortWithinPartitions("_grain", level.id_column, "date")
+    return number_sorted(in_order, "_rank", start=0, series="_grain")
 
 
 def _unpivot_with_ids(ranked: DataFrame, fact: Fact, cases: Sequence[Case]) -> DataFrame:
@@ -56,10 +78,10 @@ def _unpivot_with_ids(ranked: DataFrame, fact: Fact, cases: Sequence[Case]) -> D
 
     A place owns a block of ids, in which each case owns a run as long as the place's list of periods.
     """
-    place, period = fact.level.id_column, fact.period
+    period = fact.period
     first_id = F.expr(f"(_rank - _rank_in_place) * {len(cases)} + _rank_in_place + 1")
     wide = ranked.withColumns({"_first_id": first_id, period.column: period.label(F.col("date"))})
-    long = unpivot_cases(wide, ["_first_id", "_periods", place, period.column], cases)
+    long = unpivot_cases(wide, ["_first_id", "_periods", fact.level.id_column, period.column], cases)
     case_ids = ", ".join(str(case.case_id) for case in sorted(cases))
-    row_id = F.expr(f"_first_id + (array_position(array({case_ids}), case_id) - 1) * _periods")
-    return long.select(row_id.alias("id"), *fact.grain, "total")
+    row_id = f"_first_id + (array_position(array({case_ids}), case_id) - 1) * _periods AS id"
+    return long.selectExpr(row_id, *fact.grain, "total")

@@ -1,6 +1,7 @@
 """Gap-free row numbers without a window over the whole table."""
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,23 +24,28 @@ def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*keys)
 
 
-def number_sorted(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_sorted(rows: DataFrame, name: str, start: int = 1, series: str | None = None) -> DataFrame:
     """Add consecutive numbers to rows that are already sorted within and across partitions.
 
-    Each task numbers its own rows and is then shifted by the size of the partitions before it. Range
+    Each task numbers its own rows, which are then shifted by the size of the partitions before. Range
     boundaries come from sampling and differ between executions, so the rows are checkpointed first.
-    Only one count per partition is collected, and the result keeps the rows' order.
+    Only the partitions' sizes are collected, and the result keeps the rows' order.
+
+    ``series`` may name a column that divides the rows into a few sequences, 0, 1, ..., which are
+    numbered separately. Within a partition, the rows of a sequence must lie together.
     """
     pinned = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _INDEX_BITS).cast("int")
-    sizes = dict(pinned.groupBy(partition).count().collect())
-    shifts = []
-    for index in range(max(sizes, default=0) + 1):
-        shifts.append(start - (index << _INDEX_BITS))
-        start += sizes.get(index, 0)
+    sequence, partition = series or "0", f"int(shiftright({name}, {_INDEX_BITS}))"
+    located = pinned.selectExpr(f"{sequence} AS sequence", f"{partition} AS partition", name)
+    runs = located.groupBy("sequence", "partition").agg(F.min(name).alias("first"), F.count("*").alias("size"))
+    shifts, following = defaultdict(list), defaultdict(lambda: start)
+    for run in sorted(runs.collect()):
+        of_sequence = shifts[run.sequence]
+        of_sequence += [0] * (run.partition - len(of_sequence)) + [following[run.sequence] - run.first]
+        following[run.sequence] += run.size
     # One literal, however many partitions there are.
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[partition]
-    return pinned.withColumn(name, F.col(name) + shift)
+    table = F.from_json(F.lit(json.dumps(shifts)), "map<string, array<bigint>>").cast("map<int, array<bigint>>")
+    return pinned.withColumn(name, F.col(name) + table[F.expr(sequence)][F.expr(partition)])
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id", start: int = 1) -> DataFrame:

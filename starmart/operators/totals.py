@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from starmart.feed import CASE_COLUMNS, WATCHED_COUNT
 from starmart.functions.counts import at_least_zero, totals_of
 from starmart.functions.dates import strict_date
+from starmart.functions.evaluation import computed_once
 from starmart.star import DAY, DISTRICT, Level, Period
 
 
 def dated_rows(feed: DataFrame, levels: Sequence[Level] = (), date_column: str = "tanggal") -> DataFrame:
     """The rows with a valid date and a code at each of ``levels``, plus ``date`` and id columns."""
-    added = {level.id_column: F.col(level.code) for level in levels} | {"date": strict_date(date_column)}
-    return feed.withColumns(added).where(" AND ".join(f"{name} IS NOT NULL" for name in added))
+    ids = {level.id_column: F.col(level.code) for level in levels}
+    dated = feed.withColumns(ids).withColumn("date", computed_once(strict_date(date_column)))
+    return dated.where(" AND ".join(f"{name} IS NOT NULL" for name in ("date", *ids)))
 
 
 def sum_by_period(dated: DataFrame, levels: Sequence[Level], period: Period, counts: Sequence[str]) -> DataFrame:

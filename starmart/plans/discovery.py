@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.feed import CASE_KEYWORDS
 from starmart.functions.counts import totals_of
 from starmart.functions.dates import strict_date
-from starmart.functions.json_text import json_integer
+from starmart.functions.json_text import variant_integer_sql
 from starmart.operators.dimensions import mentions_any
 from starmart.operators.keyed import look_up
 from starmart.operators.numbering import number_rows
@@ -44,7 +44,7 @@ def load_discovered_fact(
     cases = case_table.read().selectExpr("id AS case_id", "status_detail")
 
     reported = sums.dropna(subset=["province_id", "year"])
-    every_case = F.explode(F.sequence(F.lit(0), F.lit(cases.count()))).alias("case_id")
+    every_case = F.explode(F.sequence(F.lit(1), F.lit(cases.count()))).alias("case_id")
     grid = look_up(reported.select("province_id", "year").distinct().select("*", every_case), cases, ["case_id"])
     filled = grid.join(reported, ["province_id", "year", "status_detail"], "left").fillna(0, ["total"])
     fact_table.replace(filled.select("province_id", "case_id", "status_detail", "year", "total"))
@@ -59,10 +59,10 @@ def _sum_by_key(records: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """
     record = F.col("record")
     placed = records.select(
-        json_integer(record["kode_prov"]).alias("province_id"),
+        F.expr(variant_integer_sql("record['kode_prov']")).alias("province_id"),
         record["tanggal"].cast("string").alias("tanggal"),
         F.map_filter(record, lambda key, _: key.contains("_") & mentions_any(key, keywords)).alias("counts"),
     ).withColumn("year", YEAR.label(strict_date()))
     counts = placed.select("province_id", "year", F.explode_outer("counts").alias("status_detail", "value"))
-    typed = counts.withColumn("total", json_integer(F.col("value")))
+    typed = counts.withColumn("total", F.expr(variant_integer_sql("value")))
     return typed.groupBy("province_id", "year", "status_detail").agg(*totals_of(["total"]))

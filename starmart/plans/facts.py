@@ -12,7 +12,7 @@ from starmart.operators.facts import build_facts, fact_totals
 from starmart.operators.reshape import stack_rows
 from starmart.runtime import materialize, run_together
 from starmart.sinks.warehouse import Warehouse
-from starmart.star import YEARLY_PROVINCE, Fact
+from starmart.star import YEARLY_PROVINCE, Fact, Level
 
 UNDATED = "undated_rows"
 
@@ -20,19 +20,15 @@ UNDATED = "undated_rows"
 def load_facts(
     feed: DataFrame, warehouse: Warehouse, facts: Sequence[Fact], cases: Sequence[Case] = CASES, tag: str = ""
 ) -> None:
-    """Replace the tables of ``facts``, each whole or not at all, and quarantine rows without a valid date.
+    """Replace the tables of ``facts``, each whole or not at all, and quarantine rows without a valid date."""
 
-    List a level's facts from the finest period to the coarsest, and the feed is summed once per level.
-    """
-
-    def load_level(of_level: list[Fact]) -> None:
-        built = build_facts(feed, of_level, cases)
-        run_together(warehouse.spark, *[partial(warehouse.load, fact.table, rows, tag) for fact, rows in built])
+    def load_level(level: Level) -> None:
+        built = build_facts(feed, level, [fact.period for fact in facts if fact.level == level], cases)
+        run_together(warehouse.spark, *[partial(warehouse.load, fact.table, rows, tag) for fact, rows in built.items()])
 
-    levels = dict.fromkeys(fact.level for fact in facts)
     run_together(
         warehouse.spark,
-        *[partial(load_level, [fact for fact in facts if fact.level == level]) for level in levels],
+        *[partial(load_level, level) for level in dict.fromkeys(fact.level for fact in facts)],
         lambda: warehouse.quarantine(UNDATED).replace(undated_rows(feed), tag),
     )
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.feed import CASES, FEED_COLUMNS
+from starmart.feed import discover_cases
 from starmart.functions.dates import strict_date
 from starmart.operators.constraints import enforce, first_fault
 from starmart.operators.dimensions import case_rows, distinct_places, place_dimension
@@ -33,13 +33,13 @@ def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return sound_records(parsed.read())
 
 
-def load_dimensions_from_files(files: DataFrame, warehouse: Warehouse) -> None:
+def publish_dimensions(records: DataFrame, warehouse: Warehouse) -> None:
     """Derive the three dimensions, export them as CSV and load them, skipping keys that are stored.
 
     The case rows are also appended to the staging case table, which logs one set per run.
     """
-    places = materialize(distinct_places(scan_files(files, warehouse)))
-    cases = enforce(case_rows(warehouse.spark, CASES), CASE_TABLE)
+    places = materialize(distinct_places(records))
+    cases = enforce(case_rows(warehouse.spark, discover_cases(records.columns)), CASE_TABLE)
     dimensions: dict[TableSpec, DataFrame] = {CASE_TABLE: cases}
     writes = [partial(warehouse.staging(CASE_TABLE.name).append, cases)]
     for level in LEVELS:
@@ -51,16 +51,11 @@ def load_dimensions_from_files(files: DataFrame, warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *writes)
 
 
-def load_facts_from_files(files: DataFrame, warehouse: Warehouse, facts: Sequence[Fact]) -> None:
-    """Replace ``facts`` from the files, under the ids of the case dimension, which is loaded if absent."""
-
-    def case_ids():
-        if not warehouse.table(CASE_TABLE.name).exists():
-            load_case_dimension(FEED_COLUMNS, warehouse)
-        return stored_cases(FEED_COLUMNS, warehouse)
-
-    records, cases = run_together(warehouse.spark, partial(scan_files, files, warehouse), case_ids)
-    load_facts(records, warehouse, facts, cases)
+def publish_facts(records: DataFrame, warehouse: Warehouse, facts: Sequence[Fact]) -> None:
+    """Replace ``facts`` under the ids of the stored case dimension, which is loaded first if absent."""
+    if not warehouse.table(CASE_TABLE.name).exists():
+        load_case_dimension(records.columns, warehouse)
+    load_facts(records, warehouse, facts, stored_cases(records.columns, warehouse))
 
 
 def load_files_strictly(files: DataFrame, warehouse: Warehouse) -> DataFrame:

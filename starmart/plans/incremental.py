@@ -13,8 +13,11 @@ from starmart.operators.merge import (
     replace_reports,
     upsert_totals,
 )
+from starmart.operators.reshape import unpivot_cases
+from starmart.operators.totals import period_totals
+from starmart.sinks.tables import Table
 from starmart.sinks.warehouse import Warehouse
-from starmart.star import DAILY_PROVINCE, MONTH, MONTHLY_DISTRICT, Fact
+from starmart.star import DAILY_PROVINCE, DAY, MONTH, MONTHLY_DISTRICT, PROVINCE, Fact
 
 DAILY_BY_MONTH = "daily_province_by_month"
 
@@ -38,7 +41,7 @@ def merge_totals(feed: DataFrame, warehouse: Warehouse, fact: Fact = MONTHLY_DIS
 
 def store_daily_fact_by_month(feed: DataFrame, warehouse: Warehouse) -> None:
     """Store the daily province totals in one part per month, for :func:`refresh_touched_months`."""
-    warehouse.table(DAILY_BY_MONTH).replace_parts(fact_totals(feed, DAILY_PROVINCE), MONTH.label(F.col("date")))
+    _store_months(feed, warehouse.table(DAILY_BY_MONTH))
 
 
 def refresh_touched_months(snapshot: DataFrame, updates: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -57,6 +60,12 @@ def refresh_touched_months(snapshot: DataFrame, updates: DataFrame, warehouse: W
     if months:
         # The range reaches the scan and skips files; the list then drops untouched months within it.
         in_months = F.col("tanggal").between(f"{months[0]}-01", f"{months[-1]}-31") & month.isin(months)
-        merged = replace_reports(snapshot.where(in_months).select(*columns), reports)
-        table.replace_parts(fact_totals(merged, DAILY_PROVINCE), MONTH.label(F.col("date")), months)
+        _store_months(replace_reports(snapshot.where(in_months).select(*columns), reports), table, months)
     return changed_totals(before, table.read(months), DAILY_PROVINCE)
+
+
+def _store_months(feed: DataFrame, table: Table, months: list[str] | None = None) -> None:
+    # Rebalancing gathers a small month into one file and splits a large one between tasks.
+    wide = period_totals(feed, [PROVINCE], DAY).withColumn("month", MONTH.label(F.col("date")))
+    long = unpivot_cases(wide.hint("rebalance", "month"), ["province_id", "date", "month"])
+    table.replace_parts(long.select(*DAILY_PROVINCE.grain, "total", "month"), "month", months)

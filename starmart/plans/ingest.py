@@ -62,5 +62,6 @@ def stage_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
         warehouse.quarantine("responses").replace(api.unusable_responses(decoded))
         if api.usable_responses(decoded).isEmpty():
             raise NoUsableResponse("no response is usable; see the quarantine table 'responses'")
-        warehouse.staging().replace(api.flatten_records(api.current_responses(decoded)).select("record.*"))
+        records = api.flatten_records(api.current_responses(decoded))
+        warehouse.staging().replace(records.selectExpr(*api.feed_columns()))
     return warehouse.staging().read()

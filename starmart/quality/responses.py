@@ -15,7 +15,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     opened = api.open_envelopes(responses, api.BARE_RECORD)
     record_count = F.array_size(F.array_compact("records")).cast("bigint")
     audited = materialize(opened.select("url", *api.FETCH_ORDER, "outcome", record_count.alias("record_count")))
-    current = api.current_response_ids(audited.where("record_count IS NOT NULL")).withColumn("is_current", F.lit(True))
+    current = api.current_response_ids(api.usable_responses(audited)).withColumn("is_current", F.lit(True))
     flagged = audited.join(current, "response_id", "left").fillna(False, ["is_current"])
     return flagged.select("response_id", "outcome", "record_count", "is_current")
 
@@ -36,10 +36,11 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
 def snapshot_diff(responses: DataFrame) -> DataFrame:
     """The totals per district, date text and case that differ between a url's two latest usable responses."""
-    usable = api.usable_responses(api.decode_responses(responses, [*REPORT_KEY, *CASE_COLUMNS]))
+    columns = [*REPORT_KEY, *CASE_COLUMNS]
+    usable = api.usable_responses(api.decode_responses(responses, columns))
     last_two = top_per_key(usable, ["url"], [F.desc(name) for name in api.FETCH_ORDER], 2, "age")
     paired = last_two.withColumn("fetches", F.max("age").over(Window.partitionBy("url"))).where("fetches = 2")
-    records = api.flatten_records(paired, "url", "age").select("url", "age", "record.*").dropna(subset=REPORT_KEY)
+    records = api.flatten_records(paired, "url", "age").selectExpr("url", "age", *api.feed_columns(columns))
 
     def side(age: int, column: str) -> str:
         return f"sum(coalesce({column}, 0)) FILTER (WHERE age = {age})"
@@ -49,7 +50,8 @@ def snapshot_diff(responses: DataFrame) -> DataFrame:
         f" {side(1, case.status_detail)} AS new_total)"
         for case in CASES
     )
-    totals = records.groupBy("url", *REPORT_KEY).agg(F.expr(f"array({both_sides})").alias("cases"))
+    reports = records.dropna(subset=REPORT_KEY).groupBy("url", *REPORT_KEY)
+    totals = reports.agg(F.expr(f"array({both_sides})").alias("cases"))
     differing = totals.select("url", *REPORT_KEY, F.inline("cases")).where("old_total IS DISTINCT FROM new_total")
     change = F.when(F.isnull("old_total"), "added").when(F.isnull("new_total"), "removed").otherwise("changed")
     return differing.select("url", *REPORT_KEY, "case_id", change.alias("change"), "old_total", "new_total")

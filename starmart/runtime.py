@@ -12,21 +12,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Settings that are fixed when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A full refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites doubles the time that it takes to build a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that the jobs are designed for. A value that the session already has always wins.
+SQL_DEFAULTS = {
+    # JSON allows a key to occur twice in an object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feed row takes about ten bytes of Parquet, so even half a megabyte is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Sums are unpivoted ninefold after their shuffle, so a small partition is still real work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The state of a stream grows with its history, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk the default checkpoint manager starts several shell commands for every file.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, ``spark-submit`` chooses it."""
-    builder = SparkSession.builder.appName("starmart").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starmart").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in those of the library's SQL settings that the session leaves unset."""
+    for name, value in (SQL_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.reshape import no_rows
@@ -82,17 +82,16 @@ class Table:
         if not self.exists():
             self.replace(rows)
 
-    def replace_parts(self, rows: DataFrame, part: Column, parts: Collection[str] | None = None) -> None:
-        """Store ``rows`` divided by the plain label ``part``, in place of ``parts`` or else of everything.
+    def replace_parts(self, rows: DataFrame, label: str, parts: Collection[str] | None = None) -> None:
+        """Store ``rows`` divided by their column ``label``, in place of ``parts`` or else of everything.
 
-        A listed part for which there are no rows becomes empty. Other parts keep their files.
+        Labels become folder names and must be plain, such as ``2024-03``; they are not read back. A listed
+        part for which there are no rows becomes empty, and the other parts keep their files.
         """
-        load = self._new_load(_DIVIDED if parts is None else _PARTS, "", rows.schema)
-        for label in parts or ():
-            self._folder.make_folder(f"{load.name}/part={label}")
-        # Rebalancing gathers a small part into one file and splits a large one between tasks.
-        labelled = rows.withColumn("part", part).hint("rebalance", "part")
-        self._write(load, self._writer(labelled).partitionBy("part").mode("append"))
+        load = self._new_load(_DIVIDED if parts is None else _PARTS, "", rows.drop(label).schema)
+        for part in parts or ():
+            self._folder.make_folder(f"{load.name}/part={part}")
+        self._write(load, self._writer(rows.withColumnRenamed(label, "part")).partitionBy("part").mode("append"))
 
     def drop(self) -> None:
         """End the table if it exists, and :meth:`prune` its data."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.constraints import enforce
-from starmart.operators.keyed import first_per_key, without_keys
-from starmart.runtime import scratch_folder
+from starmart.operators.keyed import first_per_key
+from starmart.runtime import scratch_folder, with_defaults
 from starmart.sinks.csv_export import CsvExport
 from starmart.sinks.folders import Folder
 from starmart.sinks.tables import Table
@@ -26,7 +26,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = with_defaults(spark)
         self.root = root.rstrip("/")
         self._tables: dict[str, Table] = {}
 
@@ -83,7 +83,7 @@ class Warehouse:
         if spec.key:
             new = first_per_key(new, spec.key, order)
             if table.exists():
-                new = without_keys(new, table.read(), spec.key)
+                new = new.join(table.read(), list(spec.key), "left_anti").select(*spec.columns)
         table.append(new)
 
     def _open(self, place: str) -> Table:

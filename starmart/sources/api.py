@@ -1,7 +1,12 @@
 """Reading the web service's landed responses.
 
 A response is a row of ``response_id``, ``url``, ``fetched_at``, ``status_code`` and ``body``. The body
-should be ``{"data": {"content": [record, ...]}}``. Each body is parsed once, inside the JVM.
+should be ``{"data": {"content": [record, ...]}}``.
+
+Reading a response gives it ``records`` and an ``outcome``: ``no_answer``, ``http_error``, ``bad_json``,
+``no_content``, ``empty`` or ``ok``. Only the last two are usable. The others have null ``records``, so
+a bad payload is never taken for an empty feed. An element of the content that is not an object is
+null but keeps its position.
 """
 
 from collections.abc import Sequence
@@ -10,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.feed import FEED_COLUMNS, HEADLINE_COLUMNS, TEXT_COLUMNS
-from starmart.functions.json_text import DOCUMENT_ROOT, is_well_formed, json_integer, parse_sealed
-from starmart.operators.keyed import look_up
-from starmart.runtime import use_all_cores
+from starmart.functions.evaluation import computed_once
+from starmart.functions.json_text import DOCUMENT_ROOT, integer_sql, is_well_formed, parse_object, parse_sealed
+from starmart.runtime import use_all_cores, with_defaults
 
 FETCH_ORDER = ("fetched_at", "response_id")
+IS_USABLE = "outcome IN ('ok', 'empty')"
 
 # The key under which the service sends each feed column.
 SERVICE_KEYS = {name: name.upper() if name in HEADLINE_COLUMNS else name for name in FEED_COLUMNS}
@@ -25,60 +31,48 @@ BARE_RECORD = "struct<>"
 
 
 def open_envelopes(responses: DataFrame, record_type: str) -> DataFrame:
-    """Add each response's ``outcome`` and its ``records``, as an array of ``record_type``.
-
-    The outcome is ``no_answer``, ``http_error``, ``bad_json``, ``no_content``, ``empty`` or ``ok``.
-    Only the last two are usable; the others have null ``records``, so that a bad payload is never
-    taken for an empty feed. An array element that is not an object is null but keeps its position.
-
-    A key may legally occur twice in a JSON object. Spark only accepts that, with the last value
-    winning, under a session setting, which this function turns on.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    body, status = F.col("body"), F.col("status_code")
-    # A one-element generator keeps the optimizer from copying the parse into every later filter.
-    sealed = F.explode(F.array(F.when(status == 200, parse_sealed(body)))).alias("_sealed")
-    parsed = use_all_cores(responses).select("*", sealed)
-    parsed = parsed.withColumn("_well_formed", is_well_formed(F.col("_sealed"), body))
-    content = F.try_variant_get("_sealed", f"{DOCUMENT_ROOT}.data.content", f"array<{record_type}>")
-    opened = parsed.select("*", F.explode(F.array(F.when(F.col("_well_formed"), content))).alias("records"))
-    outcome = (
-        F.when(status.isNull(), "no_answer")
-        .when(status != 200, "http_error")
-        .when(~F.col("_well_formed"), "bad_json")
-        .when(F.isnull("records"), "no_content")
-        .when(F.exists("records", F.isnotnull), "ok")
-        .otherwise("empty")
-    )
-    return opened.select(*responses.columns, outcome.alias("outcome"), "records")
+    """Read the responses without a declared schema, with each record as a ``record_type``."""
+    opened = _read_any_shape(use_all_cores(responses), F.expr("status_code = 200"), record_type)
+    return _with_outcome(opened, responses.columns)
 
 
 def decode_responses(responses: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    """Open the envelopes and type their records as feed ``columns``. Only unusable responses keep a body.
+    """Read the responses with the declared schema, keeping each record's text for the feed ``columns``.
 
-    Keys match exactly. A code or count that is not an integer, quoted or not, is null in that column
-    alone, and a name or date that is not a string becomes its JSON text.
+    Keys match exactly, in any order. A regular body is parsed once. Only the others are parsed again,
+    to tell what is wrong with them or to pick the objects out of a mixed list.
     """
+    record_type = f"struct<{', '.join(f'{SERVICE_KEYS[name]}: string' for name in columns)}>"
+    answered, body = F.expr("status_code = 200"), F.col("body")
+    regular = parse_object(body, f"data: struct<content: array<{record_type}>>")["data"]["content"]
+    decoded = use_all_cores(responses).withColumn("_regular", computed_once(F.when(answered, regular)))
 
-    def feed_row(record: Column) -> Column:
-        sent = {name: record[SERVICE_KEYS[name]] for name in columns}
-        typed = [(value if name in TEXT_COLUMNS else json_integer(value)).alias(name) for name, value in sent.items()]
-        return F.when(record.isNotNull(), F.struct(*typed))
+    examined = _read_any_shape(decoded, answered & F.isnull("_regular"), BARE_RECORD)
+    picked = f"""zip_with(
+        records,
+        from_json(body, 'data struct<content: array<string>>').data.content,
+        (object, text) -> IF(object IS NULL, NULL, from_json(text, '{record_type}')))"""
+    return _with_outcome(examined.withColumn("records", F.expr(f"coalesce(_regular, {picked})")), responses.columns)
 
-    keys = ", ".join(f"{SERVICE_KEYS[name]}: {'string' if name in TEXT_COLUMNS else 'variant'}" for name in columns)
-    return open_envelopes(responses, f"struct<{keys}>").withColumns(
-        {"records": F.transform("records", feed_row), "body": F.when(F.isnull("records"), F.col("body"))}
-    )
+
+def feed_columns(columns: Sequence[str] = FEED_COLUMNS) -> list[str]:
+    """SQL that types the ``record`` of a decoded response as feed columns.
+
+    A code or count that is not an integer, quoted or not, is null in that column alone. A name or
+    date that is not a string keeps its JSON text.
+    """
+    sent = {name: f"record.{SERVICE_KEYS[name]}" for name in columns}
+    return [f"{text if name in TEXT_COLUMNS else integer_sql(text)} AS {name}" for name, text in sent.items()]
 
 
 def usable_responses(opened: DataFrame) -> DataFrame:
     """The responses that hold a list of records, even an empty one."""
-    return opened.where("records IS NOT NULL").drop("body")
+    return opened.where(IS_USABLE).drop("body")
 
 
 def unusable_responses(opened: DataFrame) -> DataFrame:
     """The other responses as they landed, with their outcome as ``reason``."""
-    return opened.where("records IS NULL").drop("records").withColumnRenamed("outcome", "reason")
+    return opened.where(f"NOT ({IS_USABLE})").drop("records").withColumnRenamed("outcome", "reason")
 
 
 def current_response_ids(usable: DataFrame) -> DataFrame:
@@ -93,10 +87,32 @@ def current_responses(opened: DataFrame) -> DataFrame:
     The choice is made on ids alone, so the records of a much-fetched url never meet in one task.
     """
     usable = usable_responses(opened)
-    return look_up(usable, current_response_ids(usable), ["response_id"], "left_semi")
+    return usable.join(current_response_ids(usable), "response_id", "left_semi")
 
 
 def flatten_records(opened: DataFrame, *keep: str) -> DataFrame:
     """One row per record: the ``keep`` columns, ``record_no`` (from 1) and ``record``."""
     elements = opened.select(*keep, F.posexplode("records").alias("_index", "record"))
     return elements.where("record IS NOT NULL").selectExpr(*keep, "_index + 1 AS record_no", "record")
+
+
+def _read_any_shape(responses: DataFrame, wanted: Column, record_type: str) -> DataFrame:
+    """Add ``_well_formed`` and ``records``, parsing only the ``wanted`` bodies."""
+    with_defaults(responses.sparkSession)
+    body = F.col("body")
+    parsed = responses.withColumn("_sealed", computed_once(F.when(wanted, parse_sealed(body))))
+    checked = parsed.withColumn("_well_formed", wanted & is_well_formed(F.col("_sealed"), body))
+    content = F.try_variant_get("_sealed", f"{DOCUMENT_ROOT}.data.content", f"array<{record_type}>")
+    return checked.withColumn("records", computed_once(F.when(F.col("_well_formed"), content)))
+
+
+def _with_outcome(read: DataFrame, response_columns: Sequence[str]) -> DataFrame:
+    """The responses with ``outcome`` and ``records``. Only unusable ones keep their body."""
+    outcome = """CASE WHEN status_code IS NULL THEN 'no_answer'
+                      WHEN status_code != 200 THEN 'http_error'
+                      WHEN exists(records, record -> record IS NOT NULL) THEN 'ok'
+                      WHEN records IS NOT NULL THEN 'empty'
+                      WHEN _well_formed THEN 'no_content'
+                      ELSE 'bad_json' END AS outcome"""
+    kept = [name for name in response_columns if name != "body"]
+    return read.selectExpr(*kept, "IF(records IS NULL, body, NULL) AS body", outcome, "records")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.feed import FEED_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS
-from starmart.functions.csv_text import first_line, split_fields, split_lines, whole_number
+from starmart.functions.csv_text import first_line, split_fields, split_lines, whole_numbers
 from starmart.operators.constraints import first_fault
 from starmart.operators.numbering import number_rows
 
@@ -30,8 +30,8 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per file and header column: ``file_id``, ``position`` (from 1) and ``column_name``."""
-    names = F.posexplode(_header()).alias("_index", "column_name")
-    columns = files.where("csv_text != ''").select("file_id", names)
+    headers = files.where("csv_text != ''").select("file_id", first_line(F.col("csv_text")).alias("header"))
+    columns = headers.select("file_id", F.posexplode(split_fields(F.col("header"))).alias("_index", "column_name"))
     return columns.selectExpr("file_id", "_index + 1 AS position", "column_name")
 
 
@@ -45,16 +45,15 @@ def record_lines(files: DataFrame) -> DataFrame:
     Files are cut into chunks of lines that are spread over the cluster before any field is parsed,
     so one huge file does not hold up the job.
     """
-    split = files.select(
-        "file_id", split_lines(F.col("csv_text")).alias("lines"), F.transform(_header(), F.lower).alias("header")
-    )
-    chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_CHUNK))
-    described = split.select(
+    text = F.col("csv_text")
+    split = files.select("file_id", split_lines(text).alias("lines"), F.lower(first_line(text)).alias("header"))
+    described = split.withColumn("header", split_fields(F.col("header"))).selectExpr(
         "file_id",
-        F.array_size("header").alias("width"),
-        F.array(*[F.array_position("header", name) for name in FEED_COLUMNS]).cast("array<int>").alias("slots"),
+        "array_size(header) AS width",
+        f"transform(array{FEED_COLUMNS}, name -> int(array_position(header, name))) AS slots",
         "lines",
     )
+    chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_CHUNK))
     chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
     chunked = described.select("file_id", "width", "slots", F.posexplode(chunks).alias("chunk_no", "chunk"))
     lines = chunked.repartition(_task_count(files.sparkSession), "file_id", "chunk_no").select(
@@ -75,12 +74,12 @@ def typed_lines(files: DataFrame) -> DataFrame:
     bound = record_lines(files).withColumns(
         {"number_fields": _fields_of(NUMBER_COLUMNS), "text_fields": _fields_of(TEXT_COLUMNS)}
     )
-    parsed = bound.withColumn("numbers", F.transform("number_fields", whole_number))
+    parsed = bound.withColumn("numbers", whole_numbers(F.col("number_fields")))
     fault = first_fault(
         [
             ("broken_quoting", F.isnull("fields")),
             ("field_count", F.expr("array_size(fields) IS DISTINCT FROM width")),
-            ("bad_number", F.size(F.array_compact("numbers")) != F.size(F.array_compact("number_fields"))),
+            ("bad_number", ~_filled("numbers").eqNullSafe(_filled("number_fields"))),
         ]
     )
     # A one-element generator keeps the optimizer from copying the parse into every later filter.
@@ -108,15 +107,15 @@ def rejected_lines(typed: DataFrame) -> DataFrame:
     return typed.where("fault IS NOT NULL").selectExpr("file_id", "line_no", "line", "fault AS reason")
 
 
-def _header() -> Column:
-    return split_fields(first_line(F.col("csv_text")))
-
-
 def _fields_of(names: tuple[str, ...]) -> Column:
     """The line's fields for some feed columns, null where absent or empty."""
     indexes = ", ".join(str(FEED_COLUMNS.index(name)) for name in names)
     return F.expr(f"transform(array({indexes}), index -> nullif(get(fields, slots[index] - 1), ''))")
 
 
+def _filled(values: str) -> Column:
+    return F.array_size(F.array_compact(values))
+
+
 def _task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -81,26 +81,25 @@ class Database:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
-@contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
+def configured_database(spark: SparkSession) -> Database:
     """The database named by ``spark.starmart.jdbc.url``.
 
-    Other settings with that prefix, such as ``user`` and ``password``, become connection properties.
-    A local session that names none gets an :func:`embedded_database`.
+    ``connections`` may be set under the same prefix. All other settings there, such as ``user`` and
+    ``password``, become connection properties.
     """
-    settings = {
-        name.removeprefix(SETTING_PREFIX): spark.conf.get(name)
-        for name in spark.conf.getAll
-        if name.startswith(SETTING_PREFIX)
-    }
-    if "url" in settings:
-        url, connections = settings.pop("url"), int(settings.pop("connections", Database.connections))
-        yield Database(spark, url, settings, connections)
-    elif is_local(spark):
-        with embedded_database(spark) as database:
-            yield database
-    else:
+    names = [name for name in spark.conf.getAll if name.startswith(SETTING_PREFIX)]
+    settings = {name.removeprefix(SETTING_PREFIX): spark.conf.get(name) for name in names}
+    if "url" not in settings:
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
+    url, connections = settings.pop("url"), int(settings.pop("connections", Database.connections))
+    return Database(spark, url, settings, connections)
+
+
+def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The :func:`configured_database`, or an :func:`embedded_database` for a local session without one."""
+    if is_local(spark) and spark.conf.get(f"{SETTING_PREFIX}url", None) is None:
+        return embedded_database(spark)
+    return nullcontext(configured_database(spark))
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.feed import FEED_SCHEMA
+from starmart.runtime import with_defaults
 
 _FEED = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in FEED_SCHEMA)
 
@@ -23,4 +24,4 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``, from a Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    return with_defaults(spark).read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))

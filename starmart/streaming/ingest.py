@@ -23,19 +23,29 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> list[Stream]
     def store(decoded: DataFrame, batch_id: int) -> None:
         with cached(decoded):
             records = api.flatten_records(decoded, "response_id", "fetched_at")
-            rows = records.select("response_id", "record_no", "fetched_at", "record.*")
-            append_once(warehouse.staging(RAW_RECORDS), rows, batch_id)
+            rows = records.selectExpr("response_id", "record_no", "fetched_at", *api.feed_columns())
+            append_once(warehouse.live(RAW_RECORDS), rows, batch_id)
             append_once(warehouse.quarantine(RAW_RECORDS), api.unusable_responses(decoded), batch_id)
 
     return [Stream(api.decode_responses(responses), store, warehouse.stream_folder(RAW_RECORDS))]
 
 
+def raw_records(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`ingest_responses` fills."""
+    return warehouse.live(RAW_RECORDS).read()
+
+
 def log_updates(updates: DataFrame, warehouse: Warehouse) -> list[Stream]:
     """Append each message of the at-least-once update feed to the log exactly once."""
-    store = partial(append_once, warehouse.staging(UPDATE_LOG))
+    store = partial(append_once, warehouse.live(UPDATE_LOG))
     return [Stream(drop_redeliveries(updates), store, warehouse.stream_folder(UPDATE_LOG))]
 
 
+def update_log(warehouse: Warehouse) -> DataFrame:
+    """The log that :func:`log_updates` fills."""
+    return warehouse.live(UPDATE_LOG).read()
+
+
 def drop_redeliveries(updates: DataFrame) -> DataFrame:
     """Keep the first row of each ``update_id``, however much later a copy comes. The state holds only ids.
 

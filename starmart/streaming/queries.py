@@ -16,12 +16,12 @@ from starmart.streaming.runner import Stream, replay
 
 def stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest responses as they land, appending each record to the raw table exactly once."""
-    return _replayed(spark, data_dir, "api_responses", ingest.ingest_responses).staging(ingest.RAW_RECORDS).read()
+    return ingest.raw_records(_replayed(spark, data_dir, "api_responses", ingest.ingest_responses))
 
 
 def stream_dedupe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the at-least-once update feed into a log that holds each message once."""
-    return _replayed(spark, data_dir, "feed_updates", ingest.log_updates).staging(ingest.UPDATE_LOG).read()
+    return ingest.update_log(_replayed(spark, data_dir, "feed_updates", ingest.log_updates))
 
 
 def stream_daily_province_fact(spark: SparkSession, data_dir: str) -> DataFrame:

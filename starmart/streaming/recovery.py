@@ -25,7 +25,7 @@ def keep_fetch_recoveries(
     responses: DataFrame, warehouse: Warehouse, patience: timedelta = timedelta(minutes=10)
 ) -> list[Stream]:
     """Keep every failed response with the earliest success that follows it within ``patience``, if any."""
-    log, recoveries = warehouse.staging(FETCH_LOG), _recoveries(warehouse)
+    log, recoveries = warehouse.live(FETCH_LOG), _recoveries(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         append_once(log, batch, batch_id)

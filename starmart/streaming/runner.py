@@ -8,23 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from starmart.runtime import is_local, scratch_folder
+from starmart.runtime import scratch_folder
 from starmart.sinks.folders import Folder
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# Used unless the session says otherwise. State grows with history, so it must not live on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On a local disk the default checkpoint manager starts several shell commands for every file.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-}
-
 
 @dataclass(frozen=True)
 class Stream:
@@ -41,21 +29,26 @@ class Stream:
         """
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _stream_defaults(self.rows.sparkSession):
-            return writer.option("checkpointLocation", self.progress_folder).start()
+        return writer.option("checkpointLocation", self.progress_folder).start()
+
+
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under ``folder``, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def catch_up(streams: Sequence[Stream]) -> None:
     """Run streams side by side until they have stored all that has arrived."""
-    running = []
-    try:
-        for stream in streams:
-            running.append(stream.start())
-        for query in running:
+    with _running(streams, None) as queries:
+        for query in queries:
             query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
+
+
+def keep_running(streams: Sequence[Stream], every: str) -> None:
+    """Run streams side by side at the given interval, until one of them fails or is stopped."""
+    with _running(streams, every) as queries:
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
 
 
 def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], deliveries: int = 3) -> None:
@@ -71,8 +64,7 @@ def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], del
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / "waiting")
 
     folder.make_folder("inbox")
-    inbox = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder / "inbox")
-    streams = define(inbox)
+    streams = define(read_inbox(spark, folder / "inbox", rows.schema))
     # A table without rows still makes one delivery, so that the streams create their tables.
     waiting = folder.find("waiting/delivery=*")
     if not waiting:
@@ -84,14 +76,12 @@ def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], del
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need only hold for that moment."""
-    defaults = STATE_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _running(streams: Sequence[Stream], every: str | None) -> Iterator[list[StreamingQuery]]:
+    queries = []
     try:
-        yield
+        for stream in streams:
+            queries.append(stream.start(every))
+        yield queries
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for query in queries:
+            query.stop()

@@ -1,5 +1,6 @@
 """Builders for small input tables, and comparison with DuckDB."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -8,14 +9,19 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.feed import COUNT_COLUMNS
 from starmart.sinks.tables import Table
+from starmart.sources.api import SERVICE_KEYS
 from starmart.sources.datasets import SCHEMAS
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
+# Settings under which even a small table is processed in many pieces.
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def report(tanggal: str | None = "2024-03-01", kode_kab: int | None = 101, kode_prov: int | None = 1, **values) -> dict:
     """A feed row whose counts are 0 unless given."""
@@ -38,6 +44,19 @@ def response(response_id: int, body: str | None, status: int | None = 200, url:
     }
 
 
+def envelope(*records) -> str:
+    """A response body. Feed columns get the service's spelling; anything else goes in as it is."""
+    content = [
+        {SERVICE_KEYS.get(key, key): value for key, value in record.items()} if isinstance(record, dict) else record
+        for record in records
+    ]
+    return json.dumps({"message": "ok", "data": {"content": content}})
+
+
+def csv_file(file_id: int, *lines: str, end: str = "\n") -> dict:
+    return {"file_id": file_id, "file_name": f"counts_{file_id}.csv", "csv_text": end.join(lines)}
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of the input table ``name``."""
     columns = (column.split() for column in SCHEMAS[name].split(", "))
@@ -48,6 +67,20 @@ def frame(spark: SparkSession, rows: list[dict], name: str = "staged_counts") ->
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def write_data_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write every input table, empty unless ``tables`` has rows for it."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def land(folder: Path, name: str, rows: list[dict]) -> str:
+    """Add a Parquet file with rows of the input table ``name`` to a folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls last."""
     rows = (result.select(*columns) if columns else result).collect()
