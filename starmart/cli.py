@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from starmart import catalog
+from starmart.feed import FEED_SCHEMA
 from starmart.plans import dimensions, handoff, ingest, publish, refresh, staging
 from starmart.runtime import build_session
 from starmart.sinks.warehouse import Warehouse
-from starmart.sources.csv_files import read_csv_files
+from starmart.sources.csv_files import read_csv_files, scan_csv
 from starmart.sources.database import configured_database
 from starmart.sources.datasets import SCHEMAS
 from starmart.sources.http import web_transport
@@ -81,6 +82,11 @@ def run_load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     handoff.publish_facts(records, warehouse, FACTS)
 
 
+def run_append(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append CSV files that have exactly the feed's columns to the staging table."""
+    staging.append_delivery(scan_csv(spark, options.files, FEED_SCHEMA), Warehouse(spark, options.warehouse))
+
+
 def run_merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a table of updates into staging, and add the places that are new."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -127,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", run_refresh, "responses", "warehouse")
     command("rebuild", run_rebuild, "warehouse").add_argument("--run-id")
     command("load-files", run_load_files, "files", "warehouse")
+    command("append", run_append, "files", "warehouse")
     command("merge", run_merge, "updates", "warehouse")
     command("publish", run_publish, "warehouse").add_argument("--reset", action="store_true", help="drop tables first")
     stream = command("stream", run_stream, "inbox", "warehouse")

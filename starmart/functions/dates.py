@@ -25,6 +25,14 @@ def strict_date(name: str = "tanggal") -> Column:
     )
 
 
+def lenient_date(name: str = "tanggal") -> Column:
+    """A real date that may be padded, lack leading zeros, carry a time, or read ``day/month/year``."""
+    text = F.btrim(name, F.lit(" \t\r\n"))
+    year_first = F.regexp_replace(text, r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$2-$1")
+    pattern = r"\A(?!0000)([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?\z"
+    return F.regexp_extract(year_first, pattern, 1).try_cast("date")
+
+
 def interval(span: timedelta) -> Column:
     """``span`` as an interval that can be added to a timestamp."""
     return F.expr(_interval_sql(span))

@@ -70,9 +70,9 @@ def _own_deviations(feed: DataFrame, nearby_days: int) -> DataFrame:
         return f"{through} - coalesce({before}, 0) - {value}"
 
     scaled = days.selectExpr("*", "unix_date(date) AS day", *[f"asinh({name}) AS {name}_y" for name in CASE_COLUMNS])
+    means = {name: f"try_divide({nearby(name + '_y')}, {nearby('1')})" for name in CASE_COLUMNS}
     deviations = scaled.selectExpr(
-        *days.columns,
-        *[f"coalesce({name}_y - try_divide({nearby(f'{name}_y')}, {nearby('1')}), 0) AS {name}_off" for name in CASE_COLUMNS],
+        *days.columns, *[f"coalesce({name}_y - {mean}, 0) AS {name}_off" for name, mean in means.items()]
     )
     return deviations.selectExpr(
         "*", *[f"avg(abs({name}_off)) OVER (PARTITION BY district_id) AS {name}_scatter" for name in CASE_COLUMNS]

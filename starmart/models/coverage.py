@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.feed import WATCHED_COUNT
-from starmart.operators.keyed import look_up
+from starmart.operators.keyed import hot_keys, look_up
 from starmart.operators.totals import day_values
 from starmart.runtime import materialize
 from starmart.star import LEVELS
@@ -30,16 +30,12 @@ def adjusted_totals(
     ``rows_per_task`` only decides how a province is fitted; the result is the same either way.
     """
     days = day_values(feed, count, LEVELS)
-    sizes = feed.groupBy(F.col("kode_prov").alias("province_id")).count().dropna()
-    large = materialize(
-        sizes.where(F.col("count") > rows_per_task).select(
-            "province_id", F.ceil(F.col("count") / rows_per_task).alias("blocks")
-        )
-    )
-    if large.isEmpty():
+    large = hot_keys(feed.where("kode_prov IS NOT NULL"), ["kode_prov"], more_than=rows_per_task)
+    if large is None:
         return _fit_in_tasks(days, passes)
-    in_tasks = _fit_in_tasks(look_up(days, large, ["province_id"], "left_anti"), passes)
-    return in_tasks.unionByName(_fit_across_cluster(look_up(days, large, ["province_id"]), passes))
+    large = large.selectExpr("kode_prov AS province_id", f"ceil(count / {rows_per_task}) AS blocks")
+    in_tasks = _fit_in_tasks(days.join(large, "province_id", "left_anti"), passes)
+    return in_tasks.unionByName(_fit_across_cluster(days.join(large, "province_id"), passes))
 
 
 def _fit_in_tasks(days: DataFrame, passes: int) -> DataFrame:

@@ -19,8 +19,8 @@ def identity_groups(feed: DataFrame) -> DataFrame:
     places = materialize(distinct_places(feed.where("kode_kab IS NOT NULL"), [DISTRICT]))
     name = ["kode_prov", "nama_kab"]
     named = places.where("kode_prov IS NOT NULL AND nama_kab != ''")
-    shared_names = named.groupBy(*name).agg(F.min("kode_kab").alias("hub"), F.count("*").alias("codes")).where("codes > 1")
-    members = connected_components(look_up(named, shared_names, name).select("kode_kab", "hub"))
+    hubs = named.groupBy(*name).agg(F.min("kode_kab").alias("hub"), F.count("*").alias("codes"))
+    members = connected_components(look_up(named, hubs.where("codes > 1"), name).select("kode_kab", "hub"))
 
     codes = places.select(F.col("kode_kab").alias("node")).distinct()
     grouped = codes.join(members, "node", "left").selectExpr("node AS district_id", "coalesce(root, node) AS group_id")

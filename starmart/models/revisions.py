@@ -71,5 +71,5 @@ def _fit(examples: DataFrame, base_rate: float) -> Column:
     weighted = materialize(others.groupBy(F.array(*features).alias("features"), label.alias("label")).count())
     solver = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
     model = solver.fit(weighted.withColumn("features", array_to_vector("features")))
-    score = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    score = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-score))

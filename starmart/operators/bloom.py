@@ -39,6 +39,7 @@ def _word(key: Sequence[str], words: Column) -> Column:
 
 
 def _mask(key: Sequence[str]) -> Column:
-    """Set one bit for each six bits of a second hash; a shift reads only the low six of its distance."""
+    """A key's bits within its word. Each position takes six bits of a second hash."""
     second_hash = f"xxhash64('bits', {', '.join(key)})"
-    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({second_hash}, {6 * n}) & 63))" for n in range(BITS_PER_KEY)))
+    positions = [f"int(shiftright({second_hash}, {6 * n}) & 63)" for n in range(BITS_PER_KEY)]
+    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))

@@ -5,6 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.runtime import materialize
+
+# A list of up to this many keys takes a few megabytes.
+BROADCAST_KEYS = 100_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """Each key's least row by ``order`` (by default all other columns), nulls last.
@@ -41,6 +46,18 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> DataFrame | None:
+    """The keys with over ``more_than`` rows and their ``count``, or None if there are none.
+
+    The list is marked for broadcast only after it has been counted and found short.
+    """
+    hot = materialize(rows.groupBy(*key).count().where(F.col("count") > more_than))
+    listed = hot.count()
+    if listed == 0:
+        return None
+    return F.broadcast(hot) if listed <= BROADCAST_KEYS else hot
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``known``. A key with a null in it matches nothing."""
     return look_up(rows, known.select(*key), key, "left_anti").select(*rows.columns)

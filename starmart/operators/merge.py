@@ -52,6 +52,13 @@ def upsert_totals(stored: DataFrame, incoming: DataFrame, fact: Fact) -> DataFra
     return existing.unionByName(number_after(new, stored, fact).withColumn("action", F.lit("inserted")))
 
 
+def remap_ids(old: DataFrame, new: DataFrame, fact: Fact) -> DataFrame:
+    """Each old fact id with the id that its total has after a rebuild, or null if the total is gone."""
+    before = old.select(F.col("id").alias("old_id"), *fact.grain)
+    after = new.select(F.col("id").alias("new_id"), *fact.grain)
+    return before.join(after, fact.grain, "left").select("old_id", "new_id", *fact.grain)
+
+
 def changed_totals(old: DataFrame, new: DataFrame, fact: Fact) -> DataFrame:
     """The totals that differ between two versions of a fact; a side without the row shows null."""
     before = old.select(*fact.grain, F.col("total").alias("old_total"))

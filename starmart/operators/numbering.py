@@ -1,10 +1,15 @@
-"""Gap-free row numbers without a window over the whole table."""
+"""Gap-free row numbers without a window over the whole table.
+
+Rows are range-partitioned, each task numbers its own, and the numbers are shifted by the size of the
+partitions before. Range boundaries come from sampling and differ between executions, so the partitions
+are checkpointed before they are measured. Only their sizes are collected.
+"""
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.runtime import materialize
@@ -13,41 +18,57 @@ from starmart.runtime import materialize
 _INDEX_BITS = 33
 
 
-def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last, within and across partitions.
+def partition_in_order(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Give each partition a range of ``order``, ascending with nulls last.
 
-    Ties are broken by the partition that a row came from, so a very large group of equal rows is
-    divided between tasks like any other range.
+    A last key of ``spark_partition_id()`` lets even a very large group of equal rows be divided.
     """
-    keys = [F.asc_nulls_last(name) for name in order]
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin")
-    return ranged.drop("_origin").sortWithinPartitions(*keys)
+    keys = {f"_key{index}": F.col(key) if isinstance(key, str) else key for index, key in enumerate(order)}
+    return rows.withColumns(keys).repartitionByRange(*map(F.asc_nulls_last, keys)).drop(*keys)
 
 
-def number_sorted(rows: DataFrame, name: str, start: int = 1, series: str | None = None) -> DataFrame:
-    """Add consecutive numbers to rows that are already sorted within and across partitions.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id", start: int = 1) -> DataFrame:
+    """Sort by ``order``, nulls last, and put consecutive numbers from ``start`` in a new first column."""
+    ranged = partition_in_order(rows, [*order, F.spark_partition_id()])
+    in_order = ranged.sortWithinPartitions(*map(F.asc_nulls_last, order))
+    return number_sorted(in_order, name, start).select(name, *rows.columns)
+
 
-    Each task numbers its own rows, which are then shifted by the size of the partitions before. Range
-    boundaries come from sampling and differ between executions, so the rows are checkpointed first.
-    Only the partitions' sizes are collected, and the result keeps the rows' order.
+def number_sorted(rows: DataFrame, name: str, start: int = 1, series: str | None = None) -> DataFrame:
+    """Number rows that are already sorted within and across partitions, keeping their order.
 
-    ``series`` may name a column that divides the rows into a few sequences, 0, 1, ..., which are
+    ``series`` may name an integer column that divides the rows into a few sequences, which are then
     numbered separately. Within a partition, the rows of a sequence must lie together.
     """
     pinned = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    sequence, partition = series or "0", f"int(shiftright({name}, {_INDEX_BITS}))"
-    located = pinned.selectExpr(f"{sequence} AS sequence", f"{partition} AS partition", name)
-    runs = located.groupBy("sequence", "partition").agg(F.min(name).alias("first"), F.count("*").alias("size"))
+    sequence = F.col(series) if series else F.lit(0)
+    runs = pinned.groupBy(sequence.alias("sequence"), _partition_of(name)).agg(F.min(name), F.count("*"))
+    return _shift(pinned, name, sequence, runs.collect(), start)
+
+
+def number_unpacked(ranged: DataFrame, size: Column, unpack: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Number from 1 the rows that come out of range-partitioned, packed rows.
+
+    ``unpack`` turns each packed row into ``size`` rows and sorts them within their partition. Only the
+    packed rows are shuffled and checkpointed.
+    """
+    pinned = materialize(ranged)
+    sizes = pinned.groupBy(F.spark_partition_id()).agg(F.sum(size)).collect()
+    runs = [(0, partition, partition << _INDEX_BITS, rows) for partition, rows in sizes]
+    return _shift(unpack(pinned).withColumn(name, F.monotonically_increasing_id()), name, F.lit(0), runs, start=1)
+
+
+def _partition_of(name: str) -> Column:
+    return F.shiftright(name, _INDEX_BITS).cast("int")
+
+
+def _shift(rows: DataFrame, name: str, sequence: Column, runs: Iterable[tuple], start: int) -> DataFrame:
+    """Make the ids in ``name`` consecutive, given each run's sequence, partition, first id and size."""
     shifts, following = defaultdict(list), defaultdict(lambda: start)
-    for run in sorted(runs.collect()):
-        of_sequence = shifts[run.sequence]
-        of_sequence += [0] * (run.partition - len(of_sequence)) + [following[run.sequence] - run.first]
-        following[run.sequence] += run.size
+    for number, partition, first_id, size in sorted(runs):
+        empty_partitions = [0] * (partition - len(shifts[number]))
+        shifts[number] += [*empty_partitions, following[number] - first_id]
+        following[number] += size
     # One literal, however many partitions there are.
     table = F.from_json(F.lit(json.dumps(shifts)), "map<string, array<bigint>>").cast("map<int, array<bigint>>")
-    return pinned.withColumn(name, F.col(name) + table[F.expr(sequence)][F.expr(partition)])
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id", start: int = 1) -> DataFrame:
-    """Sort by ``order`` and put consecutive numbers from ``start`` in a new first column."""
-    return number_sorted(sort_rows(rows, order), name, start).select(name, *rows.columns)
+    return rows.withColumn(name, F.col(name) + table[sequence][_partition_of(name)])

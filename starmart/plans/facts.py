@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.feed import CASES, Case
 from starmart.operators.constraints import undated_rows
 from starmart.operators.facts import build_facts, fact_totals
+from starmart.operators.merge import remap_ids
 from starmart.operators.reshape import stack_rows
 from starmart.runtime import materialize, run_together
 from starmart.sinks.warehouse import Warehouse
@@ -33,6 +34,18 @@ def load_facts(
     )
 
 
+def reload_with_id_map(feed: DataFrame, warehouse: Warehouse, fact: Fact) -> DataFrame:
+    """Replace a stored fact, and store and return the map from its old ids to its new ones.
+
+    A load numbers all rows afresh, so one new period shifts the ids of everything after it.
+    """
+    old = warehouse.read(fact.table)
+    load_facts(feed, warehouse, [fact])
+    id_map = warehouse.staging(f"{fact.name}_id_map")
+    id_map.replace(remap_ids(old, warehouse.read(fact.table), fact))
+    return id_map.read()
+
+
 def read_facts(warehouse: Warehouse, facts: Sequence[Fact], place: str = "geo_id") -> DataFrame:
     """Several stored facts as one table of ``fact``, ``id``, place, ``case_id``, ``period`` and ``total``."""
     return stack_rows(

@@ -13,6 +13,7 @@ from starmart.operators.dimensions import case_rows, distinct_places, place_dime
 from starmart.operators.keyed import first_per_key, without_keys
 from starmart.plans.dimensions import load_case_dimension, stored_cases
 from starmart.plans.facts import load_facts
+from starmart.plans.staging import export_table
 from starmart.runtime import cached, materialize, run_together
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.csv_files import rejected_lines, sound_records, typed_lines
@@ -34,20 +35,22 @@ def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def publish_dimensions(records: DataFrame, warehouse: Warehouse) -> None:
-    """Derive the three dimensions, export them as CSV and load them, skipping keys that are stored.
+    """Derive the three dimensions, load them, skipping keys that are stored, and export them as CSV.
 
     The case rows are also appended to the staging case table, which logs one set per run.
     """
     places = materialize(distinct_places(records))
+
+    def publish(spec: TableSpec, rows: DataFrame) -> None:
+        warehouse.insert_ignore(spec, rows)
+        export_table(spec, warehouse)
+
     cases = enforce(case_rows(warehouse.spark, discover_cases(records.columns)), CASE_TABLE)
-    dimensions: dict[TableSpec, DataFrame] = {CASE_TABLE: cases}
-    writes = [partial(warehouse.staging(CASE_TABLE.name).append, cases)]
+    writes = [partial(publish, CASE_TABLE, cases), partial(warehouse.staging(CASE_TABLE.name).append, cases)]
     for level in LEVELS:
-        dimensions[level.table], refused = place_dimension(places, level)
+        members, refused = place_dimension(places, level)
+        writes.append(partial(publish, level.table, members))
         writes.append(partial(warehouse.quarantine(level.table.name).replace, refused))
-    for spec, rows in dimensions.items():
-        writes.append(partial(warehouse.export(spec.name, spec.schema).replace, rows))
-        writes.append(partial(warehouse.insert_ignore, spec, rows))
     run_together(warehouse.spark, *writes)
 
 

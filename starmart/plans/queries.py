@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.feed import CASE_KEYWORDS, CASES, FEED_COLUMNS, FEED_SCHEMA, Case, discover_cases
-from starmart.operators.constraints import bind_by_position
+from starmart.operators.constraints import bind_by_position, undated_rows
 from starmart.operators.dimensions import with_status_detail
 from starmart.operators.reshape import no_rows, stack_rows
 from starmart.plans import dimensions, discovery, facts, handoff, incremental, ingest, publish, refresh, staging
+from starmart.plans.long_counts import export_long_counts
+from starmart.plans.repair import stage_repaired_rows
 from starmart.runtime import materialize, run_together, scratch_folder
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.database import session_database
@@ -24,7 +26,6 @@ from starmart.star import (
     DAILY_PROVINCE,
     DISTRICT,
     DISTRICT_FACTS,
-    LEVELS,
     MONTHLY_DISTRICT,
     MONTHLY_PROVINCE,
     PROVINCE,
@@ -90,11 +91,7 @@ def staging_dimensions_if_absent(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = Warehouse.scratch(spark)
     for delivery in ("staged_counts", "feed_updates"):
         staging.create_staging_dimensions(read_dataset(spark, data_dir, delivery), warehouse)
-    lists = stack_rows(
-        warehouse.staging(level.table.name).read().selectExpr(f"'{level.table.name}' AS table_name", "*", f"{level.label} AS name")
-        for level in LEVELS
-    )
-    return lists.select("table_name", "kode_kab", "kode_prov", "name")
+    return staging.staged_places(warehouse)
 
 
 def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +114,17 @@ def typed_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.load_with_quarantine(rows, staging.HEADLINE_TABLE, Warehouse.scratch(spark))
 
 
+def quarantined_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the rows that the facts quarantine only for the spelling of their date."""
+    warehouse = Warehouse.scratch(spark)
+    quarantine = warehouse.quarantine(facts.UNDATED)
+    quarantine.replace(undated_rows(read_dataset(spark, data_dir, "staged_counts")))
+    return stage_repaired_rows(quarantine.read(), warehouse)
+
+
 def long_counts_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged feed as a sorted, numbered table with one count per row."""
-    return staging.export_long_counts(read_dataset(spark, data_dir, "staged_counts"), Warehouse.scratch(spark))
+    return export_long_counts(read_dataset(spark, data_dir, "staged_counts"), Warehouse.scratch(spark))
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +244,12 @@ def monthly_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_totals(read_dataset(spark, data_dir, "staged_counts"), warehouse)
 
 
+def fact_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the earlier monthly district fact and map its old ids to the new, for those who kept ids."""
+    warehouse = _earlier_warehouse(spark, data_dir, MONTHLY_DISTRICT.table)
+    return facts.reload_with_id_map(read_dataset(spark, data_dir, "staged_counts"), warehouse, MONTHLY_DISTRICT)
+
+
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily province fact, refresh the months that updates touch, and return what changed."""
     warehouse, snapshot = Warehouse.scratch(spark), read_dataset(spark, data_dir, "staged_counts")

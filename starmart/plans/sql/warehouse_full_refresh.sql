@@ -3,7 +3,8 @@ WITH staged AS (
   SELECT * FROM dated_service_records WHERE response_id IN (SELECT response_id FROM api_response_audit WHERE is_current)
 ), placed AS (
   SELECT *,
-         unnest(['daily_province', 'monthly_province', 'yearly_province', 'monthly_district', 'yearly_district']) AS fact,
+         unnest(['daily_province', 'monthly_province', 'yearly_province',
+                 'monthly_district', 'yearly_district']) AS fact,
          unnest([kode_prov, kode_prov, kode_prov, kode_kab, kode_kab]) AS geo_id,
          unnest([nama_prov, nama_prov, nama_prov, nama_kab, nama_kab]) AS name,
          unnest([tanggal, tanggal[:7], tanggal[:4], tanggal[:7], tanggal[:4]]) AS period

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
-from starmart.feed import ARRIVAL_ORDER, CASES, FEED_COLUMNS, FEED_SCHEMA, HEADLINE_COLUMNS
+from starmart.feed import ARRIVAL_ORDER, FEED_COLUMNS, FEED_SCHEMA, HEADLINE_COLUMNS
 from starmart.operators.constraints import bind_by_position, cast_to_table, screen_for_table
 from starmart.operators.merge import keyed_updates, latest_reports, replace_reports
-from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import no_rows, stack_rows
 from starmart.runtime import run_together
 from starmart.sinks.tables import Table
@@ -32,6 +31,11 @@ def export_snapshot(feed: DataFrame, warehouse: Warehouse) -> Table:
     return export
 
 
+def export_table(spec: TableSpec, warehouse: Warehouse) -> None:
+    """Replace the CSV export of a stored dimension or fact."""
+    warehouse.export(spec.name, spec.schema).replace(warehouse.read(spec))
+
+
 def create_staging_dimensions(feed: DataFrame, warehouse: Warehouse) -> None:
     """Create the staging area's raw place lists and an empty case table, where they do not exist.
 
@@ -44,6 +48,15 @@ def create_staging_dimensions(feed: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
+def staged_places(warehouse: Warehouse) -> DataFrame:
+    """Both place lists of the staging area as one table, told apart by ``table_name``."""
+    lists = []
+    for level in LEVELS:
+        rows = warehouse.staging(level.table.name).read().withColumnRenamed(level.label, "name")
+        lists.append(rows.withColumn("table_name", F.lit(level.table.name)))
+    return stack_rows(lists).select("table_name", "kode_kab", "kode_prov", "name")
+
+
 def append_delivery(delivery: DataFrame, warehouse: Warehouse) -> None:
     """Add a delivery to the staging table by position, unchecked. Another number of columns is refused."""
     warehouse.staging().append(bind_by_position(delivery, FEED_COLUMNS).to(FEED_SCHEMA))
@@ -81,22 +94,3 @@ def load_with_quarantine(rows: DataFrame, spec: TableSpec, warehouse: Warehouse)
             cast_to_table(quarantine.read(), spec).withColumnRenamed("reason", "outcome"),
         ]
     )
-
-
-def export_long_counts(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the feed with one count per row, numbered and sorted within and across files; return it.
-
-    Nothing is summed or dropped. The order is date text, province, status, district and count.
-    """
-    by_name = sorted(CASES, key=lambda case: case.status_detail)
-    # The sort carries a status as its place in the alphabet; names are attached afterwards.
-    counts = F.posexplode(F.array(*[case.status_detail for case in by_name])).alias("status", "total")
-    long = feed.select("tanggal", "kode_prov", "kode_kab", counts)
-    numbered = number_rows(long, ["tanggal", "kode_prov", "status", "kode_kab", "total"], "row_no")
-    case_columns = [
-        F.lit([getattr(case, name) for case in by_name])[F.col("status")].alias(name)
-        for name in ("case_id", "status_detail")
-    ]
-    table = warehouse.staging("long_counts")
-    table.replace(numbered.select("row_no", "tanggal", "kode_prov", "kode_kab", *case_columns, "total"))
-    return table.read()

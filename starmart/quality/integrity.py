@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from starmart.feed import CASE_COLUMNS, CASES
 from starmart.functions.counts import totals_of
+from starmart.operators.constraints import first_fault
 from starmart.operators.dimensions import distinct_places, place_dimension
 from starmart.operators.facts import fact_totals
-from starmart.operators.keyed import look_up
+from starmart.operators.keyed import first_per_key, look_up
 from starmart.operators.reshape import stack_rows, unpivot_cases
 from starmart.operators.totals import dated_rows, label_period
-from starmart.star import DISTRICT, MONTH, MONTHLY_DISTRICT, Fact
+from starmart.star import DISTRICT, LEVELS, MONTH, MONTHLY_DISTRICT, NAME_LENGTH, Fact
 
 
 def distinct_totals(feed: DataFrame, fact: Fact = MONTHLY_DISTRICT) -> DataFrame:
@@ -43,6 +44,32 @@ def orphans(fact: DataFrame, districts: DataFrame, provinces: DataFrame) -> Data
     )
 
 
+def stale_districts(feed: DataFrame, districts: DataFrame) -> DataFrame:
+    """Where a stored district dimension has fallen behind each district's latest complete report.
+
+    Loads that skip stored keys never correct a row. The ``finding`` is the first that applies:
+    ``missing`` from the dimension, ``silent`` in the feed, ``moved`` or ``renamed``.
+    """
+    reports = dated_rows(feed, LEVELS).where(F.length("nama_kab") <= NAME_LENGTH).selectExpr(
+        "district_id",
+        "-unix_date(date) AS age",
+        "province_id AS reported_province_id",
+        "nama_kab AS reported_name",
+        "date AS last_reported",
+    )
+    stored = districts.selectExpr("district_id", "province_id AS stored_province_id", "district_name AS stored_name")
+    compared = stored.join(first_per_key(reports, ["district_id"]).drop("age"), "district_id", "full")
+    finding = first_fault(
+        [
+            ("missing", F.isnull("stored_name")),
+            ("silent", F.isnull("last_reported")),
+            ("moved", F.expr("stored_province_id IS DISTINCT FROM reported_province_id")),
+            ("renamed", F.expr("stored_name != reported_name")),
+        ]
+    )
+    return compared.select("district_id", finding.alias("finding"), *compared.columns[1:]).where("finding IS NOT NULL")
+
+
 def reconcile_levels(feed: DataFrame) -> DataFrame:
     """Monthly totals where the province fact differs from its districts' rolled up through the dimension.
 
@@ -52,7 +79,8 @@ def reconcile_levels(feed: DataFrame) -> DataFrame:
     parents = dimension.selectExpr("district_id AS kode_kab", "province_id AS parent")
     month = MONTH.start(F.col("date")).alias("date")
     sums = dated_rows(feed).groupBy("kode_prov", "kode_kab", month).agg(*totals_of(CASE_COLUMNS))
-    flows = look_up(sums, parents, ["kode_kab"], "left").groupBy("kode_prov", "parent", "date").agg(*totals_of(CASE_COLUMNS))
+    with_parents = look_up(sums, parents, ["kode_kab"], "left")
+    flows = with_parents.groupBy("kode_prov", "parent", "date").agg(*totals_of(CASE_COLUMNS))
 
     # Each sum is credited once to the province that its rows name and once to its district's parent.
     credits = unpivot_cases(flows, ["kode_prov", "parent", "date"]).selectExpr(

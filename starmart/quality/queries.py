@@ -83,6 +83,12 @@ def warehouse_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(*[read_dataset(spark, data_dir, name) for name in stored])
 
 
+def stale_district_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored districts that the feed has since renamed, moved or dropped, and those not stored."""
+    feed, stored = read_dataset(spark, data_dir, "staged_counts"), read_dataset(spark, data_dir, "stored_districts")
+    return integrity.stale_districts(feed, stored)
+
+
 def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sketches per province and month; estimate distinct districts and district days from them."""
     summaries = Warehouse.scratch(spark).staging("coverage_sketches")

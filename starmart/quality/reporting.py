@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.feed import CASE_COLUMNS, FEED_COLUMNS, REPORT_KEY, STATUS_COLUMNS
 from starmart.functions.counts import row_sum
+from starmart.operators.attendance import each_day, monthly_attendance
 from starmart.operators.keyed import top_per_key
 from starmart.operators.totals import dated_rows, label_period
+from starmart.runtime import materialize
 from starmart.star import DISTRICT, LEVELS, MONTH, PROVINCE
 
 
@@ -44,10 +46,13 @@ def headline_check(feed: DataFrame) -> DataFrame:
 
 def silent_stretches(feed: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` without a report, from a district's first report to the feed's last day."""
-    days = dated_rows(feed, [DISTRICT]).select("district_id", "date")
-    last_day = days.agg(F.max("date")).scalar()
+    months = materialize(monthly_attendance(feed, [DISTRICT]))
+    # A day between two reported days can neither begin nor end a gap.
+    edges = each_day(months.withColumn("edges", F.expr("days & ~(shiftleft(days, 1) & shiftright(days, 1))")), "edges")
+    last_day = edges.agg(F.max("date")).scalar()
     next_report = F.lead("date").over(Window.partitionBy("district_id").orderBy("date"))
-    gaps = days.distinct().withColumn("next_report", next_report).select(
+    before_silence = edges.withColumn("next_report", next_report).where("getbit(days, offset + 1) = 0")
+    gaps = before_silence.select(
         "district_id",
         F.date_add("date", 1).alias("gap_start"),
         F.coalesce(F.date_sub("next_report", 1), last_day).alias("gap_end"),
@@ -64,12 +69,11 @@ def sample_reports(feed: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     Days are ranked by a hash of their identity, so the draw depends on ``seed`` but not on row order,
     repeated rows or partitioning.
     """
-    stratum = ["province_id", "month"]
-    units = dated_rows(feed, LEVELS).select("province_id", "district_id", "date").distinct()
-    units = units.withColumn("month", MONTH.start(F.col("date")))
+    stratum = ["province_id", "first_day"]
+    months = monthly_attendance(feed, LEVELS)
     lot = F.xxhash64(F.lit(seed), "province_id", "district_id", "date")
-    drawn = top_per_key(units, stratum, [lot, F.col("district_id"), F.col("date")], size, "draw")
-    populations = units.groupBy(*stratum).agg(F.count("*").alias("population"))
+    drawn = top_per_key(each_day(months), stratum, [lot, F.col("district_id"), F.col("date")], size, "draw")
+    populations = months.groupBy(*stratum).agg(F.sum(F.bit_count("days")).alias("population"))
     return drawn.join(populations, stratum).select(
-        "province_id", MONTH.label(F.col("month")).alias("month"), "draw", "district_id", "date", "population"
+        "province_id", MONTH.label(F.col("first_day")).alias("month"), "draw", "district_id", "date", "population"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.feed import CASES, COUNT_COLUMNS, REPORT_KEY
+from starmart.operators.attendance import each_day, monthly_attendance
 from starmart.operators.bloom import build_filter, probe_filter
 from starmart.operators.totals import dated_rows, label_period
 from starmart.star import LEVELS, MONTH, YEAR
@@ -20,18 +21,11 @@ KLL_SIZE = 4096
 
 def coverage_sketches(feed: DataFrame) -> DataFrame:
     """Per province and month, the row count and sketches of the distinct districts and district days."""
-    # A month of a district's reports fits one word, with a bit per day. Sketches then see each day once.
-    district_months = (
-        dated_rows(feed, LEVELS)
-        .groupBy("province_id", "district_id", MONTH.start(F.col("date")).alias("first_day"))
-        .agg(F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1, day(date) - 1))").alias("days"))
-    )
-    reported = F.expr("filter(sequence(0, 30), day -> getbit(days, day) = 1)")
-    days = district_months.select("*", F.posexplode(reported).alias("index", "day"))
+    days = each_day(monthly_attendance(feed, LEVELS))
     sketches = days.groupBy("province_id", F.col("first_day").alias("date")).agg(
-        F.expr("sum(rows) FILTER (WHERE index = 0)").alias("row_count"),
-        F.hll_sketch_agg(F.expr("IF(index = 0, district_id, NULL)"), HLL_BITS).alias("districts"),
-        F.hll_sketch_agg(F.xxhash64("district_id", "first_day", "day"), HLL_BITS).alias("district_days"),
+        F.expr("sum(row_count) FILTER (WHERE turn = 0)").alias("row_count"),
+        F.hll_sketch_agg(F.expr("IF(turn = 0, district_id, NULL)"), HLL_BITS).alias("districts"),
+        F.hll_sketch_agg(F.xxhash64("district_id", "date"), HLL_BITS).alias("district_days"),
     )
     return label_period(sketches, MONTH)
 

@@ -11,7 +11,9 @@ WITH fetches AS (
   GROUP BY ALL
 )
 SELECT url, kode_kab, tanggal, case_id,
-       CASE WHEN earlier.total IS NULL THEN 'added' WHEN later.total IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN earlier.total IS NULL THEN 'added'
+            WHEN later.total IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
        earlier.total AS old_total, later.total AS new_total
 FROM (FROM totals WHERE age = 2) AS earlier
 FULL JOIN (FROM totals WHERE age = 1) AS later USING (url, kode_kab, tanggal, case_id)

@@ -26,11 +26,13 @@ def lagged_correlations(
         return F.array(*[F.max(name).over(by_day.rangeBetween(lag, lag)) for lag in lags])
 
     days = day_values(feed, count, LEVELS, keep_negative=True).withColumn("day", F.unix_date("date"))
-    province_days = days.groupBy("province_id", "day").agg(F.sum("value").alias("total"), F.count("*").alias("senders"))
+    province_days = days.groupBy("province_id", "date").agg(
+        F.unix_date("date").alias("day"), F.sum("value").alias("total"), F.count("*").alias("senders")
+    )
     shifted = province_days.select(
-        "province_id", "day", *[at_lags(name, ["province_id"]).alias(name) for name in ("total", "senders")]
+        "province_id", "date", *[at_lags(name, ["province_id"]).alias(name) for name in ("total", "senders")]
     )
-    aligned = look_up(days, shifted, ["province_id", "day"]).withColumn("own", at_lags("value", district))
+    aligned = look_up(days, shifted, ["province_id", "date"]).withColumn("own", at_lags("value", district))
     pairs = (
         aligned.select("*", F.posexplode(F.lit(list(lags))).alias("i", "lag_days"))
         .where("senders[i] > IF(own[i] IS NULL, 0, 1)")

@@ -1,6 +1,7 @@
 -- uses: long_counts
 WITH days AS (
-  SELECT district_id, date, sum(amount) AS value FROM long_counts WHERE case_id = 7 AND district_id IS NOT NULL GROUP BY ALL
+  SELECT district_id, date, sum(amount) AS value
+  FROM long_counts WHERE case_id = 7 AND district_id IS NOT NULL GROUP BY ALL
 ), surging AS (
   SELECT * FROM days
   WINDOW baseline AS (

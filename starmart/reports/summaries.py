@@ -41,9 +41,10 @@ def subtotals(feed: DataFrame) -> DataFrame:
     The feed is summed once at the finest grain, and only those sums are repeated for the nine grains.
     """
     statuses = {name: row_sum(columns) for name, columns in STATUS_COLUMNS.items()}
+    ids = [F.col(level.code).alias(level.id_column) for level in LEVELS]
     finest = (
         dated_rows(feed)
-        .groupBy(*[F.col(level.code).alias(level.id_column) for level in LEVELS], MONTH.start(F.col("date")).alias("date"))
+        .groupBy(*ids, MONTH.start(F.col("date")).alias("date"))
         .agg(F.count("*").alias("row_count"), *[F.sum(amount).alias(name) for name, amount in statuses.items()])
     )
     periods = F.explode(F.array(MONTH.label(F.col("date")), YEAR.label(F.col("date")), F.lit("all")))
@@ -83,4 +84,5 @@ def death_shares(feed: DataFrame) -> DataFrame:
     # Three rows per calendar month, whatever the size of the feed.
     overall = F.broadcast(everywhere.select("month", "status_name", share.alias("overall_share")))
     compared = provinces.select("province_id", "month", statuses).join(overall, ["month", "status_name"])
-    return compared.select("province_id", "month", "status_name", "deaths", "cases", share.alias("share"), "overall_share")
+    figures = ["deaths", "cases", share.alias("share"), "overall_share"]
+    return compared.select("province_id", "month", "status_name", *figures)

@@ -22,14 +22,13 @@ def keep_districts(updates: DataFrame, warehouse: Warehouse, stored_districts: D
     dimension = _dimension(warehouse)
     if not dimension.table.exists():
         never = F.lit(None).cast("timestamp_ntz")
-        unseen = {"first_seen": never, "last_seen": never, "update_id": F.lit(None).cast("bigint"), "is_new": F.lit(False)}
-        dimension.upsert(stored_districts.withColumns(unseen), batch_id=-1)
+        unseen = {"first_seen": never, "last_seen": never, "update_id": F.lit(None).cast("bigint")}
+        dimension.upsert(stored_districts.withColumns(unseen | {"is_new": F.lit(False)}), batch_id=-1)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         offers, refused = place_offers(batch, DISTRICT)
-        sightings = offers.selectExpr(
-            *DISTRICT.table.columns, "received_at AS first_seen", "received_at AS last_seen", "update_id", "true AS is_new"
-        )
+        seen = ["received_at AS first_seen", "received_at AS last_seen", "update_id"]
+        sightings = offers.selectExpr(*DISTRICT.table.columns, *seen, "true AS is_new")
         run_together(
             warehouse.spark,
             lambda: dimension.upsert(_merge(sightings, dimension.read()), batch_id),

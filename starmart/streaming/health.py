@@ -14,7 +14,9 @@ from starmart.streaming.runner import Stream
 FEED_HEALTH = "feed_health"
 
 
-def keep_feed_health(updates: DataFrame, warehouse: Warehouse, districts: DataFrame, grace_days: int = 3) -> list[Stream]:
+def keep_feed_health(
+    updates: DataFrame, warehouse: Warehouse, districts: DataFrame, grace_days: int = 3
+) -> list[Stream]:
     """Count each update once, in the hour of its receipt, under the first state that applies.
 
     The states are ``no_key``, ``unknown_district`` (not in ``districts``), ``late`` (received more than

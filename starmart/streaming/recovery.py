@@ -30,7 +30,8 @@ def keep_fetch_recoveries(
     def store(batch: DataFrame, batch_id: int) -> None:
         append_once(log, batch, batch_id)
         # An affected slot, with the successes that can serve it, lies within two slots of a new fetch.
-        nearby = log.read().where(F.col("fetched_at").between(*time_range(batch, "fetched_at", "fetched_at", 2 * patience)))
+        earliest, latest = time_range(batch, "fetched_at", "fetched_at", margin=2 * patience)
+        nearby = log.read().where(F.col("fetched_at").between(earliest, latest))
         affected = _in_slots(batch, patience).select("url", "slot").distinct()
         fetches = materialize(look_up(_in_slots(nearby, patience), affected, ["url", "slot"], "left_semi"))
         recoveries.upsert(_match(fetches, patience), batch_id)

@@ -54,7 +54,7 @@ def keep_running(streams: Sequence[Stream], every: str) -> None:
 def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], deliveries: int = 3) -> None:
     """Feed a stored table to the streams that ``define`` builds on it, to backfill their tables.
 
-    The rows are cut into consecutive ``deliveries`` that land in an inbox one by one. The streams stop
+    Runs of rows are dealt into ``deliveries`` that land in an inbox one by one. The streams stop
     after each and resume from their checkpoints, as they would under a periodic trigger.
     """
     spark = rows.sparkSession

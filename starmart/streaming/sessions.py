@@ -20,7 +20,9 @@ from starmart.streaming.runner import Stream
 UPLOAD_SESSIONS = "upload_sessions"
 
 
-def keep_upload_sessions(updates: DataFrame, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> list[Stream]:
+def keep_upload_sessions(
+    updates: DataFrame, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)
+) -> list[Stream]:
     """Keep the sessions, which end after a pause of more than ``gap``. A late update may join two."""
     sessions = _sessions(warehouse)
     arrivals = updates.selectExpr("update_id", "received_at", "kode_prov AS province_id").dropna()

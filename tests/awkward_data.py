@@ -6,8 +6,9 @@ from datetime import date, datetime, timedelta
 from starmart.feed import COUNT_COLUMNS, FEED_COLUMNS
 from tests.support import csv_file, envelope, report, response, update
 
-BAD_DATES = [None, "", "17/03/2024", "2024-3-7", "2024-02-30", "0000-00-00", " 2024-03-07", "2024-03-07\n", "2024-03-7T"]
-ODD_NAMES = [None, "", "NA", " padded ", 'a "b", c\\', "line\r\nbreak", "é", "é", "￮", "😀" * 255, "x" * 256]
+BAD_DATES = [None, "", "17/03/2024", "2024-3-7", "2024-02-30", "0000-00-00", " 2024-03-07", "2024-03-07\n"]
+BAD_DATES += ["2024-03-7T", "2024-03-07 10:00:00", "31/02/2024"]
+ODD_NAMES = [None, "", "NA", " padded ", 'a "b", c\\', "line\r\nbreak", "é", "e\u0301", "\uffee", "😀" * 255, "x" * 256]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -43,9 +44,17 @@ def _staged_counts(dice: random.Random) -> list[dict]:
         rows += [report(str(day), district, province, **_counts(dice)) for day in days]
     rows += [report(f"2024-05-{day:02}", 104, 1, suspect_diisolasi=3) for day in range(1, 32)]
     rows += [report(text, **_counts(dice)) for text in BAD_DATES]
-    rows += [report(f"2024-06-{n + 1:02}", 200 + n % 4, n % 3, nama_kab=name, nama_prov=name) for n, name in enumerate(ODD_NAMES)]
-    rows += [report("2024-07-01", *codes, **_counts(dice)) for codes in [(None, 1), (102, None), (None, None), (102, 3)]]
-    rows += [report("2024-08-01", closecontact=2**31, suspect=-(2**31), closecontact_discarded=2**33), report("2024-03-09", 500)]
+    rows += [
+        report(f"2024-06-{n + 1:02}", 200 + n % 4, n % 3, nama_kab=name, nama_prov=name)
+        for n, name in enumerate(ODD_NAMES)
+    ]
+    rows += [
+        report("2024-07-01", *codes, **_counts(dice)) for codes in [(None, 1), (102, None), (None, None), (102, 3)]
+    ]
+    rows += [
+        report("2024-08-01", closecontact=2**31, suspect=-(2**31), closecontact_discarded=2**33),
+        report("2024-03-09", 500),
+    ]
     rows += [report("2024-02-29", 300 + step // 2, 4, nama_kab=f"Name {(step + 1) // 2}") for step in range(24)]
     rows += [report("2024-01-05", 600, 5, nama_kab=None, nama_prov="z" * 256), dict.fromkeys(FEED_COLUMNS)]
     rows += dice.sample(rows, 60) + [report("2024-09-09", suspect_diisolasi=1)] * 500
@@ -56,12 +65,19 @@ def _staged_counts(dice: random.Random) -> list[dict]:
 def _feed_updates(dice: random.Random) -> list[dict]:
     rows = []
     for update_id in dice.sample(range(-50, 1000), 400):
-        received = datetime(2025, 1, 20) + timedelta(days=dice.randrange(30), minutes=dice.choice([0, 30, 60, 91, 1439]))
+        received = datetime(2025, 1, 20) + timedelta(
+            days=dice.randrange(30), minutes=dice.choice([0, 30, 60, 91, 1439])
+        )
         day = str(received.date() - timedelta(dice.choice([-1, 0, 0, 1, 3, 4, 14, 15, 133])))
         names = {"nama_kab": dice.choice(ODD_NAMES), "nama_prov": dice.choice(ODD_NAMES)}
-        key = (dice.choice([day] * 60 + BAD_DATES), dice.choice([101, 101, 102, 900, None]), dice.choice([1, 1, 8, None]))
+        key = (
+            dice.choice([day] * 60 + BAD_DATES), dice.choice([101, 101, 102, 900, None]), dice.choice([1, 1, 8, None])
+        )
         rows.append(update(update_id, str(received), *key, **names, **_counts(dice)))
-    rows += [update(2000, "2025-01-21 00:30:00.000001", "2024-01-05", 600, None), update(2001, "2025-01-22", "2024-09-09")]
+    rows += [
+        update(2000, "2025-01-21 00:30:00.000001", "2024-01-05", 600, None),
+        update(2001, "2025-01-22", "2024-09-09"),
+    ]
     rows += dice.sample(rows, 40) + rows[:1] * 200
     dice.shuffle(rows)
     return rows
@@ -96,13 +112,16 @@ def _api_responses() -> list[dict]:
         envelope(1, None, "{}", [report()]),
         envelope(None, report(suspect_meninggal=1), "text", {}, report(kode_kab=103, suspect_discarded=7.0), [{}]),
         envelope(*[report(confirmation_a=value) for value in values]),
-        envelope(*[report(text, 200 + n, 2, nama_kab=name, nama_prov=name) for n, (text, name) in enumerate(zip(BAD_DATES * 2, ODD_NAMES))]),
+        envelope(*[report(text, 200, 2) for text in BAD_DATES]),
+        envelope(*[report(kode_kab=200 + n // 2, nama_kab=name, nama_prov=name) for n, name in enumerate(ODD_NAMES)]),
         envelope(report(20240301, nama_kab=True, nama_prov={"z": 1, "a": [2.5]})),
         envelope(report(suspect_rawat_jalan=3, Probable_X="2", suspected=1), report(None, **{"a.b`_closecontact": 1})),
         '{"data": {"content": [{"closecontact": 5, "KODE_KAB": 1, "kode_prov": 6, "tanggal": "2023-12-31"}]}}',
     ]
     rows = [response(number, body) for number, body in enumerate(bodies)]
-    changed = envelope(report(suspect_diisolasi=5), report("2024-03-03"), report("2024-03-03", closecontact_meninggal=None))
+    changed = envelope(
+        report(suspect_diisolasi=5), report("2024-03-03"), report("2024-03-03", closecontact_meninggal=None)
+    )
     fetches = [
         ("a", "10:00:00", 200, envelope(report("2020-01-01"))),
         ("a", "11:00:00", 200, sound),
@@ -130,14 +149,18 @@ def _csv_files() -> list[dict]:
     return [
         csv_file(1, header, "1,101,North,One,2024-03-01,4", "", '1,102,"No,rth","T""wo\\",2024-03-02,', "", end="\r\n"),
         csv_file(2, header, *[f"1,101,North,One,2024-04-01,{number}" for number in numbers]),
-        csv_file(3, header, '1,101,No"rth,One,2024-03-01,1', '1,101,"North,One,2024-03-01,1', '1,101,"N"x,One,2024-03-01,1'),
+        csv_file(
+            3, header, '1,101,No"rth,One,2024-03-01,1', '1,101,"North,One,2024-03-01,1', '1,101,"N"x,One,2024-03-01,1'
+        ),
         csv_file(4, header, "1,101,North,One,2024-03-01,1", "1,101", "1,101,North,One,2024-03-01,1,9", header),
         csv_file(5, header, "2,201,NA, padded ,,3", "2,201,South,Two,2024-02-30,3"),
         csv_file(6, header, ",202,South,Two,2025-01-01,3", "3,,East,,2025-01-01,3"),
         csv_file(7, header, f"2,203,South,{'x' * 256},2024-03-01,1", f"2,204,South,{'😀' * 255},2024-03-01,1"),
         csv_file(8, header),
         csv_file(9, ""),
-        csv_file(10, 'suspect_a_b,"Probable",x,kode_kab,Kode_Kab,my_SUSPECT,SUSPECT,closecontact_', "a,1,,5,z,b,2,1.50"),
+        csv_file(
+            10, 'suspect_a_b,"Probable",x,kode_kab,Kode_Kab,my_SUSPECT,SUSPECT,closecontact_', "a,1,,5,z,b,2,1.50"
+        ),
         csv_file(11, 'kode_kab,"broken', "1,2"),
         csv_file(12, header, *[f"1,{100 + n % 7},North,One,2024-05-{n % 28 + 1:02},{n}" for n in range(1500)]),
     ]

@@ -33,7 +33,9 @@ def update(update_id: int, received_at: str, *key, **values) -> dict:
     return {"update_id": update_id, "received_at": datetime.fromisoformat(received_at)} | report(*key, **values)
 
 
-def response(response_id: int, body: str | None, status: int | None = 200, url: str = "", at: str = "2024-03-02") -> dict:
+def response(
+    response_id: int, body: str | None, status: int | None = 200, url: str = "", at: str = "2024-03-02"
+) -> dict:
     """A landed response, under a url of its own unless one is given."""
     return {
         "response_id": response_id,
@@ -121,7 +123,7 @@ def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     """Names, types and rows must be equal, in any order of rows. Decimal fractions may differ by 1e-9."""
     actual, expected = result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
@@ -130,4 +132,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
         raise AssertionError(f"unexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}")
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name
+        )

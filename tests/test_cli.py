@@ -6,7 +6,7 @@ from starmart import cli
 from starmart.sources.database import SETTING_PREFIX, embedded_database
 from starmart.star import DAILY_PROVINCE, DISTRICT, STAR_TABLES, YEARLY_DISTRICT
 from starmart.streaming.health import feed_health
-from tests.support import envelope, land, report, response, rows_of, settings, update
+from tests.support import envelope, frame, land, report, response, rows_of, settings, update
 
 
 def suspects(warehouse) -> list[tuple]:
@@ -50,6 +50,14 @@ def test_load_files_reads_a_folder_of_csv(warehouse, tmp_path):
     assert suspects(warehouse) == [(7, 5)]
 
 
+def test_append_adds_a_csv_delivery_to_staging(spark, warehouse, tmp_path):
+    feed = frame(spark, [report()])
+    warehouse.staging().replace(feed)
+    feed.write.csv(str(tmp_path / "delivery"), header=True)
+    cli.main(["append", "--files", str(tmp_path / "delivery"), "--warehouse", warehouse.root])
+    assert rows_of(warehouse.staging().read()) == rows_of(feed) * 2
+
+
 def test_queries_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "case_dimension: Derive" in capsys.readouterr().out

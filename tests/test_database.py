@@ -20,7 +20,9 @@ def database(spark):
 
 def test_a_parallel_scan_returns_each_row_once(spark, database):
     names = [None, "", "NA", "O'Brien, \"x\" ", "😀" * 40_000]
-    rows = spark.createDataFrame([(code, name) for code in (None, -(2**63), -7, 0, 2, 5, 2**63 - 1) for name in names], PLACES)
+    rows = spark.createDataFrame(
+        [(code, name) for code in (None, -(2**63), -7, 0, 2, 5, 2**63 - 1) for name in names], PLACES
+    )
     sink.replace_table(database, "places", spark.range(3))
     sink.replace_table(database, "places", rows)
     scan = database.read("places", split_by=["code"])
@@ -60,7 +62,9 @@ def test_the_connection_comes_from_the_session_and_is_never_shown(spark):
     with pytest.raises(RuntimeError, match="jdbc.url"):
         configured_database(spark)
     # These credentials are made up for the test.
-    given = {"url": "jdbc:postgresql://db.example.invalid/star", "user": "loader", "password": "made-up", "connections": "3"}
-    with settings(spark, {SETTING_PREFIX + name: value for name, value in given.items()}), session_database(spark) as found:
-        assert (found.url, found.properties, found.connections) == (given["url"], {"user": "loader", "password": "made-up"}, 3)
-        assert "made-up" not in repr(found)
+    credentials = {"user": "loader", "password": "made-up"}
+    given = credentials | {"url": "jdbc:postgresql://db.example.invalid/star", "connections": "3"}
+    with settings(spark, {SETTING_PREFIX + name: value for name, value in given.items()}):
+        with session_database(spark) as found:
+            assert (found.url, found.properties, found.connections) == (given["url"], credentials, 3)
+            assert "made-up" not in repr(found)

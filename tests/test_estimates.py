@@ -64,7 +64,8 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, data_dir, staged
     for column in COUNT_COLUMNS:
         exact = Counter(row[column] for row in staged if row[column] is not None)
         found = [row for row in estimates if row.column_name == column]
-        assert {value for value, times in exact.items() if times >= 0.01 * exact.total()} <= {row.value for row in found}
+        frequent = {value for value, times in exact.items() if times >= 0.01 * exact.total()}
+        assert frequent <= {row.value for row in found}
         for row in found:
             assert row.value_count == exact.total()
             assert exact[row.value] >= 0.005 * exact.total()
@@ -80,7 +81,8 @@ def test_frequent_values_among_far_more_values_than_the_sketch_tracks(spark):
 def test_staged_keys_are_never_taken_for_new(spark, data_dir, staged):
     keys = {(row["kode_kab"], row["tanggal"]) for row in staged}
     answers = queries.approx_known_report_filter(spark, data_dir)
-    keyed = "SELECT DISTINCT update_id, kode_kab, tanggal FROM feed_updates WHERE COLUMNS('kode_kab|tanggal') IS NOT NULL"
+    keyed = """SELECT DISTINCT update_id, kode_kab, tanggal FROM feed_updates
+               WHERE kode_kab IS NOT NULL AND tanggal IS NOT NULL"""
     assert rows_of(answers.drop("maybe_staged")) == sorted(duckdb_over(data_dir).sql(keyed).fetchall())
     by_key = {(row.kode_kab, row.tanggal): row.maybe_staged for row in answers.collect()}
     assert all(by_key[key] for key in by_key.keys() & keys)

@@ -25,7 +25,9 @@ def feed(spark):
         ("2020-09-31", 3273, 99, 99, 99),
     ]
     names = ("closecontact_dikarantina", "closecontact_discarded", "suspect_diisolasi")
-    return frame(spark, [report(day, code, 32, confirmation_a=8, **dict(zip(names, counts))) for day, code, *counts in figures])
+    return frame(
+        spark, [report(day, code, 32, confirmation_a=8, **dict(zip(names, counts))) for day, code, *counts in figures]
+    )
 
 
 def test_cases_do_not_depend_on_where_the_headlines_stand():
@@ -68,20 +70,30 @@ def test_ids_do_not_depend_on_partitioning(spark, sample_dir):
 
 def test_weeks_and_years_are_both_summed_from_days(spark):
     turn_of_year = frame(spark, [report("2020-12-31", confirmation_a=1), report("2021-01-01", confirmation_a=2)])
-    weekly, yearly = build_facts(turn_of_year, PROVINCE, [WEEK, YEAR], [Case(1, "confirmation", "confirmation_a")]).values()
+    weekly, yearly = build_facts(
+        turn_of_year, PROVINCE, [WEEK, YEAR], [Case(1, "confirmation", "confirmation_a")]
+    ).values()
     assert rows_of(weekly) == [(1, 1, 1, date(2020, 12, 28), 3)]
     assert rows_of(yearly) == [(1, 1, 1, "2020", 1), (2, 1, 1, "2021", 2)]
 
 
 def test_any_wide_table_can_be_a_feed(spark):
-    visits = spark.createDataFrame([(7, "2024-01-31", 2, None), (7, "2024-01-01", 3, None)], "ward int, day string, `bed_in use` int, bed_free int")
-    fact = build_fact(visits, Fact(Level("ward", "ward", "ward_name"), MONTH), discover_cases(visits.columns, ["bed"]), "day")
+    visits = spark.createDataFrame(
+        [(7, "2024-01-31", 2, None), (7, "2024-01-01", 3, None)], "ward int, day string, `bed_in use` int, bed_free int"
+    )
+    fact = build_fact(
+        visits, Fact(Level("ward", "ward", "ward_name"), MONTH), discover_cases(visits.columns, ["bed"]), "day"
+    )
     assert fact.columns == ["id", "ward_id", "case_id", "month", "total"]
     assert rows_of(fact) == [(1, 7, 1, "2024-01", 5), (2, 7, 2, "2024-01", 0)]
 
 
 def test_facts_take_their_case_ids_from_the_stored_dimension(spark, feed, warehouse):
-    cases = [(40, "closecontact", "closecontact_discarded"), (20, "suspect", "suspect_diisolasi"), (30, "gone", "gone_since")]
+    cases = [
+        (40, "closecontact", "closecontact_discarded"),
+        (20, "suspect", "suspect_diisolasi"),
+        (30, "gone", "gone_since"),
+    ]
     warehouse.load(CASE_TABLE, spark.createDataFrame(cases))
     for _ in range(2):
         publish_facts(feed, warehouse, [MONTHLY_PROVINCE])

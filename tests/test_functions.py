@@ -25,7 +25,9 @@ def evaluate(spark, texts, expression) -> list:
 
 def near_misses(text: str, alphabet: str) -> list[str]:
     """``text`` with one character replaced, inserted or removed, and every prefix of it."""
-    edits = [text[:at] + new + text[at + cut :] for at in range(len(text) + 1) for new in ["", *alphabet] for cut in (0, 1)]
+    edits = [
+        text[:at] + new + text[at + cut :] for at in range(len(text) + 1) for new in ["", *alphabet] for cut in (0, 1)
+    ]
     return edits + [text[:length] for length in range(len(text))]
 
 
@@ -50,7 +52,9 @@ def test_only_exact_real_dates_are_valid(spark):
 
 
 def test_clock_hours_ignore_the_session_time_zone(spark):
-    times = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:59:59' AS at UNION ALL SELECT TIMESTAMP_NTZ '1969-12-31 23:30'")
+    times = spark.sql(
+        "SELECT TIMESTAMP_NTZ '2024-03-10 02:59:59' AS at UNION ALL SELECT TIMESTAMP_NTZ '1969-12-31 23:30'"
+    )
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         hours = [row[0] for row in times.select(slot_start("at", timedelta(hours=1))).collect()]
     assert hours == [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]

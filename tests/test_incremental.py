@@ -13,7 +13,9 @@ from tests.support import data_files, frame, report, rows_of, update
 @pytest.fixture
 def feed(spark, warehouse):
     """Two months of a district, whose March is partly in the warehouse already."""
-    warehouse.load(MONTHLY_DISTRICT.table, spark.createDataFrame([(3, 101, 1, "2024-03", 70), (50, 999, 1, "2023-01", 8)]))
+    warehouse.load(
+        MONTHLY_DISTRICT.table, spark.createDataFrame([(3, 101, 1, "2024-03", 70), (50, 999, 1, "2023-01", 8)])
+    )
     return frame(spark, [report(closecontact_dikarantina=4), report("2024-04-01")])
 
 
@@ -39,13 +41,19 @@ def test_a_second_merge_changes_no_id_or_total(feed, warehouse):
 def test_only_touched_months_are_rewritten(spark, warehouse):
     january, march = report("2024-01-10", suspect_diisolasi=1), report("2024-03-10", suspect_diisolasi=3)
     snapshot = frame(spark, [january, january, report("2024-02-10"), march])
-    changes = [update(1, "2025-01-20", "2024-01-10", suspect_diisolasi=5), update(2, "2025-01-20", "2024-03-10", 101, None)]
+    changes = [
+        update(1, "2025-01-20", "2024-01-10", suspect_diisolasi=5),
+        update(2, "2025-01-20", "2024-03-10", 101, None),
+    ]
     updates, table = frame(spark, changes, "feed_updates"), warehouse.table(incremental.DAILY_BY_MONTH)
     incremental.store_daily_fact_by_month(snapshot, warehouse)
     before = data_files(table)
 
     changed = incremental.refresh_touched_months(snapshot, updates, warehouse)
-    assert rows_of(changed.where("case_id = 7")) == [(1, 7, date(2024, 1, 10), 2, 5), (1, 7, date(2024, 3, 10), 3, None)]
+    assert rows_of(changed.where("case_id = 7")) == [
+        (1, 7, date(2024, 1, 10), 2, 5),
+        (1, 7, date(2024, 3, 10), 3, None),
+    ]
     kept = before.items() & data_files(table).items()
     assert kept and all("2024-02" in file for file, _ in kept)
     rebuilt = fact_totals(frame(spark, [*changes, report("2024-02-10")]), DAILY_PROVINCE)
@@ -54,7 +62,11 @@ def test_only_touched_months_are_rewritten(spark, warehouse):
 
 
 def test_the_first_fit_offer_of_a_place_is_added_once(spark, warehouse):
-    offers = [update(1, "2025-01-20", nama_kab=None), update(3, "2025-01-21", nama_kab="A"), update(2, "2025-01-21", nama_kab="Z")]
+    offers = [
+        update(1, "2025-01-20", nama_kab=None),
+        update(3, "2025-01-21", nama_kab="A"),
+        update(2, "2025-01-21", nama_kab="Z"),
+    ]
     for _ in range(2):
         dimensions.add_new_places(frame(spark, offers, "feed_updates"), warehouse)
     assert rows_of(warehouse.read(DISTRICT.table)) == [(101, 1, "Z")]

@@ -64,7 +64,13 @@ def test_http_get_does_not_read_local_files():
 def test_staging_is_replaced_and_every_unusable_response_has_a_reason(spark, warehouse):
     warehouse.staging().replace(frame(spark, [report(kode_kab=999)]))
     sound = envelope(report())
-    responses = [response(1, sound), response(2, None, None), response(3, sound, 500), response(4, sound[:-1]), response(5, "[]")]
+    responses = [
+        response(1, sound),
+        response(2, None, None),
+        response(3, sound, 500),
+        response(4, sound[:-1]),
+        response(5, "[]"),
+    ]
     assert rows_of(ingest.stage_responses(frame(spark, responses, "api_responses"), warehouse), "kode_kab") == [(101,)]
     reasons = [(2, "no_answer"), (3, "http_error"), (4, "bad_json"), (5, "no_content")]
     assert rows_of(warehouse.quarantine("responses").read(), "response_id", "reason") == reasons
@@ -73,4 +79,5 @@ def test_staging_is_replaced_and_every_unusable_response_has_a_reason(spark, war
 @pytest.mark.parametrize("neighbour", ["", ", 5"])
 def test_the_last_of_a_repeated_key_counts(spark, warehouse, neighbour):
     body = '{"data": {"content": [{"kode_kab": 1, "kode_kab": 2}' + neighbour + "]}}"
-    assert rows_of(ingest.stage_responses(frame(spark, [response(1, body)], "api_responses"), warehouse), "kode_kab") == [(2,)]
+    staged = ingest.stage_responses(frame(spark, [response(1, body)], "api_responses"), warehouse)
+    assert rows_of(staged, "kode_kab") == [(2,)]

@@ -47,7 +47,9 @@ def brute_force_coverage(districts: list[dict[date, int]]) -> dict[date, tuple[i
         weighted = [(days, divide(sum(days.values()), sum(factors[day] for day in days))) for days in districts]
         factors = {day: divide(totals[day], sum(weight for days, weight in weighted if day in days)) for day in totals}
     spans = [(min(days), max(days), weight) for days, weight in weighted]
-    return {day: (totals[day], factors[day] * sum(w for first, last, w in spans if first <= day <= last)) for day in totals}
+    return {
+        day: (totals[day], factors[day] * sum(w for first, last, w in spans if first <= day <= last)) for day in totals
+    }
 
 
 @pytest.mark.parametrize("rows_per_task", [10**6, 250])
@@ -60,7 +62,9 @@ def test_coverage_equals_brute_force_however_provinces_are_fitted(spark, data_di
         for province, districts in provinces.items()
         for day, totals in brute_force_coverage(districts).items()
     )
-    found = rows_of(coverage.adjusted_totals(read_dataset(spark, data_dir, "staged_counts"), rows_per_task=rows_per_task))
+    found = rows_of(
+        coverage.adjusted_totals(read_dataset(spark, data_dir, "staged_counts"), rows_per_task=rows_per_task)
+    )
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-10, abs=1e-10)
 
@@ -68,9 +72,13 @@ def test_coverage_equals_brute_force_however_provinces_are_fitted(spark, data_di
 def test_the_forecast_covers_the_right_days_and_beats_repeating_the_last_value(spark, data_dir):
     series = {district: days for (district,), days in series_by(data_dir, "district_id").items()}
     week = [LAST_LEARNING_DATE + timedelta(ahead) for ahead in range(1, 8)]
-    active = [code for code, days in series.items() if sum(0 <= (LAST_LEARNING_DATE - day).days < 28 for day in days) >= 7]
+    active = [
+        code for code, days in series.items() if sum(0 <= (LAST_LEARNING_DATE - day).days < 28 for day in days) >= 7
+    ]
     forecast = queries.next_week_forecast(spark, data_dir)
-    assert rows_of(forecast.drop("predicted")) == [(code, day, series[code].get(day)) for code in sorted(active) for day in week]
+    assert rows_of(forecast.drop("predicted")) == [
+        (code, day, series[code].get(day)) for code in sorted(active) for day in week
+    ]
 
     rows = forecast.collect()
     assert all(0 <= row.predicted < math.inf for row in rows)
@@ -83,7 +91,9 @@ def test_the_forecast_covers_the_right_days_and_beats_repeating_the_last_value(s
 
 def test_later_rows_do_not_change_the_forecast(spark, sample_dir):
     feed, cutoff = read_dataset(spark, sample_dir, "staged_counts"), date(2024, 6, 5)
-    knowing, blind = (rows_of(growth.forecast_week(rows, cutoff)) for rows in (feed, feed.where(f"tanggal <= '{cutoff}'")))
+    knowing, blind = (
+        rows_of(growth.forecast_week(rows, cutoff)) for rows in (feed, feed.where(f"tanggal <= '{cutoff}'"))
+    )
     assert knowing and [row[2] for row in knowing] == pytest.approx([row[2] for row in blind], rel=1e-12)
 
 
@@ -92,7 +102,9 @@ def test_clusters_explain_most_of_the_variation_between_profiles(spark, data_dir
     for (district,), days in series_by(data_dir, "district_id").items():
         for day, value in days.items():
             months[district, str(day.year)][day.month].append(value)
-    means = {key: np.array([fmean(year[month]) for month in sorted(year)]) for key, year in months.items() if len(year) == 12}
+    means = {
+        key: np.array([fmean(year[month]) for month in sorted(year)]) for key, year in months.items() if len(year) == 12
+    }
     profiles = {key: year / year.sum() for key, year in sorted(means.items()) if year.any()}
 
     found = rows_of(queries.district_curve_clusters(spark, data_dir))
@@ -144,15 +156,23 @@ def test_risk_does_not_see_the_revisions_that_it_predicts(spark, medium_dir):
 
 def test_the_revision_window_includes_its_end_and_needs_no_history(spark):
     first, copy = update(1, "2025-02-10"), update(5, "2025-02-16 23:59:59", kode_kab=103)
-    others = [update(2, "2025-02-17"), update(3, "2025-02-10", kode_kab=102), update(4, "2025-02-17 00:00:01", kode_kab=102)]
-    scored = revisions.revision_risk(frame(spark, [first, copy, copy, *others], "feed_updates"), FIRST_SCORED_DAY.date())
+    others = [
+        update(2, "2025-02-17"),
+        update(3, "2025-02-10", kode_kab=102),
+        update(4, "2025-02-17 00:00:01", kode_kab=102),
+    ]
+    scored = revisions.revision_risk(
+        frame(spark, [first, copy, copy, *others], "feed_updates"), FIRST_SCORED_DAY.date()
+    )
     assert rows_of(scored, "update_id", "revised", "risk") == [(1, True, 0.5), (3, False, 0.5), (5, False, 0.5)]
 
 
 def test_planted_errors_outscore_a_wave_that_the_whole_province_shares(spark):
     dice = random.Random(5)
     rows = {
-        (code, day): report(f"2024-03-{day:02}", code, suspect_diisolasi=dice.randint(15, 25) * (20 if day == 20 else 1))
+        (code, day): report(
+            f"2024-03-{day:02}", code, suspect_diisolasi=dice.randint(15, 25) * (20 if day == 20 else 1)
+        )
         for code in range(12)
         for day in range(1, 32)
     }
@@ -171,6 +191,8 @@ def test_planted_errors_outscore_a_wave_that_the_whole_province_shares(spark):
 
 def test_every_district_day_has_a_finite_score(spark, data_dir):
     scores = rows_of(queries.report_anomaly_scores(spark, data_dir), "district_id", "date", "score")
-    days = sorted((district, day) for (district,), series in series_by(data_dir, "district_id").items() for day in series)
+    days = sorted(
+        (district, day) for (district,), series in series_by(data_dir, "district_id").items() for day in series
+    )
     assert [row[:2] for row in scores] == days
     assert all(0 <= row[2] < math.inf for row in scores)

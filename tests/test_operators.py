@@ -30,10 +30,16 @@ def test_equal_rows_are_numbered_by_many_tasks(spark):
 
 
 def test_rows_are_chosen_whole_and_nulls_come_last(spark):
-    rows = spark.createDataFrame([(1, None, "a"), (1, 5, "z"), (1, 6, None), (2, None, "b")], "k int, rank int, v string")
+    rows = spark.createDataFrame(
+        [(1, None, "a"), (1, 5, "z"), (1, 6, None), (2, None, "b")], "k int, rank int, v string"
+    )
     assert rows_of(first_per_key(rows, ["k"])) == [(1, 5, "z"), (2, None, "b")]
     assert rows_of(latest_per_key(rows, ["k"], ["rank"])) == [(1, 6, None), (2, None, "b")]
-    assert rows_of(top_per_key(rows, ["k"], [F.desc("rank")], 2, "n"), "k", "n", "rank") == [(1, 1, 6), (1, 2, 5), (2, 1, None)]
+    assert rows_of(top_per_key(rows, ["k"], [F.desc("rank")], 2, "n"), "k", "n", "rank") == [
+        (1, 1, 6),
+        (1, 2, 5),
+        (2, 1, None),
+    ]
 
 
 def test_a_null_key_is_never_known(spark):
@@ -42,7 +48,9 @@ def test_a_null_key_is_never_known(spark):
 
 
 def test_refused_rows_keep_their_raw_values(spark):
-    rows = spark.createDataFrame([("1", "é" * 255), (None, None), ("2", None), ("3", "x" * 256), ("1e30", "")], "a string, b string")
+    rows = spark.createDataFrame(
+        [("1", "é" * 255), (None, None), ("2", None), ("3", "x" * 256), ("1e30", "")], "a string, b string"
+    )
     accepted, rejected = screen_for_table(rows, PROVINCE.table)
     assert rows_of(accepted) == [(1, "é" * 255)]
     reasons = [("1e30", "out_of_range"), ("2", "null_name"), ("3", "name_too_long"), (None, "null_key")]

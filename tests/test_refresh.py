@@ -82,8 +82,8 @@ def test_reset_drops_the_data(spark, warehouse):
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_reset_leaves_eight_empty_typed_tables(spark, request, folder):
-    described = {}
-    for table, _, column, data_type, row_count in rows_of(queries.warehouse_reset(spark, request.getfixturevalue(folder))):
+    columns, described = queries.warehouse_reset(spark, request.getfixturevalue(folder)), {}
+    for table, _, column, data_type, row_count in rows_of(columns):
         assert row_count == 0
         described.setdefault(table, []).append(f"{column} {data_type}")
     assert {table: ", ".join(columns) for table, columns in described.items()} == {

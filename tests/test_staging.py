@@ -6,18 +6,33 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.catalog import cross_check_sql
 from starmart.feed import FEED_COLUMNS
 from starmart.plans import handoff, staging
+from starmart.plans.long_counts import LONG_COUNTS, export_long_counts
 from starmart.sources.csv_files import read_csv_files, scan_csv
+from starmart.sources.datasets import read_dataset
 from starmart.star import CASE_TABLE, DIMENSION_TABLES, DISTRICT
-from tests.support import MANY_PARTITIONS, csv_file, data_files, frame, report, rows_of, settings, update
+from tests.support import (
+    MANY_PARTITIONS,
+    assert_matches_sql,
+    csv_file,
+    data_files,
+    frame,
+    report,
+    rows_of,
+    settings,
+    update,
+)
 
 HEADER = "kode_prov,kode_kab,nama_prov,nama_kab,tanggal,suspect"
 
 
 def test_an_export_replaces_the_one_before_and_loses_nothing(spark, warehouse):
-    names = [None, "", "NA", "null", "\\N", " a ", "\t", "a\r\nb", "\r", "\n", '"', '""', '\\"', "\\", ",", "\0", "#", "﻿", "x" * 70_000]
-    feed = frame(spark, [report(name, nama_kab=name, closecontact=-(2**63)) for name in names] + [dict.fromkeys(FEED_COLUMNS)] * 2)
+    names = [None, "", "NA", "null", "\\N", " a ", "\t", "a\r\nb", "\r", "\n", '"', '""', '\\"', "\\", ","]
+    names += ["\0", "#", "\ufeff", "x" * 70_000]
+    rows = [report(name, nama_kab=name, closecontact=-(2**63)) for name in names]
+    feed = frame(spark, rows + [dict.fromkeys(FEED_COLUMNS)] * 2)
     earlier = data_files(staging.export_snapshot(frame(spark, [report(kode_kab=999)]), warehouse))
     export = staging.export_snapshot(feed.repartition(3), warehouse)
     assert rows_of(export.read()) == rows_of(feed)
@@ -48,7 +63,11 @@ def test_a_delivery_is_appended_by_position(spark, warehouse):
 def test_merging_again_or_out_of_order_changes_nothing(spark, warehouse):
     warehouse.staging().replace(frame(spark, [report(suspect=1), report(suspect=2), report(None, suspect=3)]))
     newer = [update(5, "2025-01-21", suspect=None), update(6, "2025-01-21", "2024-03-02", suspect=6)]
-    older = [update(9, "2025-01-20", suspect=9), update(7, "2025-01-22", "2024-3-1"), update(8, "2025-01-22", kode_kab=None)]
+    older = [
+        update(9, "2025-01-20", suspect=9),
+        update(7, "2025-01-22", "2024-3-1"),
+        update(8, "2025-01-22", kode_kab=None),
+    ]
     for delivery in (newer, newer, older):
         staging.merge_updates(frame(spark, delivery, "feed_updates"), warehouse)
         assert rows_of(warehouse.staging().read(), "update_id", "suspect") == [(5, None), (6, 6), (None, 3)]
@@ -63,13 +82,23 @@ def test_the_quarantine_of_a_typed_load_keeps_raw_values(spark, warehouse):
     assert refused == [("17/03/2024", 0, "bad_date"), ("2024-03-01", 2**31, "out_of_range")]
 
 
-def test_long_counts_are_sorted_within_and_across_files(spark, warehouse):
-    feed = frame(spark, [report(f"2024-03-{n % 28 + 1:02}", n % 5, suspect_diisolasi=n) for n in range(200)])
+@pytest.mark.parametrize("rows_per_task", [1000, 20])
+def test_long_counts_are_sorted_within_and_across_files(spark, warehouse, awkward_dir, rows_per_task):
+    feed = read_dataset(spark, awkward_dir, "staged_counts")
     with settings(spark, MANY_PARTITIONS):
-        staging.export_long_counts(feed, warehouse)
-    files = sorted(data_files(warehouse.staging("long_counts")))
+        long = export_long_counts(feed, warehouse, rows_per_task)
+    assert_matches_sql(long, cross_check_sql("long_counts_sorted_export"), awkward_dir)
+    files = [pq.read_table(file)["row_no"].to_pylist() for file in sorted(data_files(warehouse.staging(LONG_COUNTS)))]
     assert len(files) > 5
-    assert [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()] == list(range(1, 1801))
+    assert [number for numbers in files for number in numbers] == list(range(1, 9 * feed.count() + 1))
+
+
+def test_a_flood_of_equal_rows_is_exported_by_many_tasks(spark, warehouse):
+    blank_rows = frame(spark, [dict.fromkeys(FEED_COLUMNS)] * 2000).repartition(8)
+    with settings(spark, MANY_PARTITIONS):
+        export_long_counts(blank_rows, warehouse, rows_per_task=100)
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(warehouse.staging(LONG_COUNTS))]
+    assert sum(sizes) == 18_000 and max(sizes) <= 2000
 
 
 def test_rejected_lines_are_quarantined_with_their_origin(spark, warehouse):
@@ -84,7 +113,9 @@ def test_rejected_lines_are_quarantined_with_their_origin(spark, warehouse):
 
 def test_a_strict_load_stores_typed_records_of_sound_files_only(spark, warehouse):
     sound = "1,2,a,b,2024-03-01,3"
-    handoff.load_files_strictly(frame(spark, [csv_file(1, HEADER, sound), csv_file(2, HEADER, sound, "1")], "csv_files"), warehouse)
+    handoff.load_files_strictly(
+        frame(spark, [csv_file(1, HEADER, sound), csv_file(2, HEADER, sound, "1")], "csv_files"), warehouse
+    )
     assert rows_of(warehouse.staging(handoff.CHECKED_RECORDS).read(), "file_id", "tanggal") == [(1, date(2024, 3, 1))]
 
 

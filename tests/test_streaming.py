@@ -70,16 +70,27 @@ def test_totals_are_current_after_each_batch_and_bad_dates_are_kept_aside(wareho
 
 
 def test_a_revision_takes_back_the_earlier_report_and_a_stale_one_does_not(warehouse, deliver):
-    for update_id, received, count, expected in [(1, "2025-01-21", 10, 10), (2, "2025-01-22", 4, 4), (3, "2025-01-20", 99, 4)]:
-        catch_up(deliver("feed_updates", facts.keep_revised_totals, [update(update_id, received, suspect_diisolasi=count)]))
-        assert rows_of(facts.revised_totals(warehouse).where("case_id = 7"), "total", "days_reported") == [(expected, 1)]
+    for update_id, received, count, expected in [
+        (1, "2025-01-21", 10, 10),
+        (2, "2025-01-22", 4, 4),
+        (3, "2025-01-20", 99, 4),
+    ]:
+        catch_up(
+            deliver("feed_updates", facts.keep_revised_totals, [update(update_id, received, suspect_diisolasi=count)])
+        )
+        assert rows_of(facts.revised_totals(warehouse).where("case_id = 7"), "total", "days_reported") == [
+            (expected, 1)
+        ]
 
 
 def test_a_late_update_joins_two_sessions(warehouse, deliver):
-    catch_up(deliver("feed_updates", sessions.keep_upload_sessions, [update(1, "2025-01-20 10:00"), update(2, "2025-01-20 11:00")]))
+    apart = [update(1, "2025-01-20 10:00"), update(2, "2025-01-20 11:00")]
+    catch_up(deliver("feed_updates", sessions.keep_upload_sessions, apart))
     assert sessions.upload_sessions(warehouse).count() == 2
-    catch_up(deliver("feed_updates", sessions.keep_upload_sessions, [update(3, "2025-01-20 10:30"), update(4, "2025-01-20 10:00")]))
-    assert rows_of(sessions.upload_sessions(warehouse)) == [(1, datetime(2025, 1, 20, 10), datetime(2025, 1, 20, 11), 4)]
+    late = [update(3, "2025-01-20 10:30"), update(4, "2025-01-20 10:00")]
+    catch_up(deliver("feed_updates", sessions.keep_upload_sessions, late))
+    joined = (1, datetime(2025, 1, 20, 10), datetime(2025, 1, 20, 11), 4)
+    assert rows_of(sessions.upload_sessions(warehouse)) == [joined]
 
 
 def test_an_earlier_success_that_lands_later_takes_over_a_recovery(warehouse, deliver):
@@ -103,7 +114,11 @@ def test_unfit_districts_are_quarantined(spark, warehouse, deliver):
 def test_versions_are_merged_without_changing_the_table(spark, warehouse):
     keyed, expected = KeyedTable(warehouse.live("numbers"), ["k"], merge_after=2), {}
     for batch_id in range(7):
-        changes = [(batch_id % 3, batch_id, False), ((batch_id + 1) % 3, batch_id, batch_id % 2 == 0), (10 + batch_id, 0, False)]
+        changes = [
+            (batch_id % 3, batch_id, False),
+            ((batch_id + 1) % 3, batch_id, batch_id % 2 == 0),
+            (10 + batch_id, 0, False),
+        ]
         for _ in range(2):
             keyed.upsert(spark.createDataFrame(changes, "k int, v int, gone boolean"), batch_id, deleted="gone")
         expected |= {key: None if gone else value for key, value, gone in changes}

@@ -69,7 +69,9 @@ def test_a_tag_cannot_name_another_folder(spark, table):
         table.replace(spark.range(1), tag="../elsewhere")
 
 
-@pytest.mark.parametrize("row, reason", [((None, "A"), "null_key"), ((2, None), "null_name"), ((2, "x" * 256), "name_too_long")])
+@pytest.mark.parametrize(
+    "row, reason", [((None, "A"), "null_key"), ((2, None), "null_name"), ((2, "x" * 256), "name_too_long")]
+)
 def test_a_broken_constraint_keeps_the_old_table(spark, warehouse, row, reason):
     warehouse.load(PROVINCE.table, spark.createDataFrame([(1, "North")], "code int, name string"))
     with pytest.raises(PySparkException, match=f"cannot load province_table: {reason}"):
