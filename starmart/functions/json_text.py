@@ -8,24 +8,17 @@ The seal is only found in its place if the text is exactly one well-formed value
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Where :func:`parse_sealed` puts the document.
-DOCUMENT_ROOT = "$[0]"
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse a document of any shape into a variant."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
-
-
-def is_well_formed(sealed: Column, text: Column) -> Column:
-    """Whether ``text``, parsed by :func:`parse_sealed`, is one whole JSON value."""
-    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_seal(text))
+def is_well_formed(text: Column) -> Column:
+    """Whether ``text`` is one whole JSON value, of any shape."""
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")), "array<string>", _STRICT)
+    return F.get(parts, 1).eqNullSafe(_seal(text))
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Parse straight into a struct of ``fields``, which takes half the time of going through a variant.
+    """Parse a JSON object into a struct of ``fields``.
 
     The result is null unless the text is well-formed and every declared field has its declared shape.
     """

@@ -31,7 +31,7 @@ def load_discovered_fact(
 
     Every reported province and year gets a row for every case, even one that it never sent.
     """
-    with cached(api.open_envelopes(responses, api.OPEN_RECORD).drop("body")) as opened:
+    with cached(api.open_envelopes(responses).drop("body")) as opened:
         sums = materialize(_sum_by_key(api.flatten_records(api.current_responses(opened)), keywords))
 
     case_table, fact_table = warehouse.table(DISCOVERED_CASES), warehouse.table(DISCOVERED_FACT)

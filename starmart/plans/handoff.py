@@ -1,6 +1,6 @@
 """Jobs that load the warehouse from CSV hand-off files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +23,22 @@ REJECTED_LINES = "csv_lines"
 CHECKED_RECORDS = "checked_records"
 
 
-def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def scan_files(files: DataFrame, warehouse: Warehouse, *loads: Callable[[DataFrame, Warehouse], None]) -> DataFrame:
     """Parse the files once, quarantine the lines that cannot be typed, and return the others.
 
-    The parsed lines are staged as Parquet, so each later step reads only the columns it needs.
+    Any ``loads``, such as :func:`publish_dimensions`, run on those records while the quarantine is
+    written. The parsed lines are staged as Parquet, so each step reads only the columns it needs.
     """
-    parsed = warehouse.staging("parsed_lines")
-    parsed.replace(typed_lines(files))
-    warehouse.quarantine(REJECTED_LINES).replace(rejected_lines(parsed.read()))
-    return sound_records(parsed.read())
+    staged = warehouse.staging("parsed_lines")
+    staged.replace(typed_lines(files))
+    parsed = staged.read()
+    records = sound_records(parsed)
+    run_together(
+        warehouse.spark,
+        *[partial(load, records, warehouse) for load in loads],
+        lambda: warehouse.quarantine(REJECTED_LINES).replace(rejected_lines(parsed)),
+    )
+    return records
 
 
 def publish_dimensions(records: DataFrame, warehouse: Warehouse) -> None:

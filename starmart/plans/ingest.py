@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keyed import latest_per_key
-from starmart.operators.numbering import number_rows
 from starmart.runtime import cached
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources import api
@@ -30,7 +29,8 @@ def fetch_urls(urls: DataFrame, transport: Transport, warehouse: Warehouse, atte
     for attempt in range(1, attempts + 1):
         replies = transport(pending.withColumn("attempt", F.lit(attempt)))
         store = landing.replace if attempt == 1 else landing.append
-        store(replies.withColumn("body", F.when(accepted, F.col("body"))))
+        response_id = F.monotonically_increasing_id() * attempts + attempt
+        store(replies.withColumns({"response_id": response_id, "body": F.when(accepted, F.col("body"))}))
         pending = landing.read().where((F.col("attempt") == attempt) & ~accepted).select("url")
 
     tries = landing.read().select(
@@ -47,9 +47,7 @@ def fetch_urls(urls: DataFrame, transport: Transport, warehouse: Warehouse, atte
 
 def landed_responses(warehouse: Warehouse) -> DataFrame:
     """The replies that :func:`fetch_urls` stored, in the form that :func:`stage_responses` takes."""
-    replies = warehouse.staging(LANDED).read()
-    ids = number_rows(replies.select("url", "attempt"), ["url", "attempt"], "response_id")
-    return replies.join(ids, ["url", "attempt"]).select("response_id", "url", "fetched_at", "status_code", "body")
+    return warehouse.staging(LANDED).read().select("response_id", "url", "fetched_at", "status_code", "body")
 
 
 def stage_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:

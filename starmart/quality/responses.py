@@ -12,7 +12,7 @@ from starmart.sources import api
 
 def audit_responses(responses: DataFrame) -> DataFrame:
     """Each response's outcome, its number of records, and whether a load would use it."""
-    opened = api.open_envelopes(responses, api.BARE_RECORD)
+    opened = api.decode_responses(responses, REPORT_KEY)
     record_count = F.array_size(F.array_compact("records")).cast("bigint")
     audited = materialize(opened.select("url", *api.FETCH_ORDER, "outcome", record_count.alias("record_count")))
     current = api.current_response_ids(api.usable_responses(audited)).withColumn("is_current", F.lit(True))
@@ -22,7 +22,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 def field_drift(responses: DataFrame) -> DataFrame:
     """Every key and kind of value in any usable response: how often, since when, and whether declared."""
-    records = api.flatten_records(api.open_envelopes(responses, api.OPEN_RECORD), *api.FETCH_ORDER)
+    records = api.flatten_records(api.open_envelopes(responses), *api.FETCH_ORDER)
     values = records.select(*api.FETCH_ORDER, F.explode("record").alias("field", "value"))
     per_response = values.groupBy("field", json_kind(F.col("value")).alias("kind"), *api.FETCH_ORDER).count()
     return per_response.groupBy("field", "kind").agg(

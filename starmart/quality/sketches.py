@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.feed import CASES, COUNT_COLUMNS, REPORT_KEY
@@ -18,6 +18,9 @@ HLL_BITS = 14
 # A KLL sketch of this size ranks values to within 0.07% with 99% confidence.
 KLL_SIZE = 4096
 
+# The sketches of all scan tasks would swamp one task, so they are first merged in this many groups.
+MERGERS = 512
+
 
 def coverage_sketches(feed: DataFrame) -> DataFrame:
     """Per province and month, the row count and sketches of the distinct districts and district days."""
@@ -50,14 +53,24 @@ def count_quantiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         f" max({name}) AS max_value, kll_sketch_agg_bigint({name}, {KLL_SIZE}) AS sketch)"
         for case_id, _, name in CASES
     )
-    months = dated_rows(feed).groupBy(MONTH.start(F.col("date")).alias("date"))
-    wide = label_period(months.agg(F.expr(f"array({summaries})").alias("cases")), MONTH)
-    quantiles = [f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}" for percent in percents]
-    return (
-        wide.select("month", F.inline("cases"))
+    merged = (
+        dated_rows(feed)
+        .withColumn("merger", _merger())
+        .groupBy(MONTH.start(F.col("date")).alias("date"), "merger")
+        .agg(F.expr(f"array({summaries})").alias("cases"))
+        .select("date", F.inline("cases"))
         .where("value_count > 0")
-        .selectExpr("case_id", "month", "value_count", "min_value", *quantiles, "max_value")
+        .groupBy("case_id", "date")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
+        )
     )
+    quantiles = [f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}" for percent in percents]
+    figures = ["value_count", "min_value", *quantiles, "max_value"]
+    return label_period(merged, MONTH).selectExpr("case_id", "month", *figures)
 
 
 def frequent_values(feed: DataFrame, columns: Sequence[str] = COUNT_COLUMNS, share: float = 0.01) -> DataFrame:
@@ -69,10 +82,20 @@ def frequent_values(feed: DataFrame, columns: Sequence[str] = COUNT_COLUMNS, sha
     listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
     summaries = ", ".join(
         f"struct('{name}' AS column_name, count({name}) AS value_count,"
-        f" approx_top_k({name}, {listed}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS top)"
+        f" approx_top_k_accumulate({name}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS sketch)"
         for name in columns
     )
-    per_column = feed.agg(F.expr(f"array({summaries})").alias("columns")).select(F.inline("columns"))
+    per_column = (
+        feed.withColumn("merger", _merger())
+        .groupBy("merger")
+        .agg(F.expr(f"array({summaries})").alias("columns"))
+        .select(F.inline("columns"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})").alias("top"),
+        )
+    )
     values = per_column.select("*", F.inline("top").alias("value", "occurrences"))
     frequent = values.where(F.col("occurrences") >= 0.75 * share * F.col("value_count"))
     return frequent.select("column_name", "value", "value_count", "occurrences")
@@ -87,3 +110,7 @@ def screen_updates(updates: DataFrame, key_filter: DataFrame) -> DataFrame:
     """Each update with a key, and ``maybe_staged``. Where that is false it can be appended unmerged."""
     keyed = updates.select("update_id", *REPORT_KEY).dropna().distinct()
     return probe_filter(keyed, REPORT_KEY, key_filter, "maybe_staged")
+
+
+def _merger() -> Column:
+    return F.spark_partition_id() % MERGERS

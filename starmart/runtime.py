@@ -38,11 +38,6 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a local disk the default checkpoint manager starts several shell commands for every file.
-LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, ``spark-submit`` chooses it."""
@@ -52,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Fill in those of the library's SQL settings that the session leaves unset."""
-    for name, value in (SQL_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})).items():
+    for name, value in (SQL_DEFAULTS | (_local_defaults(spark) if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -113,3 +108,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
+        # A stream opens one state store per partition, and 200 are far too many for one machine.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk the default manager starts several shell commands for every file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }

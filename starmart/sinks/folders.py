@@ -8,17 +8,27 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted names that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+    def names(self, inside: str = "") -> list[str]:
+        """The sorted names in this folder or one ``inside`` it; none if it does not exist."""
+        if not self.has(inside):
+            return []
+        statuses = self._files.listStatus(self._hadoop_path(self / inside))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        if len(paths) == 0:
+            return []
+        # One call fetches any number of paths, as "{parent/a,parent/b}".
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self / name))
 
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._hadoop_path(self / name))

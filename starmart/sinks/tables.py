@@ -4,9 +4,9 @@ Spark's overwrite mode deletes the old files before it writes the new ones, so a
 table at all. Here every load goes to a new numbered folder instead::
 
     monthly_district/
-        00000001.full.3f9c01aa./_SUCCESS
+        00000001.full.3f9c01aa/_SUCCESS
         00000002.append.77b2e0c4.batch-7/_SUCCESS
-        00000003.full.c01d55e2./              <- failed or still running, and ignored
+        00000003.full.c01d55e2/               <- failed or still running, and ignored
 
 A load counts once Spark has left its ``_SUCCESS`` marker. The table is its last complete ``full`` load
 together with the loads after it. A table has one writer at a time.
@@ -23,18 +23,26 @@ from pyspark.sql.types import StructType
 from starmart.operators.reshape import no_rows
 from starmart.sinks.folders import Folder
 
-_FULL, _APPEND, _DIVIDED, _PARTS, _DROPPED = "full", "append", "divided", "parts", "dropped"
+# The kinds of load. The first three start the table afresh.
+_FULL = "full"
+_DIVIDED = "divided"
+_DROPPED = "dropped"
+_APPEND = "append"
+_PARTS = "parts"
+
+_TAG = re.compile(r"[\w-]*", re.ASCII)
+_LOAD_NAME = re.compile(r"\d{8}\.\w+\.\w+(\.[\w-]+)?", re.ASCII)
 
 
 class _Load(NamedTuple):
     number: str
     kind: str
     token: str
-    tag: str
+    tag: str = ""
 
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return ".".join(self).rstrip(".")
 
 
 class Table:
@@ -48,6 +56,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._own_loads: dict[_Load, StructType | None] = {}
+        self._complete: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._current_loads())
@@ -127,7 +136,7 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(self._folder / load.name)
 
     def _new_load(self, kind: str, tag: str, schema: StructType | None) -> _Load:
-        if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
+        if not _TAG.fullmatch(tag):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
         number = max((int(load.number) for load in self._complete_loads()), default=0) + 1
         load = _Load(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag)
@@ -135,7 +144,10 @@ class Table:
         return load
 
     def _complete_loads(self) -> list[_Load]:
-        return [_Load(*name.partition("/")[0].split(".")) for name in self._folder.find("[0-9]*.*.*.*/_SUCCESS")]
+        # A complete load stays complete, so a long-running stream looks for each marker only once.
+        names = [name for name in self._folder.names() if _LOAD_NAME.fullmatch(name)]
+        self._complete = {name for name in names if name in self._complete or self._folder.has(f"{name}/_SUCCESS")}
+        return [_Load(*name.split(".")) for name in sorted(self._complete)]
 
     def _current_loads(self) -> list[_Load]:
         loads = self._complete_loads()
@@ -149,7 +161,8 @@ class Table:
         newest = {}
         for load in loads:
             if load.kind in (_DIVIDED, _PARTS):
-                newest |= {name.partition("=")[2]: name for name in self._folder.find(f"{load.name}/part=*")}
+                names = [name for name in self._folder.names(load.name) if name.startswith("part=")]
+                newest |= {name.removeprefix("part="): f"{load.name}/{name}" for name in names}
             elif parts is None:
                 newest[load.name] = load.name
             else:

@@ -57,7 +57,7 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The dimensions and facts that exist."""
-        names = Folder(self.spark, f"{self.root}/star").find("*")
+        names = Folder(self.spark, f"{self.root}/star").names()
         return [name for name in names if self.table(name).exists()]
 
     def register_views(self) -> None:

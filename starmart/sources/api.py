@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.feed import FEED_COLUMNS, HEADLINE_COLUMNS, TEXT_COLUMNS
 from starmart.functions.evaluation import computed_once
-from starmart.functions.json_text import DOCUMENT_ROOT, integer_sql, is_well_formed, parse_object, parse_sealed
+from starmart.functions.json_text import integer_sql, is_well_formed, parse_object
 from starmart.runtime import use_all_cores, with_defaults
 
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -25,34 +25,25 @@ IS_USABLE = "outcome IN ('ok', 'empty')"
 # The key under which the service sends each feed column.
 SERVICE_KEYS = {name: name.upper() if name in HEADLINE_COLUMNS else name for name in FEED_COLUMNS}
 
-# Record types for :func:`open_envelopes`: all keys whatever they are, or only that a record is there.
-OPEN_RECORD = "map<string, variant>"
-BARE_RECORD = "struct<>"
 
-
-def open_envelopes(responses: DataFrame, record_type: str) -> DataFrame:
-    """Read the responses without a declared schema, with each record as a ``record_type``."""
-    opened = _read_any_shape(use_all_cores(responses), F.expr("status_code = 200"), record_type)
-    return _with_outcome(opened, responses.columns)
+def open_envelopes(responses: DataFrame) -> DataFrame:
+    """Read the responses without a declared schema: a record is a map from each of its keys to a variant."""
+    return _with_records(responses, _content("variant").try_cast("array<map<string, variant>>"))
 
 
 def decode_responses(responses: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Read the responses with the declared schema, keeping each record's text for the feed ``columns``.
 
     Keys match exactly, in any order. A regular body is parsed once. Only the others are parsed again,
-    to tell what is wrong with them or to pick the objects out of a mixed list.
+    to pick the objects out of a mixed list or to tell what is wrong with them.
     """
     record_type = f"struct<{', '.join(f'{SERVICE_KEYS[name]}: string' for name in columns)}>"
-    answered, body = F.expr("status_code = 200"), F.col("body")
-    regular = parse_object(body, f"data: struct<content: array<{record_type}>>")["data"]["content"]
-    decoded = use_all_cores(responses).withColumn("_regular", computed_once(F.when(answered, regular)))
-
-    examined = _read_any_shape(decoded, answered & F.isnull("_regular"), BARE_RECORD)
-    picked = f"""zip_with(
-        records,
-        from_json(body, 'data struct<content: array<string>>').data.content,
-        (object, text) -> IF(object IS NULL, NULL, from_json(text, '{record_type}')))"""
-    return _with_outcome(examined.withColumn("records", F.expr(f"coalesce(_regular, {picked})")), responses.columns)
+    objects_only = F.zip_with(
+        _content("variant").try_cast("array<struct<>>"),
+        _content("string"),
+        lambda as_object, text: F.when(as_object.isNotNull(), F.from_json(text, record_type)),
+    )
+    return _with_records(responses, F.coalesce(_content(record_type), objects_only))
 
 
 def feed_columns(columns: Sequence[str] = FEED_COLUMNS) -> list[str]:
@@ -96,23 +87,20 @@ def flatten_records(opened: DataFrame, *keep: str) -> DataFrame:
     return elements.where("record IS NOT NULL").selectExpr(*keep, "_index + 1 AS record_no", "record")
 
 
-def _read_any_shape(responses: DataFrame, wanted: Column, record_type: str) -> DataFrame:
-    """Add ``_well_formed`` and ``records``, parsing only the ``wanted`` bodies."""
+def _content(element_type: str) -> Column:
+    return parse_object(F.col("body"), f"data: struct<content: array<{element_type}>>")["data"]["content"]
+
+
+def _with_records(responses: DataFrame, records: Column) -> DataFrame:
+    """The responses with ``records`` and ``outcome``. Only unusable ones keep their body."""
     with_defaults(responses.sparkSession)
-    body = F.col("body")
-    parsed = responses.withColumn("_sealed", computed_once(F.when(wanted, parse_sealed(body))))
-    checked = parsed.withColumn("_well_formed", wanted & is_well_formed(F.col("_sealed"), body))
-    content = F.try_variant_get("_sealed", f"{DOCUMENT_ROOT}.data.content", f"array<{record_type}>")
-    return checked.withColumn("records", computed_once(F.when(F.col("_well_formed"), content)))
-
-
-def _with_outcome(read: DataFrame, response_columns: Sequence[str]) -> DataFrame:
-    """The responses with ``outcome`` and ``records``. Only unusable ones keep their body."""
-    outcome = """CASE WHEN status_code IS NULL THEN 'no_answer'
-                      WHEN status_code != 200 THEN 'http_error'
-                      WHEN exists(records, record -> record IS NOT NULL) THEN 'ok'
-                      WHEN records IS NOT NULL THEN 'empty'
-                      WHEN _well_formed THEN 'no_content'
-                      ELSE 'bad_json' END AS outcome"""
-    kept = [name for name in response_columns if name != "body"]
-    return read.selectExpr(*kept, "IF(records IS NULL, body, NULL) AS body", outcome, "records")
+    read = use_all_cores(responses).withColumn("records", computed_once(F.when(F.expr("status_code = 200"), records)))
+    outcome = (
+        F.when(F.expr("status_code IS NULL"), "no_answer")
+        .when(F.expr("status_code != 200"), "http_error")
+        .when(F.expr("exists(records, record -> record IS NOT NULL)"), "ok")
+        .when(F.expr("records IS NOT NULL"), "empty")
+        .when(is_well_formed(F.col("body")), "no_content")
+        .otherwise("bad_json")
+    )
+    return read.withColumns({"outcome": outcome, "body": F.expr("IF(records IS NULL, body, NULL)")})

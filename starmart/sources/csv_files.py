@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from starmart.feed import FEED_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS
 from starmart.functions.csv_text import first_line, split_fields, split_lines, whole_numbers
+from starmart.functions.evaluation import computed_once
 from starmart.operators.constraints import first_fault
-from starmart.operators.numbering import number_rows
 
 LINES_PER_CHUNK = 512
 
@@ -22,10 +22,9 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as rows, numbered from 1 in the order of their names."""
-    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
-    ids = number_rows(files.select("file_name"), ["file_name"], "file_id")
-    return files.join(ids, "file_name").selectExpr("file_id", "file_name", "CAST(content AS STRING) AS csv_text")
+    """The files under ``path`` as rows. A file's id is a hash of its path, and so the same in every run."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "string(content) AS csv_text")
 
 
 def header_columns(files: DataFrame) -> DataFrame:
@@ -82,10 +81,8 @@ def typed_lines(files: DataFrame) -> DataFrame:
             ("bad_number", ~_filled("numbers").eqNullSafe(_filled("number_fields"))),
         ]
     )
-    # A one-element generator keeps the optimizer from copying the parse into every later filter.
-    checked = parsed.select(
-        "file_id", "line_no", "line", F.inline(F.array(F.struct("numbers", "text_fields", fault.alias("fault"))))
-    )
+    record = computed_once(F.struct("numbers", "text_fields", fault.alias("fault")))
+    checked = parsed.withColumn("record", record).select("file_id", "line_no", "line", "record.*")
     values = {name: f"numbers[{index}]" for index, name in enumerate(NUMBER_COLUMNS)}
     values |= {name: f"text_fields[{index}]" for index, name in enumerate(TEXT_COLUMNS)}
     return checked.selectExpr(

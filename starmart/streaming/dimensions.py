@@ -45,14 +45,17 @@ def current_districts(warehouse: Warehouse) -> DataFrame:
 
 def _merge(sightings: DataFrame, stored: DataFrame) -> DataFrame:
     """The new row of every district that has been sighted."""
-    both = sightings.withColumn("sighted", F.lit(True)).unionByName(stored.withColumn("sighted", F.lit(False)))
-    merged = both.groupBy("district_id").agg(
-        F.max(F.struct("last_seen", "update_id", "province_id", "district_name")).alias("latest"),
-        F.min("first_seen").alias("first_seen"),
-        F.bool_and("is_new").alias("is_new"),
-        F.bool_or("sighted").alias("sighted"),
+    sighted = stored.join(sightings.select("district_id").distinct(), "district_id", "left_semi")
+    merged = (
+        sightings.unionByName(sighted)
+        .groupBy("district_id")
+        .agg(
+            F.max(F.struct("last_seen", "update_id", "province_id", "district_name")).alias("latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.bool_and("is_new").alias("is_new"),
+        )
     )
-    return merged.where("sighted").select("district_id", "latest.*", "first_seen", "is_new")
+    return merged.select("district_id", "latest.*", "first_seen", "is_new")
 
 
 def _dimension(warehouse: Warehouse) -> KeyedTable:

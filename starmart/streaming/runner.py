@@ -65,14 +65,14 @@ def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], del
 
     folder.make_folder("inbox")
     streams = define(read_inbox(spark, folder / "inbox", rows.schema))
-    # A table without rows still makes one delivery, so that the streams create their tables.
-    waiting = folder.find("waiting/delivery=*")
+    waiting = [name for name in folder.names("waiting") if name.startswith("delivery=")]
+    for number, name in enumerate(waiting):
+        folder.move(f"waiting/{name}", f"inbox/{number}")
+        catch_up(streams)
     if not waiting:
+        # A table without rows still makes one delivery, so that the streams create their tables.
         rows.write.parquet(folder / "inbox/empty")
         catch_up(streams)
-    for number, name in enumerate(waiting):
-        folder.move(name, f"inbox/{number}")
-        catch_up(streams)
 
 
 @contextmanager

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import first_line, split_fields, split_lines, whole_numbers
 from starmart.functions.dates import slot_start, strict_date
-from starmart.functions.json_text import is_well_formed, parse_object, parse_sealed
-from tests.support import settings
+from starmart.functions.json_text import is_well_formed, parse_object
+from tests.support import near_misses, settings
 
 
 def evaluate(spark, texts, expression) -> list:
@@ -23,14 +23,6 @@ def evaluate(spark, texts, expression) -> list:
     return [row[0] for row in rows.select(expression).collect()]
 
 
-def near_misses(text: str, alphabet: str) -> list[str]:
-    """``text`` with one character replaced, inserted or removed, and every prefix of it."""
-    edits = [
-        text[:at] + new + text[at + cut :] for at in range(len(text) + 1) for new in ["", *alphabet] for cut in (0, 1)
-    ]
-    return edits + [text[:length] for length in range(len(text))]
-
-
 def python_date(text: str) -> date | None:
     try:
         return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) else None
@@ -95,6 +87,6 @@ def test_json_is_well_formed_exactly_when_python_agrees(spark):
     texts = near_misses('{"skip": [1.5, true, "q\\n", {"x": null}], "keep": "v"}', '{}[],:"\\0 e\t\'/')
     documents = [python_json(text) for text in texts]
     text = F.col("text")
-    assert evaluate(spark, texts, is_well_formed(parse_sealed(text), text)) == [bool(found) for found in documents]
+    assert evaluate(spark, texts, is_well_formed(text)) == [bool(found) for found in documents]
     kept = [found[0].get("keep") if found else None for found in documents]
     assert evaluate(spark, texts, parse_object(text, "keep: string")["keep"]) == kept

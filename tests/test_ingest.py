@@ -1,14 +1,15 @@
 """Fetching and staging. The service and its replies are made up for the tests; nothing uses the network."""
 
 import io
+import json
 from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
 
 from starmart.plans import ingest
-from starmart.sources import http
-from tests.support import envelope, frame, report, response, rows_of
+from starmart.sources import api, http
+from tests.support import envelope, frame, near_misses, report, response, rows_of
 
 
 def test_each_url_is_fetched_until_it_succeeds_and_never_again(spark, warehouse, tmp_path):
@@ -61,6 +62,28 @@ def test_http_get_does_not_read_local_files():
     assert http.http_get(f"file://{__file__}") == (None, None)
 
 
+def python_outcome(body: str) -> tuple[str, int | None]:
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return "bad_json", None
+    match document:
+        case {"data": {"content": list(content)}}:
+            objects = sum(isinstance(element, dict) for element in content)
+            return "ok" if objects else "empty", objects
+    return "no_content", None
+
+
+@pytest.mark.parametrize("read", [api.decode_responses, api.open_envelopes])
+def test_damaged_bodies_get_the_outcome_that_python_gives_them(spark, read):
+    contents = ['{"kode_kab": 1, "x": [{}]}, {}', '"", [], {"tanggal": {"a": ""}}, 1e999', ""]
+    sound = ['{"a": "", "data": {"content": [' + content + '], "z": {}}, "seal": 0}' for content in contents]
+    bodies = [body for text in sound for body in near_misses(text, '{}[],:"\\0 ')]
+    responses = frame(spark, [response(number, body) for number, body in enumerate(bodies)], "api_responses")
+    found = rows_of(read(responses).selectExpr("response_id", "outcome", "array_size(array_compact(records))"))
+    assert [row[1:] for row in found] == [python_outcome(body) for body in bodies]
+
+
 def test_staging_is_replaced_and_every_unusable_response_has_a_reason(spark, warehouse):
     warehouse.staging().replace(frame(spark, [report(kode_kab=999)]))
     sound = envelope(report())

@@ -53,7 +53,8 @@ def test_a_fact_reads_few_columns_and_sums_before_it_unpivots(spark, sample_dir)
 
 def test_filters_do_not_repeat_the_parse_of_a_body(spark, sample_dir):
     usable = api.usable_responses(api.decode_responses(read_dataset(spark, sample_dir, "api_responses")))
-    assert final_plan(api.flatten_records(usable).selectExpr(*api.feed_columns())).count('{"parts"') == 1
+    operators = final_plan(api.flatten_records(usable).selectExpr(*api.feed_columns())).splitlines()
+    assert sum('{"parts"' in operator for operator in operators) == 1
 
 
 def test_one_huge_file_is_parsed_by_many_tasks(spark):

@@ -131,5 +131,6 @@ def test_publishing_dimensions_twice_only_grows_the_staging_case_log(spark, ware
 def test_files_on_disk_are_read_as_rows_or_scanned_directly(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(b"code,name\r\n007,y\r\n")
     (tmp_path / "a.csv").write_bytes('code,name\n1,"é, ""x"""\n'.encode())
-    assert rows_of(read_csv_files(spark, str(tmp_path)), "file_id", "csv_text")[1] == (2, "code,name\r\n007,y\r\n")
+    first, second = rows_of(read_csv_files(spark, str(tmp_path)), "file_name", "file_id", "csv_text")
+    assert first[1] != second[1] and second[2] == "code,name\r\n007,y\r\n"
     assert rows_of(scan_csv(spark, str(tmp_path))) == [(1, 'é, "x"'), (7, "y")]

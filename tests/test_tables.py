@@ -64,6 +64,13 @@ def test_parts_are_replaced_emptied_or_left_alone(spark, table, tmp_path):
     assert table.folders(["c"]) == untouched
 
 
+def test_a_table_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "counts, 2024 é"))
+    table.replace(spark.range(1))
+    table.append(spark.range(1))
+    assert table.read().count() == 2
+
+
 def test_a_tag_cannot_name_another_folder(spark, table):
     with pytest.raises(ValueError, match="tag"):
         table.replace(spark.range(1), tag="../elsewhere")
