@@ -37,7 +37,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id", start:
 def number_sorted(rows: DataFrame, name: str, start: int = 1, series: str | None = None) -> DataFrame:
     """Number rows that are already sorted within and across partitions, keeping their order.
 
-    ``series`` may name an integer column that divides the rows into a few sequences, which are then
+    ``series`` may name a column that divides the rows into a few sequences 0, 1, ..., which are then
     numbered separately. Within a partition, the rows of a sequence must lie together.
     """
     pinned = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
@@ -70,5 +70,6 @@ def _shift(rows: DataFrame, name: str, sequence: Column, runs: Iterable[tuple],
         shifts[number] += [*empty_partitions, following[number] - first_id]
         following[number] += size
     # One literal, however many partitions there are.
-    table = F.from_json(F.lit(json.dumps(shifts)), "map<string, array<bigint>>").cast("map<int, array<bigint>>")
+    listed = json.dumps([shifts[number] for number in range(max(shifts, default=0) + 1)])
+    table = F.from_json(F.lit(listed), "array<array<bigint>>")
     return rows.withColumn(name, F.col(name) + table[sequence][_partition_of(name)])

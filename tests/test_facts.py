@@ -62,8 +62,9 @@ def test_all_five_facts(feed, warehouse):
     assert rows_of(warehouse.quarantine(UNDATED).read(), "tanggal", "reason") == [("2020-09-31", "bad_date")]
 
 
-def test_ids_do_not_depend_on_partitioning(spark, sample_dir):
-    with settings(spark, MANY_PARTITIONS):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_ids_do_not_depend_on_partitioning_or_ansi_mode(spark, sample_dir, ansi):
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.ansi.enabled": ansi}):
         result = queries.province_facts_load(spark, sample_dir)
     assert_matches_sql(result, catalog.cross_check_sql("province_facts_load"), sample_dir)
 

@@ -21,6 +21,16 @@ def test_numbers_follow_the_order_across_many_partitions(spark):
     assert numbered == [(number, *row) for number, row in enumerate(rows_of(rows), -3)]
 
 
+def test_numbers_outlive_the_shuffle_that_ordered_them(spark):
+    with settings(spark, MANY_PARTITIONS):
+        numbered = number_rows(spark.range(2000).selectExpr("java_method('java.util.UUID', 'randomUUID') AS a"), ["a"])
+    before = rows_of(numbered)
+    # Forget all shuffle output, as losing every executor would. Computing the rows again would change them.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+
+
 def test_equal_rows_are_numbered_by_many_tasks(spark):
     copies = spark.range(16_000, numPartitions=16).select(F.lit("same").alias("a"))
     with settings(spark, MANY_PARTITIONS):
