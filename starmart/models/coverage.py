@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from starmart.feed import WATCHED_COUNT
 from starmart.operators.keyed import hot_keys, look_up
 from starmart.operators.totals import day_values
-from starmart.runtime import materialize
+from starmart.runtime import materialize, task_count
 from starmart.star import LEVELS
 
 RESULT_SCHEMA = "province_id bigint, date date, reported_total bigint, adjusted_total double"
 
+# Many small blocks spread more evenly over the tasks than a few large ones.
+BLOCKS_PER_TASK = 32
+
 
 def adjusted_totals(
     feed: DataFrame, count: str = WATCHED_COUNT, passes: int = 10, rows_per_task: int = 2_000_000
@@ -33,7 +36,8 @@ def adjusted_totals(
     large = hot_keys(feed.where("kode_prov IS NOT NULL"), ["kode_prov"], more_than=rows_per_task)
     if large is None:
         return _fit_in_tasks(days, passes)
-    large = large.selectExpr("kode_prov AS province_id", f"ceil(count / {rows_per_task}) AS blocks")
+    blocks = F.ceil(F.col("count") / rows_per_task * BLOCKS_PER_TASK).alias("blocks")
+    large = large.select(F.col("kode_prov").alias("province_id"), blocks)
     in_tasks = _fit_in_tasks(days.join(large, "province_id", "left_anti"), passes)
     return in_tasks.unionByName(_fit_across_cluster(days.join(large, "province_id"), passes))
 
@@ -95,6 +99,7 @@ def _fit_across_cluster(days: DataFrame, passes: int) -> DataFrame:
         exposed = calendar.join(present.groupBy(*day_key).agg(F.sum("weight").alias("present")), day_key)
         return exposed.withColumn("factor", _quotient("reported_total", F.col("present")))
 
+    districts = districts.repartition(task_count(days.sparkSession), "province_id", "block")
     weighted = districts.withColumn("weight", F.col("total") / F.size("days"))
     for _ in range(passes - 1):
         in_day_order = F.sort_array(F.collect_list(F.struct("day", "factor")))["factor"]

@@ -19,7 +19,7 @@ BITS_PER_KEY = 6
 
 
 def build_filter(keys: DataFrame, key: Sequence[str], capacity: int) -> DataFrame:
-    """A filter over at most ``capacity`` keys. Each row repeats the filter's size in ``words``."""
+    """A filter with room for about ``capacity`` keys. Each row repeats the filter's size in ``words``."""
     words = F.lit(math.ceil(capacity / KEYS_PER_WORD) + 1).cast("bigint")
     hashed = keys.select(_word(key, words).alias("word"), _mask(key).alias("bits"))
     return hashed.groupBy("word").agg(F.bit_or("bits").alias("bits")).withColumn("words", words)

@@ -18,13 +18,14 @@ from starmart.runtime import materialize
 _INDEX_BITS = 33
 
 
-def partition_in_order(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def partition_in_order(rows: DataFrame, order: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
     """Give each partition a range of ``order``, ascending with nulls last.
 
     A last key of ``spark_partition_id()`` lets even a very large group of equal rows be divided.
     """
     keys = {f"_key{index}": F.col(key) if isinstance(key, str) else key for index, key in enumerate(order)}
-    return rows.withColumns(keys).repartitionByRange(*map(F.asc_nulls_last, keys)).drop(*keys)
+    count = [partitions] if partitions else []
+    return rows.withColumns(keys).repartitionByRange(*count, *map(F.asc_nulls_last, keys)).drop(*keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id", start: int = 1) -> DataFrame:

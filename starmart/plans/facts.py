@@ -18,20 +18,30 @@ from starmart.star import YEARLY_PROVINCE, Fact, Level
 UNDATED = "undated_rows"
 
 
-def load_facts(
+def load_facts(feed: DataFrame, warehouse: Warehouse, facts: Sequence[Fact], cases: Sequence[Case] = CASES) -> None:
+    """Replace the tables of ``facts``, and quarantine the rows that they leave out for their date."""
+    run_together(
+        warehouse.spark,
+        partial(replace_facts, feed, warehouse, facts, cases),
+        partial(quarantine_undated, feed, warehouse),
+    )
+
+
+def replace_facts(
     feed: DataFrame, warehouse: Warehouse, facts: Sequence[Fact], cases: Sequence[Case] = CASES, tag: str = ""
 ) -> None:
-    """Replace the tables of ``facts``, each whole or not at all, and quarantine rows without a valid date."""
+    """Build ``facts`` and store each whole or not at all."""
 
     def load_level(level: Level) -> None:
         built = build_facts(feed, level, [fact.period for fact in facts if fact.level == level], cases)
         run_together(warehouse.spark, *[partial(warehouse.load, fact.table, rows, tag) for fact, rows in built.items()])
 
-    run_together(
-        warehouse.spark,
-        *[partial(load_level, level) for level in dict.fromkeys(fact.level for fact in facts)],
-        lambda: warehouse.quarantine(UNDATED).replace(undated_rows(feed), tag),
-    )
+    run_together(warehouse.spark, *[partial(load_level, level) for level in {fact.level for fact in facts}])
+
+
+def quarantine_undated(feed: DataFrame, warehouse: Warehouse, tag: str = "") -> None:
+    """Replace the quarantine of rows whose date is missing or malformed."""
+    warehouse.quarantine(UNDATED).replace(undated_rows(feed), tag)
 
 
 def reload_with_id_map(feed: DataFrame, warehouse: Warehouse, fact: Fact) -> DataFrame:

@@ -1,11 +1,14 @@
 """The feed as a long table: one count per row, numbered, and sorted within and across files."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.feed import CASES
 from starmart.operators.keyed import hot_keys
 from starmart.operators.numbering import number_unpacked, partition_in_order
+from starmart.runtime import task_count
 from starmart.sinks.warehouse import Warehouse
 
 LONG_COUNTS = "long_counts"
@@ -16,17 +19,19 @@ _GROUP = ("tanggal", "kode_prov")
 _ORDER = (*_GROUP, "status", "kode_kab", "total")
 
 
-def export_long_counts(feed: DataFrame, warehouse: Warehouse, rows_per_task: int = 100_000) -> DataFrame:
+def export_long_counts(feed: DataFrame, warehouse: Warehouse, rows_per_task: int = 50_000) -> DataFrame:
     """Store and return every case count, ordered by date text, province, status, district and count.
 
     Nothing is summed or dropped. A province's rows of one date normally go to one task, so they are
-    shuffled while still wide and unpivoted there. Where they number over ``rows_per_task`` they are
-    unpivoted first, so that they can be divided at any point of the order.
+    shuffled with their ``totals`` still packed and are unpivoted there. Groups of over ``rows_per_task``
+    rows are divided between tasks.
     """
-    within_group = [F.col("first_status"), F.col("kode_kab"), F.col("totals")[0], F.spark_partition_id()]
-    keys = [*_GROUP, *[F.when(F.col("divided"), key) for key in within_group]]
-    ranged = partition_in_order(_pack(feed, rows_per_task), keys)
-    numbered = number_unpacked(ranged.drop("divided"), F.size("totals"), _unpack, "row_no")
+    totals = F.array(*[case.status_detail for case in _ALPHABETICAL])
+    packed = feed.select(*_GROUP, "kode_kab", F.lit(0).alias("first_status"), totals.alias("totals"))
+    large = hot_keys(feed, _GROUP, more_than=rows_per_task)
+    ranged = partition_in_order(packed, _GROUP) if large is None else _divide_large_groups(packed, large)
+    numbered = number_unpacked(ranged, F.size("totals"), _unpack, "row_no")
+
     case_columns = [
         F.lit([getattr(case, name) for case in _ALPHABETICAL])[F.col("status")].alias(name)
         for name in ("case_id", "status_detail")
@@ -36,17 +41,19 @@ def export_long_counts(feed: DataFrame, warehouse: Warehouse, rows_per_task: int
     return table.read()
 
 
-def _pack(feed: DataFrame, rows_per_task: int) -> DataFrame:
-    """Rows of ``totals`` from ``first_status`` on: all nine counts, or just one in a ``divided`` group."""
-    group = F.struct(*_GROUP).alias("group")
-    rows = feed.select(*_GROUP, "kode_kab", F.array(*[case.status_detail for case in _ALPHABETICAL]).alias("totals"))
-    large = hot_keys(feed, _GROUP, more_than=rows_per_task)
-    if large is None:
-        return rows.selectExpr("*", "false AS divided", "0 AS first_status")
+def _divide_large_groups(packed: DataFrame, large: DataFrame) -> DataFrame:
+    """Partition with each count of a large group in a row of its own, so that a range can end anywhere."""
     # Structs are equal even where their fields are null.
-    marked = rows.select("*", group).join(large.select(group, F.lit(True).alias("divided")), "group", "left")
-    pieces = "IF(divided, transform(totals, total -> array(total)), array(totals))"
-    return marked.selectExpr(*_GROUP, "kode_kab", "divided", f"posexplode({pieces}) AS (first_status, totals)")
+    group = F.struct(*_GROUP).alias("group")
+    marked = packed.select("*", group).join(large.select(group, F.lit(True).alias("large")), "group", "left")
+    pieces = "posexplode(IF(large, transform(totals, total -> array(total)), array(totals)))"
+    rows = marked.selectExpr(*_GROUP, "kode_kab", "large", f"{pieces} AS (first_status, totals)")
+
+    # Ranges get equal numbers of rows. More of them keep a range of packed rows at its usual size.
+    growth = 1 + (len(CASES) - 1) * large.agg(F.sum("count")).first()[0] / packed.count()
+    within_group = [F.col("first_status"), F.col("kode_kab"), F.col("totals")[0], F.spark_partition_id()]
+    order = [*_GROUP, *[F.when(F.col("large"), key) for key in within_group]]
+    return partition_in_order(rows, order, math.ceil(growth * task_count(rows.sparkSession))).drop("large")
 
 
 def _unpack(packed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.feed import CASE_KEYWORDS, CASES, FEED_COLUMNS, FEED_SCHEMA, Case, discover_cases
-from starmart.operators.constraints import bind_by_position, undated_rows
+from starmart.operators.constraints import bind_by_position
 from starmart.operators.dimensions import with_status_detail
 from starmart.operators.reshape import no_rows, stack_rows
 from starmart.plans import dimensions, discovery, facts, handoff, incremental, ingest, publish, refresh, staging
@@ -117,9 +117,8 @@ def typed_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win back the rows that the facts quarantine only for the spelling of their date."""
     warehouse = Warehouse.scratch(spark)
-    quarantine = warehouse.quarantine(facts.UNDATED)
-    quarantine.replace(undated_rows(read_dataset(spark, data_dir, "staged_counts")))
-    return stage_repaired_rows(quarantine.read(), warehouse)
+    facts.quarantine_undated(read_dataset(spark, data_dir, "staged_counts"), warehouse)
+    return stage_repaired_rows(warehouse.quarantine(facts.UNDATED).read(), warehouse)
 
 
 def long_counts_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:

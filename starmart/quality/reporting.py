@@ -49,7 +49,7 @@ def silent_stretches(feed: DataFrame, min_days: int = 3) -> DataFrame:
     months = materialize(monthly_attendance(feed, [DISTRICT]))
     # A day between two reported days can neither begin nor end a gap.
     edges = each_day(months.withColumn("edges", F.expr("days & ~(shiftleft(days, 1) & shiftright(days, 1))")), "edges")
-    last_day = edges.agg(F.max("date")).scalar()
+    last_day = F.lit(edges.agg(F.max("date").cast("string")).first()[0]).cast("date")
     next_report = F.lead("date").over(Window.partitionBy("district_id").orderBy("date"))
     before_silence = edges.withColumn("next_report", next_report).where("getbit(days, offset + 1) = 0")
     gaps = before_silence.select(

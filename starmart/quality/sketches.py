@@ -12,8 +12,9 @@ from starmart.operators.bloom import build_filter, probe_filter
 from starmart.operators.totals import dated_rows, label_period
 from starmart.star import LEVELS, MONTH, YEAR
 
-# 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
-HLL_BITS = 14
+# A theta sketch keeps the 2^14 smallest hashes, at most 128 KB. It is exact up to there and has a standard
+# error of 0.8% beyond. Unlike a HyperLogLog sketch's, its estimate does not depend on the order of merging.
+THETA_BITS = 14
 
 # A KLL sketch of this size ranks values to within 0.07% with 99% confidence.
 KLL_SIZE = 4096
@@ -27,8 +28,8 @@ def coverage_sketches(feed: DataFrame) -> DataFrame:
     days = each_day(monthly_attendance(feed, LEVELS))
     sketches = days.groupBy("province_id", F.col("first_day").alias("date")).agg(
         F.expr("sum(row_count) FILTER (WHERE turn = 0)").alias("row_count"),
-        F.hll_sketch_agg(F.expr("IF(turn = 0, district_id, NULL)"), HLL_BITS).alias("districts"),
-        F.hll_sketch_agg(F.xxhash64("district_id", "date"), HLL_BITS).alias("district_days"),
+        F.theta_sketch_agg(F.expr("IF(turn = 0, district_id, NULL)"), THETA_BITS).alias("districts"),
+        F.theta_sketch_agg(F.xxhash64("district_id", "date"), THETA_BITS).alias("district_days"),
     )
     return label_period(sketches, MONTH)
 
@@ -39,7 +40,8 @@ def estimate_coverage(sketches: DataFrame) -> DataFrame:
     by_period = sketches.withColumn("period", F.explode(periods))
     return by_period.groupingSets([["province_id", "period"], ["period"]], "province_id", "period").agg(
         F.sum("row_count").alias("row_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("districts", "district_days")],
+        F.theta_sketch_estimate(F.theta_union_agg("districts", THETA_BITS)).alias("districts"),
+        F.theta_sketch_estimate(F.theta_union_agg("district_days", THETA_BITS)).alias("district_days"),
     )
 
 
@@ -102,8 +104,10 @@ def frequent_values(feed: DataFrame, columns: Sequence[str] = COUNT_COLUMNS, sha
 
 
 def staged_key_filter(feed: DataFrame) -> DataFrame:
-    """A Bloom filter over the district and date text of the staged rows."""
-    return build_filter(feed.dropna(subset=REPORT_KEY), REPORT_KEY, capacity=feed.count())
+    """A Bloom filter over the district and date text of the staged rows, sized for the distinct ones."""
+    keys = feed.dropna(subset=REPORT_KEY)
+    distinct_keys = keys.agg(F.approx_count_distinct(F.xxhash64(*REPORT_KEY))).first()[0]
+    return build_filter(keys, REPORT_KEY, capacity=distinct_keys)
 
 
 def screen_updates(updates: DataFrame, key_filter: DataFrame) -> DataFrame:

@@ -94,6 +94,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step should have when it sets its partitions itself."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores; a large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -56,7 +56,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._own_loads: dict[_Load, StructType | None] = {}
-        self._complete: set[str] = set()
+        self._complete: set[_Load] = set()
 
     def exists(self) -> bool:
         return bool(self._current_loads())
@@ -109,7 +109,7 @@ class Table:
             self.prune()
 
     def prune(self) -> None:
-        """Remove the replaced or dropped loads that this object wrote itself.
+        """Remove the expired loads that this object wrote itself.
 
         Folders written by other runs may still have readers and are left to the operator's
         retention policy; :meth:`expired_folders` lists them.
@@ -120,7 +120,7 @@ class Table:
                 del self._own_loads[load]
 
     def expired_folders(self) -> list[str]:
-        """The folders of loads that have been replaced or dropped."""
+        """The folders of loads that have been replaced or dropped, or that failed and were overtaken."""
         return [self._folder / load.name for load in self._expired_loads()]
 
     def _reader(self) -> DataFrameReader:
@@ -143,19 +143,25 @@ class Table:
         self._own_loads[load] = schema
         return load
 
+    def _all_loads(self) -> list[_Load]:
+        return [_Load(*name.split(".")) for name in self._folder.names() if _LOAD_NAME.fullmatch(name)]
+
     def _complete_loads(self) -> list[_Load]:
         # A complete load stays complete, so a long-running stream looks for each marker only once.
-        names = [name for name in self._folder.names() if _LOAD_NAME.fullmatch(name)]
-        self._complete = {name for name in names if name in self._complete or self._folder.has(f"{name}/_SUCCESS")}
-        return [_Load(*name.split(".")) for name in sorted(self._complete)]
+        self._complete = {
+            load for load in self._all_loads() if load in self._complete or self._folder.has(f"{load.name}/_SUCCESS")
+        }
+        return sorted(self._complete)
 
     def _current_loads(self) -> list[_Load]:
         loads = self._complete_loads()
         return [load for load in loads[_last_fresh_start(loads) :] if load.kind != _DROPPED]
 
     def _expired_loads(self) -> list[_Load]:
-        loads = self._complete_loads()
-        return loads[: _last_fresh_start(loads)]
+        complete = self._complete_loads()
+        needed = set(complete[_last_fresh_start(complete) :])
+        newest = complete[-1].number if complete else ""
+        return [load for load in self._all_loads() if load.number <= newest and load not in needed]
 
     def _data_folders(self, loads: list[_Load], parts: Collection[str] | None) -> list[str]:
         newest = {}

@@ -11,6 +11,7 @@ from starmart.feed import FEED_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS
 from starmart.functions.csv_text import first_line, split_fields, split_lines, whole_numbers
 from starmart.functions.evaluation import computed_once
 from starmart.operators.constraints import first_fault
+from starmart.runtime import task_count
 
 LINES_PER_CHUNK = 512
 
@@ -55,7 +56,7 @@ def record_lines(files: DataFrame) -> DataFrame:
     chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_CHUNK))
     chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
     chunked = described.select("file_id", "width", "slots", F.posexplode(chunks).alias("chunk_no", "chunk"))
-    lines = chunked.repartition(_task_count(files.sparkSession), "file_id", "chunk_no").select(
+    lines = chunked.repartition(task_count(files.sparkSession), "file_id", "chunk_no").select(
         "file_id", "width", "slots", "chunk_no", F.posexplode("chunk").alias("offset", "line")
     )
     numbered = lines.withColumn("line_no", F.expr(f"chunk_no * {LINES_PER_CHUNK} + offset + 1"))
@@ -112,7 +113,3 @@ def _fields_of(names: tuple[str, ...]) -> Column:
 
 def _filled(values: str) -> Column:
     return F.array_size(F.array_compact(values))
-
-
-def _task_count(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -42,6 +42,27 @@ def test_coverage_is_within_five_percent(spark, data_dir, staged):
         assert row.district_days == pytest.approx(len(set(exact)), rel=0.05, abs=2)
 
 
+def test_repeated_rows_change_no_summary_even_beyond_the_size_of_a_sketch(spark):
+    feed = spark.range(150_000).selectExpr(
+        "id div 3 AS kode_kab",
+        "IF(id < 90000, 0, id % 40) AS kode_prov",
+        "string(DATE '2024-01-30' + int(id % 3)) AS tanggal",
+    )
+    repeated = feed.union(feed.where("kode_prov < 9")).repartition(11)
+    once, again = (rows_of(sketches.estimate_coverage(sketches.coverage_sketches(rows))) for rows in (feed, repeated))
+    assert [row[3:] for row in once] == [row[3:] for row in again]
+    assert once[-1][2:] == pytest.approx((150_000, 50_000, 150_000), rel=0.03)
+    assert rows_of(sketches.staged_key_filter(feed)) == rows_of(sketches.staged_key_filter(repeated))
+
+
+def test_quantiles_of_far_more_values_than_the_sketch_holds(spark):
+    counts = [f"{2**62} + id AS {name}" for name in COUNT_COLUMNS]
+    feed = spark.range(300_000, numPartitions=12).selectExpr("'2024-01-01' AS tanggal", *counts)
+    for row in sketches.count_quantiles(feed).collect():
+        ranks = [(value - 2**62) / 300_000 for value in (row.p50, row.p90, row.p99)]
+        assert ranks == pytest.approx([0.5, 0.9, 0.99], abs=0.002)
+
+
 def test_quantiles_are_reported_values_of_nearly_the_right_rank(spark, data_dir, staged):
     groups = defaultdict(list)
     for row in staged:

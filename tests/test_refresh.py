@@ -66,10 +66,11 @@ def test_a_rebuild_resumes_after_a_stop_and_after_a_crash(spark, warehouse, tmp_
     finished = refresh.finished_tables(warehouse, "night")
     assert MONTHLY_DISTRICT.name not in finished and len(finished) == 7
 
-    before = files(warehouse, finished)
+    before, quarantined = files(warehouse, finished), data_files(warehouse.quarantine(UNDATED))
     refresh.rebuild_star(feed, Warehouse(spark, warehouse.root), "night")
     assert contents(warehouse) == contents(unbroken)
     assert files(warehouse, finished) == before
+    assert data_files(warehouse.quarantine(UNDATED)) == quarantined
 
 
 def test_reset_drops_the_data(spark, warehouse):

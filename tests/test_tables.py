@@ -31,7 +31,9 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table, write):
     with pytest.raises(PySparkException, match="lost"):
         write(table, spark.range(80, numPartitions=16).selectExpr("IF(id = 79, raise_error('lost'), id) AS id"), "try")
     assert rows_of(table.read()) == [(0,), (1,)]
-    assert not table.has_load("try")
+    assert not table.has_load("try") and table.expired_folders() == []
+    table.append(spark.range(1))
+    assert [folder.rpartition(".")[2] for folder in table.expired_folders()] == ["try"]
 
 
 def test_create_if_absent_does_not_even_compute_the_rows(spark, table):
