@@ -14,7 +14,7 @@ from starmart.sources.csv_files import read_csv_files, scan_csv
 from starmart.sources.database import configured_database
 from starmart.sources.datasets import SCHEMAS
 from starmart.sources.http import web_transport
-from starmart.star import DISTRICT, FACTS, STAR_TABLES
+from starmart.star import DISTRICT, STAR_TABLES
 from starmart.streaming.dimensions import keep_districts
 from starmart.streaming.facts import keep_daily_totals, keep_revised_totals, keep_week_totals
 from starmart.streaming.health import keep_feed_health
@@ -76,10 +76,7 @@ def run_rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the dimensions and all five facts from a folder of CSV hand-off files."""
-    warehouse = Warehouse(spark, options.warehouse)
-    records = handoff.scan_files(read_csv_files(spark, options.files), warehouse)
-    handoff.publish_dimensions(records, warehouse)
-    handoff.publish_facts(records, warehouse, FACTS)
+    handoff.load_files(read_csv_files(spark, options.files), Warehouse(spark, options.warehouse))
 
 
 def run_append(spark: SparkSession, options: argparse.Namespace) -> None:

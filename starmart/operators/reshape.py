@@ -32,4 +32,5 @@ def stack_rows(parts: Iterable[DataFrame]) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).where("false")
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return spark.sql(f"SELECT {columns} WHERE false")

@@ -1,44 +1,52 @@
 """Jobs that load the warehouse from CSV hand-off files."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.feed import discover_cases
+from starmart.feed import FEED_COLUMNS, discover_cases
 from starmart.functions.dates import strict_date
 from starmart.operators.constraints import enforce, first_fault
 from starmart.operators.dimensions import case_rows, distinct_places, place_dimension
 from starmart.operators.keyed import first_per_key, without_keys
-from starmart.plans.dimensions import load_case_dimension, stored_cases
+from starmart.plans.dimensions import registered_cases
 from starmart.plans.facts import load_facts
 from starmart.plans.staging import export_table
 from starmart.runtime import cached, materialize, run_together
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.csv_files import rejected_lines, sound_records, typed_lines
-from starmart.star import CASE_TABLE, LEVELS, NAME_LENGTH, Fact, TableSpec
+from starmart.star import CASE_TABLE, FACTS, LEVELS, NAME_LENGTH, Fact, TableSpec
 
 REJECTED_LINES = "csv_lines"
 CHECKED_RECORDS = "checked_records"
 
 
-def scan_files(files: DataFrame, warehouse: Warehouse, *loads: Callable[[DataFrame, Warehouse], None]) -> DataFrame:
-    """Parse the files once, quarantine the lines that cannot be typed, and return the others.
+def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The files' records with their origin. Lines that cannot be typed are quarantined."""
+    parsed = _stage_lines(files, warehouse)
+    _quarantine_lines(parsed, warehouse)
+    return sound_records(parsed)
 
-    Any ``loads``, such as :func:`publish_dimensions`, run on those records while the quarantine is
-    written. The parsed lines are staged as Parquet, so each step reads only the columns it needs.
+
+def load_files(files: DataFrame, warehouse: Warehouse, facts: Sequence[Fact] = FACTS, dimensions: bool = True) -> None:
+    """Replace ``facts`` and add to the dimensions, from one parse of the files.
+
+    The facts take their case ids from the stored case dimension. Unreadable lines are quarantined.
     """
-    staged = warehouse.staging("parsed_lines")
-    staged.replace(typed_lines(files))
-    parsed = staged.read()
-    records = sound_records(parsed)
-    run_together(
+    parsed, cases = run_together(
         warehouse.spark,
-        *[partial(load, records, warehouse) for load in loads],
-        lambda: warehouse.quarantine(REJECTED_LINES).replace(rejected_lines(parsed)),
+        partial(_stage_lines, files, warehouse),
+        lambda: registered_cases(FEED_COLUMNS, warehouse) if facts else (),
     )
-    return records
+    records = sound_records(parsed)
+    steps = [partial(_quarantine_lines, parsed, warehouse)]
+    if facts:
+        steps.append(partial(load_facts, records, warehouse, facts, cases))
+    if dimensions:
+        steps.append(partial(publish_dimensions, records, warehouse))
+    run_together(warehouse.spark, *steps)
 
 
 def publish_dimensions(records: DataFrame, warehouse: Warehouse) -> None:
@@ -61,13 +69,6 @@ def publish_dimensions(records: DataFrame, warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *writes)
 
 
-def publish_facts(records: DataFrame, warehouse: Warehouse, facts: Sequence[Fact]) -> None:
-    """Replace ``facts`` under the ids of the stored case dimension, which is loaded first if absent."""
-    if not warehouse.table(CASE_TABLE.name).exists():
-        load_case_dimension(records.columns, warehouse)
-    load_facts(records, warehouse, facts, stored_cases(records.columns, warehouse))
-
-
 def load_files_strictly(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load all records of each faultless file and none of any other file.
 
@@ -85,6 +86,17 @@ def load_files_strictly(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return report.fillna(0, ["rows_loaded"])
 
 
+def _stage_lines(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Parse once into Parquet, from which each later step reads only the columns that it needs."""
+    staged = warehouse.staging("parsed_lines")
+    staged.replace(typed_lines(files))
+    return staged.read()
+
+
+def _quarantine_lines(parsed: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.quarantine(REJECTED_LINES).replace(rejected_lines(parsed))
+
+
 def _strict_fault() -> Column:
     """A typed line's first fault, now including the warehouse's constraints."""
     unfit_names = " OR ".join(f"{level.label} IS NULL OR length({level.label}) > {NAME_LENGTH}" for level in LEVELS)

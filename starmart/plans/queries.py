@@ -139,7 +139,7 @@ def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three dimensions from the hand-off files; return them as one table."""
     warehouse = Warehouse.scratch(spark)
-    handoff.scan_files(read_dataset(spark, data_dir, "csv_files"), warehouse, handoff.publish_dimensions)
+    handoff.load_files(read_dataset(spark, data_dir, "csv_files"), warehouse, facts=())
     cases = warehouse.read(CASE_TABLE).selectExpr("'case' AS dimension", "id", "status_detail AS name", "status_name")
     return stack_rows([dimensions.read_places(warehouse), cases])
 
@@ -280,8 +280,7 @@ def _fact(spark: SparkSession, data_dir: str, fact: Fact, cases: Sequence[Case]
 
 def _facts_from_files(spark: SparkSession, data_dir: str, of_level: Sequence[Fact]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    load = partial(handoff.publish_facts, facts=of_level)
-    handoff.scan_files(read_dataset(spark, data_dir, "csv_files"), warehouse, load)
+    handoff.load_files(read_dataset(spark, data_dir, "csv_files"), warehouse, of_level, dimensions=False)
     return facts.read_facts(warehouse, of_level, place=of_level[0].level.id_column)
 
 

@@ -9,9 +9,9 @@ from starmart.feed import CASES, FEED_COLUMNS, Case, discover_cases
 from starmart.operators.facts import build_fact, build_facts
 from starmart.plans import queries
 from starmart.plans.facts import UNDATED, load_facts, load_legacy_yearly_province
-from starmart.plans.handoff import publish_facts
+from starmart.plans.handoff import load_files
 from starmart.star import CASE_TABLE, FACTS, MONTH, MONTHLY_PROVINCE, PROVINCE, WEEK, YEAR, YEARLY_PROVINCE, Fact, Level
-from tests.support import MANY_PARTITIONS, assert_matches_sql, frame, report, rows_of, settings
+from tests.support import MANY_PARTITIONS, assert_matches_sql, csv_file, frame, report, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -96,8 +96,9 @@ def test_facts_take_their_case_ids_from_the_stored_dimension(spark, feed, wareho
         (30, "gone", "gone_since"),
     ]
     warehouse.load(CASE_TABLE, spark.createDataFrame(cases))
+    files = frame(spark, [csv_file(1, feed.toPandas().to_csv(index=False))], "csv_files")
     for _ in range(2):
-        publish_facts(feed, warehouse, [MONTHLY_PROVINCE])
+        load_files(files, warehouse, [MONTHLY_PROVINCE], dimensions=False)
     expected = [(1, 20, "2020-08", 6), (2, 20, "2020-09", 5), (3, 40, "2020-08", 20), (4, 40, "2020-09", 7)]
     assert rows_of(warehouse.read(MONTHLY_PROVINCE.table), "id", "case_id", "month", "total") == expected
 

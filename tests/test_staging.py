@@ -10,9 +10,10 @@ from starmart.catalog import cross_check_sql
 from starmart.feed import FEED_COLUMNS
 from starmart.plans import handoff, staging
 from starmart.plans.long_counts import LONG_COUNTS, export_long_counts
+from starmart.plans.refresh import reset_tables
 from starmart.sources.csv_files import read_csv_files, scan_csv
 from starmart.sources.datasets import read_dataset
-from starmart.star import CASE_TABLE, DIMENSION_TABLES, DISTRICT
+from starmart.star import CASE_TABLE, DIMENSION_TABLES, DISTRICT, STAR_TABLES
 from tests.support import (
     MANY_PARTITIONS,
     assert_matches_sql,
@@ -128,6 +129,12 @@ def test_publishing_dimensions_twice_only_grows_the_staging_case_log(spark, ware
     assert rows_of(warehouse.quarantine(DISTRICT.table.name).read()) == [(102, 1, None, "null_name")]
 
 
+def test_files_can_be_loaded_into_a_warehouse_that_was_just_reset(spark, warehouse):
+    reset_tables(warehouse)
+    handoff.load_files(frame(spark, [csv_file(1, HEADER, "1,2,a,b,2024-03-01,3")], "csv_files"), warehouse)
+    assert [warehouse.read(spec).count() for spec in STAR_TABLES] == [9, 1, 1, 9, 9, 9, 9, 9]
+
+
 def test_files_on_disk_are_read_as_rows_or_scanned_directly(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(b"code,name\r\n007,y\r\n")
     (tmp_path / "a.csv").write_bytes('code,name\n1,"é, ""x"""\n'.encode())
