@@ -32,9 +32,13 @@ class Stream:
         return writer.option("checkpointLocation", self.progress_folder).start()
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that land anywhere under ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 100 * 2**30) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under ``folder``, as a stream.
+
+    A backlog is worked off in batches of about ``batch_bytes``, so a failure repeats only that much.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(folder)
 
 
 def catch_up(streams: Sequence[Stream]) -> None:

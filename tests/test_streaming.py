@@ -10,7 +10,7 @@ from starmart.sinks.warehouse import Warehouse
 from starmart.sources.datasets import SCHEMAS, read_dataset
 from starmart.streaming import dimensions, facts, health, ingest, recovery, sessions
 from starmart.streaming.batches import KeyedTable
-from starmart.streaming.runner import Stream, catch_up, read_inbox
+from starmart.streaming.runner import Stream, catch_up, keep_running, read_inbox
 from tests.awkward_data import awkward_tables
 from tests.support import assert_matches_sql, frame, land, report, response, rows_of, update
 
@@ -111,6 +111,21 @@ def test_unfit_districts_are_quarantined(spark, warehouse, deliver):
     assert rows_of(warehouse.quarantine(dimensions.LIVE_DISTRICTS).read(), "reason") == [("null_name",)]
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse, tmp_path):
+    for update_id in (1, 2, 1):
+        inbox = land(tmp_path / "inbox", "feed_updates", [update(update_id, "2025-01-20")])
+    catch_up(ingest.log_updates(read_inbox(spark, inbox, SCHEMAS["feed_updates"], batch_bytes=1), warehouse))
+    assert rows_of(ingest.update_log(warehouse), "update_id") == [(1,), (2,)]
+    assert len(warehouse.live(ingest.UPDATE_LOG).folders()) == 3
+
+
+def test_one_failing_stream_stops_those_that_run_beside_it(spark, deliver):
+    totals, quarantine = deliver("staged_counts", facts.keep_daily_totals, [report()])
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        keep_running([quarantine, crashing(totals)], every="1 second")
+    assert spark.streams.active == []
+
+
 def test_versions_are_merged_without_changing_the_table(spark, warehouse):
     keyed, expected = KeyedTable(warehouse.live("numbers"), ["k"], merge_after=2), {}
     for batch_id in range(7):
