@@ -6,7 +6,7 @@ used, and its size does not depend on the number of pieces. Spark then numbers t
 length, and each piece finds its place from its number.
 """
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -68,15 +68,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use up a histogram of lengths, from the longest down.
+    """Patterns that use up a histogram of lengths in few sequences.
 
-    A piece looks at the tightest gap that it fits, or at a new sequence. If up to three available pieces fill
-    the rest exactly, they are consumed with it, as often as the counts allow. A piece without such a complement
-    is residual and goes there by best fit. Residuals are not put off to the end, when short pieces would
-    already have filled sequences among themselves that the gaps beside long ones had room for.
+    Exact fillings that are made of short pieces can strand the middling ones, and how much that matters
+    depends on the corpus. Planning is cheap, so it is tried with several leeways and the best plan is kept.
+    """
+    plans = (_plan(histogram, capacity, leeway) for leeway in (capacity, capacity // 32, capacity // 256, 0))
+    return min(plans, key=lambda patterns: sum(pattern.times for pattern in patterns))
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, leeway: int) -> list[Pattern]:
+    """From the longest length down, a piece looks at the tightest gap that it fits, or at a new sequence.
+
+    If up to three available pieces fill the rest exactly, they are consumed with it, as often as the counts
+    allow. A piece without such a complement is residual and goes there by best fit. Residuals are not put off
+    to the end, when short pieces would have filled sequences among themselves that their gaps had room for.
     """
     available, closed = Counter(histogram), []
-    sums = _SumIndex(available)
+    sums = _SumIndex(available, leeway)
     by_gap: list[tuple[int, tuple[int, ...], int]] = []
     for length in sorted(histogram, reverse=True):
         while left := available[length]:
@@ -100,31 +109,36 @@ class _SumIndex:
     """Singles, pairs and triples of available lengths, hashed by their sum.
 
     A sum's pairs are listed when it is first asked for and struck off as their lengths run out. A triple is
-    a length and a pair. Even combinations come first, which saves short pieces for the last gaps.
+    a length and a pair. A combination must have a piece within ``leeway`` of the longest that would fit.
     """
 
-    def __init__(self, available: Counter):
-        self.available = available
+    def __init__(self, available: Counter, leeway: int):
+        self.available, self.leeway = available, leeway
         self.lengths = sorted(available)
         self.pairs: dict[int, list[int]] = {}
 
     def combinations(self, total: int) -> Iterator[tuple[int, ...]]:
+        """The combinations with this sum, those of fewer and longer pieces first."""
         if total == 0:
             yield ()
         if self.available[total]:
             yield (total,)
-        yield from self._pairs(total, 1)
-        for shortest in reversed(self.lengths[: bisect_left(self.lengths, total // 3 + 1)]):
-            if self.available[shortest]:
-                yield from ((*pair, shortest) for pair in self._pairs(total - shortest, shortest))
+        fitting = [length for length in self.lengths[: bisect_right(self.lengths, total)] if self.available[length]]
+        least = max(fitting, default=0) - self.leeway
+        yield from self._pairs(total, least, total)
+        for longest in reversed(fitting[bisect_left(fitting, max(least, total / 3)) :]):
+            yield from ((longest, *pair) for pair in self._pairs(total - longest, 0, longest))
 
     def times_available(self, lengths: tuple[int, ...]) -> int:
         return min(self.available[length] // count for length, count in Counter(lengths).items())
 
-    def _pairs(self, total: int, least: int) -> Iterator[tuple[int, int]]:
-        listed = self.pairs[total] if total in self.pairs else self.lengths[: bisect_left(self.lengths, total // 2 + 1)]
-        shorter = self.pairs[total] = [one for one in listed if self.available[one] and self.available[total - one]]
-        return ((total - one, one) for one in reversed(shorter[bisect_left(shorter, least) :]))
+    def _pairs(self, total: int, least: int, most: int) -> Iterator[tuple[int, int]]:
+        """The pairs whose longer piece is between ``least`` and ``most``."""
+        if total not in self.pairs:
+            self.pairs[total] = self.lengths[bisect_left(self.lengths, total / 2) : bisect_left(self.lengths, total)]
+        longer = [one for one in self.pairs[total] if self.available[one] and self.available[total - one]]
+        self.pairs[total] = longer
+        return ((one, total - one) for one in reversed(longer[bisect_left(longer, least) : bisect_right(longer, most)]))
 
 
 def _slots(patterns: list[Pattern]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,9 @@ ID_TYPE = np.dtype("<u4")
 
 # The more text a block holds, the more of its words are repeats that need no tokenizing.
 _BLOCK_BYTES = 32 << 20
-_CALL_BYTES = 16 << 10
+
+# The tokenizer is fastest on strings of about this size.
+_CALL_BYTES = 1 << 10
 
 # Bytes that start a character which cannot be white space: all but controls, the space and the UTF-8
 # lead bytes of Unicode's other spaces.

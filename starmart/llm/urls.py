@@ -57,7 +57,7 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def fit_url_model(labelled: DataFrame, buckets: int = 1 << 16, ridge: float = 0.003) -> UrlModel:
+def fit_url_model(labelled: DataFrame, buckets: int = 1 << 15, ridge: float = 0.001) -> UrlModel:
     """Fit the model on rows of ``url`` and ``blocked`` (0 or 1).
 
     Rows without a label are skipped. Labels of only one kind give that verdict to every url, and no labels
@@ -100,28 +100,36 @@ def judge_urls(
     return scored.select("page_id", "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "score")
 
 
-def starter_urls(spark: SparkSession, rows: int = 4000) -> DataFrame:
+def starter_urls(spark: SparkSession, rows: int = 3000) -> DataFrame:
     """A labelled table (url, blocked) for teams that have none yet, composed from the two word lists.
 
-    A third of the urls have an unwanted word in their host or path. All else is drawn alike for both labels.
+    A third of the urls have an unwanted word in their host or path. The others have ordinary words, blends of
+    them or arbitrary letters, so that the model learns to allow a name that it has never seen.
     """
 
     def one_of(options: Sequence[str | Column], draw: str) -> Column:
         return F.array(*map(F.lit, options))[F.pmod(F.xxhash64("id", F.lit(draw)), len(options))]
 
+    def name(draw: str) -> Column:
+        word, second = one_of(ORDINARY_WORDS, f"{draw} word"), one_of(ORDINARY_WORDS, f"{draw} second")
+        arbitrary = F.lower(F.conv(F.pmod(F.xxhash64("id", F.lit(draw)), 36**6), 10, 36))
+        return one_of([word, F.concat(word.substr(1, 4), second.substr(-3, 3)), arbitrary, arbitrary], f"{draw} kind")
+
     blocked = F.col("id") % 3 == 0
-    topic = F.when(blocked, one_of(UNWANTED_WORDS, "topic")).otherwise(one_of(ORDINARY_WORDS, "topic"))
-    words = spark.range(rows, numPartitions=1).withColumns({"topic": topic, "other": one_of(ORDINARY_WORDS, "other")})
-    in_host = ["{0}.{2}/{3}", "{0}-{1}.{2}/{3}", "{1}-{0}.{2}/{3}", "{1}{0}.{2}/{3}", "{0}-{1}.{2}/{1}/"]
-    layouts = [layout.format("%1$s", "%2$s", "%3$s", "%4$s") for layout in [*in_host, "{1}.{2}/{3}{0}/"]]
-    domain = one_of(["example.com", "example.net", "example.org", "example", "test"], "domain")
-    section = one_of(["", "en/", "de/", "fr/", "es/", "page/"], "section")
+    parts = {
+        "topic": F.when(blocked, one_of(UNWANTED_WORDS, "unwanted")).otherwise(name("topic")),
+        "other": name("other"),
+        "domain": one_of(["example.com", "example.net", "example.org", "example", "test"], "domain"),
+        "section": one_of(["", "en/", "de/", "fr/", "es/", "page/"], "section"),
+    }
+    layouts = ["{0}.{2}/{3}", "{0}-{1}.{2}/{3}", "{1}-{0}.{2}/{3}", "{1}{0}.{2}/{3}", "{1}.{2}/{3}{0}/"]
+    filled = [F.format_string(layout.format("%1$s", "%2$s", "%3$s", "%4$s"), *parts) for layout in layouts]
     url = F.concat(
         one_of(["https://", "https://www.", "http://m.", "https://blog."], "start"),
-        one_of([F.format_string(layout, "topic", "other", domain, section) for layout in layouts], "layout"),
+        one_of(filled, "layout"),
         one_of(["", "index.html", "1", "2024/"], "end"),
     )
-    return words.select(url.alias("url"), blocked.cast("int").alias("blocked"))
+    return spark.range(rows, numPartitions=1).withColumns(parts).select(url.alias("url"), blocked.cast("int").alias("blocked"))
 
 
 def _gram_hashes(host: Column, path: Column) -> Column:
