@@ -1,9 +1,10 @@
 """A toxicity classifier that is penalised for scoring a sentence and its identity-swapped twin apart.
 
-The model is a sparse logistic regression on the words and word beginnings that a text contains. Its
-weights are never negative, so harmless padding cannot hide an insult in a long text. Training adds
-counterfactual logit pairing (Garg et al., 2019): the sentences of a labelled text that mention a group
-are rewritten to mention another, and the squared change of their score joins the loss.
+The model is a noisy OR. Each distinct word of a text adds the weights of itself and its beginnings to the
+evidence, and the text is toxic with probability 1 - exp(-evidence). One clear insult is enough, and since
+no weight is negative, harmless padding cannot hide it. Training adds a counterfactual pairing term (Garg
+et al., 2019): the sentences of a labelled text that mention a group are rewritten to mention another, and
+the squared change of their evidence joins the loss.
 
 Spark extracts, counts and screens the features. Only the chosen features of a bounded sample are collected.
 """
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.boosting import sigmoid
+from starmart.functions.counts import totals_of
 from starmart.llm.tables import labelled_texts, stored
 from starmart.llm.text import (
     NOT_ALPHANUMERIC,
@@ -46,14 +47,17 @@ IDENTITY_TERMS = (
 )
 
 # The beginnings of a word, in bytes, that count as features and so cover its inflections.
-_STEM_SIZES = (4, 5, 6, 7)
+_STEM_SIZES = range(4, 11)
+
+# A feature whose tie to toxicity has a smaller log likelihood ratio is taken for chance.
+_LEAST_SUPPORT = 7.0
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
 class ToxicityModel(NamedTuple):
-    """The log odds are ``intercept`` plus the weight of each of the ascending ``features`` that is present."""
+    """The evidence is ``leak`` plus for each distinct word the weights of its hashed ``features``."""
 
-    intercept: float
+    leak: float
     features: np.ndarray
     weights: np.ndarray
 
@@ -62,20 +66,20 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    pairing: float = 1.0,
-    lasso: float = 0.2,
+    pairing: float = 10.0,
+    ridge: float = 1.0,
     max_rows: int = 50_000,
     max_features: int = 2048,
 ) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``max_rows`` labelled texts are used, whole, and of their features the ``max_features`` that are
-    most strongly tied to toxicity. ``pairing`` weighs the counterfactual penalty and ``lasso`` the size of
+    most strongly tied to toxicity. ``pairing`` weighs the counterfactual penalty and ``ridge`` the size of
     the weights. Null labels are skipped and equal texts count once. Without examples of both kinds, no word
     gets a weight and no text is toxic.
     """
     sample = stored(labelled_texts(documents, labels, "toxic", max_rows))
-    features, swap = _screen_features(sample, max_features), _IdentitySwap(identity_terms)
+    (features, in_clean_texts), swap = _screen_features(sample, max_features), _IdentitySwap(identity_terms)
 
     def describe(texts: pa.Array) -> pa.StructArray:
         mentions, twins = swap.pairs(texts)
@@ -83,9 +87,16 @@ def fit_toxicity(
         return pa.StructArray.from_arrays(found, ["whole", "mention", "twin"])
 
     described = text_udf(describe, "whole array<int>, mention array<int>, twin array<int>")("text")
-    examples = sample.select(F.xxhash64("text").alias("order"), "label", described.alias("found")).toArrow()
-    intercept, weights = _descend(examples.sort_by("order").flatten(), len(features), pairing, lasso)
-    return ToxicityModel(intercept, features[weights > 0], weights[weights > 0])
+    examples = sample.select(F.xxhash64("text").alias("order"), "label", described.alias("found")).select(
+        "order",
+        "label",
+        # A clean text enters the loss only through the counts of its features.
+        F.when(F.col("label") == 1, F.col("found.whole")).alias("whole"),
+        F.array_except("found.mention", "found.twin").alias("lost"),
+        F.array_except("found.twin", "found.mention").alias("gained"),
+    )
+    leak, weights = _minimise(examples.toArrow().sort_by("order"), in_clean_texts, pairing, ridge)
+    return ToxicityModel(leak, features[weights > 1e-4], weights[weights > 1e-4])
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -93,7 +104,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         rows, features = _present(texts, model.features)
-        return pa.array(sigmoid(model.intercept + np.bincount(rows, model.weights[features], len(texts))))
+        return pa.array(-np.expm1(-model.leak - np.bincount(rows, model.weights[features], len(texts))))
 
     return text_udf(score, "double")(text)
 
@@ -104,54 +115,60 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of feature hashes per distinct word, the row of each word of the texts, and the texts' bounds."""
+    """A row of feature hashes (0 for none) per distinct word, the row of each word, and the texts' bounds."""
     words = split_words(texts, NOT_ALPHANUMERIC)
     encoded = words.values.dictionary_encode()
     data, bounds = joined_bytes(encoded.dictionary)
-    padded = np.frombuffer(data + bytes(8), np.uint8)
-    heads = np.lib.stride_tricks.sliding_window_view(padded, 8)[bounds[:-1]].view("<u8")[:, 0]
-    whole, sizes = hash_values(encoded.dictionary), np.diff(bounds)
-    stems = [np.where(sizes >= size, mix(heads & np.uint64(256**size - 1)), whole) for size in _STEM_SIZES]
+    padded, sizes = np.frombuffer(data + bytes(_STEM_SIZES[-1]), np.uint8), np.diff(bounds)
+    whole, stem, stems = hash_values(encoded.dictionary), np.zeros(len(sizes), np.uint64), []
+    for size in range(1, _STEM_SIZES[-1] + 1):
+        stem = mix(stem + padded[bounds[:-1] + size - 1])
+        if size in _STEM_SIZES:
+            stems.append(stem * (sizes >= size))
     return np.stack([whole, *stems], axis=1).view(np.int64), encoded.indices.to_numpy(), words.bounds
 
 
-def _incidence(numbers: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a feature, given each distinct word's feature numbers or -1."""
+def _occurrences(numbers: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and a feature of one of its distinct words, by text. ``numbers`` is -1 for no feature."""
     places = np.flatnonzero((numbers >= 0).any(axis=1)[words])
-    found = numbers[words[places]]
-    pairs = np.sort(((np.searchsorted(bounds, places, "right")[:, None] - 1) << 32 | found)[found >= 0])
+    pairs = np.sort((np.searchsorted(bounds, places, "right") - 1) << 32 | words[places])
     pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs.astype(np.int32)
+    found = numbers[pairs.astype(np.int32)]
+    return np.repeat(pairs >> 32, (found >= 0).sum(axis=1)), found[found >= 0]
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which texts contain which of ``features``, as two arrays sorted by text."""
+    """The :func:`_occurrences` of ``features``."""
     hashes, words, bounds = _word_features(texts)
     numbers = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
-    return _incidence(numbers.reshape(hashes.shape), words, bounds)
+    return _occurrences(numbers.reshape(hashes.shape), words, bounds)
 
 
-def _screen_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose texts are most surely toxic more often than all texts, by likelihood ratio."""
+def _screen_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts are most surely toxic more often than others, and their counts in clean texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 hashes, words, bounds = _word_features(batch["text"][block])
                 features, numbers = np.unique(hashes, return_inverse=True)
-                rows, found = _incidence(numbers.reshape(hashes.shape), words, bounds)
-                toxic = np.bincount(found[batch["label"][block].to_numpy()[rows] > 0], minlength=len(features))
-                yield pa.record_batch([features, np.bincount(found), toxic], ["feature", "texts", "toxic"])
+                rows, found = _occurrences(np.where(hashes == 0, -1, numbers.reshape(hashes.shape)), words, bounds)
+                pairs = np.sort(found << 32 | rows)
+                first, toxic = run_starts(pairs), batch["label"][block].to_numpy()[pairs.astype(np.int32)] > 0
+                counts = [np.bincount(pairs[part] >> 32, minlength=len(features)) for part in (first, first & toxic, ~toxic)]
+                yield pa.record_batch([features, *counts], ["feature", "texts", "toxic", "clean_words"])
 
     rate = sample.agg(F.avg("label")).first()[0]
     if not rate or rate == 1:
-        return np.zeros(0, np.int64)
-    counts = sample.mapInArrow(count, "feature bigint, texts bigint, toxic bigint").groupBy("feature")
-    totals = counts.agg(F.sum("texts").alias("texts"), (F.sum("toxic") / F.sum("texts")).alias("share"))
-    share = F.col("share")
+        return np.zeros(0, np.int64), np.zeros(0)
+    partial = sample.mapInArrow(count, "feature bigint, texts bigint, toxic bigint, clean_words bigint")
+    totals = partial.where("texts > 0").groupBy("feature").agg(*totals_of(partial.columns[1:]))
+    share = F.col("toxic") / F.col("texts")
     divergence = share * F.log(share / rate) + F.coalesce((1 - share) * F.log((1 - share) / (1 - rate)), F.lit(0))
-    strongest = totals.where((share > rate) & (F.col("texts") > 1)).orderBy(-F.col("texts") * divergence, "feature")
-    return np.sort(strongest.limit(limit).toArrow()["feature"].to_numpy())
+    support = F.col("texts") * divergence
+    strongest = totals.where((share > rate) & (support >= _LEAST_SUPPORT)).orderBy(-support, "feature")
+    chosen = strongest.limit(limit).toArrow()
+    return chosen["feature"].to_numpy(), chosen["clean_words"].to_numpy()
 
 
 class _IdentitySwap:
@@ -181,48 +198,34 @@ class _IdentitySwap:
         return self.term.sub(other, sentence)
 
 
-def _rows_by_feature(column: pa.ChunkedArray, features: int) -> list[np.ndarray]:
-    """Turn a list of features per example into an array of examples per feature."""
-    column = column.combine_chunks()
-    rows, found = pc.list_parent_indices(column).to_numpy(), column.flatten().to_numpy()
-    return np.split(rows[np.argsort(found, kind="stable")], np.bincount(found, minlength=features).cumsum())[:-1]
+class _Incidence:
+    """A sparse matrix of examples by features, from a list of features per example."""
+
+    def __init__(self, column: pa.ChunkedArray, features: int):
+        column, self.shape = column.combine_chunks(), (len(column), features)
+        self.rows, self.columns = pc.list_parent_indices(column).to_numpy(), column.flatten().to_numpy()
+
+    def by_example(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+
+    def by_feature(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, values[self.rows], self.shape[1])
 
 
-def _descend(
-    examples: pa.Table, features: int, pairing: float, lasso: float, sweeps: int = 100
-) -> tuple[float, np.ndarray]:
-    """Minimise log loss + lasso * sum(weights) + pairing * sum((mention - twin)^2) by coordinate descent.
+def _minimise(examples: pa.Table, in_clean_texts: np.ndarray, pairing: float, ridge: float) -> tuple[float, np.ndarray]:
+    """The leak and the weights that minimise log loss + ridge * |weights|^2 / 2 + pairing * |lost - gained|^2 / 2.
 
-    Each sweep admits the few features that promise most, so that a stem which explains many texts is tried
-    before the chance words of those texts. The intercept stays negative: no evidence means not toxic.
+    The problem is convex. Each step scales a weight by a small power of the ratio between what pulls it up and
+    what pulls it down, which keeps it positive. The leak stays small: no evidence means not toxic.
     """
-    labels = examples["label"].to_numpy()
-    whole, mention, twin = (_rows_by_feature(examples[f"found.{name}"], features) for name in ("whole", "mention", "twin"))
-    lost, gained = list(map(np.setdiff1d, mention, twin)), list(map(np.setdiff1d, twin, mention))
-    intercept, weights = min(float(np.log((labels.sum() + 1) / (len(labels) + 2))), -1.0), np.zeros(features)
-    evidence, change = np.zeros(len(labels)), np.zeros(len(labels))
-
-    def newton_step(feature: int) -> tuple[float, float]:
-        """A bounded step for one weight, and the fall of the loss that it promises."""
-        probability = sigmoid(intercept + evidence[whole[feature]])
-        slope = (probability - labels[whole[feature]]).sum() + lasso
-        slope += 2 * pairing * (change[lost[feature]].sum() - change[gained[feature]].sum())
-        curvature = probability @ (1 - probability) + 2 * pairing * (len(lost[feature]) + len(gained[feature])) + 1e-9
-        step = min(max(-slope / curvature, -weights[feature], -1.0), 1.0)
-        return step, -step * (slope + step * curvature / 2)
-
-    promising = np.arange(features)
-    for sweep in range(sweeps):
-        waiting = np.flatnonzero(weights == 0) if sweep % 10 == 0 else promising[weights[promising] == 0]
-        promises = np.array([newton_step(feature)[1] for feature in waiting])
-        promising = waiting[np.argsort(-promises, kind="stable")[: np.count_nonzero(promises > 0)]]
-        for feature in [*np.flatnonzero(weights), *promising[: 2 + sweep]]:
-            step, _ = newton_step(feature)
-            weights[feature] += step
-            evidence[whole[feature]] += step
-            change[lost[feature]] += step
-            change[gained[feature]] -= step
-        probability = sigmoid(intercept + evidence)
-        step = (labels - probability).sum() / (probability @ (1 - probability) + 1)
-        intercept = min(intercept + float(np.clip(step, -1, 1)), -1.0)
-    return intercept, weights
+    toxic, features = examples["label"].to_numpy(), len(in_clean_texts)
+    whole, lost, gained = (_Incidence(examples[name], features) for name in ("whole", "lost", "gained"))
+    leak, weights = 0.01, np.full(features, 0.01)
+    for _ in range(200):
+        surprise = toxic / np.expm1(np.minimum(leak + whole.by_example(weights), 100))
+        before, after = lost.by_example(weights), gained.by_example(weights)
+        up = whole.by_feature(surprise) + pairing * (lost.by_feature(after) + gained.by_feature(before))
+        down = in_clean_texts + ridge * weights + pairing * (lost.by_feature(before) + gained.by_feature(after))
+        weights = weights * np.clip(up / down, 0.01, 100) ** 0.2
+        leak = min(leak * ((surprise.sum() + 0.5 / leak) / (len(toxic) - toxic.sum() + 1)) ** 0.2, 0.25)
+    return float(leak), weights
