@@ -50,7 +50,10 @@ IDENTITY_TERMS = (
 _STEM_SIZES = range(4, 11)
 
 # A feature whose tie to toxicity has a smaller log likelihood ratio is taken for chance.
-_LEAST_SUPPORT = 7.0
+_LEAST_SUPPORT = 3.0
+
+# The first penalty prefers one shared stem to many single words, and the second evens out equally good words.
+_LASSO, _RIDGE = 1.5, 3.0
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
@@ -67,16 +70,14 @@ def fit_toxicity(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 10.0,
-    ridge: float = 1.0,
     max_rows: int = 50_000,
     max_features: int = 2048,
 ) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``max_rows`` labelled texts are used, whole, and of their features the ``max_features`` that are
-    most strongly tied to toxicity. ``pairing`` weighs the counterfactual penalty and ``ridge`` the size of
-    the weights. Null labels are skipped and equal texts count once. Without examples of both kinds, no word
-    gets a weight and no text is toxic.
+    most strongly tied to toxicity. ``pairing`` weighs the counterfactual penalty. Null labels are skipped and
+    equal texts count once. Without examples of both kinds, no word gets a weight and no text is toxic.
     """
     sample = stored(labelled_texts(documents, labels, "toxic", max_rows))
     (features, in_clean_texts), swap = _screen_features(sample, max_features), _IdentitySwap(identity_terms)
@@ -95,7 +96,7 @@ def fit_toxicity(
         F.array_except("found.mention", "found.twin").alias("lost"),
         F.array_except("found.twin", "found.mention").alias("gained"),
     )
-    leak, weights = _minimise(examples.toArrow().sort_by("order"), in_clean_texts, pairing, ridge)
+    leak, weights = _minimise(examples.toArrow().sort_by("order"), in_clean_texts, pairing)
     return ToxicityModel(leak, features[weights > 1e-4], weights[weights > 1e-4])
 
 
@@ -212,8 +213,8 @@ class _Incidence:
         return np.bincount(self.columns, values[self.rows], self.shape[1])
 
 
-def _minimise(examples: pa.Table, in_clean_texts: np.ndarray, pairing: float, ridge: float) -> tuple[float, np.ndarray]:
-    """The leak and the weights that minimise log loss + ridge * |weights|^2 / 2 + pairing * |lost - gained|^2 / 2.
+def _minimise(examples: pa.Table, in_clean_texts: np.ndarray, pairing: float) -> tuple[float, np.ndarray]:
+    """The leak and the weights that minimise log loss + elastic net + pairing * |lost - gained|^2 / 2.
 
     The problem is convex. Each step scales a weight by a small power of the ratio between what pulls it up and
     what pulls it down, which keeps it positive. The leak stays small: no evidence means not toxic.
@@ -225,7 +226,8 @@ def _minimise(examples: pa.Table, in_clean_texts: np.ndarray, pairing: float, ri
         surprise = toxic / np.expm1(np.minimum(leak + whole.by_example(weights), 100))
         before, after = lost.by_example(weights), gained.by_example(weights)
         up = whole.by_feature(surprise) + pairing * (lost.by_feature(after) + gained.by_feature(before))
-        down = in_clean_texts + ridge * weights + pairing * (lost.by_feature(before) + gained.by_feature(after))
+        down = in_clean_texts + _LASSO + _RIDGE * weights
+        down += pairing * (lost.by_feature(before) + gained.by_feature(after))
         weights = weights * np.clip(up / down, 0.01, 100) ** 0.2
         leak = min(leak * ((surprise.sum() + 0.5 / leak) / (len(toxic) - toxic.sum() + 1)) ** 0.2, 0.25)
     return float(leak), weights
