@@ -13,6 +13,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.runtime import materialize
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GRAM_SIZES = (3, 4, 5)
@@ -63,8 +65,9 @@ def fit_url_model(labelled: DataFrame, buckets: int = 1 << 15, ridge: float = 0.
     Rows without a label are skipped. Labels of only one kind give that verdict to every url, and no labels
     allow every url.
     """
-    hashes = _gram_hashes(url_host(F.col("url")), url_path(F.col("url")))
-    examples = labelled.select(hashes.alias("hashes"), F.col("blocked").cast("double").alias("label")).dropna()
+    hashes = _gram_hashes(url_host(F.col("url")), url_path(F.col("url"))).alias("hashes")
+    label = F.col("blocked").cast("double").alias("label")
+    examples = materialize(labelled.where("blocked IS NOT NULL").select(hashes, label))
     kinds = {row.label for row in examples.select("label").distinct().limit(3).collect()}
     if len(kinds) < 2:
         return UrlModel(1.0 if kinds == {1.0} else -1.0, [0.0])
