@@ -69,7 +69,7 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    pairing: float = 10.0,
+    pairing: float = 30.0,
     max_rows: int = 50_000,
     max_features: int = 2048,
 ) -> ToxicityModel:
