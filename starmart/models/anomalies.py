@@ -13,6 +13,10 @@ from starmart.star import DISTRICT
 # Deviations are never measured against less scatter than this, or every rare death would stand out.
 MIN_SCATTER = 0.4
 
+# One deviation adds at most this much to its district's scatter and to its province's shared movement, so
+# that a gross error neither excuses itself nor accuses its neighbours.
+MAX_SCATTER, MAX_SHARED = 1.5, 4.0
+
 # What a negative count adds to its score, in units of the district's usual scatter.
 NEGATIVE_PENALTY = 4
 
@@ -26,14 +30,24 @@ def anomaly_scores(feed: DataFrame, nearby_days: int = 14) -> DataFrame:
     shared wave or holiday is no anomaly. The score is the largest of the nine deviations from that, as
     a multiple of the district's mean deviation. ``status_detail``, ``reported`` and ``expected``
     describe that count, and ``row_count`` tells whether the day was sent more than once.
+
+    A day without nearby days is compared with the rest of the district's history, and a district's only day
+    with the province's other districts on that day. Where there are none either, nothing deviates.
     """
     days = materialize(_own_deviations(feed, nearby_days))
+    shared = {name: f"least(greatest(coalesce({name}_off, 0), -{MAX_SHARED}D), {MAX_SHARED}D)" for name in CASE_COLUMNS}
     province_days = days.groupBy("province_id", "date").agg(
-        F.count("*").alias("senders"), *[F.sum(f"{name}_off").alias(f"{name}_shared") for name in CASE_COLUMNS]
+        F.count("*").alias("senders"),
+        *[F.expr(f"sum({shared[name]}) AS {name}_shared") for name in CASE_COLUMNS],
+        *[F.expr(f"sum(asinh({name})) AS {name}_levels") for name in CASE_COLUMNS],
     )
     compared = look_up(days, province_days, ["province_id", "date"], "left").withColumns(
         {
-            f"{name}_off": F.expr(f"{name}_off - coalesce(({name}_shared - {name}_off) / (senders + 1), 0)")
+            f"{name}_off": F.coalesce(
+                F.expr(f"{name}_off - coalesce(({name}_shared - {shared[name]}) / (senders + 1), 0)"),
+                F.expr(f"asinh({name}) - try_divide({name}_levels - asinh({name}), senders - 1)"),
+                F.lit(0.0),
+            )
             for name in CASE_COLUMNS
         }
     )
@@ -55,25 +69,30 @@ def anomaly_scores(feed: DataFrame, nearby_days: int = 14) -> DataFrame:
 
 
 def _own_deviations(feed: DataFrame, nearby_days: int) -> DataFrame:
-    """Each count with its distance from the district's nearby days, and the district's mean distance."""
+    """Each count with its distance from the district's other days, if it has any, and the district's mean distance."""
     days = (
         dated_rows(feed, [DISTRICT])
         .groupBy("district_id", "date")
         .agg(F.min("kode_prov").alias("province_id"), F.count("*").alias("row_count"), *totals_of(CASE_COLUMNS))
     )
 
-    def nearby(value: str) -> str:
+    def nearby(value: str | int) -> str:
         """The sum over the other nearby days, from two running sums that each cost one step per row."""
         so_far = "PARTITION BY district_id ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND"
         through = f"sum({value}) OVER ({so_far} {nearby_days} FOLLOWING)"
         before = f"sum({value}) OVER ({so_far} {nearby_days + 1} PRECEDING)"
         return f"{through} - coalesce({before}, 0) - {value}"
 
+    def elsewhere(value: str | int) -> str:
+        return f"sum({value}) OVER (PARTITION BY district_id) - {value}"
+
+    def usual(value: str) -> str:
+        return f"coalesce({', '.join(f'try_divide({over(value)}, {over(1)})' for over in (nearby, elsewhere))})"
+
+    def scatter(off: str) -> str:
+        return f"avg(least(abs({off}), {MAX_SCATTER}D)) OVER (PARTITION BY district_id)"
+
     scaled = days.selectExpr("*", "unix_date(date) AS day", *[f"asinh({name}) AS {name}_y" for name in CASE_COLUMNS])
-    means = {name: f"try_divide({nearby(name + '_y')}, {nearby('1')})" for name in CASE_COLUMNS}
-    deviations = scaled.selectExpr(
-        *days.columns, *[f"coalesce({name}_y - {mean}, 0) AS {name}_off" for name, mean in means.items()]
-    )
-    return deviations.selectExpr(
-        "*", *[f"avg(abs({name}_off)) OVER (PARTITION BY district_id) AS {name}_scatter" for name in CASE_COLUMNS]
-    )
+    offsets = [f"{name}_y - {usual(name + '_y')} AS {name}_off" for name in CASE_COLUMNS]
+    scatters = [f"{scatter(name + '_off')} AS {name}_scatter" for name in CASE_COLUMNS]
+    return scaled.selectExpr(*days.columns, *offsets).selectExpr("*", *scatters)

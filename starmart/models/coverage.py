@@ -4,102 +4,43 @@ A district's count on a day is modelled as the district's *weight* times the day
 are fitted in turn, by iterative proportional fitting, on the days that were reported. A district is
 active from its first report to its last.
 
-Provinces are independent of each other. One that is small enough is fitted inside a single task, which
-takes one shuffle in all. A larger one is fitted across the cluster, pass by pass.
+A district is one row with the list of its days, and a province's factors are one array; the calendar
+bounds both. A province's districts are hashed into blocks, each of which gets a copy of the factors.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.feed import WATCHED_COUNT
-from starmart.operators.keyed import hot_keys, look_up
+from starmart.operators.keyed import look_up
 from starmart.operators.totals import day_values
 from starmart.runtime import materialize, task_count
 from starmart.star import LEVELS
 
-RESULT_SCHEMA = "province_id bigint, date date, reported_total bigint, adjusted_total double"
-
-# Many small blocks spread more evenly over the tasks than a few large ones.
-BLOCKS_PER_TASK = 32
+_DAY_KEY = ["province_id", "day"]
 
 
 def adjusted_totals(
-    feed: DataFrame, count: str = WATCHED_COUNT, passes: int = 10, rows_per_task: int = 2_000_000
+    feed: DataFrame, count: str = WATCHED_COUNT, passes: int = 10, days_per_block: int = 50_000
 ) -> DataFrame:
-    """Each province's reported and adjusted total for every day on which it has a report.
-
-    ``rows_per_task`` only decides how a province is fitted; the result is the same either way.
-    """
-    days = day_values(feed, count, LEVELS)
-    large = hot_keys(feed.where("kode_prov IS NOT NULL"), ["kode_prov"], more_than=rows_per_task)
-    if large is None:
-        return _fit_in_tasks(days, passes)
-    blocks = F.ceil(F.col("count") / rows_per_task * BLOCKS_PER_TASK).alias("blocks")
-    large = large.select(F.col("kode_prov").alias("province_id"), blocks)
-    in_tasks = _fit_in_tasks(days.join(large, "province_id", "left_anti"), passes)
-    return in_tasks.unionByName(_fit_across_cluster(days.join(large, "province_id"), passes))
-
-
-def _fit_in_tasks(days: DataFrame, passes: int) -> DataFrame:
-    def fit(province: pa.Table) -> pa.Table:
-        _, district = np.unique(province["district_id"].to_numpy(), return_inverse=True)
-        dates, day = np.unique(province["date"].to_numpy(), return_inverse=True)
-        values = province["value"].to_numpy()
-        day_totals = np.zeros(len(dates), np.int64)
-        np.add.at(day_totals, day, values)
-        district_totals = np.bincount(district, values)
-
-        factors = np.ones(len(dates))
-        for _ in range(passes):
-            weights = _divide(district_totals, np.bincount(district, factors[day]))
-            factors = _divide(day_totals, np.bincount(day, weights[district]))
-
-        first, last = np.full(len(weights), len(dates)), np.zeros(len(weights), np.int64)
-        np.minimum.at(first, district, day)
-        np.maximum.at(last, district, day)
-        # Extended precision keeps a huge weight that comes and goes from blurring the small ones.
-        steps = np.zeros(len(dates) + 1, np.longdouble)
-        np.add.at(steps, first, weights)
-        np.subtract.at(steps, last + 1, weights)
-        adjusted = factors * np.cumsum(steps)[:-1].astype(float)
-        ids = np.repeat(province["province_id"][0].as_py(), len(dates))
-        return pa.table({"province_id": ids, "date": dates, "reported_total": day_totals, "adjusted_total": adjusted})
-
-    return days.groupBy("province_id").applyInArrow(fit, RESULT_SCHEMA)
-
-
-def _divide(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return np.divide(part, whole, out=np.zeros(len(whole)), where=whole != 0)
-
-
-def _fit_across_cluster(days: DataFrame, passes: int) -> DataFrame:
-    """The same fit with a province's districts hashed into ``blocks``, each given a copy of the factors.
-
-    A district is one row with the list of its days, and a province's factors are one array. The
-    calendar bounds both.
-    """
-    day_key = ["province_id", "day"]
-    by_date = Window.partitionBy("province_id").orderBy("date")
-    days = materialize(days)
+    """Each province's reported and adjusted total for every day on which it has a report."""
+    days, province = materialize(day_values(feed, count, LEVELS)), Window.partitionBy("province_id")
     calendar = materialize(
-        days.groupBy("province_id", "blocks", "date")
-        .agg(F.sum("value").alias("reported_total"))
-        .withColumn("day", F.row_number().over(by_date) - 1)
+        days.groupBy("province_id", "date")
+        .agg(F.sum("value").alias("reported_total"), F.count("*").alias("reports"))
+        .withColumn("day", F.row_number().over(province.orderBy("date")) - 1)
+        .withColumn("blocks", F.ceil(F.sum("reports").over(province) / days_per_block))
     )
     districts = materialize(
-        look_up(days, calendar.select(*day_key, "date"), ["province_id", "date"])
+        look_up(days, calendar.select(*_DAY_KEY, "date", "blocks"), ["province_id", "date"])
         .groupBy("province_id", "district_id", F.pmod(F.xxhash64("district_id"), "blocks").alias("block"))
         .agg(F.sum("value").alias("total"), F.collect_list("day").alias("days"))
-    )
+    ).repartition(task_count(feed.sparkSession), "province_id", "block")
 
     def day_factors(weighted: DataFrame) -> DataFrame:
-        present = weighted.select("province_id", "weight", F.explode("days").alias("day"))
-        exposed = calendar.join(present.groupBy(*day_key).agg(F.sum("weight").alias("present")), day_key)
-        return exposed.withColumn("factor", _quotient("reported_total", F.col("present")))
+        present = calendar.join(_weight_per_day(weighted, F.col("days"), "present"), _DAY_KEY)
+        return present.withColumn("factor", _quotient("reported_total", F.col("present")))
 
-    districts = districts.repartition(task_count(days.sparkSession), "province_id", "block")
     weighted = districts.withColumn("weight", F.col("total") / F.size("days"))
     for _ in range(passes - 1):
         in_day_order = F.sort_array(F.collect_list(F.struct("day", "factor")))["factor"]
@@ -110,13 +51,15 @@ def _fit_across_cluster(days: DataFrame, passes: int) -> DataFrame:
             "province_id", "days", _quotient("total", exposure).alias("weight")
         )
 
-    # Decimals add and subtract exactly, so a weight that leaves takes nothing else with it.
-    steps = weighted.withColumn("weight", F.col("weight").cast("decimal(38, 18)")).selectExpr(
-        "province_id", "stack(2, array_min(days), weight, array_max(days) + 1, -weight) AS (day, step)"
-    )
-    stepped = day_factors(weighted).join(steps.groupBy(*day_key).agg(F.sum("step").alias("step")), day_key, "left")
-    adjusted = F.col("factor") * F.sum("step").over(by_date).cast("double")
-    return stepped.select("province_id", "date", "reported_total", adjusted.alias("adjusted_total"))
+    # Summing each day afresh, unlike a running sum, lets no huge weight blur the small ones after it has left.
+    active = _weight_per_day(weighted, F.sequence(F.array_min("days"), F.array_max("days")), "active")
+    adjusted = day_factors(weighted).join(active, _DAY_KEY).withColumn("adjusted_total", F.expr("factor * active"))
+    return adjusted.select("province_id", "date", "reported_total", "adjusted_total")
+
+
+def _weight_per_day(weighted: DataFrame, days: Column, name: str) -> DataFrame:
+    listed = weighted.select("province_id", "weight", F.explode(days).alias("day"))
+    return listed.groupBy(*_DAY_KEY).agg(F.sum("weight").alias(name))
 
 
 def _quotient(part: str, whole: Column) -> Column:

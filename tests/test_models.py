@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.catalog import cross_check_sql
 from starmart.models import anomalies, coverage, curves, growth, queries, revisions
 from starmart.sources.datasets import read_dataset
-from tests.support import duckdb_over, frame, report, rows_of, update
+from tests.support import duckdb_over, frame, report, rows_of, update, write_data_folder
 
 LAST_LEARNING_DATE = date(2025, 1, 12)
 FIRST_SCORED_DAY = datetime(2025, 2, 10)
@@ -52,8 +52,7 @@ def brute_force_coverage(districts: list[dict[date, int]]) -> dict[date, tuple[i
     }
 
 
-@pytest.mark.parametrize("rows_per_task", [10**6, 250])
-def test_coverage_equals_brute_force_however_provinces_are_fitted(spark, data_dir, rows_per_task):
+def assert_coverage_equals_brute_force(adjusted, data_dir: str) -> None:
     provinces = defaultdict(list)
     for (province, _), days in series_by(data_dir, "province_id", "district_id").items():
         provinces[province].append(days)
@@ -62,13 +61,24 @@ def test_coverage_equals_brute_force_however_provinces_are_fitted(spark, data_di
         for province, districts in provinces.items()
         for day, totals in brute_force_coverage(districts).items()
     )
-    found = rows_of(
-        coverage.adjusted_totals(read_dataset(spark, data_dir, "staged_counts"), rows_per_task=rows_per_task)
-    )
+    found = rows_of(adjusted)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-10, abs=1e-10)
 
 
+def test_coverage_equals_brute_force(spark, data_dir):
+    assert_coverage_equals_brute_force(queries.coverage_adjusted_totals(spark, data_dir), data_dir)
+
+
+def test_coverage_with_a_huge_count_beside_small_ones_and_a_hot_province_in_many_blocks(spark, tmp_path):
+    dice = random.Random(3)
+    days = [(code, 1, day, dice.randrange(9)) for code in range(150) for day in dice.sample(range(1, 29), 9)]
+    days += [(1, 2, 1, 2**62), (2, 2, 2, 1), (2, 2, 4, 1), (3, 2, 3, 1)]
+    rows = [report(f"2024-03-{day:02}", code, province, suspect_diisolasi=count) for code, province, day, count in days]
+    adjusted = coverage.adjusted_totals(frame(spark, rows), days_per_block=100)
+    assert_coverage_equals_brute_force(adjusted, write_data_folder(tmp_path, {"staged_counts": rows}))
+
+
 def test_the_forecast_covers_the_right_days_and_beats_repeating_the_last_value(spark, data_dir):
     series = {district: days for (district,), days in series_by(data_dir, "district_id").items()}
     week = [LAST_LEARNING_DATE + timedelta(ahead) for ahead in range(1, 8)]
@@ -189,6 +199,14 @@ def test_planted_errors_outscore_a_wave_that_the_whole_province_shares(spark):
     assert 15 < next(row.expected for row in top if row.district_id == 3) < 25
 
 
+def test_an_isolated_huge_count_ranks_first(spark):
+    rows = [report(f"2024-03-{day:02}", code, suspect_diisolasi=20) for code in range(4) for day in range(1, 11)]
+    only_day, far_from_its_others = report("2024-03-05", 9), report("2024-08-01", 0)
+    rows += [row | {"suspect_diisolasi": 3_000_000_000} for row in (only_day, far_from_its_others)]
+    top = sorted(anomalies.anomaly_scores(frame(spark, rows)).collect(), key=lambda row: -row.score)[:2]
+    assert {(row.district_id, row.date.month, round(row.expected)) for row in top} == {(9, 3, 20), (0, 8, 20)}
+
+
 def test_every_district_day_has_a_finite_score(spark, data_dir):
     scores = rows_of(queries.report_anomaly_scores(spark, data_dir), "district_id", "date", "score")
     days = sorted(
