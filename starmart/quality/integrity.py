@@ -8,9 +8,10 @@ from starmart.functions.counts import totals_of
 from starmart.operators.constraints import first_fault
 from starmart.operators.dimensions import distinct_places, place_dimension
 from starmart.operators.facts import fact_totals
-from starmart.operators.keyed import first_per_key, look_up
+from starmart.operators.keyed import look_up
 from starmart.operators.reshape import stack_rows, unpivot_cases
 from starmart.operators.totals import dated_rows, label_period
+from starmart.runtime import materialize
 from starmart.star import DISTRICT, LEVELS, MONTH, MONTHLY_DISTRICT, NAME_LENGTH, Fact
 
 
@@ -44,26 +45,32 @@ def orphans(fact: DataFrame, districts: DataFrame, provinces: DataFrame) -> Data
     )
 
 
-def stale_districts(feed: DataFrame, districts: DataFrame) -> DataFrame:
-    """Where a stored district dimension has fallen behind each district's latest complete report.
+def stale_districts(feed: DataFrame, districts: DataFrame, silent_days: int = 60) -> DataFrame:
+    """Where a stored district dimension has fallen behind the feed. Loads that skip stored keys never correct it.
 
-    Loads that skip stored keys never correct a row. The ``finding`` is the first that applies:
-    ``missing`` from the dimension, ``silent`` in the feed, ``moved`` or ``renamed``.
+    The ``finding`` is the first that applies: ``missing`` from the dimension; ``silent``, if the district's last
+    valid date lies over ``silent_days`` before the feed's or it has none; or ``moved`` or ``renamed``, by its
+    latest report that has a province and a name that fits.
     """
-    reports = dated_rows(feed, LEVELS).where(F.length("nama_kab") <= NAME_LENGTH).selectExpr(
-        "district_id",
-        "-unix_date(date) AS age",
-        "province_id AS reported_province_id",
-        "nama_kab AS reported_name",
-        "date AS last_reported",
+    spellings = dated_rows(feed).groupBy("kode_kab", "kode_prov", "nama_kab").agg(F.max("date").alias("date"))
+    state = F.struct(-F.unix_date("date"), "kode_prov", "nama_kab")
+    complete = F.isnotnull("kode_prov") & (F.length("nama_kab") <= NAME_LENGTH)
+    reports = materialize(
+        spellings.groupBy(F.col("kode_kab").alias("district_id")).agg(
+            F.min(F.when(complete, state))["kode_prov"].alias("reported_province_id"),
+            F.min(F.when(complete, state))["nama_kab"].alias("reported_name"),
+            F.max("date").alias("last_reported"),
+        )
     )
+    last_day = F.unix_date("last_reported")
+    feed_end = reports.agg(F.max(last_day)).first()[0] or 0
     stored = districts.selectExpr("district_id", "province_id AS stored_province_id", "district_name AS stored_name")
-    compared = stored.join(first_per_key(reports, ["district_id"]).drop("age"), "district_id", "full")
+    compared = stored.join(reports.where("district_id IS NOT NULL"), "district_id", "full")
     finding = first_fault(
         [
             ("missing", F.isnull("stored_name")),
-            ("silent", F.isnull("last_reported")),
-            ("moved", F.expr("stored_province_id IS DISTINCT FROM reported_province_id")),
+            ("silent", last_day.isNull() | (last_day < feed_end - silent_days)),
+            ("moved", F.expr("reported_province_id IS NOT NULL AND NOT stored_province_id <=> reported_province_id")),
             ("renamed", F.expr("stored_name != reported_name")),
         ]
     )
