@@ -27,6 +27,11 @@ class CsvExport(Table):
         super().__init__(spark, path)
         self.schema = schema
 
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
+        """Other tools read the folder, so the export that this one replaces is pruned at once."""
+        super().replace(rows, tag)
+        self.prune()
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.to(self.schema).write.format("csv").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
 

@@ -33,6 +33,9 @@ _PARTS = "parts"
 _TAG = re.compile(r"[\w-]*", re.ASCII)
 _LOAD_NAME = re.compile(r"\d{8}\.\w+\.\w+(\.[\w-]+)?", re.ASCII)
 
+# The load folders that this run has made, through whichever object. No other folder is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 class _Load(NamedTuple):
     number: str
@@ -55,12 +58,19 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._own_loads: dict[_Load, StructType | None] = {}
+        self._schemas: dict[_Load, StructType | None] = {}
         self._complete: set[_Load] = set()
 
     def exists(self) -> bool:
         return bool(self._current_loads())
 
+    def inner(self, name: str) -> "Table":
+        """A table of its own in a folder within this one's."""
+        return Table(self.spark, self._folder / name)
+
+    def inner_names(self) -> list[str]:
+        return [name for name in self._folder.names() if not _LOAD_NAME.fullmatch(name)]
+
     def has_load(self, tag: str) -> bool:
         """Whether the table's present content includes a load with this tag."""
         return any(load.tag == tag for load in self._current_loads())
@@ -74,7 +84,7 @@ class Table:
         loads = self._current_loads()
         if not loads:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        schema = self._own_loads.get(loads[0]) or self._stored_schema(self._folder / loads[0].name)
+        schema = self._schemas.get(loads[0]) or self._stored_schema(self._folder / loads[0].name)
         folders = self._data_folders(loads, parts)
         return self._reader().schema(schema).load(folders) if folders else no_rows(self.spark, schema)
 
@@ -86,6 +96,10 @@ class Table:
         """Add ``rows`` without touching a stored file."""
         self._write(self._new_load(_APPEND, tag, rows.schema), self._writer(rows))
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` that the table does not hold yet, so that a repeated job adds nothing."""
+        self.append(rows.exceptAll(self.read()) if self.exists() else rows)
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Create the table from ``rows``. If it exists, they are not even computed."""
         if not self.exists():
@@ -109,15 +123,16 @@ class Table:
             self.prune()
 
     def prune(self) -> None:
-        """Remove the expired loads that this object wrote itself.
+        """Remove the expired loads that this run wrote itself.
 
         Folders written by other runs may still have readers and are left to the operator's
         retention policy; :meth:`expired_folders` lists them.
         """
         for load in self._expired_loads():
-            if load in self._own_loads:
+            if self._folder / load.name in _made_in_this_run:
                 self._folder.remove(load.name)
-                del self._own_loads[load]
+                _made_in_this_run.discard(self._folder / load.name)
+                self._schemas.pop(load, None)
 
     def expired_folders(self) -> list[str]:
         """The folders of loads that have been replaced or dropped, or that failed and were overtaken."""
@@ -140,7 +155,8 @@ class Table:
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
         number = max((int(load.number) for load in self._complete_loads()), default=0) + 1
         load = _Load(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag)
-        self._own_loads[load] = schema
+        self._schemas[load] = schema
+        _made_in_this_run.add(self._folder / load.name)
         return load
 
     def _all_loads(self) -> list[_Load]:

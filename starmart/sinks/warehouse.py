@@ -60,6 +60,14 @@ class Warehouse:
         names = Folder(self.spark, f"{self.root}/star").names()
         return [name for name in names if self.table(name).exists()]
 
+    def expired_folders(self) -> list[str]:
+        """What earlier runs have left of replaced and dropped tables, for the storage's retention job."""
+        areas = ("star", "staging", "quarantine", "exports", "live")
+        places = [f"{area}/{name}" for area in areas for name in Folder(self.spark, f"{self.root}/{area}").names()]
+        tables = [self._open(place) for place in places]
+        tables += [table.inner(name) for table in tables for name in table.inner_names()]
+        return [folder for table in tables for folder in table.expired_folders()]
+
     def register_views(self) -> None:
         """Make every dimension and fact, as it is now, available to ``spark.sql`` under its name."""
         for name in self.table_names():

@@ -43,12 +43,12 @@ def test_create_if_absent_does_not_even_compute_the_rows(spark, table):
 
 
 def test_drop_removes_only_what_this_run_wrote(spark, table, tmp_path):
-    earlier_run = Table(spark, str(tmp_path))
-    earlier_run.replace(spark.range(1))
+    left_by_an_earlier_run = tmp_path / "00000001.full.0a1b2c3d"
+    spark.range(1).write.parquet(str(left_by_an_earlier_run))
     (tmp_path / "notes.txt").write_text("not a load")
     table.append(spark.range(1))
     foreign, own = table.folders()
-    table.drop()
+    Table(spark, str(tmp_path)).drop()
     assert not table.exists() and not Path(own).exists()
     assert Path(foreign).exists() and (tmp_path / "notes.txt").exists()
     assert table.expired_folders() == [foreign]
