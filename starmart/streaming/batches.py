@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import interval
 from starmart.operators.keyed import latest_per_key
+from starmart.operators.reshape import stack_rows
 from starmart.sinks.tables import Table
 
 
@@ -27,15 +28,38 @@ def time_range(batch: DataFrame, start: str, end: str, margin: timedelta) -> tup
     return earliest - interval(margin), latest + interval(margin)
 
 
+class BatchLog:
+    """A table that a stream only appends to.
+
+    Its batches are filed in volumes of ``volume_batches``. Storing one looks only at its own volume, however
+    long the stream has run.
+    """
+
+    def __init__(self, table: Table, volume_batches: int = 1000):
+        self.table = table
+        self.volume_batches = volume_batches
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        append_once(self.table.inner(f"volume-{batch_id // self.volume_batches:06d}"), rows, batch_id)
+
+    def folders(self) -> list[str]:
+        return [folder for name in self.table.inner_names() for folder in self.table.inner(name).folders()]
+
+    def read(self) -> DataFrame:
+        return self.table.spark.read.parquet(*self.folders())
+
+
 class KeyedTable:
     """A table with one row per ``key`` that a stream updates.
 
-    A batch writes only the rows that it changes, as newer versions, so its cost does not grow with the
-    table. After ``merge_after`` batches the versions are merged.
+    A batch writes only the rows that it changes, as newer versions. After ``merge_after`` batches these recent
+    versions are merged among themselves. The settled rows are rewritten only once the recent ones have grown to
+    a quarter of their number, so that cost is in proportion to the changes.
     """
 
     def __init__(self, table: Table, key: Sequence[str], merge_after: int = 10):
         self.table = table
+        self.settled = table.inner("settled")
         self.key = key
         self.merge_after = merge_after
 
@@ -52,13 +76,22 @@ class KeyedTable:
         marked = rows.withColumnRenamed(deleted, "_deleted") if deleted else rows.withColumn("_deleted", F.lit(False))
         append_once(self.table, marked.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
         if len(self.table.folders()) > self.merge_after:
-            # Pruning first leaves the files of the version before for readers that are still at work.
-            self.table.prune()
-            self.table.replace(self._current(), _tag(batch_id))
+            self._merge(batch_id)
+
+    def _merge(self, batch_id: int) -> None:
+        # Pruning first leaves the files of the version before for readers that are still at work.
+        self.table.prune()
+        recent = latest_per_key(self.table.read(), self.key, ["_batch"])
+        if not self.settled.exists() or 4 * recent.count() >= self.settled.read().count():
+            self.settled.prune()
+            self.settled.replace(self._current())
+            recent = recent.limit(0)
+        self.table.replace(recent, _tag(batch_id))
 
     def _current(self, among: Column | None = None) -> DataFrame:
-        versions = self.table.read() if among is None else self.table.read().where(among)
-        return latest_per_key(versions, self.key, ["_batch"]).where("NOT _deleted")
+        versions = stack_rows([self.table.read(), *([self.settled.read()] if self.settled.exists() else [])])
+        wanted = versions if among is None else versions.where(among)
+        return latest_per_key(wanted, self.key, ["_batch"]).where("NOT _deleted")
 
 
 def _tag(batch_id: int) -> str:

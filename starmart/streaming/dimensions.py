@@ -7,7 +7,7 @@ from starmart.plans.dimensions import place_offers
 from starmart.runtime import run_together
 from starmart.sinks.warehouse import Warehouse
 from starmart.star import DISTRICT
-from starmart.streaming.batches import KeyedTable, append_once
+from starmart.streaming.batches import BatchLog, KeyedTable
 from starmart.streaming.runner import Stream
 
 LIVE_DISTRICTS = "district_table"
@@ -29,10 +29,12 @@ def keep_districts(updates: DataFrame, warehouse: Warehouse, stored_districts: D
         offers, refused = place_offers(batch, DISTRICT)
         seen = ["received_at AS first_seen", "received_at AS last_seen", "update_id"]
         sightings = offers.selectExpr(*DISTRICT.table.columns, *seen, "true AS is_new")
+        lowest, highest = offers.agg(F.min("district_id"), F.max("district_id")).first()
+        in_reach = dimension.read(F.col("district_id").between(lowest, highest))
         run_together(
             warehouse.spark,
-            lambda: dimension.upsert(_merge(sightings, dimension.read()), batch_id),
-            lambda: append_once(warehouse.quarantine(LIVE_DISTRICTS), refused, batch_id),
+            lambda: dimension.upsert(_merge(sightings, in_reach), batch_id),
+            lambda: BatchLog(warehouse.quarantine(LIVE_DISTRICTS)).append(refused, batch_id),
         )
 
     return [Stream(updates, store, warehouse.stream_folder(LIVE_DISTRICTS))]

@@ -4,8 +4,6 @@ Each is one streaming aggregation, which sums a batch within its tasks before it
 hands on only the totals that changed. Totals are stored with their cases side by side.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from starmart.operators.reshape import unpivot_cases
 from starmart.operators.totals import dated_rows, label_period, period_totals
 from starmart.sinks.warehouse import Warehouse
 from starmart.star import DAILY_PROVINCE, DAY, DISTRICT, MONTH, MONTHLY_DISTRICT, PROVINCE
-from starmart.streaming.batches import KeyedTable, append_once
+from starmart.streaming.batches import BatchLog, KeyedTable
 from starmart.streaming.runner import Stream
 
 LIVE_DAILY = "daily_province"
@@ -28,7 +26,7 @@ SPAN_DAYS = 7
 
 def keep_daily_totals(feed: DataFrame, warehouse: Warehouse) -> list[Stream]:
     """Add arriving feed rows to the daily province totals, and quarantine those without a valid date."""
-    quarantine = partial(append_once, warehouse.quarantine(LIVE_DAILY))
+    quarantine = BatchLog(warehouse.quarantine(LIVE_DAILY)).append
     return [
         Stream(period_totals(feed, [PROVINCE], DAY), _daily(warehouse).upsert, warehouse.stream_folder(LIVE_DAILY)),
         Stream(undated_rows(feed), quarantine, warehouse.stream_folder(f"{LIVE_DAILY}_quarantine")),

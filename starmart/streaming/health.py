@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_until_receipt, slot_start, strict_date
+from starmart.runtime import materialize
 from starmart.sinks.warehouse import Warehouse
-from starmart.streaming.batches import KeyedTable
+from starmart.streaming.batches import KeyedTable, time_range
 from starmart.streaming.ingest import drop_redeliveries
 from starmart.streaming.runner import Stream
 
@@ -42,7 +43,9 @@ def keep_feed_health(
         state = F.expr("IF(state = 'no_key' OR known, state, 'unknown_district')").alias("state")
         changed = per_district.groupBy("hour_start", state).agg(F.sum("count").alias("updates"))
         if counts.table.exists():
-            so_far = changed.join(counts.read().withColumnRenamed("updates", "earlier"), counts.key, "left")
+            changed = materialize(changed)
+            hours = F.col("hour_start").between(*time_range(changed, "hour_start", "hour_start", timedelta()))
+            so_far = changed.join(counts.read(hours).withColumnRenamed("updates", "earlier"), counts.key, "left")
             changed = so_far.selectExpr(*counts.key, "updates + coalesce(earlier, 0) AS updates")
         counts.upsert(changed, batch_id)
 

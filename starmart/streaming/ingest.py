@@ -1,7 +1,6 @@
 """Streams that append what arrives to a raw table."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from starmart.runtime import cached
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources import api
-from starmart.streaming.batches import append_once
+from starmart.streaming.batches import BatchLog
 from starmart.streaming.runner import Stream
 
 RAW_RECORDS = "raw_records"
@@ -24,26 +23,26 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> list[Stream]
         with cached(decoded):
             records = api.flatten_records(decoded, "response_id", "fetched_at")
             rows = records.selectExpr("response_id", "record_no", "fetched_at", *api.feed_columns())
-            append_once(warehouse.live(RAW_RECORDS), rows, batch_id)
-            append_once(warehouse.quarantine(RAW_RECORDS), api.unusable_responses(decoded), batch_id)
+            BatchLog(warehouse.live(RAW_RECORDS)).append(rows, batch_id)
+            BatchLog(warehouse.quarantine(RAW_RECORDS)).append(api.unusable_responses(decoded), batch_id)
 
     return [Stream(api.decode_responses(responses), store, warehouse.stream_folder(RAW_RECORDS))]
 
 
 def raw_records(warehouse: Warehouse) -> DataFrame:
     """The table that :func:`ingest_responses` fills."""
-    return warehouse.live(RAW_RECORDS).read()
+    return BatchLog(warehouse.live(RAW_RECORDS)).read()
 
 
 def log_updates(updates: DataFrame, warehouse: Warehouse) -> list[Stream]:
     """Append each message of the at-least-once update feed to the log exactly once."""
-    store = partial(append_once, warehouse.live(UPDATE_LOG))
+    store = BatchLog(warehouse.live(UPDATE_LOG)).append
     return [Stream(drop_redeliveries(updates), store, warehouse.stream_folder(UPDATE_LOG))]
 
 
 def update_log(warehouse: Warehouse) -> DataFrame:
     """The log that :func:`log_updates` fills."""
-    return warehouse.live(UPDATE_LOG).read()
+    return BatchLog(warehouse.live(UPDATE_LOG)).read()
 
 
 def drop_redeliveries(updates: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """A stream that matches failed fetches with the next successful fetch of the same url.
 
 A join of two streams would pair every failure with every nearby success, and could only report a
-failure as unrecovered by dropping late rows. Here fetches are logged, and each batch works out again
-the matches of just those urls and slots of time that it can affect.
+failure as unrecovered by dropping late rows. Here fetches are logged by day, beside the stream's
+progress. A batch reads only the days that it touches, and works out again the matches of just those urls
+and slots of time that it can affect.
 """
 
 from datetime import timedelta
@@ -13,27 +14,31 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import interval, time_slot
 from starmart.operators.keyed import look_up
 from starmart.runtime import materialize
+from starmart.sinks.folders import Folder
 from starmart.sinks.warehouse import Warehouse
-from starmart.streaming.batches import KeyedTable, append_once, time_range
+from starmart.streaming.batches import KeyedTable
 from starmart.streaming.runner import Stream
 
 FETCH_LOG = "fetch_log"
 FETCH_RECOVERIES = "fetch_recoveries"
 
+_DAY = timedelta(days=1)
+
 
 def keep_fetch_recoveries(
     responses: DataFrame, warehouse: Warehouse, patience: timedelta = timedelta(minutes=10)
 ) -> list[Stream]:
     """Keep every failed response with the earliest success that follows it within ``patience``, if any."""
-    log, recoveries = warehouse.live(FETCH_LOG), _recoveries(warehouse)
+    log, recoveries = warehouse.stream_folder(FETCH_LOG), _recoveries(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_once(log, batch, batch_id)
+        by_day = batch.withColumn("day", time_slot("fetched_at", _DAY))
+        by_day.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(log)
         # An affected slot, with the successes that can serve it, lies within two slots of a new fetch.
-        earliest, latest = time_range(batch, "fetched_at", "fetched_at", margin=2 * patience)
-        nearby = log.read().where(F.col("fetched_at").between(earliest, latest))
+        nearby = logged_near(batch, log, margin=2 * patience)
         affected = _in_slots(batch, patience).select("url", "slot").distinct()
-        fetches = materialize(look_up(_in_slots(nearby, patience), affected, ["url", "slot"], "left_semi"))
+        # A batch that is run again is logged again, so copies are dropped here.
+        fetches = materialize(look_up(_in_slots(nearby, patience), affected, ["url", "slot"], "left_semi").distinct())
         recoveries.upsert(_match(fetches, patience), batch_id)
 
     return [Stream(responses.drop("body"), store, warehouse.stream_folder(FETCH_RECOVERIES))]
@@ -44,6 +49,16 @@ def fetch_recoveries(warehouse: Warehouse) -> DataFrame:
     return _recoveries(warehouse).read()
 
 
+def logged_near(batch: DataFrame, log: str, margin: timedelta) -> DataFrame:
+    """The logged fetches of the days within ``margin`` of the batch's. The calendar bounds the list of days."""
+    spark, at = batch.sparkSession, F.col("fetched_at")
+    reach = batch.select((at - interval(margin)).alias("first"), (at + interval(margin)).alias("last"))
+    days = reach.select(F.explode(F.sequence(time_slot("first", _DAY), time_slot("last", _DAY)))).distinct()
+    folder = Folder(spark, log)
+    touched = sorted({f"day={day}" for (day,) in days.collect()}.intersection(folder.names()))
+    return spark.read.schema(batch.schema).parquet(*[folder / name for name in touched]) if touched else batch.limit(0)
+
+
 def _in_slots(fetches: DataFrame, patience: timedelta) -> DataFrame:
     """Put each fetch in its slot of time, and a success also in the one before, whose failures it may end."""
     slot, succeeded = time_slot("fetched_at", patience), F.col("status_code").eqNullSafe(200)

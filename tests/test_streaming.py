@@ -1,18 +1,20 @@
 """Streams under late rows, crashes and long runs."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmart import catalog
+from starmart.sinks.folders import Folder
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources.datasets import SCHEMAS, read_dataset
 from starmart.streaming import dimensions, facts, health, ingest, recovery, sessions
-from starmart.streaming.batches import KeyedTable
+from starmart.streaming.batches import BatchLog, KeyedTable
 from starmart.streaming.runner import Stream, catch_up, keep_running, read_inbox
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, frame, land, report, response, rows_of, update
+from tests.support import assert_matches_sql, data_files, frame, land, report, response, rows_of, update
 
 # Each query's input table, job and result, and whether the job starts from the stored districts.
 STREAMS = {
@@ -66,7 +68,7 @@ def test_totals_are_current_after_each_batch_and_bad_dates_are_kept_aside(wareho
     for expected in (3, 6):
         catch_up(deliver("staged_counts", facts.keep_daily_totals, [report(suspect_diisolasi=3), report("2024-3-1")]))
         assert rows_of(facts.daily_totals(warehouse).where("case_id = 7"), "total") == [(expected,)]
-    assert rows_of(warehouse.quarantine(facts.LIVE_DAILY).read(), "tanggal") == [("2024-3-1",)] * 2
+    assert rows_of(BatchLog(warehouse.quarantine(facts.LIVE_DAILY)).read(), "tanggal") == [("2024-3-1",)] * 2
 
 
 def test_a_revision_takes_back_the_earlier_report_and_a_stale_one_does_not(warehouse, deliver):
@@ -102,13 +104,13 @@ def test_an_earlier_success_that_lands_later_takes_over_a_recovery(warehouse, de
 
 def test_unusable_responses_do_not_stop_ingestion(warehouse, deliver):
     catch_up(deliver("api_responses", ingest.ingest_responses, [response(1, "")]))
-    assert rows_of(warehouse.quarantine(ingest.RAW_RECORDS).read(), "reason") == [("bad_json",)]
+    assert rows_of(BatchLog(warehouse.quarantine(ingest.RAW_RECORDS)).read(), "reason") == [("bad_json",)]
 
 
 def test_unfit_districts_are_quarantined(spark, warehouse, deliver):
     stored = frame(spark, [], "stored_districts")
     catch_up(deliver("feed_updates", dimensions.keep_districts, [update(1, "2025-01-20", nama_kab=None)], stored))
-    assert rows_of(warehouse.quarantine(dimensions.LIVE_DISTRICTS).read(), "reason") == [("null_name",)]
+    assert rows_of(BatchLog(warehouse.quarantine(dimensions.LIVE_DISTRICTS)).read(), "reason") == [("null_name",)]
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse, tmp_path):
@@ -116,7 +118,7 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse, tmp_path):
         inbox = land(tmp_path / "inbox", "feed_updates", [update(update_id, "2025-01-20")])
     catch_up(ingest.log_updates(read_inbox(spark, inbox, SCHEMAS["feed_updates"], batch_bytes=1), warehouse))
     assert rows_of(ingest.update_log(warehouse), "update_id") == [(1,), (2,)]
-    assert len(warehouse.live(ingest.UPDATE_LOG).folders()) == 3
+    assert len(BatchLog(warehouse.live(ingest.UPDATE_LOG)).folders()) == 3
 
 
 def test_one_failing_stream_stops_those_that_run_beside_it(spark, deliver):
@@ -139,3 +141,33 @@ def test_versions_are_merged_without_changing_the_table(spark, warehouse):
         expected |= {key: None if gone else value for key, value, gone in changes}
         assert dict(rows_of(keyed.read())) == {key: value for key, value in expected.items() if value is not None}
         assert len(keyed.table.folders()) <= 2 and len(keyed.table.expired_folders()) <= 3
+
+
+def test_small_changes_never_rewrite_the_settled_rows(spark, warehouse):
+    keyed = KeyedTable(warehouse.live("numbers"), ["id"], merge_after=1)
+    for batch_id, rows in enumerate([100, 1]):
+        keyed.upsert(spark.range(rows), batch_id)
+    settled = data_files(keyed.settled)
+    for batch_id in (2, 3):
+        keyed.upsert(spark.range(batch_id).selectExpr("id", "true AS gone"), batch_id, deleted="gone")
+    assert settled and data_files(keyed.settled) == settled and keyed.read().count() == 97
+
+
+def test_the_folders_that_a_batch_lists_do_not_grow_with_history(spark, warehouse, monkeypatch):
+    log, listed, names = BatchLog(warehouse.live("numbers"), volume_batches=4), [], Folder.names
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda *arguments: listed.append(names(*arguments)) or listed[-1])
+        for batch_id in [*range(30), 29]:
+            log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert max(map(len, listed)) <= 4 and rows_of(log.read()) == [(number,) for number in range(30)]
+
+
+def test_a_late_fetch_reads_only_the_days_that_it_touches(spark, warehouse, deliver):
+    month = [response(day, None, 500, "a", f"2024-03-{day:02} 23:55") for day in range(1, 31)]
+    catch_up(deliver("api_responses", recovery.keep_fetch_recoveries, month))
+    late = [response(31, None, 200, "a", "2024-03-03 00:05"), response(32, None, 500, "a", "2024-03-31 12:00")]
+    catch_up(deliver("api_responses", recovery.keep_fetch_recoveries, late))
+    assert rows_of(recovery.fetch_recoveries(warehouse).dropna(), "response_id", "recovery_id") == [(2, 31)]
+    log = warehouse.stream_folder(recovery.FETCH_LOG)
+    read = recovery.logged_near(frame(spark, late, "api_responses").drop("body"), log, timedelta(minutes=20))
+    assert len({Path(file).parent for file in read.inputFiles()}) == 3
