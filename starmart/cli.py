@@ -7,14 +7,14 @@ from pyspark.sql import SparkSession
 
 from starmart import catalog
 from starmart.feed import FEED_SCHEMA
-from starmart.plans import dimensions, handoff, ingest, publish, refresh, staging
+from starmart.plans import dimensions, discovery, handoff, ingest, publish, refresh, staging
 from starmart.runtime import build_session
-from starmart.sinks.warehouse import Warehouse
+from starmart.sinks.warehouse import SNAPSHOT, Warehouse
 from starmart.sources.csv_files import read_csv_files, scan_csv
 from starmart.sources.database import configured_database
 from starmart.sources.datasets import SCHEMAS
 from starmart.sources.http import web_transport
-from starmart.star import DISTRICT, STAR_TABLES
+from starmart.star import DISTRICT
 from starmart.streaming.dimensions import keep_districts
 from starmart.streaming.facts import keep_daily_totals, keep_revised_totals, keep_week_totals
 from starmart.streaming.health import keep_feed_health
@@ -56,16 +56,48 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch a list of urls and refresh the whole warehouse from the replies."""
+    """Fetch a list of urls and refresh the whole warehouse from the replies. A failed url changes no table."""
     warehouse = Warehouse(spark, options.warehouse)
     urls = spark.read.text(options.urls).selectExpr("trim(value) AS url").where("url != ''")
     ingest.fetch_urls(urls, web_transport(connections=options.connections), warehouse)
-    refresh.refresh_from_responses(ingest.landed_responses(warehouse), warehouse)
+    refresh.refresh_from_responses(ingest.landed_responses(warehouse), warehouse, every_url=True)
 
 
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the whole warehouse from a table of landed responses."""
-    refresh.full_refresh(spark, options.responses, options.warehouse)
+    job = discovery.refresh_with_discovered_cases if options.discover_cases else refresh.refresh_from_responses
+    job(spark.read.schema(SCHEMAS["api_responses"]).parquet(options.responses), Warehouse(spark, options.warehouse))
+
+
+def run_refresh_file(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the dimensions and facts from one CSV hand-off file of any size."""
+    handoff.refresh_from_file(spark, options.file, options.warehouse)
+
+
+def run_refresh_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage a Parquet feed in the configured database, export it from there, and rebuild the star."""
+    feed, warehouse = spark.read.schema(FEED_SCHEMA).parquet(options.feed), Warehouse(spark, options.warehouse)
+    publish.refresh_through_database(feed, configured_database(spark), options.export, warehouse)
+
+
+def run_reset(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop the eight tables and create them again, empty and typed."""
+    refresh.reset_tables(Warehouse(spark, options.warehouse))
+
+
+def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the CSV export of the staging table: the warehouse's own, or the configured database's."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.from_database:
+        staging.export_snapshot(configured_database(spark).read(SNAPSHOT, ["kode_kab"]), warehouse)
+    else:
+        staging.export_snapshot(warehouse.staging().read(), warehouse)
+
+
+def run_expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that earlier runs wrote and no table uses any more, for a retention job to remove."""
+    for folder in Warehouse(spark, options.warehouse).expired_folders():
+        print(folder)
 
 
 def run_rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,10 +125,8 @@ def run_merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the eight tables to the database named by spark.starmart.jdbc.url."""
-    warehouse = Warehouse(spark, options.warehouse)
-    tables = {spec: warehouse.read(spec) for spec in STAR_TABLES}
-    publish.publish_tables(tables, configured_database(spark), options.reset)
+    """Make the eight tables of the database named by spark.starmart.jdbc.url equal to the warehouse's."""
+    publish.publish_star(Warehouse(spark, options.warehouse), configured_database(spark), options.reset)
 
 
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,12 +157,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", metavar="PATH", help="a new folder for the result, as Parquet")
     fetch = command("fetch", run_fetch, "urls", "warehouse")
     fetch.add_argument("--connections", type=int, help="how many requests may be open at once")
-    command("refresh", run_refresh, "responses", "warehouse")
+    refreshing = command("refresh", run_refresh, "responses", "warehouse")
+    refreshing.add_argument("--discover-cases", action="store_true", help="also load undeclared case fields")
+    command("refresh-file", run_refresh_file, "file", "warehouse")
+    command("refresh-database", run_refresh_database, "feed", "export", "warehouse")
+    command("reset", run_reset, "warehouse")
+    command("export", run_export, "warehouse").add_argument("--from-database", action="store_true")
+    command("expired", run_expired, "warehouse")
     command("rebuild", run_rebuild, "warehouse").add_argument("--run-id")
     command("load-files", run_load_files, "files", "warehouse")
     command("append", run_append, "files", "warehouse")
     command("merge", run_merge, "updates", "warehouse")
-    command("publish", run_publish, "warehouse").add_argument("--reset", action="store_true", help="drop tables first")
+    command("publish", run_publish, "warehouse").add_argument("--reset", action="store_true", help="recreate tables")
     stream = command("stream", run_stream, "inbox", "warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running with this trigger, such as "1 minute"')

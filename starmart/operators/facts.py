@@ -41,13 +41,13 @@ def build_facts(
     within which it rolls the sums up to the coarser periods and ranks them.
     """
     counts = [case.status_detail for case in cases]
-    finest = sum_by_period(dated_rows(feed, [level], date_column), [level], _common_unit(periods), counts)
+    finest = sum_by_period(dated_rows(feed, [level], date_column), [level], common_unit(periods), counts)
     ranked = _rank(_roll_up(finest.repartitionByRange(level.id_column), level, periods, counts), level)
     facts = [Fact(level, period) for period in periods]
     return {fact: _unpivot_with_ids(ranked.where(f"_grain = {index}"), fact, cases) for index, fact in enumerate(facts)}
 
 
-def _common_unit(periods: Sequence[Period]) -> Period:
+def common_unit(periods: Sequence[Period]) -> Period:
     """A period that each of ``periods`` is made of."""
     fitting = (one for one in periods if all(one == other or one.unit in other.made_of for other in periods))
     return next(fitting, DAY)

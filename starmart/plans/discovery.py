@@ -1,21 +1,20 @@
-"""A fact whose case statuses are whatever the service sends, with no declared schema.
-
-The statuses stay rows from start to end, so their number is not limited by the width of a table.
-"""
+"""Loads whose case statuses are whatever the service sends, with no declared schema."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.feed import CASE_KEYWORDS
+from starmart.feed import CASE_KEYWORDS, FEED_COLUMNS, TEXT_COLUMNS, Case, discover_cases
 from starmart.functions.counts import totals_of
 from starmart.functions.dates import strict_date
 from starmart.functions.json_text import variant_integer_sql
 from starmart.operators.dimensions import mentions_any
 from starmart.operators.keyed import look_up
 from starmart.operators.numbering import number_rows
-from starmart.runtime import cached, materialize
+from starmart.plans.ingest import choose_responses
+from starmart.plans.refresh import rebuild_and_export
+from starmart.runtime import materialize
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources import api
 from starmart.star import YEAR
@@ -23,16 +22,44 @@ from starmart.star import YEAR
 DISCOVERED_CASES = "discovered_case_table"
 DISCOVERED_FACT = "discovered_yearly_province"
 
+# Each case of a full refresh is a column of the staging table.
+MAX_CASE_COLUMNS = 1000
+
+
+def refresh_with_discovered_cases(
+    responses: DataFrame, warehouse: Warehouse, keywords: Sequence[str] = CASE_KEYWORDS
+) -> None:
+    """Refresh the whole warehouse so that every case field of the current responses reaches all of it.
+
+    The staging table and its export get a column for each new field. Declared cases are numbered first, in
+    feed order, and the others by code point. Without a usable response or a case, or with more cases than a
+    table can have columns, the job fails before it changes a table.
+    """
+    records = api.flatten_records(api.open_envelopes(responses, only=choose_responses(responses, warehouse)))
+    cases = _case_columns(records, keywords)
+    keys = api.SERVICE_KEYS | {column: case.status_detail for column, case in cases.items()}
+    sent = records.select(F.array(*[F.col("record")[key] for key in keys.values()]).alias("sent"))
+    typed = [
+        f"string(sent[{index}])" if column in TEXT_COLUMNS else variant_integer_sql(f"sent[{index}]")
+        for index, column in enumerate(keys)
+    ]
+    staging = warehouse.staging()
+    staging.replace(sent.selectExpr(*typed).toDF(*keys))
+    staging.prune()
+    rebuild_and_export(staging.read(), warehouse, cases)
+
 
 def load_discovered_fact(
     responses: DataFrame, warehouse: Warehouse, keywords: Sequence[str] = CASE_KEYWORDS
 ) -> DataFrame:
     """Store the case keys of the current responses and their yearly province totals; return the totals.
 
-    Every reported province and year gets a row for every case, even one that it never sent.
+    Every reported province and year gets a row for every case, even one that it never sent. The statuses
+    stay rows from start to end, so their number is not limited by the width of a table.
     """
-    with cached(api.open_envelopes(responses).drop("body")) as opened:
-        sums = materialize(_sum_by_key(api.flatten_records(api.current_responses(opened)), keywords))
+    outcomes = api.response_outcomes(responses)
+    current = api.open_envelopes(responses, only=api.responses_to_load(outcomes, outcomes.count()))
+    sums = materialize(_sum_by_key(api.flatten_records(current), keywords))
 
     case_table, fact_table = warehouse.table(DISCOVERED_CASES), warehouse.table(DISCOVERED_FACT)
     keys = sums.select("status_detail").dropna().distinct()
@@ -51,6 +78,31 @@ def load_discovered_fact(
     return fact_table.read()
 
 
+def _case_columns(records: DataFrame, keywords: Sequence[str]) -> dict[str, Case]:
+    """Each case among the records' keys, by the name of its column.
+
+    Column names ignore letter case and keys do not, so a key that differs only in that gets a suffix.
+    """
+    keys = records.select(F.explode(F.map_keys("record")).alias("key")).distinct()
+    named = keys.where(_names_a_case(F.col("key"), keywords)).limit(MAX_CASE_COLUMNS + 1)
+    found = {key for (key,) in named.collect()}
+    if len(found) > MAX_CASE_COLUMNS:
+        raise ValueError(f"the service sends over {MAX_CASE_COLUMNS} case fields; use load_discovered_fact")
+    ordered = [key for key in FEED_COLUMNS if key in found] + sorted(found.difference(FEED_COLUMNS))
+    cases, taken = {}, set(FEED_COLUMNS)
+    for case in discover_cases(ordered, keywords):
+        column = case.status_detail
+        while column not in FEED_COLUMNS and column.lower() in taken:
+            column += f"~{case.case_id}"
+        taken.add(column.lower())
+        cases[column] = case
+    return cases
+
+
+def _names_a_case(key: Column, keywords: Sequence[str]) -> Column:
+    return key.contains("_") & mentions_any(key, keywords)
+
+
 def _sum_by_key(records: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Sum each case key per province and year.
 
@@ -61,7 +113,7 @@ def _sum_by_key(records: DataFrame, keywords: Sequence[str]) -> DataFrame:
     placed = records.select(
         F.expr(variant_integer_sql("record['kode_prov']")).alias("province_id"),
         record["tanggal"].cast("string").alias("tanggal"),
-        F.map_filter(record, lambda key, _: key.contains("_") & mentions_any(key, keywords)).alias("counts"),
+        F.map_filter(record, lambda key, _: _names_a_case(key, keywords)).alias("counts"),
     ).withColumn("year", YEAR.label(strict_date()))
     counts = placed.select("province_id", "year", F.explode_outer("counts").alias("status_detail", "value"))
     typed = counts.withColumn("total", F.expr(variant_integer_sql("value")))

@@ -3,20 +3,30 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.feed import FEED_COLUMNS, discover_cases
+from starmart.feed import CASE_COLUMNS, FEED_COLUMNS, discover_cases
+from starmart.functions.counts import totals_of
 from starmart.functions.dates import strict_date
 from starmart.operators.constraints import enforce, first_fault
-from starmart.operators.dimensions import case_rows, distinct_places, place_dimension
+from starmart.operators.dimensions import case_rows, place_dimension
+from starmart.operators.facts import common_unit
 from starmart.operators.keyed import first_per_key, without_keys
 from starmart.plans.dimensions import registered_cases
-from starmart.plans.facts import load_facts
+from starmart.plans.facts import quarantine_undated, replace_facts
+from starmart.plans.refresh import replace_star
 from starmart.plans.staging import export_table
-from starmart.runtime import cached, materialize, run_together
+from starmart.runtime import materialize, run_together
 from starmart.sinks.warehouse import Warehouse
-from starmart.sources.csv_files import rejected_lines, sound_records, typed_lines
+from starmart.sources.csv_files import (
+    large_file_lines,
+    number_lines,
+    rejected_lines,
+    sound_records,
+    type_fields,
+    typed_lines,
+)
 from starmart.star import CASE_TABLE, FACTS, LEVELS, NAME_LENGTH, Fact, TableSpec
 
 REJECTED_LINES = "csv_lines"
@@ -25,7 +35,7 @@ CHECKED_RECORDS = "checked_records"
 
 def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The files' records with their origin. Lines that cannot be typed are quarantined."""
-    parsed = _stage_lines(files, warehouse)
+    parsed = _stage_lines(typed_lines(files), warehouse)
     _quarantine_lines(parsed, warehouse)
     return sound_records(parsed)
 
@@ -35,32 +45,49 @@ def load_files(files: DataFrame, warehouse: Warehouse, facts: Sequence[Fact] = F
 
     The facts take their case ids from the stored case dimension. Unreadable lines are quarantined.
     """
-    parsed, cases = run_together(
+    summary, cases = run_together(
         warehouse.spark,
-        partial(_stage_lines, files, warehouse),
+        lambda: materialize(_summarize(typed_lines(files), facts, dimensions)),
         lambda: registered_cases(FEED_COLUMNS, warehouse) if facts else (),
     )
-    records = sound_records(parsed)
-    steps = [partial(_quarantine_lines, parsed, warehouse)]
+    set_aside = summary.where("set_aside IS NOT NULL").select("set_aside.*")
+    steps = [partial(_quarantine_lines, set_aside, warehouse)]
     if facts:
-        steps.append(partial(load_facts, records, warehouse, facts, cases))
+        steps.append(partial(replace_facts, summary, warehouse, facts, cases))
+        steps.append(lambda: quarantine_undated(sound_records(set_aside), warehouse))
     if dimensions:
-        steps.append(partial(publish_dimensions, records, warehouse))
+        steps.append(lambda: publish_dimensions(summary.where("is_place"), warehouse))
     run_together(warehouse.spark, *steps)
 
 
-def publish_dimensions(records: DataFrame, warehouse: Warehouse) -> None:
-    """Derive the three dimensions, load them, skipping keys that are stored, and export them as CSV.
+def refresh_from_file(spark: SparkSession, path: str, warehouse_root: str) -> Warehouse:
+    """Replace the three dimensions and five facts from one hand-off file of any size, which many tasks read.
+
+    Lines that cannot be typed are quarantined with their ``line_no``, their text and the reason.
+    """
+    warehouse, lines = Warehouse(spark, warehouse_root), large_file_lines(spark, path)
+    parsed = _stage_lines(type_fields(lines.withColumn("empty", F.expr("line = ''")), "block", "place", "empty"), warehouse)
+    filled = parsed.where("NOT empty")
+    rejected = number_lines(filled.where("fault IS NOT NULL"), parsed).where("line_no > 1")
+    run_together(
+        spark,
+        partial(_quarantine_lines, rejected.withColumn("file_id", F.xxhash64(F.lit(path))), warehouse),
+        partial(replace_star, sound_records(filled).select(*FEED_COLUMNS), warehouse),
+    )
+    return warehouse
+
+
+def publish_dimensions(places: DataFrame, warehouse: Warehouse) -> None:
+    """Load the three dimensions from a feed's distinct places, skipping keys that are stored, and export them as CSV.
 
     The case rows are also appended to the staging case table, which logs one set per run.
     """
-    places = materialize(distinct_places(records))
 
     def publish(spec: TableSpec, rows: DataFrame) -> None:
         warehouse.insert_ignore(spec, rows)
         export_table(spec, warehouse)
 
-    cases = enforce(case_rows(warehouse.spark, discover_cases(records.columns)), CASE_TABLE)
+    cases = enforce(case_rows(warehouse.spark, discover_cases(places.columns)), CASE_TABLE)
     writes = [partial(publish, CASE_TABLE, cases), partial(warehouse.staging(CASE_TABLE.name).append, cases)]
     for level in LEVELS:
         members, refused = place_dimension(places, level)
@@ -76,20 +103,41 @@ def load_files_strictly(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     counted in the target table.
     """
     target, failures = warehouse.staging(CHECKED_RECORDS), warehouse.quarantine("failed_files")
-    with cached(typed_lines(files).drop("line")) as lines:
-        faults = lines.select("file_id", _strict_fault().alias("fault"), "line_no").where("fault IS NOT NULL")
-        failures.replace(first_per_key(faults, ["file_id"], ["line_no"]))
-        sound = without_keys(lines.drop("fault"), failures.read(), ["file_id"])
-        target.replace(sound.withColumn("tanggal", strict_date()))
+    faults = typed_lines(files).select("file_id", _strict_fault().alias("fault"), "line_no")
+    failures.replace(first_per_key(faults.where("fault IS NOT NULL"), ["file_id"], ["line_no"]))
+    sound = typed_lines(without_keys(files, failures.read(), ["file_id"]))
+    target.replace(sound.drop("fault", "line").withColumn("tanggal", strict_date()))
     loaded = target.read().groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
     report = files.select("file_id").join(failures.read(), "file_id", "left").join(loaded, "file_id", "left")
     return report.fillna(0, ["rows_loaded"])
 
 
-def _stage_lines(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _summarize(typed: DataFrame, facts: Sequence[Fact], dimensions: bool) -> DataFrame:
+    """Reduce lines, in the pass that parses them, to all that a load needs.
+
+    A row is one of three things. It sums one level's counts for a code and the first day of a period, in the
+    feed's columns. Or it ``is_place``, a combination of codes and names. Or it holds a line that is ``set_aside``.
+    """
+    places = [name for level in LEVELS for name in (level.code, level.label)]
+    blank = dict.fromkeys([*places, "tanggal", "is_place"], "NULL")
+    uses = [blank | {name: name for name in places} | {"is_place": "true"}] if dimensions else []
+    for level in {fact.level for fact in facts}:
+        unit = common_unit([fact.period for fact in facts if fact.level == level]).unit
+        uses.append(blank | {level.code: level.code, "tanggal": "date" if unit == "day" else f"trunc(date, '{unit}')"})
+    # A line is set aside once, however many uses it would have had.
+    unusable = "fault IS NOT NULL" + (" OR date IS NULL" if facts else "")
+    set_aside = f"IF(use = 0 AND ({unusable}), struct({', '.join(typed.columns)}), NULL) AS set_aside"
+    keys = ", ".join(f"struct({', '.join(f'{value} AS {name}' for name, value in use.items())})" for use in uses)
+    keyed = typed.withColumn("date", strict_date()).selectExpr("*", f"posexplode(array({keys})) AS (use, key)")
+    sums = keyed.groupBy(F.expr("IF(fault IS NULL, key, NULL) AS key"), F.expr(set_aside)).agg(*totals_of(CASE_COLUMNS))
+    return sums.select("key.*", "set_aside", *CASE_COLUMNS).withColumn("tanggal", F.col("tanggal").cast("string"))
+
+
+def _stage_lines(typed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Parse once into Parquet, from which each later step reads only the columns that it needs."""
     staged = warehouse.staging("parsed_lines")
-    staged.replace(typed_lines(files))
+    staged.replace(typed)
+    staged.prune()
     return staged.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keyed import latest_per_key
-from starmart.runtime import cached
+from starmart.runtime import run_together
 from starmart.sinks.warehouse import Warehouse
 from starmart.sources import api
 from starmart.sources.http import Transport
@@ -16,6 +16,10 @@ class NoUsableResponse(RuntimeError):
     """No response holds a list of records, so loading would empty the warehouse by mistake."""
 
 
+class IncompleteDelivery(RuntimeError):
+    """Some url has no usable response, so loading would drop its districts from the warehouse."""
+
+
 def fetch_urls(urls: DataFrame, transport: Transport, warehouse: Warehouse, attempts: int = 2) -> DataFrame:
     """Request each distinct ``url`` until it answers 200 or has had ``attempts`` tries, and land the replies.
 
@@ -50,16 +54,29 @@ def landed_responses(warehouse: Warehouse) -> DataFrame:
     return warehouse.staging(LANDED).read().select("response_id", "url", "fetched_at", "status_code", "body")
 
 
-def stage_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the staging table by the records of each url's latest usable response, and return it.
+def stage_responses(responses: DataFrame, warehouse: Warehouse, every_url: bool = False) -> DataFrame:
+    """Replace the staging table by the records of the responses that :func:`choose_responses` picks, and return it.
+
+    Only those are decoded, straight into the write. If the choice fails, the table stays as it was.
+    """
+    decoded = api.decode_responses(responses, only=choose_responses(responses, warehouse, every_url))
+    staging = warehouse.staging()
+    staging.replace(api.flatten_records(decoded).selectExpr(*api.feed_columns()))
+    staging.prune()
+    return staging.read()
+
+
+def choose_responses(responses: DataFrame, warehouse: Warehouse, every_url: bool = False) -> DataFrame:
+    """The id of each url's latest usable response. Unusable responses are quarantined with their reason.
 
-    Unusable responses are quarantined with their reason. If there is no usable one, this raises
-    :class:`NoUsableResponse` and the staging table stays as it was.
+    Without any usable response this raises :class:`NoUsableResponse`. If ``every_url`` must have one and some
+    url has none, it raises :class:`IncompleteDelivery`.
     """
-    with cached(api.decode_responses(responses)) as decoded:
-        warehouse.quarantine("responses").replace(api.unusable_responses(decoded))
-        if api.usable_responses(decoded).isEmpty():
-            raise NoUsableResponse("no response is usable; see the quarantine table 'responses'")
-        records = api.flatten_records(api.current_responses(decoded))
-        warehouse.staging().replace(records.selectExpr(*api.feed_columns()))
-    return warehouse.staging().read()
+    outcomes = api.response_outcomes(responses)
+    usable, quarantine = api.usable_responses(outcomes), warehouse.quarantine("responses")
+    count, _ = run_together(warehouse.spark, usable.count, lambda: quarantine.replace(api.unusable_responses(outcomes)))
+    if not count:
+        raise NoUsableResponse("no response is usable; see the quarantine table 'responses'")
+    if every_url and (failed := outcomes.select("url").subtract(usable.select("url")).count()):
+        raise IncompleteDelivery(f"{failed} of the urls gave no usable response; see the quarantine table 'responses'")
+    return api.responses_to_load(outcomes, count)

@@ -10,22 +10,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.feed import CASE_KEYWORDS, CASES, FEED_COLUMNS, FEED_SCHEMA, Case, discover_cases
+from starmart.feed import CASE_KEYWORDS, CASES, FEED_COLUMNS, Case, discover_cases
 from starmart.operators.constraints import bind_by_position
 from starmart.operators.dimensions import with_status_detail
-from starmart.operators.reshape import no_rows, stack_rows
+from starmart.operators.reshape import one_row_each, stack_rows
 from starmart.plans import dimensions, discovery, facts, handoff, incremental, ingest, publish, refresh, staging
 from starmart.plans.long_counts import export_long_counts
-from starmart.plans.repair import stage_repaired_rows
+from starmart.plans.repair import repair_codes, stage_repaired_rows
 from starmart.runtime import materialize, run_together, scratch_folder
-from starmart.sinks.warehouse import Warehouse
+from starmart.sinks.warehouse import SNAPSHOT, Warehouse
 from starmart.sources.database import session_database
 from starmart.sources.datasets import dataset_path, read_dataset
 from starmart.star import (
     CASE_TABLE,
     DAILY_PROVINCE,
+    DIMENSION_TABLES,
     DISTRICT,
     DISTRICT_FACTS,
+    FACTS,
     MONTHLY_DISTRICT,
     MONTHLY_PROVINCE,
     PROVINCE,
@@ -53,6 +55,14 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.named_facts(warehouse)
 
 
+def discovered_case_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole warehouse with every case field that the service sends; return the facts with their statuses."""
+    warehouse = Warehouse.scratch(spark)
+    discovery.refresh_with_discovered_cases(read_dataset(spark, data_dir, "api_responses"), warehouse)
+    named = facts.read_facts(warehouse, FACTS).join(warehouse.read(CASE_TABLE).toDF(*Case._fields), "case_id", "left")
+    return named.select("fact", "id", "geo_id", *Case._fields, "period", "total")
+
+
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star in two sittings; return each fact's rows, ids and total per case and year."""
     feed, root = read_dataset(spark, data_dir, "staged_counts"), scratch_folder(spark)
@@ -65,7 +75,7 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds an earlier load; return the columns and row counts of its tables."""
     warehouse = _earlier_warehouse(spark, data_dir, *EARLIER_LOAD)
-    refresh.reset_tables(warehouse)
+    refresh.reset_tables(Warehouse(spark, warehouse.root))
     return refresh.describe_tables(Warehouse(spark, warehouse.root))
 
 
@@ -80,10 +90,10 @@ def api_discovered_case_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the staged feed as CSV over the export of a still empty staging table, and read it back."""
-    warehouse = Warehouse.scratch(spark)
-    staging.export_snapshot(no_rows(spark, FEED_SCHEMA), warehouse)
-    return staging.export_snapshot(read_dataset(spark, data_dir, "staged_counts"), warehouse).read()
+    """Export the staged feed as CSV over an earlier export, that of the late updates, and read it back."""
+    root = scratch_folder(spark)
+    staging.export_snapshot(read_dataset(spark, data_dir, "feed_updates"), Warehouse(spark, root))
+    return staging.export_snapshot(read_dataset(spark, data_dir, "staged_counts"), Warehouse(spark, root)).read()
 
 
 def staging_dimensions_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +131,11 @@ def quarantined_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_repaired_rows(warehouse.quarantine(facts.UNDATED).read(), warehouse)
 
 
+def missing_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in missing province and district codes from the district's earlier reports; return each row's outcome."""
+    return repair_codes(read_dataset(spark, data_dir, "staged_counts"), Warehouse.scratch(spark))
+
+
 def long_counts_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged feed as a sorted, numbered table with one count per row."""
     return export_long_counts(read_dataset(spark, data_dir, "staged_counts"), Warehouse.scratch(spark))
@@ -263,9 +278,23 @@ def database_staging_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(publish.control_totals(scan))
 
 
+def database_staged_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh twice through the session's empty database; return the facts and the database's row counts."""
+    export_path, root = scratch_folder(spark), scratch_folder(spark)
+    with session_database(spark) as database:
+        for delivery in ("feed_updates", "staged_counts"):
+            feed = read_dataset(spark, data_dir, delivery)
+            publish.refresh_through_database(feed, database, export_path, Warehouse(spark, root))
+        names = [SNAPSHOT, *[spec.name for spec in DIMENSION_TABLES]]
+        counts = [{"table_name": name, "id": 0, "total": database.row_count(name)} for name in names]
+    stored = facts.read_facts(Warehouse(spark, root), FACTS).withColumnRenamed("fact", "table_name")
+    return stack_rows([stored, spark.range(1).select(one_row_each(counts))])
+
+
 def database_warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the earlier load to the session's database twice; return its fact with place names."""
-    tables = {spec: read_dataset(spark, data_dir, name) for spec, name in EARLIER_LOAD.items()}
+    # What an earlier load has stored is published as it is, however long its names.
+    tables = {spec.without_length_limits(): read_dataset(spark, data_dir, name) for spec, name in EARLIER_LOAD.items()}
     with session_database(spark) as database:
         publish.publish_tables(tables, database)
         publish.publish_tables(tables, database)

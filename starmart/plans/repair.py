@@ -1,31 +1,87 @@
-"""Winning back quarantined rows whose date is only spelled in another way."""
+"""Winning back rows that the facts leave out for the spelling of their date or for a missing code."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import lenient_date
-from starmart.operators.constraints import Screened, screen
-from starmart.runtime import run_together
+from starmart.feed import CODE_COLUMNS, FEED_COLUMNS
+from starmart.functions.dates import lenient_date, strict_date
+from starmart.operators.constraints import first_fault, screen
+from starmart.operators.keyed import look_up
+from starmart.operators.reshape import stack_rows
+from starmart.operators.totals import dated_rows
+from starmart.runtime import materialize, run_together
 from starmart.sinks.warehouse import Warehouse
 
 REPAIRED = "repaired_rows"
+SPELLINGS = "repaired_spellings"
 UNREPAIRABLE = "unrepairable_rows"
+WITH_CODES = "raw_counts_with_codes"
+MISSING_CODES = "missing_codes"
 
-
-def repair_dates(undated: DataFrame) -> Screened:
-    """Rewrite ``tanggal`` as an ISO date where it has one clear meaning, keeping it as ``sent_tanggal``."""
-    readable, unreadable = screen(undated.drop("reason"), F.when(lenient_date().isNull(), "unreadable_date"))
-    repaired = readable.withColumns({"sent_tanggal": F.col("tanggal"), "tanggal": lenient_date().cast("string")})
-    return Screened(repaired, unreadable)
+_HAS_CODES = "kode_kab IS NOT NULL AND kode_prov IS NOT NULL"
 
 
 def stage_repaired_rows(undated: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage the repaired rows as a delivery that can be approved and appended, and return it."""
-    repaired, unreadable = repair_dates(undated)
-    delivery = warehouse.staging(REPAIRED)
+    """Stage the rows whose date has one clear meaning as a delivery that can be appended, and return it.
+
+    The delivery has exactly the feed's columns, with ISO dates. For whoever approves it, a table of its own
+    lists each spelling that was sent, what it was taken to mean and how many rows had it.
+    """
+    readable, unreadable = screen(undated.select(*FEED_COLUMNS), F.when(lenient_date().isNull(), "unreadable_date"))
+    meant, delivery = lenient_date().cast("string"), warehouse.staging(REPAIRED)
+    spellings = readable.groupBy(F.col("tanggal").alias("sent_tanggal"), meant.alias("tanggal")).count()
     run_together(
         warehouse.spark,
-        lambda: delivery.replace(repaired),
+        lambda: delivery.replace(readable.withColumn("tanggal", meant)),
+        lambda: warehouse.staging(SPELLINGS).replace(spellings),
         lambda: warehouse.quarantine(UNREPAIRABLE).replace(unreadable),
     )
     return delivery.read()
+
+
+def repair_codes(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Fill in missing codes from what the same district last reported with both, up to the row's own day.
+
+    A row is matched by its district code or, lacking that, by its exact name and any province that it has.
+    The whole feed is staged as repaired, and the rows that lacked a code are kept as sent with their outcome.
+    Returns every row with its ``outcome``: ``complete``, ``bad_date``, ``no_match``, ``ambiguous`` (that day's
+    reports differ in a code) or ``repaired``.
+    """
+    feed = feed.select(*FEED_COLUMNS)
+    complete = feed.where(_HAS_CODES)
+    key = F.when(F.isnull("kode_kab"), _match_key("nama_kab", "kode_prov")).otherwise(_match_key("kode_kab"))
+    lacking = materialize(feed.where(f"NOT ({_HAS_CODES})").withColumns({"key": key, "date": strict_date()}))
+    outcome = first_fault(
+        [("bad_date", F.isnull("date")), ("no_match", F.isnull("donor")), ("ambiguous", ~F.col("donor.unanimous"))]
+    ).otherwise("repaired")
+    matched = look_up(lacking, _latest_donors(complete, lacking), ["key", "date"], "left")
+    judged = materialize(matched.withColumn("outcome", outcome))
+
+    codes = {name: F.expr(f"IF(outcome = 'repaired', donor.{name}, {name})") for name in CODE_COLUMNS}
+    mended = judged.withColumns(codes).select(*FEED_COLUMNS, "outcome")
+    repaired = complete.withColumn("outcome", F.lit("complete")).union(mended)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.staging(WITH_CODES).replace(repaired.drop("outcome")),
+        lambda: warehouse.quarantine(MISSING_CODES).replace(judged.select(*FEED_COLUMNS, "outcome")),
+    )
+    return repaired
+
+
+def _match_key(*known: str) -> Column:
+    """One shape of key for all three ways to match. Null fields of structs compare as equal."""
+    return F.struct(*[F.when(F.lit(name in known), F.col(name)).alias(name) for name in (*CODE_COLUMNS, "nama_kab")])
+
+
+def _latest_donors(complete: DataFrame, lacking: DataFrame) -> DataFrame:
+    """An as-of join on days. Both sides have one row per key and day first, so the calendar bounds the window."""
+    keys = [_match_key("kode_kab"), _match_key("nama_kab"), _match_key("nama_kab", "kode_prov")]
+    offered = F.explode(F.when(F.col("nama_kab") != "", F.array(*keys)).otherwise(F.array(keys[0])))
+    donor = F.struct(
+        *[F.min(name).alias(name) for name in CODE_COLUMNS],
+        F.expr("min(kode_kab) = max(kode_kab) AND min(kode_prov) = max(kode_prov)").alias("unanimous"),
+    )
+    donors = dated_rows(complete).withColumn("key", offered).groupBy("key", "date").agg(donor.alias("donor"))
+    asked = lacking.select("key", "date", F.lit(True).alias("asked")).dropna().distinct()
+    latest = F.last("donor", ignorenulls=True).over(Window.partitionBy("key").orderBy("date", "asked"))
+    return stack_rows([donors, asked]).withColumn("donor", latest).where("asked").drop("asked")

@@ -11,6 +11,6 @@ WITH parts AS (
 ), repaired AS (
   SELECT *, try_cast(concat_ws('-', part.y, part.m, part.d) AS DATE) AS meant FROM parts WHERE part.y <> '0000'
 )
-SELECT * EXCLUDE (date, counts, part, meant) REPLACE (meant::TEXT AS tanggal), repaired.tanggal AS sent_tanggal
+SELECT * EXCLUDE (date, counts, part, meant) REPLACE (meant::TEXT AS tanggal)
 FROM repaired
 WHERE meant IS NOT NULL

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
 from starmart.feed import ARRIVAL_ORDER, FEED_COLUMNS, FEED_SCHEMA, HEADLINE_COLUMNS
 from starmart.operators.constraints import bind_by_position, cast_to_table, screen_for_table
@@ -23,11 +23,10 @@ HEADLINE_TABLE = TableSpec(
 HEADLINE_SOURCE = (*DISTRICT.feed_columns, "tanggal", *HEADLINE_COLUMNS)
 
 
-def export_snapshot(feed: DataFrame, warehouse: Warehouse) -> Table:
+def export_snapshot(feed: DataFrame, warehouse: Warehouse, schema: StructType = FEED_SCHEMA) -> Table:
     """Replace the CSV export of the staging table. Reading it gives back every value unchanged."""
-    export = warehouse.export(SNAPSHOT, FEED_SCHEMA)
+    export = warehouse.export(SNAPSHOT, schema)
     export.replace(feed)
-    export.prune()
     return export
 
 
@@ -66,7 +65,7 @@ def merge_updates(updates: DataFrame, warehouse: Warehouse) -> None:
     """Let the latest update of each district and day replace that day's staged rows.
 
     Merged rows remember their ``update_id`` and ``received_at`` and compete with later deliveries, so
-    merging twice or out of order changes nothing. Updates without a key are quarantined.
+    merging twice or out of order changes nothing. Updates without a key join those in quarantine.
     """
     staging = warehouse.staging()
     snapshot = staging.read()
@@ -76,7 +75,7 @@ def merge_updates(updates: DataFrame, warehouse: Warehouse) -> None:
     run_together(
         warehouse.spark,
         lambda: staging.replace(replace_reports(snapshot, latest_reports(keyed))),
-        lambda: warehouse.quarantine("updates").replace(keyless),
+        lambda: warehouse.quarantine("updates").append_missing(keyless),
     )
 
 

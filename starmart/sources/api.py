@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starmart.feed import FEED_COLUMNS, HEADLINE_COLUMNS, TEXT_COLUMNS
 from starmart.functions.evaluation import computed_once
 from starmart.functions.json_text import integer_sql, is_well_formed, parse_object
-from starmart.runtime import use_all_cores, with_defaults
+from starmart.operators.keyed import BROADCAST_KEYS
+from starmart.runtime import materialize, use_all_cores, with_defaults
 
 FETCH_ORDER = ("fetched_at", "response_id")
 IS_USABLE = "outcome IN ('ok', 'empty')"
@@ -26,13 +27,18 @@ IS_USABLE = "outcome IN ('ok', 'empty')"
 SERVICE_KEYS = {name: name.upper() if name in HEADLINE_COLUMNS else name for name in FEED_COLUMNS}
 
 
-def open_envelopes(responses: DataFrame) -> DataFrame:
-    """Read the responses without a declared schema: a record is a map from each of its keys to a variant."""
-    return _with_records(responses, _content("variant").try_cast("array<map<string, variant>>"))
+def open_envelopes(responses: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Read the responses without a declared schema: a record is a map from each of its keys to a variant.
+
+    ``only`` may list the ``response_id`` of those to read. The others are dropped unparsed.
+    """
+    return _with_records(responses, _content("variant").try_cast("array<map<string, variant>>"), only)
 
 
-def decode_responses(responses: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    """Read the responses with the declared schema, keeping each record's text for the feed ``columns``.
+def decode_responses(
+    responses: DataFrame, columns: Sequence[str] = FEED_COLUMNS, only: DataFrame | None = None
+) -> DataFrame:
+    """Read all or ``only`` some responses with the declared schema, keeping the text of the feed ``columns``.
 
     Keys match exactly, in any order. A regular body is parsed once. Only the others are parsed again,
     to pick the objects out of a mixed list or to tell what is wrong with them.
@@ -43,7 +49,12 @@ def decode_responses(responses: DataFrame, columns: Sequence[str] = FEED_COLUMNS
         _content("string"),
         lambda as_object, text: F.when(as_object.isNotNull(), F.from_json(text, record_type)),
     )
-    return _with_records(responses, F.coalesce(_content(record_type), objects_only))
+    return _with_records(responses, F.coalesce(_content(record_type), objects_only), only)
+
+
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Each response's outcome without its records, checkpointed, so that a load can choose before it decodes."""
+    return materialize(decode_responses(responses, ["kode_kab"]).drop("records"))
 
 
 def feed_columns(columns: Sequence[str] = FEED_COLUMNS) -> list[str]:
@@ -72,13 +83,13 @@ def current_response_ids(usable: DataFrame) -> DataFrame:
     return latest.select("latest.response_id")
 
 
-def current_responses(opened: DataFrame) -> DataFrame:
-    """Each url's latest usable response. ``opened`` is read twice and should be cached.
+def responses_to_load(outcomes: DataFrame, responses: int) -> DataFrame:
+    """The id of each url's latest usable response, marked for broadcast if ``responses``, their count, is small.
 
-    The choice is made on ids alone, so the records of a much-fetched url never meet in one task.
+    The choice is made on ids alone, so the bodies of a much-fetched url never meet in one task.
     """
-    usable = usable_responses(opened)
-    return usable.join(current_response_ids(usable), "response_id", "left_semi")
+    ids = current_response_ids(usable_responses(outcomes))
+    return F.broadcast(ids) if responses <= BROADCAST_KEYS else ids
 
 
 def flatten_records(opened: DataFrame, *keep: str) -> DataFrame:
@@ -91,10 +102,12 @@ def _content(element_type: str) -> Column:
     return parse_object(F.col("body"), f"data: struct<content: array<{element_type}>>")["data"]["content"]
 
 
-def _with_records(responses: DataFrame, records: Column) -> DataFrame:
+def _with_records(responses: DataFrame, records: Column, only: DataFrame | None) -> DataFrame:
     """The responses with ``records`` and ``outcome``. Only unusable ones keep their body."""
     with_defaults(responses.sparkSession)
-    read = use_all_cores(responses).withColumn("records", computed_once(F.when(F.expr("status_code = 200"), records)))
+    spread = use_all_cores(responses)
+    chosen = spread if only is None else spread.join(only, "response_id", "left_semi")
+    read = chosen.withColumn("records", computed_once(F.when(F.expr("status_code = 200"), records)))
     outcome = (
         F.when(F.expr("status_code IS NULL"), "no_answer")
         .when(F.expr("status_code != 200"), "http_error")

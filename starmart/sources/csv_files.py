@@ -3,7 +3,7 @@
 A file is a row of ``file_id``, ``file_name`` and ``csv_text``: a header line, then one record per line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,10 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as rows. A file's id is a hash of its path, and so the same in every run."""
+    """The files under ``path`` as rows. A file's id is a hash of its path, and so the same in every run.
+
+    A file is one value here. Read one that does not fit a task with :func:`large_file_lines`.
+    """
     files = spark.read.format("binaryFile").load(path)
     return files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "string(content) AS csv_text")
 
@@ -46,13 +49,8 @@ def record_lines(files: DataFrame) -> DataFrame:
     so one huge file does not hold up the job.
     """
     text = F.col("csv_text")
-    split = files.select("file_id", split_lines(text).alias("lines"), F.lower(first_line(text)).alias("header"))
-    described = split.withColumn("header", split_fields(F.col("header"))).selectExpr(
-        "file_id",
-        "array_size(header) AS width",
-        f"transform(array{FEED_COLUMNS}, name -> int(array_position(header, name))) AS slots",
-        "lines",
-    )
+    split = files.select("file_id", split_lines(text).alias("lines"), first_line(text).alias("header"))
+    described = _with_layout(split)
     chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_CHUNK))
     chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
     chunked = described.select("file_id", "width", "slots", F.posexplode(chunks).alias("chunk_no", "chunk"))
@@ -65,13 +63,47 @@ def record_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def large_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of one file of any size, its header and empty lines included, read in parallel by byte ranges.
+
+    The columns are those of :func:`record_lines`, except that a line's origin is its ``block`` (where the range
+    starts) and a ``place`` that is consecutive within it. :func:`number_lines` turns those into line numbers.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    if len(text.inputFiles()) != 1:
+        raise ValueError(f"{path} must be exactly one file")
+    lines = text.select(
+        F.col("_metadata.file_block_start").alias("block"), F.regexp_replace("value", r"\r\z", "").alias("line")
+    )
+    header = lines.where("block = 0").first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    placed = lines.withColumns({"place": F.monotonically_increasing_id(), "fields": split_fields(F.col("line"))})
+    width, slots = _with_layout(spark.range(1).select(F.lit(header.line).alias("header"))).first()
+    if not any(slots):
+        raise ValueError(f"the header of {path} names no column of the feed")
+    return placed.withColumns({"width": F.lit(width), "slots": F.lit(slots)})
+
+
+def number_lines(lines: DataFrame, every_line: DataFrame) -> DataFrame:
+    """Give some stored lines of a large file their ``line_no`` (the header is 1), from the sizes of all its blocks."""
+    sizes = every_line.groupBy("block").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    shifts = sizes.select("block", (F.sum("lines").over(Window.orderBy("block")) - F.col("last_place")).alias("shift"))
+    return lines.join(shifts, "block").withColumn("line_no", F.expr("place + shift")).drop("block", "place", "shift")
+
+
 def typed_lines(files: DataFrame) -> DataFrame:
-    """Every record line with the feed columns bound by header name, and its ``fault`` if it has one.
+    """:func:`type_fields` for every record line of the files, with its ``file_id`` and ``line_no``."""
+    return type_fields(record_lines(files), "file_id", "line_no")
+
+
+def type_fields(lines: DataFrame, *origin: str) -> DataFrame:
+    """Each line's ``origin`` columns, the feed columns bound by header name, and its ``fault`` if it has one.
 
     Absent columns and empty fields are null. The faults are ``broken_quoting``, ``field_count`` and
     ``bad_number``; only a faulty line keeps its text in ``line``.
     """
-    bound = record_lines(files).withColumns(
+    bound = lines.withColumns(
         {"number_fields": _fields_of(NUMBER_COLUMNS), "text_fields": _fields_of(TEXT_COLUMNS)}
     )
     parsed = bound.withColumn("numbers", whole_numbers(F.col("number_fields")))
@@ -83,12 +115,11 @@ def typed_lines(files: DataFrame) -> DataFrame:
         ]
     )
     record = computed_once(F.struct("numbers", "text_fields", fault.alias("fault")))
-    checked = parsed.withColumn("record", record).select("file_id", "line_no", "line", "record.*")
+    checked = parsed.withColumn("record", record).select(*origin, "line", "record.*")
     values = {name: f"numbers[{index}]" for index, name in enumerate(NUMBER_COLUMNS)}
     values |= {name: f"text_fields[{index}]" for index, name in enumerate(TEXT_COLUMNS)}
     return checked.selectExpr(
-        "file_id",
-        "line_no",
+        *origin,
         *[f"{values[name]} AS {name}" for name in FEED_COLUMNS],
         "fault",
         "IF(fault IS NULL, NULL, line) AS line",
@@ -105,6 +136,13 @@ def rejected_lines(typed: DataFrame) -> DataFrame:
     return typed.where("fault IS NOT NULL").selectExpr("file_id", "line_no", "line", "fault AS reason")
 
 
+def _with_layout(rows: DataFrame) -> DataFrame:
+    """Replace the ``header`` line by its ``width`` and ``slots``."""
+    names = rows.withColumn("header", F.lower("header")).withColumn("header", split_fields(F.col("header")))
+    slots = F.expr(f"transform(array{FEED_COLUMNS}, name -> int(array_position(header, name)))")
+    return names.withColumns({"width": F.array_size("header"), "slots": slots}).drop("header")
+
+
 def _fields_of(names: tuple[str, ...]) -> Column:
     """The line's fields for some feed columns, null where absent or empty."""
     indexes = ", ".join(str(FEED_COLUMNS.index(name)) for name in names)

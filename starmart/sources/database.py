@@ -1,9 +1,11 @@
 """Connecting to a relational database over JDBC, and reading its tables in parallel."""
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +38,27 @@ class Database:
     def quote(self, column: str) -> str:
         return self.dialect.quoteIdentifier(column)
 
-    def read(self, table: str, split_by: Sequence[str]) -> DataFrame:
-        """A whole table, divided between the connections by the remainder of some integer columns.
+    def read(self, table: str, split_by: Sequence[str], cuts: Sequence[int] | None = None) -> DataFrame:
+        """A whole table, divided between the connections by ranges of the indexed integer column ``split_by[0]``.
 
-        Unlike ranges, remainders need no bounds and stay even when values crowd together. Naming a
-        count beside a code also divides a code that has very many rows. Nulls count as 0.
+        ``cuts`` are where ranges begin, such as the column's quantiles; by default they are evenly spaced. A value
+        that is a cut several times over is hot, and is divided further by the remainder of the other columns.
         """
-        slices = self.connections
-        mixed = " + ".join(f"MOD(COALESCE({self.quote(name)}, 0), {slices})" for name in split_by)
-        predicates = [f"ABS(MOD({mixed}, {slices})) = {index}" for index in range(slices)]
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
+        column, *others = map(self.quote, split_by)
+        if cuts is None:
+            low, high = (self._number(f"SELECT {bound}({column}) FROM {table}") for bound in ("MIN", "MAX"))
+            cuts = {low + (high - low) * part // self.connections for part in range(1, self.connections)}
+        repeats = Counter(cuts or [0])
+        starts = sorted(repeats)
+        predicates = [f"{column} IS NULL", f"{column} < {starts[0]}"]
+        for start, stop in zip_longest(starts, starts[1:]):
+            span = f"{column} >= {start}" + ("" if stop is None else f" AND {column} < {stop}")
+            slices = repeats[start] if others else 1
+            mixed = " + ".join(f"MOD(COALESCE({name}, 0), {slices})" for name in others)
+            parts = [f"{span} AND ABS(MOD({mixed}, {slices})) = {part}" for part in range(slices)]
+            predicates += parts if slices > 1 else [span]
+        scan = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
+        return scan.coalesce(self.connections)
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction. Any error rolls it back and is raised."""
@@ -59,10 +72,7 @@ class Database:
                 connection.rollback()
 
     def row_count(self, table: str) -> int:
-        with closing(self._connect()) as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+        return self._number(f"SELECT COUNT(*) FROM {table}")
 
     def has_table(self, table: str) -> bool:
         """Whether the connection's own schema has a table of this unquoted name."""
@@ -73,6 +83,13 @@ class Database:
                     return True
             return False
 
+    def _number(self, query: str) -> int:
+        """The single value of a query, 0 for null."""
+        with closing(self._connect()) as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getLong(1)
+
     def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()

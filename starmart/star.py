@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,9 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])
 
+    def without_length_limits(self) -> TableSpec:
+        return replace(self, fields=tuple(replace(field, max_length=None) for field in self.fields))
+
 
 @dataclass(frozen=True)
 class Level:

@@ -2,8 +2,15 @@
 
 from functools import partial
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from starmart import cli
+from starmart.feed import FEED_SCHEMA
+from starmart.plans.ingest import IncompleteDelivery
+from starmart.sinks.warehouse import SNAPSHOT
 from starmart.sources.database import SETTING_PREFIX, embedded_database
+from starmart.sources.http import web_transport
 from starmart.star import DAILY_PROVINCE, DISTRICT, STAR_TABLES, YEARLY_DISTRICT
 from starmart.streaming.health import feed_health
 from tests.support import envelope, frame, land, report, response, rows_of, settings, update
@@ -42,6 +49,31 @@ def test_fetch_builds_the_warehouse_from_a_list_of_urls(warehouse, tmp_path, mon
     cli.main(["fetch", "--urls", str(tmp_path / "urls.txt"), "--warehouse", warehouse.root])
     assert suspects(warehouse) == [(101, 4)]
 
+    for failure in [(503, body), (200, "<html>")]:
+        answers = {"https://counts.example.invalid/1": (200, body), "https://counts.example.invalid/2": failure}
+        monkeypatch.setattr(cli, "web_transport", partial(web_transport, answers.get, retry_delay_seconds=0))
+        with pytest.raises(IncompleteDelivery):
+            cli.main(["fetch", "--urls", str(tmp_path / "urls.txt"), "--warehouse", warehouse.root])
+        assert suspects(warehouse) == [(101, 4)] and warehouse.staging().read().count() == 2
+
+
+def test_refresh_through_a_database_then_export_and_reset(spark, warehouse, tmp_path, capsys):
+    at, feed = ["--warehouse", warehouse.root], land(tmp_path / "feed", "staged_counts", [report(suspect_diisolasi=3)])
+    with embedded_database(spark) as database, settings(spark, {f"{SETTING_PREFIX}url": database.url}):
+        command = ["refresh-database", "--feed", feed, "--export", str(tmp_path / "export"), *at]
+        cli.main(command)
+        cli.main(["export", "--from-database", *at])
+    assert rows_of(warehouse.export(SNAPSHOT, FEED_SCHEMA).read()) == rows_of(spark.read.parquet(feed))
+    with settings(spark, {f"{SETTING_PREFIX}url": database.url}), pytest.raises(Py4JJavaError, match="not found"):
+        cli.main(command)
+    assert suspects(warehouse) == [(101, 3)]
+
+    left_by_an_earlier_run = f"{warehouse.root}/star/yearly_district/00000000.full.0a1b2c3d"
+    spark.range(1).write.parquet(left_by_an_earlier_run)
+    cli.main(["reset", *at])
+    cli.main(["expired", *at])
+    assert suspects(warehouse) == [] and capsys.readouterr().out.split() == [left_by_an_earlier_run]
+
 
 def test_load_files_reads_a_folder_of_csv(warehouse, tmp_path):
     (tmp_path / "a.csv").write_text("kode_kab,tanggal,suspect_diisolasi\n7,2024-01-01,2\n")

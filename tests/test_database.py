@@ -2,12 +2,15 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from starmart.plans import publish, refresh
 from starmart.sinks import database as sink
 from starmart.sources.database import SETTING_PREFIX, configured_database, embedded_database, session_database
-from starmart.star import PROVINCE
-from tests.support import rows_of, settings
+from starmart.star import PROVINCE, STAR_TABLES
+from tests.support import frame, report, rows_of, settings
 
 PLACES = "code bigint, name string"
 
@@ -30,14 +33,33 @@ def test_a_parallel_scan_returns_each_row_once(spark, database):
     assert rows_of(scan) == rows_of(rows)
 
 
+def test_a_hot_district_is_shared_between_the_connections(spark, database):
+    feed = frame(spark, [report(kode_kab=7 if number % 10 else number, suspect=number) for number in range(400)])
+    sizes = dict(publish.stage_in_database(feed, database).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 400 and max(sizes.values()) < 280 and len(sizes) <= database.connections
+
+
+def test_publishing_after_a_refresh_with_a_new_month_leaves_the_database_equal(spark, database, warehouse):
+    for months in (["2024-03-01"], ["2024-03-01", "2024-04-01"]):
+        refresh.replace_star(frame(spark, [report(month, suspect_diisolasi=len(months)) for month in months]), warehouse)
+        publish.publish_star(warehouse, database)
+    for spec in STAR_TABLES:
+        assert rows_of(database.read(spec.name, spec.key)) == rows_of(warehouse.read(spec))
+
+
 def test_conflicts_are_skipped_and_other_errors_load_nothing(spark, database):
     spec = PROVINCE.table
     sink.create_table(database, spec)
     sink.insert_ignore(database, spec, spark.createDataFrame([(1, "Stored")], PLACES))
     sink.create_table(database, spec)
     sink.insert_ignore(database, spec, spark.createDataFrame([(1, "Other"), (2, "B"), (2, "A")], PLACES))
+    for load, name, fault in [(sink.insert_ignore, None, "null_name"), (sink.replace_rows, "x" * 256, "name_too_long")]:
+        with pytest.raises(PySparkException, match=fault):
+            load(database, spec, spark.createDataFrame([(3, "Sound"), (4, name)], PLACES))
     with pytest.raises(Py4JJavaError, match="NULL"):
-        sink.insert_ignore(database, spec, spark.createDataFrame([(3, "Sound"), (4, None)], PLACES))
+        sink.append_rows(database, spec.name, spark.createDataFrame([(3, "Sound"), (4, None)], PLACES))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        sink.replace_rows(database, spec, spark.createDataFrame([(5, "New"), (5, "Again")], PLACES), recreate=True)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         sink.append_rows(database, spec.name, spark.createDataFrame([(5, "New"), (1, "Again")], PLACES))
     assert rows_of(database.read(spec.name, spec.key)) == [(1, "Stored"), (2, "A")]

@@ -70,4 +70,4 @@ def test_the_first_fit_offer_of_a_place_is_added_once(spark, warehouse):
     for _ in range(2):
         dimensions.add_new_places(frame(spark, offers, "feed_updates"), warehouse)
     assert rows_of(warehouse.read(DISTRICT.table)) == [(101, 1, "Z")]
-    assert rows_of(warehouse.quarantine(DISTRICT.table.name).read(), "update_id", "reason") == [(1, "null_name")]
+    assert rows_of(warehouse.quarantine("district_updates").read(), "update_id", "reason") == [(1, "null_name")]

@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from starmart.feed import FEED_SCHEMA
-from starmart.plans import queries, refresh
+from starmart.plans import discovery, queries, refresh
 from starmart.plans.facts import UNDATED
 from starmart.plans.ingest import NoUsableResponse
 from starmart.sinks.warehouse import SNAPSHOT, Warehouse
-from starmart.star import DIMENSION_TABLES, DISTRICT, MONTHLY_DISTRICT, PROVINCE, STAR_TABLES
+from starmart.star import CASE_TABLE, DIMENSION_TABLES, DISTRICT, MONTHLY_DISTRICT, PROVINCE, STAR_TABLES
 from tests.support import data_files, envelope, frame, report, response, rows_of
 
 REPORTS = [report(suspect_diisolasi=3), report("2025-01-01", 102), report("soon", 103), report(kode_kab=None)]
@@ -38,6 +38,7 @@ def test_refresh_is_repeatable_and_a_bad_delivery_changes_nothing(spark, warehou
     next_run = Warehouse(spark, warehouse.root)
     refresh.refresh_from_responses(responses, next_run)
     assert contents(next_run) == first
+    assert all("/quarantine/" in folder or "-reset" in folder for folder in next_run.expired_folders())
 
     with pytest.raises(NoUsableResponse):
         refresh.refresh_from_responses(frame(spark, [response(3, '{"data": {}}')], "api_responses"), next_run)
@@ -76,7 +77,7 @@ def test_a_rebuild_resumes_after_a_stop_and_after_a_crash(spark, warehouse, tmp_
 def test_reset_drops_the_data(spark, warehouse):
     warehouse.load(PROVINCE.table, spark.createDataFrame([(1, "North")]))
     old_files = data_files(warehouse.table(PROVINCE.table.name))
-    refresh.reset_tables(warehouse)
+    refresh.reset_tables(Warehouse(spark, warehouse.root))
     assert old_files and not any(Path(file).exists() for file in old_files)
     assert not any(contents(warehouse).values())
 
@@ -97,3 +98,21 @@ def test_reset_leaves_eight_empty_typed_tables(spark, request, folder):
         "monthly_district": "id bigint, district_id bigint, case_id int, month string, total bigint",
         "yearly_district": "id bigint, district_id bigint, case_id int, year string, total bigint",
     }
+
+
+def test_discovered_cases_with_awkward_names_reach_staging_and_its_export(spark, warehouse):
+    too_long = "suspect_" + "x" * 250
+    counts = {"SUSPECT_DIISOLASI": 1, "probable_`a.b` c": "2", "suspect_diisolasi": 3, too_long: 4}
+    body = envelope({"kode_kab": 101, "tanggal": "2024-03-01", **counts})
+    discovery.refresh_with_discovered_cases(frame(spark, [response(1, body)], "api_responses"), warehouse)
+    staged = warehouse.staging().read()
+    assert staged.columns[20:] == ["SUSPECT_DIISOLASI~2", "probable_`a.b` c", too_long]
+    assert rows_of(warehouse.export(SNAPSHOT, staged.schema).read()) == rows_of(staged)
+    assert rows_of(warehouse.read(MONTHLY_DISTRICT.table), "case_id", "total") == [(1, 3), (2, 1), (3, 2), (4, 4)]
+    assert rows_of(warehouse.read(CASE_TABLE).where("id = 2")) == [(2, "SUSPECT", "SUSPECT_DIISOLASI")]
+    assert rows_of(warehouse.quarantine(CASE_TABLE.name).read(), "id", "reason") == [(4, "name_too_long")]
+
+    before = contents(warehouse)
+    with pytest.raises(ValueError, match="no case column"):
+        discovery.refresh_with_discovered_cases(frame(spark, [response(2, envelope({}))], "api_responses"), warehouse)
+    assert contents(warehouse) == before and warehouse.staging().read().columns == staged.columns

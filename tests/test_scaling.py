@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starmart import runtime
 from starmart.operators.facts import fact_totals
 from starmart.operators.keyed import first_per_key, look_up, top_per_key
+from starmart.plans import handoff, ingest
 from starmart.sources import api
 from starmart.sources.csv_files import record_lines
 from starmart.sources.datasets import read_dataset
@@ -57,6 +59,15 @@ def test_filters_do_not_repeat_the_parse_of_a_body(spark, sample_dir):
     assert sum('{"parts"' in operator for operator in operators) == 1
 
 
+def test_loads_cache_no_records_or_lines(spark, sample_dir, warehouse, monkeypatch):
+    responses, checkpoint, kept = read_dataset(spark, sample_dir, "api_responses"), DataFrame.checkpoint, set()
+    monkeypatch.setattr(DataFrame, "persist", pytest.fail)
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: kept.update(rows.columns) or checkpoint(rows))
+    ingest.stage_responses(responses, warehouse)
+    handoff.load_files_strictly(read_dataset(spark, sample_dir, "csv_files"), warehouse)
+    assert kept == {*responses.columns, "outcome"}
+
+
 def test_one_huge_file_is_parsed_by_many_tasks(spark):
     lines = record_lines(frame(spark, [csv_file(1, "kode_kab", *map(str, range(60_000)))], "csv_files"))
     sizes = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]

@@ -8,12 +8,13 @@ import pytest
 
 from starmart.catalog import cross_check_sql
 from starmart.feed import FEED_COLUMNS
-from starmart.plans import handoff, staging
+from starmart.plans import dimensions, facts, handoff, repair, staging
 from starmart.plans.long_counts import LONG_COUNTS, export_long_counts
 from starmart.plans.refresh import reset_tables
+from starmart.sinks.warehouse import Warehouse
 from starmart.sources.csv_files import read_csv_files, scan_csv
 from starmart.sources.datasets import read_dataset
-from starmart.star import CASE_TABLE, DIMENSION_TABLES, DISTRICT, STAR_TABLES
+from starmart.star import CASE_TABLE, DIMENSION_TABLES, DISTRICT, STAR_TABLES, YEARLY_DISTRICT
 from tests.support import (
     MANY_PARTITIONS,
     assert_matches_sql,
@@ -35,7 +36,7 @@ def test_an_export_replaces_the_one_before_and_loses_nothing(spark, warehouse):
     rows = [report(name, nama_kab=name, closecontact=-(2**63)) for name in names]
     feed = frame(spark, rows + [dict.fromkeys(FEED_COLUMNS)] * 2)
     earlier = data_files(staging.export_snapshot(frame(spark, [report(kode_kab=999)]), warehouse))
-    export = staging.export_snapshot(feed.repartition(3), warehouse)
+    export = staging.export_snapshot(feed.repartition(3), Warehouse(spark, warehouse.root))
     assert rows_of(export.read()) == rows_of(feed)
     assert not any(Path(file).exists() for file in earlier)
     assert {Path(file).read_text().partition("\n")[0] for file in data_files(export)} == {",".join(FEED_COLUMNS)}
@@ -141,3 +142,52 @@ def test_files_on_disk_are_read_as_rows_or_scanned_directly(spark, tmp_path):
     first, second = rows_of(read_csv_files(spark, str(tmp_path)), "file_name", "file_id", "csv_text")
     assert first[1] != second[1] and second[2] == "code,name\r\n007,y\r\n"
     assert rows_of(scan_csv(spark, str(tmp_path))) == [(1, 'é, "x"'), (7, "y")]
+
+
+def test_later_deliveries_keep_earlier_rejects_and_reruns_add_none(spark, warehouse):
+    warehouse.staging().replace(frame(spark, [report()]))
+    first, second = ([update(number, "2025-01-20", kode_kab=None)] for number in (1, 2))
+    for delivery in (first, second, second):
+        staging.merge_updates(frame(spark, delivery, "feed_updates"), warehouse)
+        dimensions.add_new_places(frame(spark, delivery, "feed_updates"), warehouse)
+    for name in ("updates", "district_updates"):
+        assert rows_of(warehouse.quarantine(name).read(), "update_id") == [(1,), (2,)]
+
+
+def test_appending_the_repaired_rows_changes_the_fact(spark, warehouse):
+    def load() -> list[tuple]:
+        facts.load_facts(warehouse.staging().read(), warehouse, [YEARLY_DISTRICT])
+        return rows_of(warehouse.read(YEARLY_DISTRICT.table).where("case_id = 7"), "total")
+
+    warehouse.staging().replace(frame(spark, [report(suspect_diisolasi=3), report("7/3/2024", suspect_diisolasi=4)]))
+    assert load() == [(3,)]
+    staging.append_delivery(repair.stage_repaired_rows(warehouse.quarantine(facts.UNDATED).read(), warehouse), warehouse)
+    assert load() == [(7,)]
+    assert rows_of(warehouse.staging(repair.SPELLINGS).read()) == [("7/3/2024", "2024-03-07", 1)]
+
+
+def test_repaired_codes_are_staged_and_the_rows_as_sent_are_kept(spark, warehouse):
+    repair.repair_codes(frame(spark, [report(), report(kode_prov=None)]), warehouse)
+    assert rows_of(warehouse.staging(repair.WITH_CODES).read()) == rows_of(frame(spark, [report()] * 2))
+    assert rows_of(warehouse.quarantine(repair.MISSING_CODES).read(), "kode_prov", "outcome") == [(None, "repaired")]
+
+
+def test_a_load_sets_each_unusable_line_aside_once_and_stores_no_parsed_copy(spark, warehouse):
+    lines = ["1,2,a,b,2024-03-01,3", "1,3,a,c,soon,3", "1,3,a,c,soon,3", "1,4,a,d,2024-03-01,x"]
+    handoff.load_files(frame(spark, [csv_file(1, HEADER, *lines)], "csv_files"), warehouse)
+    assert rows_of(warehouse.quarantine(facts.UNDATED).read(), "line_no", "suspect") == [(3, 3), (4, 3)]
+    assert rows_of(warehouse.quarantine(handoff.REJECTED_LINES).read()) == [(1, 5, lines[3], "bad_number")]
+    assert rows_of(warehouse.read(DISTRICT.table), "district_id") == [(2,), (3,)]
+    assert warehouse.quarantine(DISTRICT.table.name).read().isEmpty() and not warehouse.staging("parsed_lines").exists()
+
+
+def test_one_large_file_is_read_by_several_tasks_and_its_lines_keep_their_numbers(spark, tmp_path):
+    lines = [f"{HEADER}_diisolasi", *["1,2,é,b,2024-03-01,1"] * 3000]
+    lines[1], lines[700], lines[1500], lines[3000] = "1,2", "", lines[0], '"'
+    (tmp_path / "feed.csv").write_bytes("\r\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
+        warehouse = handoff.refresh_from_file(spark, str(tmp_path / "feed.csv"), str(tmp_path / "warehouse"))
+    assert len(data_files(warehouse.staging("parsed_lines"))) > 10
+    rejected = rows_of(warehouse.quarantine(handoff.REJECTED_LINES).read(), "line_no", "line", "reason")
+    assert rejected == [(2, "1,2", "field_count"), (1501, lines[0], "bad_number"), (3001, '"', "broken_quoting")]
+    assert rows_of(warehouse.read(YEARLY_DISTRICT.table).where("case_id = 7"), "total") == [(2996,)]
