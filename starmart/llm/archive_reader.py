@@ -28,6 +28,9 @@ from starmart.runtime import task_count
 
 SPAN_BYTES = 32 << 20
 
+_GZIP_SIGNATURE = b"\x1f\x8b"
+_INDEX_FIELDS = "url string, filename string, offset string, length string"
+
 
 def list_members(packages: DataFrame) -> DataFrame:
     """The members of the ZIP files in column ``package``: their ``name``, ``method``, ``start`` and ``size``.
@@ -45,7 +48,7 @@ def list_members(packages: DataFrame) -> DataFrame:
 
 
 def read_index(members: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
-    """The ``url`` of every indexed record of a stored archive, and its ``package``, ``name``, ``start`` and ``size``."""
+    """Each indexed record of a stored archive: its ``url``, ``package``, member ``name``, ``start`` and ``size``."""
 
     def lines(span: dict) -> Iterator[tuple[tuple, int]]:
         """The lines that start after the span's first byte and no later than the next span's."""
@@ -60,11 +63,13 @@ def read_index(members: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
     skipped = F.sequence(F.lit(0).cast("bigint"), F.when(divided, F.col("size")).otherwise(0), F.lit(span_bytes))
     indexes = members.where(F.col("name").rlike(r"\.cdxj?(\.gz)?$"))
     spans = indexes.select("*", divided.alias("divided"), F.explode(skipped).alias("skipped"))
-    entry = F.from_json(F.regexp_extract("line", r" (\{.*)", 1), "url string, filename string, offset string, length string")
+    entry = F.from_json(F.regexp_extract("line", r" (\{.*)", 1), _INDEX_FIELDS)
     entries = _expand(spans, lines, "package string, line string").select("package", F.inline(F.array(entry)))
-    archives = _archives(members).where(F.col("method") == STORED).withColumn("filename", F.substring_index("name", "/", -1))
+    filename = F.substring_index("name", "/", -1)
+    archives = _archives(members).where(F.col("method") == STORED).withColumn("filename", filename)
     offset, length = F.col("offset").try_cast("bigint"), F.col("length").try_cast("bigint")
-    located = entries.join(archives, ["package", "filename"]).where((length > 0) & offset.between(0, F.col("size") - length))
+    inside = (length > 0) & offset.between(0, F.col("size") - length)
+    located = entries.join(archives, ["package", "filename"]).where(inside)
     return located.select("url", "package", "name", (F.col("start") + offset).alias("start"), length.alias("size"))
 
 
@@ -156,7 +161,8 @@ def _range(package: str, start: int, size: int, method: int) -> Iterator[BinaryI
             raise ValueError(f"compression method {method} is not supported")
         raw = file.get_stream(start, size)
         stream = io.BufferedReader(_Inflated(raw) if method == DEFLATED else raw, min(size + 2, BLOCK_BYTES))
-        yield io.BufferedReader(gzip.GzipFile(fileobj=stream, mode="rb")) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+        gzipped = stream.peek(2).startswith(_GZIP_SIGNATURE)
+        yield io.BufferedReader(gzip.GzipFile(fileobj=stream, mode="rb")) if gzipped else stream
 
 
 class _Inflated(io.RawIOBase):

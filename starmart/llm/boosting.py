@@ -65,7 +65,8 @@ def fit_trees(
             feature = offered[best]
             model.features[tree, level], model.thresholds[tree, level] = feature, cuts[feature][cut]
             leaf = 2 * leaf + (bins[feature] > cut)
-        model.leaves[tree] = rate * np.bincount(leaf, residual, 2**depth) / (np.bincount(leaf, weight, 2**depth) + ridge)
+        pull, mass = np.bincount(leaf, residual, 2**depth), np.bincount(leaf, weight, 2**depth)
+        model.leaves[tree] = rate * pull / (mass + ridge)
         margin += model.leaves[tree][leaf]
     return model
 

@@ -21,6 +21,7 @@ from starmart.llm.text import (
     mix,
     owners,
     ranges,
+    records,
     shingle_columns,
     split_words,
     text_udf,
@@ -103,8 +104,11 @@ class _BenchmarkIndex:
             text_items.append(text * item_count + item)
         text, item = np.divmod(np.unique(np.concatenate(text_items)), item_count)
         positions = (np.flatnonzero(hit) - words.bounds[text_of[hit]]).astype(np.int32)
-        found = lists(text_of[hit], positions, len(texts)), lists(text, self.item_ids.take(item), len(texts))
-        return pa.StructArray.from_arrays([np.diff(words.bounds), *found], ["n_words", "hit_words", "item_ids"])
+        return records(
+            n_words=np.diff(words.bounds),
+            hit_words=lists(text_of[hit], positions, len(texts)),
+            item_ids=lists(text, self.item_ids.take(item), len(texts)),
+        )
 
     def _codes(self, words: pa.Array) -> np.ndarray:
         """Numbers from 1 for the benchmark's words, and 0 for all others."""

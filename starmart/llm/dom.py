@@ -59,17 +59,20 @@ _ENDED_BY = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
 
+# Elements whose content is never text of the page.
+_UNREAD = "script|style|title|textarea|noscript|template|iframe|svg"
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-        | (script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\b[^>]*+>?|\Z)
+        | ({_UNREAD})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\b[^>]*+>?|\Z)
         | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
         | [!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_INVISIBLE = re.compile(r"(?is)hidden=|aria-hidden=.?true|style=.*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 
 # A longer decimal number is no character, and too long a one cannot even be converted.
 _HUGE_NUMBER = re.compile(r"&#0*+\d{8,};?")
@@ -152,7 +155,7 @@ class Forest:
             if name in ("class", "id", "role", "itemprop"):
                 for word in _NAME_WORD.findall(value):
                     cues |= _CUE_OF_WORD.get(word.lower(), 0)
-            elif name == "hidden" or (name == "aria-hidden" and "true" in value) or (name == "style" and _INVISIBLE.search(value)):
+            elif _INVISIBLE.match(f"{name}={value}"):
                 cues |= _CUE_OF_WORD["hidden"]
             elif name == "data-main":
                 marked = "1" in value

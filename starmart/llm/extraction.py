@@ -8,7 +8,7 @@ A page is parsed, scored and decoded in the task that scans it, so extraction ha
 """
 
 from collections.abc import Iterator
-from itertools import compress, pairwise
+from itertools import compress, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,8 @@ def main_text(html: Column | str, model: BoostedTrees) -> Column:
         forest = Forest(pages.to_pylist())
         trees = Trees(forest)
         kept = decode(trees.parent, model.log_odds(node_features(trees)))[trees.run_node].tolist()
-        texts = ("".join(compress(forest.texts[start:stop], kept[start:stop])) for start, stop in pairwise(forest.first_runs))
+        by_page = starmap(slice, pairwise(forest.first_runs))
+        texts = ("".join(compress(forest.texts[runs], kept[runs])) for runs in by_page)
         return pa.array([" ".join(text.split()) for text in texts], pa.string())
 
     return text_udf(extract, "string", _BLOCK_BYTES)(F.make_valid_utf8(html))

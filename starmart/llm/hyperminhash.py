@@ -11,7 +11,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starmart.llm.text import cut_bytes, distinct_shingles, hash_values, joined_bytes, mix, owners, run_starts, split_words
+from starmart.llm.text import (
+    cut_bytes,
+    distinct_shingles,
+    hash_values,
+    joined_bytes,
+    mix,
+    owners,
+    records,
+    run_starts,
+    split_words,
+)
 
 BUCKET_BITS, MANTISSA_BITS = 8, 10
 BUCKETS = 1 << BUCKET_BITS
@@ -37,7 +47,7 @@ def sketch_texts(texts: pa.Array, width: int) -> pa.StructArray:
     sketches["size"], sketches["registers"] = np.diff(bounds), registers
     packed = cut_bytes(sketches.tobytes(), np.arange(len(texts) + 1) * SKETCH.itemsize).cast(pa.binary())
     fingerprints = pa.array([xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in pairwise(bounds.tolist())])
-    return pa.StructArray.from_arrays([np.diff(bounds), fingerprints, packed], ["n_shingles", "fingerprint", "sketch"])
+    return records(n_shingles=np.diff(bounds), fingerprint=fingerprints, sketch=packed)
 
 
 def band_width(similarity: float, miss_rate: float) -> int:

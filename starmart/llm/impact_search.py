@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
-from starmart.llm.text import run_starts
+from starmart.llm.text import records, run_starts
 from starmart.operators.keyed import top_per_key
 
 _IMPACT_LEVELS = 15
@@ -107,9 +107,10 @@ def _index_shard(members: pa.Table) -> pa.Table:
     rows, dimensions, impacts = rows[order], dimensions[order], impacts[order]
     starts = np.flatnonzero(run_starts(impacts) | run_starts(dimensions))
     postings = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), rows)
-    segments = pa.StructArray.from_arrays([impacts[starts], dimensions[starts], postings], ["impact", "dimension", "rows"])
+    segments = records(impact=impacts[starts], dimension=dimensions[starts], rows=postings)
     ids, vectors, segments = (pa.ListArray.from_arrays([0, len(whole)], whole) for whole in (ids, vectors, segments))
-    return pa.table({"shard": members["shard"][:1], "ids": ids, "vectors": vectors, "step": [step], "segments": segments})
+    row = records(shard=members["shard"].chunk(0)[:1], ids=ids, vectors=vectors, step=[step], segments=segments)
+    return pa.Table.from_struct_array(row)
 
 
 class _Shard:

@@ -28,6 +28,7 @@ from starmart.llm.text import (
     joined_bytes,
     lists,
     mix,
+    records,
     split_words,
     text_blocks,
     text_udf,
@@ -137,7 +138,8 @@ def _count_tokens(texts: DataFrame, own_symbols: int, listed_tokens: int) -> Voc
     frequent = short.orderBy(F.desc("count"), "token").limit(listed_tokens).toArrow().combine_chunks()
 
     symbols, own_mass = frequent["shape"].to_numpy().copy(), frequent["count"].to_numpy()[:own_symbols] + 1
-    shared_mass = 1 + np.bincount(shapes, totals + sizes, _SHAPES) - np.bincount(symbols[:own_symbols], own_mass, _SHAPES)
+    shape_mass = 1 + np.bincount(shapes, totals + sizes, _SHAPES)
+    shared_mass = shape_mass - np.bincount(symbols[:own_symbols], own_mass, _SHAPES)
     symbols[:own_symbols] = _SHAPES + np.arange(len(own_mass))
     frequent = frequent.select(["token", "count"]).append_column("symbol", pa.array(symbols.astype(_SYMBOL)))
     return Vocabulary(counts, int(totals.sum()), int(sizes.sum()), frequent, np.concatenate([shared_mass, own_mass]))
@@ -154,13 +156,12 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         unlisted = tokens.take(places).cast(pa.binary())
         symbols = np.append(frequent["symbol"].to_numpy(), _SYMBOL.type(0))[entry]
         symbols[places] = _shapes(unlisted)
-        columns = {
-            "n_tokens": np.diff(bounds),
-            "symbols": cut_bytes(symbols, bounds * _SYMBOL.itemsize).cast(pa.binary()),
-            "listed_weight": np.add.reduceat(np.log10(np.append(frequent["count"], 0) + 1)[entry], bounds[:-1]),
-            "unlisted": lists(np.searchsorted(bounds, places, "right") - 1, unlisted, len(block)),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        return records(
+            n_tokens=np.diff(bounds),
+            symbols=cut_bytes(symbols, bounds * _SYMBOL.itemsize).cast(pa.binary()),
+            listed_weight=np.add.reduceat(np.log10(np.append(frequent["count"], 0) + 1)[entry], bounds[:-1]),
+            unlisted=lists(np.searchsorted(bounds, places, "right") - 1, unlisted, len(block)),
+        )
 
     returns = "n_tokens bigint, symbols binary, listed_weight double, unlisted array<binary>"
     encoded = texts.withColumn("text", text_udf(encode, returns, _LOOKUP_BYTES)("text"))
@@ -187,7 +188,8 @@ def _sum_expected_counts(encoded: DataFrame, chain: HiddenMarkov) -> HiddenMarko
             runs[pieces.cumsum() - 1] = lengths - (pieces - 1) * _TRAINING_RUN
             bounds = bounds_of(runs)
             for block in blocks(runs, _TRAINING_BLOCK):
-                table += np.vstack(expected_counts(chain, symbols[bounds[block.start] : bounds[block.stop]], runs[block]))
+                in_block = symbols[bounds[block.start] : bounds[block.stop]]
+                table += np.vstack(expected_counts(chain, in_block, runs[block]))
         lines = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([lines, *table[lines].T], ["line", *states])
 
@@ -222,7 +224,7 @@ def _score(encoded: DataFrame, model: LanguageModel, *carried: str) -> DataFrame
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("found_weight"))
     )
     listed = (F.col("n_tokens") - F.size("unlisted")).alias("listed")
-    rows = encoded.select(*carried, "row", "n_tokens", listed, "listed_weight", chain_term("symbols").alias("chain_term"))
+    rows = encoded.select(*carried, "row", "n_tokens", listed, "listed_weight", chain_term("symbols").alias("chain"))
     weight = F.col("listed_weight") + F.coalesce("found_weight", F.lit(0))
     return rows.join(looked_up, "row", "left").select(
         *carried,
@@ -230,5 +232,5 @@ def _score(encoded: DataFrame, model: LanguageModel, *carried: str) -> DataFrame
         (F.col("listed") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("bigint").alias("train_tokens"),
         (weight - F.col("n_tokens") * float(np.log10(vocabulary.total + vocabulary.distinct + 1))).alias("base_score"),
-        (weight + F.col("chain_term")).alias("score"),
+        (weight + F.col("chain")).alias("score"),
     )

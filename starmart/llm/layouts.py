@@ -4,6 +4,8 @@ The extractor sees only structure and lengths, so the text is filler. A page nam
 by attributes, or not at all, which makes the model learn densities and positions as well as names.
 """
 
+from collections.abc import Callable
+from functools import partial
 from random import Random
 
 import pyarrow as pa
@@ -34,7 +36,8 @@ class _Composer(Random):
     def page(self) -> str:
         self.named, self.html5 = self.choice([1, 1, 1, 0.8, 0.5, 0]), self.choice([1, 0.8, 0.4, 0])
         self.busy = self.choice([0.15, 0.3, 0.6])
-        column = self.maybe(self.menu, 0.1) + self.story() + self.some(self.comments, self.links, self.advert, self.form)
+        column = self.maybe(self.menu, 0.1) + self.story()
+        column += self.some(self.comments, self.links, self.advert, self.form)
         if self.random() < 0.4:
             column = self.part("content", column, tag=self.choice(["main", "div"]), mark="")
         body = "".join(self.sample([column, self.some(self.sidebar)], 2))
@@ -69,14 +72,18 @@ class _Composer(Random):
             lambda: f"<table>{self.several(lambda: '<tr>' + f'<td>{self.words(3)}' * 2, 3)}</table>": 0.5,
             lambda: f"<figure><img><figcaption>{self.words(9)}</figcaption></figure>": 0.5,
             lambda: f"{self.prose(40)}<br>": 1,
-            lambda: self.choice([self.advert, self.notice, self.sidebar, self.social, self.hidden])(True): 6 * self.busy,
+            self.interruption: 6 * self.busy,
             self.form: self.busy,
         }
         return self.choices(list(kinds), list(kinds.values()))[0]()
 
+    def interruption(self) -> str:
+        """Clutter within the story. Nothing but its name tells it from the story's own blocks."""
+        return self.choice([self.advert, self.notice, self.sidebar, self.social, self.hidden])(named=True)
+
     def paragraph(self) -> str:
-        aside = self.maybe(lambda: self.part(self.choice(["advert", "social"]), self.words(3), "span", named=True), 0.02)
-        return f"<p>{self.prose(self.choice([2, 10, 40, 40, 120]))}{aside}</p>"
+        aside = partial(self.part, self.choice(["advert", "social"]), self.words(3), "span", named=True)
+        return f"<p>{self.prose(self.choice([2, 10, 40, 40, 120]))}{self.maybe(aside, 0.02)}</p>"
 
     def menu(self) -> str:
         return self.part("menu", self.link_list(1))
@@ -93,7 +100,7 @@ class _Composer(Random):
         return self.part("sidebar", boxes, named=named)
 
     def links(self) -> str:
-        return self.part("sidebar", self.maybe(lambda: f"<h3>{self.words(2)}</h3>", 0.6) + self.link_list(6))
+        return self.part("sidebar", self.caption() + self.link_list(6))
 
     def notice(self, named: bool = False) -> str:
         return self.part("notice", self.blurb(25) + self.some(lambda: f"<button>{self.words(1)}</button>"), named=named)
@@ -120,7 +127,10 @@ class _Composer(Random):
             author = f"<div>{self.choice([self.link(2), self.words(2)])}</div>"
             return f"<{tag}>{author}{self.part(text_cue, text) if text_cue and named else text}</{tag}>"
 
-        return self.part("comment", self.maybe(lambda: f"<h3>{self.words(2)}</h3>", 0.6) + self.several(comment, 3), named=named)
+        return self.part("comment", self.caption() + self.several(comment, 3), named=named)
+
+    def caption(self) -> str:
+        return self.maybe(lambda: f"<h3>{self.words(2)}</h3>", 0.6)
 
     def part(self, cue: str, inner: str, tag: str = "", mark: str = _NOT_MAIN, named: bool = False) -> str:
         """An element with a purpose, which its tag or its attributes may give away."""
@@ -133,7 +143,7 @@ class _Composer(Random):
     def wrapped(self, inner: str) -> str:
         """Boxes that only lay out a page, some with misleading names."""
         while self.random() < 0.3:
-            name = self.choice(["row", "container", "page", "page", "site-content", "has-sidebar", "menu-closed", "form"])
+            name = self.choice("row container page grid site-content has-sidebar menu-closed form".split())
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 
@@ -154,11 +164,11 @@ class _Composer(Random):
     def words(self, typical: int) -> str:
         return f"w{self.randrange(10**self.randint(0, 6))} " * max(1, int(typical * self.lognormvariate(0, 0.6)))
 
-    def maybe(self, make, chance: float) -> str:
+    def maybe(self, make: Callable[[], str], chance: float) -> str:
         return make() if self.random() < chance else ""
 
-    def some(self, *makers) -> str:
+    def some(self, *makers: Callable[[], str]) -> str:
         return "".join(self.maybe(make, self.busy) for make in makers)
 
-    def several(self, make, most: int = 6) -> str:
+    def several(self, make: Callable[[], str], most: int = 6) -> str:
         return "".join(make() for _ in range(self.randint(1, most)))

@@ -41,7 +41,8 @@ def link_groups(members: DataFrame, comparer: Comparer, small_block_rows: int =
     flooded = stored(_flood_blocks(sized, comparer))
     links = flooded.select("node", "root")
     if not flooded.where("NOT settled").isEmpty():
-        links = links.union(stored(_flood_block_pairs(flooded.where("settled IS NOT NULL"), comparer, small_block_rows)))
+        divided = flooded.where("settled IS NOT NULL")
+        links = links.union(stored(_flood_block_pairs(divided, comparer, small_block_rows)))
     return links.where("node <> root")
 
 
@@ -99,12 +100,14 @@ def _flood_block_pairs(members: DataFrame, comparer: Comparer, small_block_rows:
         _block_count(settled, small_block_rows).alias("settled_blocks"),
     )
     draw = F.xxhash64("node")
+    home = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     last_met = open_blocks + F.when(settled, 0).otherwise(settled_blocks) - 1
     tiled = (
         members.join(join_side(counted.where(open_blocks > 0)), "group")
-        .withColumn("block", F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks)))
+        .withColumn("block", home)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last_met)))
-        .select("group", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"), "block", "node", "payload")
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .select(*_TILE, "block", "node", "payload")
     )
     return _by_tile(tiled).mapInArrow(flood, "node long, root long")
 

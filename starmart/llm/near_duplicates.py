@@ -45,7 +45,8 @@ def near_duplicate_groups(
     sets = stored(linkable.groupBy("fingerprint", "sketch").agg(F.min("doc_id").alias("node")))
 
     similarity = percent / 100
-    likely = link_groups(_buckets(sets, band_width(similarity, miss_rate)), partial(sketch_comparer, similarity=similarity))
+    buckets = _buckets(sets, band_width(similarity, miss_rate))
+    likely = link_groups(buckets, partial(sketch_comparer, similarity=similarity))
     clusters = connected_components(likely).selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
     candidates = texts.toDF("node", "payload").join(join_side(clusters), "node").where("payload IS NOT NULL")
     links = link_groups(candidates, partial(_set_comparer, percent=percent, width=shingle_words))

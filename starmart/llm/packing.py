@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
-from starmart.llm.text import bounds_of
+from starmart.llm.text import bounds_of, records
 from starmart.operators.numbering import number_rows
 
 
@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, order: Sequence[str] =
     def place(numbers: pa.Array) -> pa.Array:
         slot = np.searchsorted(first_numbers, numbers.to_numpy(), "right") - 1
         sequences = first_sequences[slot] + numbers.to_numpy() - first_numbers[slot]
-        return pa.StructArray.from_arrays([sequences, offsets[slot]], ["sequence_id", "offset"])
+        return records(sequence_id=sequences, offset=offsets[slot])
 
     placed = number_rows(pieces, ["length", *order], "offset", start=0).withColumn("offset", place("offset"))
     return placed.select(*pieces.columns, "offset.*")

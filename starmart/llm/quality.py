@@ -31,7 +31,7 @@ _STRENGTH_RANGE = (2.0, 1e6)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> BoostedTrees:
-    """Fit the text classifier on at most ``max_rows`` of ``documents`` (doc_id, text) with ``labels`` (doc_id, quality).
+    """Fit the classifier on at most ``max_rows`` of ``documents`` (doc_id, text) with ``labels`` (doc_id, quality).
 
     Null labels are skipped and equal texts count once. Without labels, every text gets even odds.
     """

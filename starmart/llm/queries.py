@@ -40,7 +40,8 @@ URL_RULES = (
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     text = main_text("html", fit_extractor(starter_pages(spark))).alias("text")
-    return read_table(spark, data_dir, "pages").select("page_id", "url", text).selectExpr("*", "bigint(length(text)) AS n_chars")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", text)
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

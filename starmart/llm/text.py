@@ -59,6 +59,11 @@ def lists(owner: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.Li
     return pa.ListArray.from_arrays(bounds_of(np.bincount(owner, minlength=count)).astype(np.int32), values)
 
 
+def records(**columns: np.ndarray | pa.Array | list) -> pa.StructArray:
+    """One struct per row of equally long columns."""
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
 def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of rows, each smaller than ``limit`` without its last row."""
     starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit))

@@ -28,6 +28,7 @@ from starmart.llm.text import (
     joined_bytes,
     lists,
     mix,
+    records,
     run_starts,
     split_words,
     text_blocks,
@@ -84,8 +85,8 @@ def fit_toxicity(
 
     def describe(texts: pa.Array) -> pa.StructArray:
         mentions, twins = swap.pairs(texts)
-        found = [lists(*_present(version, features), len(texts)) for version in (texts, mentions, twins)]
-        return pa.StructArray.from_arrays(found, ["whole", "mention", "twin"])
+        versions = {"whole": texts, "mention": mentions, "twin": twins}
+        return records(**{name: lists(*_present(version, features), len(texts)) for name, version in versions.items()})
 
     described = text_udf(describe, "whole array<int>, mention array<int>, twin array<int>")("text")
     examples = sample.select(F.xxhash64("text").alias("order"), "label", described.alias("found")).select(
@@ -156,7 +157,8 @@ def _screen_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
                 rows, found = _occurrences(np.where(hashes == 0, -1, numbers.reshape(hashes.shape)), words, bounds)
                 pairs = np.sort(found << 32 | rows)
                 first, toxic = run_starts(pairs), batch["label"][block].to_numpy()[pairs.astype(np.int32)] > 0
-                counts = [np.bincount(pairs[part] >> 32, minlength=len(features)) for part in (first, first & toxic, ~toxic)]
+                counted = (pairs[part] >> 32 for part in (first, first & toxic, ~toxic))
+                counts = [np.bincount(numbers, minlength=len(features)) for numbers in counted]
                 yield pa.record_batch([features, *counts], ["feature", "texts", "toxic", "clean_words"])
 
     rate = sample.agg(F.avg("label")).first()[0]

@@ -76,9 +76,7 @@ def fit_url_model(labelled: DataFrame, buckets: int = 1 << 15, ridge: float = 0.
     return UrlModel(fitted.intercept, fitted.coefficients.toArray().round(6).tolist())
 
 
-def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
-) -> DataFrame:
+def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
     """Judge each row of ``pages`` (page_id, url).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits, or null), ``verdict`` (``allow``
@@ -132,7 +130,8 @@ def starter_urls(spark: SparkSession, rows: int = 3000) -> DataFrame:
         one_of(filled, "layout"),
         one_of(["", "index.html", "1", "2024/"], "end"),
     )
-    return spark.range(rows, numPartitions=1).withColumns(parts).select(url.alias("url"), blocked.cast("int").alias("blocked"))
+    drawn = spark.range(rows, numPartitions=1).withColumns(parts)
+    return drawn.select(url.alias("url"), blocked.cast("int").alias("blocked"))
 
 
 def _gram_hashes(host: Column, path: Column) -> Column:

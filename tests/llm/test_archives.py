@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.llm import queries
 from starmart.llm.archive_reader import fetch_records, list_members, read_index, read_records, resolve_revisits
 from starmart.llm.archive_writer import write_packages
+from starmart.llm.tables import stored
 from starmart.llm.warc import format_record, parse_records
 from starmart.llm.zip_directory import read_directory
 from tests.llm.support import ODD_TEXTS, table, with_clashing
@@ -44,12 +45,12 @@ def test_every_page_comes_back_with_its_size_digest_and_original(spark, tmp_path
 
 def test_payloads_survive_small_packages_and_small_spans(spark, tmp_path):
     pages = [(number, f"https://a.example/{number}", f"<p>{number % 40}é" * (number % 40)) for number in range(120)]
-    folder = str(tmp_path / "crawl, 1 é")
-    packages = write_packages(table(spark, pages, PAGES).coalesce(1), folder, NOON, revisit_bytes=10, package_bytes=20_000)
+    crawl, folder = table(spark, pages, PAGES).coalesce(1), str(tmp_path / "crawl, 1 é")
+    packages = write_packages(crawl, folder, NOON, revisit_bytes=10, package_bytes=20_000)
     assert packages.count() == 3 and all(zipfile.ZipFile(path).testzip() is None for (path,) in packages.collect())
-    records = spark.createDataFrame(read_records(packages, span_bytes=1000).withColumn("task", F.spark_partition_id()).toArrow())
+    records = stored(read_records(packages, span_bytes=1000).withColumn("task", F.spark_partition_id()))
     assert records.select("task").distinct().count() > 3 and records.where("record_type = 'revisit'").count() == 76
-    restored = resolve_revisits(records, "payload").select("url", F.coalesce("original.payload", "payload").cast("string"))
+    restored = resolve_revisits(records, "payload").selectExpr("url", "string(nvl(original.payload, payload))")
     assert rows_of(restored) == sorted(page[1:] for page in pages)
 
     index = read_index(list_members(packages), span_bytes=137)
@@ -83,7 +84,8 @@ def test_members_are_located_through_plain_and_zip64_directories(monkeypatch, li
             package.writestr(name, content)
     data = written.getvalue()
     assert (b"PK\x06\x06" in data) == (limit < 200)
-    assert {name: data[start : start + size] for name, _, start, size in read_directory(pa.BufferReader(data))} == contents
+    members = read_directory(pa.BufferReader(data))
+    assert {name: data[start : start + size] for name, _, start, size in members} == contents
     for damaged in (b"", data[:-1], data[10:]):
         with pytest.raises(ValueError):
             list(read_directory(pa.BufferReader(damaged)))

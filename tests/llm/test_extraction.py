@@ -62,7 +62,7 @@ def test_references_white_space_and_markup_inside_the_story(extract):
 def test_odd_pages(extract):
     long, deep = f"<article>{f'<p>{FIRST}' * 5000}", f"<article>{'<span>' * 20_000}{FIRST}"
     huge_number = f"<article><p>{FIRST} &#{'9' * 5000};"
-    found = extract([None, "", "<html></html>", "<script>never closed", long, long, deep, huge_number, "<div>" * 20_000])
+    found = extract([None, "", "<html></html>", "<script>unclosed", long, long, deep, huge_number, "<div>" * 20_000])
     assert found == ["", "", "", "", *[" ".join([FIRST] * 5000)] * 2, FIRST, f"{FIRST} \ufffd", ""]
     assert extract([]) == []
 

@@ -80,7 +80,8 @@ def test_states_learn_languages_and_emit_a_proper_distribution(spark):
     assert base == pytest.approx(mixed_base) and score > mixed_score + 50
     vocabulary = model.vocabulary
     assert vocabulary.mass.sum() == vocabulary.total + vocabulary.distinct + len(vocabulary.mass) - 10
-    assert model.chain.emission.sum(axis=0) == pytest.approx(1) and model.chain.transition.sum(axis=1) == pytest.approx(1)
+    assert model.chain.emission.sum(axis=0) == pytest.approx(1)
+    assert model.chain.transition.sum(axis=1) == pytest.approx(1)
 
 
 def test_nothing_to_train_on(spark):

@@ -23,9 +23,13 @@ def components(count: int, links) -> list[int]:
 
 
 def brute_force(texts: list[str | None], percent: int) -> list[tuple]:
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in map(words_of, texts)]
-    pairs = itertools.combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if (both := len(x & y)) and 100 * both >= percent * (len(x) + len(y) - both)]
+    def linked(one: set, other: set) -> bool:
+        shared = len(one & other)
+        return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+    split = map(words_of, texts)
+    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in split]
+    links = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if linked(sets[a], sets[b])]
     return [(key, len(sets[key]), root, key == root) for key, root in enumerate(components(len(sets), links))]
 
 
@@ -74,7 +78,8 @@ def test_a_divided_group_loses_no_link_and_lists_few(spark):
         numbers = np.array([payload[0] for payload in payloads.to_pylist()])
         return lambda one, others: abs(numbers[others] - numbers[one]) <= 3
 
-    members = table(spark, [(5, node, bytes([value])) for node, value in enumerate(values)], "group long, node long, payload binary")
+    rows = [(5, node, bytes([value])) for node, value in enumerate(values)]
+    members = table(spark, rows, "group long, node long, payload binary")
     links = rows_of(link_groups(members, comparer, small_block_rows=30))
     all_pairs = [(a, b) for (a, x), (b, y) in itertools.combinations(enumerate(values), 2) if abs(x - y) <= 3]
     assert components(len(values), links) == components(len(values), all_pairs) and len(links) < len(all_pairs) / 20
@@ -95,4 +100,5 @@ def test_estimates_are_unbiased_and_pairs_at_the_threshold_become_candidates(siz
 def test_the_correction_is_the_rate_at_which_disjoint_sets_collide():
     registers = unpacked(sketches(*(range(at, at + 2000) for at in range(0, 400_000, 2000))))["registers"]
     collisions = (registers[:100, None] == registers[100:]) & (registers[100:] > 0)
-    assert collisions.sum(axis=2).mean() == pytest.approx(hyperminhash.expected_collisions(2000, np.array([2000]))[0], rel=0.15)
+    (expected,) = hyperminhash.expected_collisions(2000, np.array([2000]))
+    assert collisions.sum(axis=2).mean() == pytest.approx(expected, rel=0.15)

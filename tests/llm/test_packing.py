@@ -24,8 +24,8 @@ def expected_pieces(texts: list[tuple[int, str | None]], name: str, capacity: in
     tokenizer, pieces = Tokenizer.from_file(tokenizer_path(name)), []
     for doc_id, text in texts:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], ID_TYPE)
-        cuts = itertools.pairwise([0, *reversed(range(len(ids), 0, -capacity))])
-        pieces += [(doc_id, piece, start, stop - start, ids[start:stop].tobytes()) for piece, (start, stop) in enumerate(cuts)]
+        for piece, (start, stop) in enumerate(itertools.pairwise([0, *reversed(range(len(ids), 0, -capacity))])):
+            pieces.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes()))
     return pieces
 
 
@@ -48,10 +48,11 @@ def gapless_sequences(packed, capacity: int) -> int:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_exactly_the_tokenizers(spark, name):
     dice = random.Random(8)
-    parts = [" ", " ", " ", "\n", "\u00a0", "\u2003", "\u0085", "\x1c", "a", "The", "'s", "é", "12", "€", "😀", "<|endoftext|>"]
+    parts = [*"   \n\u00a0\u2003\u0085\x1caé€😀", "The", "'s", "12", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(1500)]
     corpus = with_clashing(documents(spark, texts), "piece start length ids").coalesce(2)
-    assert rows_of(token_pieces(corpus, tokenizer_path(name), 2, 16)) == expected_pieces(list(enumerate(texts)), name, 16)
+    pieces = token_pieces(corpus, tokenizer_path(name), 2, 16)
+    assert rows_of(pieces) == expected_pieces(list(enumerate(texts)), name, 16)
 
 
 def test_sample_documents_are_packed_as_tightly_as_by_plain_best_fit(spark, sample_dir):
@@ -62,7 +63,8 @@ def test_sample_documents_are_packed_as_tightly_as_by_plain_best_fit(spark, samp
 
 
 def test_assembled_sequences_give_back_every_piece(spark):
-    pieces = token_pieces(documents(spark, ["a b c", None, "one two " * 9, "a b c"]).coalesce(1), tokenizer_path(), 2, 8)
+    corpus = documents(spark, ["a b c", None, "one two " * 9, "a b c"]).coalesce(1)
+    pieces = token_pieces(corpus, tokenizer_path(), 2, 8)
     unpacked = [
         (doc_id, ids[4 * (stop - length) : 4 * stop])
         for _, ids, doc_ids, lengths in assemble_sequences(pack_pieces(pieces, 8)).collect()

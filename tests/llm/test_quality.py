@@ -30,8 +30,8 @@ def sites(spark):
         "lone.example/a": [],
     }
     rows = [(f"https://{site}/page", text) for site, own in texts.items() for text in [*own, UNDECIDED]]
-    numbered = table(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id bigint, url string, text string")
-    return with_clashing(numbered, "host path score keep log_odds")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return with_clashing(table(spark, numbered, "doc_id bigint, url string, text string"), "host path score keep log_odds")
 
 
 def test_an_undecided_text_takes_after_its_path_then_its_host_then_the_corpus(sites):

@@ -38,7 +38,8 @@ def test_the_longest_fitting_rule_wins_and_the_model_judges_the_rest(spark):
 
 
 def test_of_equally_long_rules_the_longer_host_wins_and_then_a_block(spark):
-    rules = [UrlRule("block", "org", "/ab"), UrlRule("allow", "a.org"), UrlRule("allow", "b.org"), UrlRule("block", "b.org")]
+    rules = [UrlRule("block", "org", "/ab"), UrlRule("allow", "a.org")]
+    rules += [UrlRule("allow", "b.org"), UrlRule("block", "b.org")]
     pages = table(spark, [(1, "http://a.org/ab"), (2, "http://b.org/")], PAGES)
     assert rows_of(judge_urls(pages, BLOCK_ALL, rules), "rule", "verdict") == [("a.org/", "allow"), ("b.org/", "block")]
 
