@@ -66,7 +66,8 @@ def refresh_from_file(spark: SparkSession, path: str, warehouse_root: str) -> Wa
     Lines that cannot be typed are quarantined with their ``line_no``, their text and the reason.
     """
     warehouse, lines = Warehouse(spark, warehouse_root), large_file_lines(spark, path)
-    parsed = _stage_lines(type_fields(lines.withColumn("empty", F.expr("line = ''")), "block", "place", "empty"), warehouse)
+    typed = type_fields(lines.withColumn("empty", F.expr("line = ''")), "block", "place", "empty")
+    parsed = _stage_lines(typed, warehouse)
     filled = parsed.where("NOT empty")
     rejected = number_lines(filled.where("fault IS NOT NULL"), parsed).where("line_no > 1")
     run_together(

@@ -41,7 +41,8 @@ def test_a_hot_district_is_shared_between_the_connections(spark, database):
 
 def test_publishing_after_a_refresh_with_a_new_month_leaves_the_database_equal(spark, database, warehouse):
     for months in (["2024-03-01"], ["2024-03-01", "2024-04-01"]):
-        refresh.replace_star(frame(spark, [report(month, suspect_diisolasi=len(months)) for month in months]), warehouse)
+        feed = frame(spark, [report(month, suspect_diisolasi=len(months)) for month in months])
+        refresh.replace_star(feed, warehouse)
         publish.publish_star(warehouse, database)
     for spec in STAR_TABLES:
         assert rows_of(database.read(spec.name, spec.key)) == rows_of(warehouse.read(spec))

@@ -161,7 +161,8 @@ def test_appending_the_repaired_rows_changes_the_fact(spark, warehouse):
 
     warehouse.staging().replace(frame(spark, [report(suspect_diisolasi=3), report("7/3/2024", suspect_diisolasi=4)]))
     assert load() == [(3,)]
-    staging.append_delivery(repair.stage_repaired_rows(warehouse.quarantine(facts.UNDATED).read(), warehouse), warehouse)
+    delivery = repair.stage_repaired_rows(warehouse.quarantine(facts.UNDATED).read(), warehouse)
+    staging.append_delivery(delivery, warehouse)
     assert load() == [(7,)]
     assert rows_of(warehouse.staging(repair.SPELLINGS).read()) == [("7/3/2024", "2024-03-07", 1)]
 
