@@ -81,14 +81,14 @@ def sequence_layout(documents: DataFrame) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality, learned without a fifth of the labels.
+    """Every document's probability of being good, and whether to keep it.
 
     Documents have no url. Their source stands for the host, and their language for the path, as sites
     commonly have a section per language.
     """
-    documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
-    model = fit_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_quality(documents, model, host="source", path="lang").withColumn("held_out", held_out)
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_quality(documents, read_table(spark, data_dir, "labels"))
+    return score_quality(documents, model, host="source", path="lang")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

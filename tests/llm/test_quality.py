@@ -57,9 +57,12 @@ def test_hosts_that_differ_only_by_chance_are_shrunk_to_the_corpus(spark):
     assert 0.72 < low <= high < 0.88
 
 
-def test_held_out_accuracy(spark, medium_dir):
-    scores = queries.quality_scores(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
-    outcomes = rows_of(scores.where("held_out"), "quality", "keep")
+def test_held_out_accuracy(spark, medium_dir, tmp_path):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    labels.where("doc_id % 5 > 0").write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
+    held_out = queries.quality_scores(spark, str(tmp_path)).join(labels.where("doc_id % 5 = 0"), "doc_id")
+    outcomes = rows_of(held_out, "quality", "keep")
     assert (1, False) not in outcomes and outcomes.count((0, False)) >= 4 * outcomes.count((0, True)) + 1
 
 
