@@ -72,6 +72,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-comments" and "tag-social" describe an element's state or topic, not its purpose.
+_STATE_NAME = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"(?is)hidden=|aria-hidden=.?true|style=.*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 
 # A longer decimal number is no character, and too long a one cannot even be converted.
@@ -153,7 +155,7 @@ class Forest:
         for name, value in _ATTRIBUTE.findall(attributes):
             name = name.lower()
             if name in ("class", "id", "role", "itemprop"):
-                for word in _NAME_WORD.findall(value):
+                for word in _NAME_WORD.findall(_STATE_NAME.sub("", value)):
                     cues |= _CUE_OF_WORD.get(word.lower(), 0)
             elif _INVISIBLE.match(f"{name}={value}"):
                 cues |= _CUE_OF_WORD["hidden"]

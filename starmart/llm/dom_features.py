@@ -115,10 +115,14 @@ def node_features(trees: Trees) -> np.ndarray:
 def _densest_container(
     trees: Trees, cluttered: np.ndarray, in_content: np.ndarray, in_landmark: np.ndarray, headlines: np.ndarray
 ) -> np.ndarray:
-    """For each node, the container on its page with the most prose of its own, weighted by the cues around it."""
+    """For each node, the container on its page with the most prose of its own, weighted by the cues around it.
+
+    An unnamed box without a headline may be just a paragraph or a section, so it also counts for its parent.
+    """
     containers = trees.nearest(np.isin(trees.kind, [KIND["box"], KIND["landmark"], KIND["cell"]]))
-    prose = np.sqrt(np.bincount(containers, trees.own_prose, len(trees.node)))
-    weight = prose * np.where(cluttered, 0.01, 1 + in_content + in_landmark) * (1 + (headlines > 0))
+    prose = np.bincount(containers, trees.own_prose, len(trees.node))
+    prose += 0.75 * trees.among_children(prose * (trees.cues == 0) * (headlines == 0))
+    weight = np.sqrt(prose) * np.where(cluttered, 0.01, 1 + in_content + in_landmark) * (1 + (headlines > 0))
     order = np.lexsort((-weight, trees.root))
     return order[run_starts(trees.root)][np.cumsum(trees.is_root) - 1]
 

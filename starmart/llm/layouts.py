@@ -35,14 +35,14 @@ def compose_page(seed: int) -> str:
 class _Composer(Random):
     def page(self) -> str:
         self.named, self.html5 = self.choice([1, 1, 1, 0.8, 0.5, 0]), self.choice([1, 0.8, 0.4, 0])
-        self.busy = self.choice([0.15, 0.3, 0.6])
+        self.busy, self.paragraph_tag = self.choice([0.15, 0.3, 0.6]), self.choice(["p"] * 9 + ["div"])
         column = self.maybe(self.menu, 0.1) + self.story()
         column += self.some(self.comments, self.links, self.advert, self.form)
         if self.random() < 0.4:
             column = self.part("content", column, tag=self.choice(["main", "div"]), mark="")
         body = "".join(self.sample([column, self.some(self.sidebar)], 2))
         if self.random() < 0.05:
-            body = f"<table><tr><td>{self.menu()}<td>{column}</table>"
+            return f"<table><tr><td>{self.blurb(4)}<tr><td>{self.menu()}<td>{column}<tr><td>{self.blurb(9)}</table>"
         top = self.some(self.notice, self.header) + self.maybe(self.menu, 0.8) + self.maybe(self.advert, 0.4)
         whole = top + self.wrapped(body) + self.maybe(self.footer, 0.9) + self.some(self.notice)
         return f"<html><body>{self.wrapped(whole)}</body></html>"
@@ -51,8 +51,8 @@ class _Composer(Random):
         headline = self.maybe(lambda: f"<h1{_MAIN}>{self.words(8)}</h1>", 0.85) or f"<h2{_MAIN}>{self.words(8)}</h2>"
         blocks = [self.paragraph(), *(self.block() for _ in range(self.choice([0, 0, 1, 2, 3, 5, 8, 12, 30])))]
         if self.random() < 0.15:
-            tag = self.choice(["section", "div"])
-            blocks = [f"<{tag}>{''.join(blocks[at : at + 3])}</{tag}>" for at in range(0, len(blocks), 3)]
+            tag, size = self.choice(["section", "div"]), self.randint(1, 4)
+            blocks = [f"<{tag}>{''.join(blocks[at : at + size])}</{tag}>" for at in range(0, len(blocks), size)]
         body = self.part("content", "".join(blocks), mark="") if self.random() < 0.3 else "".join(blocks)
         body += self.maybe(lambda: self.some(self.social, self.links, self.comments, self.footer), 0.4)
         tag = self.choice(["article", "article", "main"]) if self.random() < self.html5 else "div"
@@ -83,7 +83,8 @@ class _Composer(Random):
 
     def paragraph(self) -> str:
         aside = partial(self.part, self.choice(["advert", "social"]), self.words(3), "span", named=True)
-        return f"<p>{self.prose(self.choice([2, 10, 40, 40, 120]))}{self.maybe(aside, 0.02)}</p>"
+        text = self.prose(self.choice([2, 10, 40, 40, 120])) + self.maybe(aside, 0.02)
+        return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
 
     def menu(self) -> str:
         return self.part("menu", self.link_list(1))
@@ -143,7 +144,7 @@ class _Composer(Random):
     def wrapped(self, inner: str) -> str:
         """Boxes that only lay out a page, some with misleading names."""
         while self.random() < 0.3:
-            name = self.choice("row container page grid site-content has-sidebar menu-closed form".split())
+            name = self.choice("row container page grid site-content sidebar-left menu-closed form".split())
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 

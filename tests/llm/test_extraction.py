@@ -34,6 +34,8 @@ PAGES = {
         <div id="sidebar"><p>{REMARK}</p></div><div id="footer">All rights reserved</div></div>""",
     "unnamed": f"""<div>{LINKS}</div><div><h1>Bridge closed</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div><ul><li>{LINKS}<li>{LINKS}</ul></div><div>Imprint</div>""",
+    "boxes": f"""<nav>{LINKS}</nav><div class="post tag-social has-comments"><h1>Bridge closed</h1><div>{FIRST}</div>
+        <div>{SECOND}</div></div><footer>Imprint</footer>""",
     "table": f"<TABLE><TR><TD>{LINKS}<TD class=content><H1>Bridge closed</H1>{FIRST}<BR><BR>{SECOND}</TABLE>",
 }
 
