@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the labels and the
 benchmark. The four filters return the documents that they keep, with all their columns. The last stage
 returns where each piece of each document lies in the sequences.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.decontamination import drop_contaminated
@@ -13,6 +17,7 @@ from starmart.llm.quality import drop_low_quality, fit_quality
 from starmart.llm.queries import sequence_layout
 from starmart.llm.tables import read_table, stored
 from starmart.llm.toxicity import drop_toxic, fit_toxicity
+from starmart.runtime import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """The classifiers learn from the labelled originals, also from those that an earlier stage has dropped."""
     return read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a folder's documents.")
+    parser.add_argument("data")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
