@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def join_side(rows: DataFrame) -> DataFrame:
-    """Store and count a table of numbers, and mark it for broadcast only if it is short.
+    """Store and count a table of short, fixed-size rows, and mark it for broadcast only if it is short.
 
     A wide table that is joined to it then stays in place. Beyond the bound, both sides are shuffled.
     """
@@ -34,12 +35,28 @@ def join_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def commonest(counts: DataFrame, key: str, limit: int) -> pa.Table:
+    """The ``limit`` rows of a stored table with the greatest ``count``, ties going to the smaller ``key``.
+
+    A histogram gives their least count first. Otherwise every task would send that many rows to a single one.
+    """
+    classes = counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
+    least, reached = 0, 0
+    for _, least, size in sorted(classes.collect(), reverse=True):
+        reached += size
+        if reached >= limit:
+            break
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), key).limit(limit).toArrow().combine_chunks()
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Null labels are skipped. Equal texts count once, and conflicting labels give way to the greatest.
     """
     known = labels.where(F.col(label).isNotNull()).select("doc_id", (F.col(label).cast("int") > 0).alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
+    # Thinning to about twice the sample first keeps a large table of labels out of the one task that cuts it.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = known.where(draw * known.count() <= 2 * max_rows + 100).orderBy(draw, "label").limit(max_rows)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("text").agg(F.max("label").cast("int").alias("label"))
