@@ -2,10 +2,11 @@
 
 1. Each text is sketched where it lies. Equal shingle sets collapse into one, before any band is formed.
 2. Sets that share a band are compared by their sketches. The likely pairs connect into clusters.
+   A crowded bucket is not compared pairwise: :mod:`starmart.llm.prefix_filter` connects its members.
 3. Only the texts in a cluster are gathered, and links are confirmed on their whole sets of shingles.
 
 No link is ever false. A true one is missed only by chance: at the threshold less often than ``miss_rate``,
-and far less often above it. No bucket or cluster is capped; :mod:`starmart.llm.linking` divides large ones.
+and far less often above it. Nothing is capped; :mod:`starmart.llm.linking` divides large clusters.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.hyperminhash import SKETCH_FIELDS, band_keys, band_width, sketch_comparer, sketch_texts
-from starmart.llm.linking import link_groups
+from starmart.llm.linking import SMALL_BLOCK_ROWS, link_groups
+from starmart.llm.prefix_filter import possible_links
 from starmart.llm.tables import join_side, stored
 from starmart.llm.text import bounds_of, cut_bytes, owners, ranges, run_starts, shingle_columns, split_words, text_udf
 from starmart.operators.components import connected_components
@@ -44,12 +46,13 @@ def near_duplicate_groups(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stored(linkable.groupBy("fingerprint", "sketch").agg(F.min("doc_id").alias("node")))
 
-    similarity = percent / 100
-    buckets = _buckets(sets, band_width(similarity, miss_rate))
-    likely = link_groups(buckets, partial(sketch_comparer, similarity=similarity))
+    buckets = _buckets(sets, band_width(percent / 100, miss_rate))
+    sketched = buckets.where("NOT crowded").join(sets, "node").selectExpr("group", "node", "sketch AS payload")
+    likely = link_groups(sketched, partial(sketch_comparer, similarity=percent / 100))
+    if not (crowd := buckets.where("crowded").select("node")).isEmpty():
+        likely = likely.union(possible_links(stored(_with_texts(crowd.distinct(), texts)), percent, shingle_words))
     clusters = connected_components(likely).selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
-    candidates = texts.toDF("node", "payload").join(join_side(clusters), "node").where("payload IS NOT NULL")
-    links = link_groups(candidates, partial(_set_comparer, percent=percent, width=shingle_words))
+    links = link_groups(_with_texts(clusters, texts), partial(_set_comparer, percent=percent, width=shingle_words))
 
     roots = sets.join(connected_components(links), "node", "left").selectExpr("fingerprint", "nvl(root, node) AS root")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
@@ -75,7 +78,7 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words:
 
 
 def _buckets(sets: DataFrame, width: int) -> DataFrame:
-    """The members (group, node, payload) of every band's bucket that has several.
+    """The members (group, node) of every band's bucket that has several, and whether it is ``crowded``.
 
     Close copies share most of their bands, so of buckets with the same members only one is kept.
     """
@@ -83,9 +86,13 @@ def _buckets(sets: DataFrame, width: int) -> DataFrame:
     bands = sets.select("node", F.explode_outer(keys("sketch")).alias("group"))
     roster = F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("checksum")
     shared = bands.groupBy("group").agg(*roster).where("size > 1")
-    distinct = shared.groupBy("size", "first", "checksum").agg(F.min("group").alias("group")).select("group")
-    members = bands.join(join_side(distinct), "group").join(sets, "node")
-    return members.select("group", "node", F.col("sketch").alias("payload"))
+    distinct = shared.groupBy("size", "first", "checksum").agg(F.min("group").alias("group"))
+    marked = distinct.select("group", (F.col("size") > SMALL_BLOCK_ROWS).alias("crowded"))
+    return stored(bands.join(join_side(marked), "group"))
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.toDF("node", "payload").where("payload IS NOT NULL").join(join_side(members), "node")
 
 
 def _set_comparer(texts: pa.Array, percent: int, width: int) -> Callable[[int, np.ndarray], np.ndarray]:

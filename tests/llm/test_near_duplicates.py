@@ -10,6 +10,7 @@ import pytest
 from starmart.llm import hyperminhash
 from starmart.llm.linking import link_groups
 from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from starmart.llm.prefix_filter import possible_links
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing, words_of
 from tests.support import MANY_PARTITIONS, rows_of, settings
 
@@ -70,6 +71,26 @@ def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("own_words", [12, 40])
+def test_pages_of_one_template_are_not_connected_but_their_copies_are(spark, own_words):
+    dice = random.Random(own_words)
+    template = prose(dice, 100)
+    texts = [f"{template} page{number} {prose(dice, own_words)}" for number in range(2000)]
+    texts += [f"{texts[7]} more", texts[8].partition(" ")[2]]
+    links = possible_links(table(spark, enumerate(texts), "node long, payload string"), 85, 5)
+    assert rows_of(links) == [(2000, 7), (2001, 8)]
+
+
+@pytest.mark.parametrize("ranked_shingles", [0, 10_000])
+def test_the_prefix_filter_loses_no_pair_in_any_order(spark, ranked_shingles):
+    dice = random.Random(5)
+    spans = [(family * 100 + dice.randrange(6), dice.randint(18, 28)) for family in range(300) for _ in range(2)]
+    texts = [" ".join(map(str, range(start, start + size))) for start, size in spans]
+    links = possible_links(table(spark, enumerate(texts), "node long, payload string"), 80, 5, ranked_shingles)
+    expected = {(key, root) for key, _, root, kept in brute_force(texts, 80) if not kept}
+    assert len(expected) > 30 and expected <= {(max(link), min(link)) for link in rows_of(links)}
+
+
 def test_a_divided_group_loses_no_link_and_lists_few(spark):
     dice = random.Random(6)
     values = [dice.randrange(10) for _ in range(600)] + [dice.randrange(10, 250) for _ in range(70)]
