@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from starmart import catalog
-from starmart.feed import FEED_SCHEMA
+from starmart.feed import ARRIVAL_ORDER, FEED_SCHEMA
 from starmart.plans import dimensions, discovery, handoff, ingest, publish, refresh, staging
 from starmart.runtime import build_session
 from starmart.sinks.warehouse import SNAPSHOT, Warehouse
@@ -91,7 +91,8 @@ def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.from_database:
         staging.export_snapshot(configured_database(spark).read(SNAPSHOT, ["kode_kab"]), warehouse)
     else:
-        staging.export_snapshot(warehouse.staging().read(), warehouse)
+        staged = warehouse.staging().read().drop(*ARRIVAL_ORDER)
+        staging.export_snapshot(staged, warehouse, staged.schema)
 
 
 def run_expired(spark: SparkSession, options: argparse.Namespace) -> None:
