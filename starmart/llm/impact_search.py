@@ -70,7 +70,9 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int, block_rows: int =
     gathered = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
     query_blocks = stored(_dealt(queries, block_rows, "block").groupBy("block").agg(gathered))
     shards_by_block = index.withColumn("block", _each_number(query_blocks, "block"))
-    tiles = shards_by_block.join(query_blocks.withColumn("shard", _each_number(index, "shard")), ["shard", "block"])
+    blocks_by_shard = query_blocks.withColumn("shard", _each_number(index, "shard"))
+    # Spark's size estimate leaves the copies out, so it must not choose to broadcast them.
+    tiles = shards_by_block.join(blocks_by_shard.hint("merge"), ["shard", "block"])
     found = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
