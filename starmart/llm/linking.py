@@ -113,7 +113,10 @@ def _flood_block_pairs(members: DataFrame, comparer: Comparer, small_block_rows:
 
 
 def _by_tile(tiled: DataFrame) -> DataFrame:
-    return tiled.repartition(task_count(tiled.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
+    """Deal a group's tiles to consecutive tasks. Hashing each tile would give some tasks several and others none."""
+    tasks = task_count(tiled.sparkSession)
+    number = F.hash("group") + F.col("low") + (F.col("high") - F.col("low")) * (_SMALL_BLOCKS + 1)
+    return tiled.repartitionById(tasks, F.pmod(number, tasks).cast("int")).sortWithinPartitions(*_TILE, "node")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:

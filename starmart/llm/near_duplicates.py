@@ -47,7 +47,8 @@ def near_duplicate_groups(
     sets = stored(linkable.groupBy("fingerprint", "sketch").agg(F.min("doc_id").alias("node")))
 
     buckets = _buckets(sets, band_width(percent / 100, miss_rate))
-    sketched = buckets.where("NOT crowded").join(sets, "node").selectExpr("group", "node", "sketch AS payload")
+    small_buckets = join_side(buckets.where("NOT crowded").drop("crowded"))
+    sketched = sets.selectExpr("node", "sketch AS payload").join(small_buckets, "node")
     likely = link_groups(sketched, partial(sketch_comparer, similarity=percent / 100))
     if not (crowd := buckets.where("crowded").select("node")).isEmpty():
         likely = likely.union(possible_links(stored(_with_texts(crowd.distinct(), texts)), percent, shingle_words))
