@@ -19,11 +19,11 @@ from tests.support import rows_of
 
 def assert_counts_are_exact(scores, rows: list[tuple[int, str | None, bool]]) -> None:
     counts = Counter(token for _, text, held_out in rows if not held_out for token in [*words_of(text), None])
-    expected = []
+    total, expected = counts.total(), []
     for doc_id, text, held_out in rows:
         seen = [counts[token] for token in [*words_of(text), None]]
-        base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
-        expected.append((doc_id, held_out, len(seen), sum(map(bool, seen)), counts.total(), base))
+        base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen)
+        expected.append((doc_id, held_out, len(seen), sum(map(bool, seen)), total, base))
     found = rows_of(scores)
     assert [row[:5] for row in found] == [row[:5] for row in sorted(expected)]
     assert [row[5] for row in found] == pytest.approx([row[5] for row in sorted(expected)], rel=1e-10)
