@@ -69,7 +69,8 @@ def read_index(members: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
     archives = _archives(members).where(F.col("method") == STORED).withColumn("filename", filename)
     offset, length = F.col("offset").try_cast("bigint"), F.col("length").try_cast("bigint")
     inside = (length > 0) & offset.between(0, F.col("size") - length)
-    located = entries.join(archives, ["package", "filename"]).where(inside)
+    # Spark takes the entries to be as few as the members that they come from, and would broadcast them.
+    located = entries.join(archives.hint("merge"), ["package", "filename"]).where(inside)
     return located.select("url", "package", "name", (F.col("start") + offset).alias("start"), length.alias("size"))
 
 
@@ -81,6 +82,7 @@ def read_records(packages: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame
 
     An archive is divided at indexed records about every ``span_bytes``, and records that the index omits are
     read too. An archive that has no index, or is deflated by the ZIP itself, is streamed by one task.
+    Spark cannot foresee the size of the result, so store it before joining it.
     """
     members = list_members(packages)
     archives = _archives(members).withColumn("stop", F.col("start") + F.col("size"))
@@ -101,7 +103,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
     originals = responses.agg(F.first(F.struct(*columns)).alias("original"))
     own, revisit = records.drop("original"), F.col("record_type").eqNullSafe("revisit")
-    resolved = look_up(own.where(revisit), originals, ["refers_to"], "left")
+    resolved = look_up(own.where(revisit).hint("merge"), originals, ["refers_to"], "left")
     return own.where(~revisit).unionByName(resolved, allowMissingColumns=True)
 
 
