@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.markov import HiddenMarkov, expected_counts, log10_likelihoods
-from starmart.llm.tables import stored
+from starmart.llm.tables import commonest, stored
 from starmart.llm.text import (
     Words,
     blocks,
@@ -134,8 +134,7 @@ def _count_tokens(texts: DataFrame, own_symbols: int, listed_tokens: int) -> Voc
     counts = stored(partial.groupBy("token", "shape").agg(F.sum("count").alias("count")))
     by_shape = counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect()
     shapes, totals, sizes = np.array(by_shape, np.int64).reshape(-1, 3).T
-    short = counts.where(F.length("token") <= _LONGEST_LISTED_TOKEN)
-    frequent = short.orderBy(F.desc("count"), "token").limit(listed_tokens).toArrow().combine_chunks()
+    frequent = commonest(counts.where(F.length("token") <= _LONGEST_LISTED_TOKEN), "token", listed_tokens)
 
     symbols, own_mass = frequent["shape"].to_numpy().copy(), frequent["count"].to_numpy()[:own_symbols] + 1
     shape_mass = 1 + np.bincount(shapes, totals + sizes, _SHAPES)
