@@ -43,7 +43,7 @@ def test_every_page_comes_back_with_its_size_digest_and_original(spark, tmp_path
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == sorted(expected)
 
 
-def test_payloads_survive_small_packages_and_small_spans(spark, tmp_path):
+def test_payloads_survive_small_packages_and_small_spans(spark, tmp_path, without_broadcasts):
     pages = [(number, f"https://a.example/{number}", f"<p>{number % 40}é" * (number % 40)) for number in range(120)]
     crawl, folder = table(spark, pages, PAGES).coalesce(1), str(tmp_path / "crawl, 1 é")
     packages = write_packages(crawl, folder, NOON, revisit_bytes=10, package_bytes=20_000)

@@ -42,7 +42,7 @@ def unpacked(packed: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), hyperminhash.SKETCH)
 
 
-def test_groups_equal_brute_force(spark):
+def test_groups_equal_brute_force(spark, without_broadcasts):
     dice = random.Random(4)
     original, chain, edge = (prose(dice, words).split() for words in (120, 400, 104))
 

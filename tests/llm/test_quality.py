@@ -31,7 +31,8 @@ def sites(spark):
     }
     rows = [(f"https://{site}/page", text) for site, own in texts.items() for text in [*own, UNDECIDED]]
     numbered = [(number, *row) for number, row in enumerate(rows)]
-    return with_clashing(table(spark, numbered, "doc_id bigint, url string, text string"), "host path score keep log_odds")
+    pages = table(spark, numbered, "doc_id bigint, url string, text string")
+    return with_clashing(pages, "host path score keep log_odds")
 
 
 def test_an_undecided_text_takes_after_its_path_then_its_host_then_the_corpus(sites):
@@ -44,7 +45,7 @@ def test_an_undecided_text_takes_after_its_path_then_its_host_then_the_corpus(si
     assert undecided["spam.example/a"] < 0.05 < 0.3 < undecided["small.example/a"] < corpus
 
 
-def test_clear_evidence_outweighs_a_bad_site(sites):
+def test_clear_evidence_outweighs_a_bad_site(sites, without_broadcasts):
     kept = drop_low_quality(sites, BY_LENGTH, **site_of(F.col("url")))
     assert kept.columns == sites.columns
     assert dict(kept.groupBy("text").count().collect()) == {GOOD: 161, UNDECIDED: 5}
