@@ -12,7 +12,7 @@ from starmart.operators.keyed import look_up
 from starmart.operators.reshape import stack_rows, unpivot_cases
 from starmart.operators.totals import dated_rows, label_period
 from starmart.runtime import materialize
-from starmart.star import DISTRICT, LEVELS, MONTH, MONTHLY_DISTRICT, NAME_LENGTH, Fact
+from starmart.star import DISTRICT, MONTH, MONTHLY_DISTRICT, NAME_LENGTH, Fact
 
 
 def distinct_totals(feed: DataFrame, fact: Fact = MONTHLY_DISTRICT) -> DataFrame:
