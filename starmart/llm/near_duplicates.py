@@ -3,7 +3,7 @@
 1. Each text is sketched where it lies. Equal shingle sets collapse into one, before any band is formed.
 2. Sets that share a band are compared by their sketches. The likely pairs connect into clusters.
    A crowded bucket is not compared pairwise: :mod:`starmart.llm.prefix_filter` connects its members.
-3. Only the texts in a cluster are gathered, and links are confirmed on their whole sets of shingles.
+3. The texts of these candidates are gathered in one pass, and links are confirmed on whole sets of shingles.
 
 No link is ever false. A true one is missed only by chance: at the threshold less often than ``miss_rate``,
 and far less often above it. Nothing is capped; :mod:`starmart.llm.linking` divides large clusters.
@@ -50,10 +50,12 @@ def near_duplicate_groups(
     small_buckets = join_side(buckets.where("NOT crowded").drop("crowded"))
     sketched = sets.selectExpr("node", "sketch AS payload").join(small_buckets, "node")
     likely = link_groups(sketched, partial(sketch_comparer, similarity=percent / 100))
-    if not (crowd := buckets.where("crowded").select("node")).isEmpty():
-        likely = likely.union(possible_links(stored(_with_texts(crowd.distinct(), texts)), percent, shingle_words))
+    candidates = _candidate_texts(texts, likely, buckets)
+    if not (crowd := candidates.where("crowded")).isEmpty():
+        likely = likely.union(possible_links(crowd, percent, shingle_words))
     clusters = connected_components(likely).selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
-    links = link_groups(_with_texts(clusters, texts), partial(_set_comparer, percent=percent, width=shingle_words))
+    clustered = candidates.drop("crowded").join(join_side(clusters), "node")
+    links = link_groups(clustered, partial(_set_comparer, percent=percent, width=shingle_words))
 
     roots = sets.join(connected_components(links), "node", "left").selectExpr("fingerprint", "nvl(root, node) AS root")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
@@ -92,8 +94,12 @@ def _buckets(sets: DataFrame, width: int) -> DataFrame:
     return stored(bands.join(join_side(marked), "group"))
 
 
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.toDF("node", "payload").where("payload IS NOT NULL").join(join_side(members), "node")
+def _candidate_texts(texts: DataFrame, likely: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The stored texts (node, payload) of the sets that have a likely link or lie in a ``crowded`` bucket."""
+    linked = likely.selectExpr("explode(array(node, root)) AS node", "false AS crowded")
+    named = linked.union(buckets.where("crowded").select("node", "crowded"))
+    wanted = named.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
+    return stored(texts.toDF("node", "payload").where("payload IS NOT NULL").join(join_side(wanted), "node"))
 
 
 def _set_comparer(texts: pa.Array, percent: int, width: int) -> Callable[[int, np.ndarray], np.ndarray]:
