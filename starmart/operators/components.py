@@ -1,9 +1,9 @@
 """Connected components of a graph whose nodes are 64-bit codes.
 
-This follows the alternating large-star and small-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014), in which the number of passes grows with the logarithm of a chain's
-length rather than with the length. Each task also settles whatever it can see by itself, which leaves
-few passes to make when linked codes lie close together.
+Each pass hangs every node on its smallest neighbour, halves the paths that result and moves the other edges
+along with their ends (connect, shortcut and alter; Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+Connected Components", 2019). The number of passes grows with the logarithm of a chain's length rather than with
+the length. Before a shuffle, each task settles whatever it can see by itself, and no step adds an edge.
 """
 
 from collections.abc import Iterator
@@ -13,58 +13,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keyed import look_up
-from starmart.runtime import materialize
+from starmart.runtime import stored
 
+# A task settles about this many edges at a time, which takes some tens of megabytes.
+BLOCK_EDGES = 1 << 19
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Map each ``node`` of a two-column table of links to ``root``, its component's smallest node.
 
-    Roots themselves get no row.
+    Roots themselves get no row. A link with a null end connects nothing.
     """
-    one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).where("node > root")
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, _blocks(batches, block_edges))
+
     while True:
-        nearby = edges.repartitionByRange("root", "node")
-        edges = materialize(nearby.mapInArrow(_settle_batches, edges.schema))
-        if _only_stars(edges):
+        ends = links.columns
+        edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
+        edges = stored(edges.mapInArrow(settle, edges.schema))
+        junctions = stored(_junctions(edges))
+        if junctions.isEmpty():
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        links = _move_down(edges, junctions)
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _junctions(edges: DataFrame) -> DataFrame:
+    """Each ``code`` that has a smaller neighbour and more than one edge, with the ``smallest``. Stars have none."""
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (code, smaller)")
+    degrees = ends.groupBy("code").agg(F.min("smaller").alias("smallest"), F.count("*").alias("degree"))
+    return degrees.where("smallest IS NOT NULL AND degree > 1").drop("degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that end's own smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return look_up(edges, onward, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
+def _move_down(edges: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Move each end of an edge on to its smallest neighbour. A junction keeps just one edge, to hang on.
 
+    Each join has shuffles of its own, so adaptive execution can split a root with very many edges.
+    """
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node, and all of its smaller neighbours, to the smallest of them."""
-    joined = look_up(edges, _smallest_neighbours(edges), ["node"])
-    return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
-
+    def moved(rows: DataFrame, end: str) -> DataFrame:
+        joined = rows.join(junctions.toDF(end, "smallest"), end, "left")
+        return joined.withColumn(end, F.coalesce("smallest", end)).select("node", "root").where("node <> root")
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (code, points)")
-    degrees = ends.groupBy("code").agg(F.bool_or("points").alias("points"), F.count("*").alias("degree"))
-    return degrees.where("points AND degree > 1").isEmpty()
+    return moved(moved(edges, "node").union(junctions), "root")
 
 
-def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each Arrow batch by stars that connect the same nodes."""
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold ``rows`` rows."""
+    held, size = [], 0
     for batch in batches:
-        codes, ends = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(codes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        members = codes != codes[root]
-        yield pa.record_batch([codes[members], codes[root][members]], schema=batch.schema)
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Stars that connect the same nodes as ``edges``."""
+    codes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(codes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    members = codes != codes[root]
+    return pa.record_batch([codes[members], codes[root][members]], schema=edges.schema)

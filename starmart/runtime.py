@@ -89,6 +89,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back.
+
+    Like a checkpoint, the copy outlives any executor. Later steps also know its size and read only the
+    columns they need.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several outputs are written from them. Lost blocks are recomputed."""

@@ -82,10 +82,17 @@ def test_components_of_a_long_scattered_chain_a_hub_and_a_ring(spark):
     chain, hub, ring = codes[:500], codes[500:890], codes[890:]
     links = [*zip(chain, chain[1:]), *[(hub[0], code) for code in hub], *zip(ring, ring[1:] + ring[:1])] * 2
     with settings(spark, MANY_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        found = rows_of(connected_components(spark.createDataFrame(links, "a bigint, b bigint")))
+        found = rows_of(connected_components(spark.createDataFrame(links, "a bigint, b bigint"), block_edges=8))
     assert found == sorted((code, min(group)) for group in (chain, hub, ring) for code in group if code != min(group))
 
 
+def test_components_of_links_that_every_partition_repeats(spark):
+    links = spark.range(8, numPartitions=8).selectExpr("stack(4, 2L, 1L, 2L, 3L, 7L, 9L, 5L, NULL) AS (a, b)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(connected_components(links)) == [(2, 1), (3, 1), (9, 7)]
+    assert rows_of(connected_components(links.where("a = 7"))) == [(9, 7)]
+
+
 def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     bloom = build_filter(spark.range(100_000), ["id"], capacity=100_000)
     answers = probe_filter(spark.range(200_000), ["id"], bloom, "maybe")
