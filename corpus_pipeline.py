@@ -15,9 +15,9 @@ from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.quality import drop_low_quality, fit_quality
 from starmart.llm.queries import sequence_layout
-from starmart.llm.tables import read_table, stored
+from starmart.llm.tables import read_table
 from starmart.llm.toxicity import drop_toxic, fit_toxicity
-from starmart.runtime import build_session
+from starmart.runtime import build_session, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

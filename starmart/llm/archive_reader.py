@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.llm.tables import stored
 from starmart.llm.text import BLOCK_BYTES
 from starmart.llm.warc import RECORD_FIELDS, parse_records
 from starmart.llm.zip_directory import DEFLATED, STORED, read_directory
 from starmart.operators.keyed import look_up
-from starmart.runtime import task_count
+from starmart.runtime import stored, task_count
 
 SPAN_BYTES = 32 << 20
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.markov import HiddenMarkov, expected_counts, log10_likelihoods
-from starmart.llm.tables import commonest, stored
+from starmart.llm.tables import commonest
 from starmart.llm.text import (
     Words,
     blocks,
@@ -33,6 +33,7 @@ from starmart.llm.text import (
     text_blocks,
     text_udf,
 )
+from starmart.runtime import stored
 
 _SYMBOL = np.dtype("<u2")
 _SHAPES = 1024

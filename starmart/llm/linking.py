@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import join_side, stored
+from starmart.llm.tables import join_side
 from starmart.llm.text import BLOCK_BYTES, blocks, run_starts
-from starmart.runtime import task_count
+from starmart.runtime import stored, task_count
 
 # Given payloads, a function that tells which of some other rows match one row. It must be symmetric.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]

@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import commonest, stored
+from starmart.llm.tables import commonest
 from starmart.llm.text import distinct_shingles, hash_values, owners, split_words, text_blocks
 from starmart.operators.keyed import look_up
+from starmart.runtime import stored
 
 
 def possible_links(texts: DataFrame, percent: int, width: int, ranked_shingles: int = 1 << 20) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.boosting import BoostedTrees, fit_trees
-from starmart.llm.tables import join_side, labelled_texts, stored
+from starmart.llm.tables import join_side, labelled_texts
 from starmart.llm.text import bounds_of, distinct_shingles, hash_values, joined_bytes, run_starts, split_words, text_udf
 from starmart.llm.urls import url_host, url_path
 from starmart.operators.keyed import look_up
+from starmart.runtime import stored
 
 # Capitals, digits, line ends, sentence punctuation, and the symbols that prose seldom uses.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, "\n", ".,;:!?", "#$%&*+/<=>@[\\]^_`{|}~")

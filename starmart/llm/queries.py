@@ -20,11 +20,11 @@ from starmart.llm.layouts import starter_pages
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.packing import pack_pieces
 from starmart.llm.quality import fit_quality, score_quality
-from starmart.llm.tables import read_table, stored
+from starmart.llm.tables import read_table
 from starmart.llm.tokens import token_pieces, tokenizer_path
 from starmart.llm.toxicity import fit_toxicity, toxicity_score
 from starmart.llm.urls import UrlRule, fit_url_model, judge_urls, starter_urls
-from starmart.runtime import scratch_folder
+from starmart.runtime import scratch_folder, stored
 
 SEQUENCE_TOKENS, END_ID = 1024, 2
 

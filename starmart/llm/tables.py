@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.runtime import scratch_folder, with_defaults
+from starmart.runtime import stored, with_defaults
 from starmart.sources.datasets import dataset_path
 
 # A table of up to this many rows of a few numbers takes some tens of megabytes as a hash table.
@@ -16,16 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_defaults(spark).read.parquet(dataset_path(data_dir, name))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
-
-    Like a checkpoint, the copy outlives any executor. Later steps also read only the columns they need.
-    """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def join_side(rows: DataFrame) -> DataFrame:
     """Store and count a table of short, fixed-size rows, and mark it for broadcast only if it is short.
 

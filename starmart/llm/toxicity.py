@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.counts import totals_of
-from starmart.llm.tables import labelled_texts, stored
+from starmart.llm.tables import labelled_texts
 from starmart.llm.text import (
     NOT_ALPHANUMERIC,
     hash_values,
@@ -34,6 +34,7 @@ from starmart.llm.text import (
     text_blocks,
     text_udf,
 )
+from starmart.runtime import stored
 
 # Terms for groups of people. Those of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (

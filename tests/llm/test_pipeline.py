@@ -3,7 +3,8 @@
 import random
 
 import corpus_pipeline
-from starmart.llm.tables import read_table, stored
+from starmart.llm.tables import read_table
+from starmart.runtime import stored
 from tests.llm.support import prose, table, with_clashing
 from tests.support import rows_of
 
