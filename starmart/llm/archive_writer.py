@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.archive_reader import file_system
-from starmart.llm.tables import join_side
+from starmart.llm.tables import join_in_place
 from starmart.llm.text import text_blocks
 from starmart.llm.warc import IDENTICAL_PAYLOAD, format_record, sha1_base32
 
@@ -58,7 +58,7 @@ def write_packages(
     keyed = payloads.withColumn("key", F.unhex(F.sha2("payload", 256)))
     copies = keyed.where(F.length("payload") >= revisit_bytes).groupBy("key")
     originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    marked = keyed.join(join_side(originals.drop("copies")), "key", "left").drop("key")
+    marked = join_in_place(keyed, originals.drop("copies"), "key", "left").drop("key")
     marked.mapInArrow(write, "package string").write.parquet(f"{folder}/packages.parquet")
     return pages.sparkSession.read.schema("package string").parquet(f"{folder}/packages.parquet")
 

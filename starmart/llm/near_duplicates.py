@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm.hyperminhash import SKETCH_FIELDS, band_keys, band_width, sketch_comparer, sketch_texts
 from starmart.llm.linking import SMALL_BLOCK_ROWS, link_groups
 from starmart.llm.prefix_filter import possible_links
-from starmart.llm.tables import join_side
+from starmart.llm.tables import join_in_place, join_side
 from starmart.llm.text import bounds_of, cut_bytes, owners, ranges, run_starts, shingle_columns, split_words, text_udf
 from starmart.operators.components import connected_components
 from starmart.operators.keyed import top_per_key
@@ -48,8 +48,8 @@ def near_duplicate_groups(
     sets = stored(linkable.groupBy("fingerprint", "sketch").agg(F.min("doc_id").alias("node")))
 
     buckets = _buckets(sets, band_width(percent / 100, miss_rate))
-    small_buckets = join_side(buckets.where("NOT crowded").drop("crowded"))
-    sketched = sets.selectExpr("node", "sketch AS payload").join(small_buckets, "node")
+    small_buckets = buckets.where("NOT crowded").drop("crowded")
+    sketched = join_in_place(sets.selectExpr("node", "sketch AS payload"), small_buckets, "node")
     likely = link_groups(sketched, partial(sketch_comparer, similarity=percent / 100))
     candidates = _candidate_texts(texts, likely, buckets)
     if not (crowd := candidates.where("crowded")).isEmpty():
@@ -73,11 +73,11 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words:
     groups = near_duplicate_groups(documents, percent, shingle_words).where("doc_id IS NOT NULL")
     by_id = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = stored(by_id.where("NOT kept OR rows > 1"))
-    kept = documents.join(join_side(exceptions.select("doc_id")), "doc_id", "left_anti").select(documents["*"])
+    kept = join_in_place(documents, exceptions.select("doc_id"), "doc_id", "left_anti")
     repeated = exceptions.where("kept").select("doc_id")
     if repeated.isEmpty():
         return kept
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(join_side(repeated), "doc_id", "left_semi")
+    rows = join_in_place(documents.select("doc_id", F.struct("*").alias("row")), repeated, "doc_id", "left_semi")
     return kept.union(top_per_key(rows, ["doc_id"], [F.col("row.text")], 1, "place").select("row.*"))
 
 
@@ -92,7 +92,7 @@ def _buckets(sets: DataFrame, width: int) -> DataFrame:
     shared = bands.groupBy("group").agg(*roster).where("size > 1")
     distinct = shared.groupBy("size", "first", "checksum").agg(F.min("group").alias("group"))
     marked = distinct.select("group", (F.col("size") > SMALL_BLOCK_ROWS).alias("crowded"))
-    return stored(bands.join(join_side(marked), "group"))
+    return stored(join_in_place(bands, marked, "group"))
 
 
 def _candidate_texts(texts: DataFrame, likely: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def _candidate_texts(texts: DataFrame, likely: DataFrame, buckets: DataFrame) ->
     linked = likely.selectExpr("explode(array(node, root)) AS node", "false AS crowded")
     named = linked.union(buckets.where("crowded").select("node", "crowded"))
     wanted = named.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
-    return stored(texts.toDF("node", "payload").where("payload IS NOT NULL").join(join_side(wanted), "node"))
+    return stored(join_in_place(texts.toDF("node", "payload").where("payload IS NOT NULL"), wanted, "node"))
 
 
 def _set_comparer(texts: pa.Array, percent: int, width: int) -> Callable[[int, np.ndarray], np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.boosting import BoostedTrees, fit_trees
-from starmart.llm.tables import join_side, labelled_texts
+from starmart.llm.tables import join_in_place, labelled_texts
 from starmart.llm.text import bounds_of, distinct_shingles, hash_values, joined_bytes, run_starts, split_words, text_udf
 from starmart.llm.urls import url_host, url_path
 from starmart.operators.keyed import look_up
@@ -97,7 +97,7 @@ def drop_low_quality(
     Rows that share an id go together if one of them is rejected. A row without an id stays.
     """
     rejected = score_quality(documents, model, host, path, threshold).where(~F.col("keep")).select("doc_id")
-    return documents.join(join_side(rejected), "doc_id", "left_anti").select(documents["*"])
+    return join_in_place(documents, rejected, "doc_id", "left_anti")
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm import sieve
 from starmart.runtime import stored, with_defaults
 from starmart.sources.datasets import dataset_path
 
@@ -25,6 +26,30 @@ def join_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def join_in_place(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` to a ``side`` of short, fixed-size rows, and move as few of the wide ones as possible.
+
+    ``how`` is inner, left, left_semi or left_anti, and the columns of ``rows`` come first. A short side is
+    broadcast. A longer one is summed up in a bounded filter, and only the rows that pass it are shuffled. All
+    are shuffled only if the side would swamp that filter. The result is the same in each case.
+    """
+    side = stored(side)
+    size = side.count()
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, left[key] == right[key], how).select(left["*"], *(right[name] for name in added))
+
+    added = side.drop(key).columns if how in ("inner", "left") else []
+    if size <= BROADCAST_ROWS:
+        return joined(rows, F.broadcast(side))
+    if size > sieve.MOST_KEYS:
+        return joined(rows, side)
+    maybe, rest = sieve.sift(rows, side, key, size)
+    if how in ("inner", "left_semi"):
+        return joined(maybe, side)
+    return joined(maybe, side).union(rest.select("*", *(F.lit(None) for _ in added)))
+
+
 def commonest(counts: DataFrame, key: str, limit: int) -> pa.Table:
     """The ``limit`` rows of a stored table with the greatest ``count``, ties going to the smaller ``key``.
 
