@@ -32,12 +32,11 @@ def add_missing_totals(feed: DataFrame, warehouse: Warehouse, fact: Fact = MONTH
 def merge_totals(feed: DataFrame, warehouse: Warehouse, fact: Fact = MONTHLY_DISTRICT) -> DataFrame:
     """Correct and extend the fact with the feed's totals, keeping its ids.
 
-    Returns the table as stored, each row with the ``action`` that the merge took on it.
+    Returns the rows that it stored, from their checkpoint, each with the ``action`` that the merge took on it.
     """
     merged = upsert_totals(warehouse.read(fact.table), fact_totals(feed, fact), fact)
     warehouse.load(fact.table, merged.drop("action"))
-    earlier_rows = merged.where("action != 'inserted'").select("id", "action")
-    return warehouse.read(fact.table).join(earlier_rows, "id", "left").fillna("inserted", ["action"])
+    return merged
 
 
 def store_daily_fact_by_month(feed: DataFrame, warehouse: Warehouse) -> None:
