@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from starmart.llm import queries
+from starmart.llm import queries, sieve
 from starmart.llm.archive_reader import fetch_records, list_members, read_index, read_records, resolve_revisits
 from starmart.llm.archive_writer import write_packages
 from starmart.llm.warc import format_record, parse_records
@@ -43,11 +43,16 @@ def test_every_page_comes_back_with_its_size_digest_and_original(spark, tmp_path
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == sorted(expected)
 
 
-def test_payloads_survive_small_packages_and_small_spans(spark, tmp_path, without_broadcasts):
+@pytest.mark.parametrize(("sifted_keys", "written"), [(-1, 3), (100, 4)])
+def test_payloads_survive_small_packages_and_small_spans(
+    spark, tmp_path, monkeypatch, without_broadcasts, sifted_keys, written
+):
+    """Sifting divides the pages between two tasks, and each of them ends with a package that is not full."""
+    monkeypatch.setattr(sieve, "MOST_KEYS", sifted_keys)
     pages = [(number, f"https://a.example/{number}", f"<p>{number % 40}é" * (number % 40)) for number in range(120)]
     crawl, folder = table(spark, pages, PAGES).coalesce(1), str(tmp_path / "crawl, 1 é")
     packages = write_packages(crawl, folder, NOON, revisit_bytes=10, package_bytes=20_000)
-    assert packages.count() == 3 and all(zipfile.ZipFile(path).testzip() is None for (path,) in packages.collect())
+    assert packages.count() == written and all(zipfile.ZipFile(path).testzip() is None for (path,) in packages.collect())
     records = stored(read_records(packages, span_bytes=1000).withColumn("task", F.spark_partition_id()))
     assert records.select("task").distinct().count() > 3 and records.where("record_type = 'revisit'").count() == 76
     restored = resolve_revisits(records, "payload").selectExpr("url", "string(nvl(original.payload, payload))")
