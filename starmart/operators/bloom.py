@@ -2,7 +2,7 @@
 
 All bits of a key lie in one 64-bit word (the blocked filter of Putze, Sanders and Singler, 2007).
 Building is therefore a grouped bitwise OR, probing is an equi-join on the word's number, and no
-machine ever holds the whole filter.
+machine ever holds the whole filter, except for the one of bounded size that :func:`split_by_keys` broadcasts.
 """
 
 import math
@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keyed import look_up
+from starmart.runtime import materialize
 
 # About 0.7% false positives. A word and its number take 16 bytes, which is under 4 bytes per key.
 KEYS_PER_WORD = 4.5
 BITS_PER_KEY = 6
 
+# A broadcast filter has at most 32 MiB of words, which is room for 19 million keys, and packs them into blocks.
+BROADCAST_WORDS, BLOCK_WORDS = 2**22, 16
+
 
 def build_filter(keys: DataFrame, key: Sequence[str], capacity: int) -> DataFrame:
     """A filter with room for about ``capacity`` keys. Each row repeats the filter's size in ``words``."""
@@ -34,6 +38,25 @@ def probe_filter(rows: DataFrame, key: Sequence[str], bloom: DataFrame, name: st
     return probed.select(*rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias(name))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], capacity: int) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without moving them, into those that may have one of ``capacity`` ``keys`` and the rest.
+
+    More keys than the filter has room for only let more rows into the first part.
+    """
+    words = F.lit(min(math.ceil(capacity / KEYS_PER_WORD) + 1, BROADCAST_WORDS)).cast("bigint")
+    # Equal numbers of different types have different hashes.
+    hashed = F.xxhash64(*[F.col(name).try_cast(keys.schema[name].dataType) for name in key])
+    word = _word(["_key"], words)
+    address = {"_block": F.floor(word / BLOCK_WORDS), "_slot": word % BLOCK_WORDS, "_mask": _mask(["_key"])}
+    marks, probes = (table.withColumn("_key", hashed).withColumns(address) for table in (keys, rows))
+
+    slots = [F.expr(f"bit_or(IF(_slot = {slot}, _mask, 0L))") for slot in range(BLOCK_WORDS)]
+    blocks = materialize(marks.groupBy("_block").agg(F.array(*slots).alias("_bits")))
+    probed = probes.join(F.broadcast(blocks), "_block", "left")
+    passes = F.expr("(_bits[int(_slot)] & _mask) <=> _mask")
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def _word(key: Sequence[str], words: Column) -> Column:
     return F.pmod(F.xxhash64(*key), words)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starmart.feed import ARRIVAL_ORDER, REPORT_KEY
 from starmart.functions.dates import strict_date
+from starmart.operators.bloom import split_by_keys
 from starmart.operators.constraints import Screened, first_fault, screen
-from starmart.operators.keyed import latest_per_key, without_keys
+from starmart.operators.keyed import BROADCAST_KEYS, latest_per_key, without_keys
 from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import stack_rows
 from starmart.runtime import materialize
@@ -19,16 +20,23 @@ def keyed_updates(updates: DataFrame) -> Screened:
 
 
 def latest_reports(keyed: DataFrame) -> DataFrame:
-    """The last update to arrive for each district and day, checkpointed because merges use it twice."""
+    """The last update to arrive for each district and day, checkpointed because merges use it repeatedly."""
     return materialize(latest_per_key(keyed, REPORT_KEY, ARRIVAL_ORDER))
 
 
 def replace_reports(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
     """Put each report in the place of all snapshot rows of its district and day.
 
-    A valid date has just one spelling, so dates are matched as text and the snapshot is not parsed.
+    A valid date has just one spelling, so dates are matched as text and the snapshot is not parsed. Nor is it
+    shuffled whole: a few keys are broadcast, and of many a Bloom filter picks the rows that need the exact join.
     """
-    return stack_rows([without_keys(snapshot, reports, REPORT_KEY), reports])
+    keys = reports.select(*REPORT_KEY)
+    count = keys.count()
+    if count <= BROADCAST_KEYS:
+        kept = snapshot.join(F.broadcast(keys), list(REPORT_KEY), "left_anti").select(*snapshot.columns)
+        return stack_rows([kept, reports])
+    doubtful, untouched = split_by_keys(snapshot, keys, REPORT_KEY, count)
+    return stack_rows([untouched, without_keys(doubtful, keys, REPORT_KEY), reports])
 
 
 def number_after(new: DataFrame, stored: DataFrame, fact: Fact) -> DataFrame:

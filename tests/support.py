@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -108,6 +109,30 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    partitions: int
+
+
+def shuffles(result: DataFrame) -> list[Shuffle]:
+    """Compute ``result`` and describe each shuffle that it took since its last checkpoint."""
+    result.collect()
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(index) for index in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(list(node.schema().fieldNames()), rows, node.numPartitions()))
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     earlier = {name: spark.conf.get(name, None) for name in values}
