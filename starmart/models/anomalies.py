@@ -1,14 +1,16 @@
 """Scores that rank district days by how much they look like entry errors."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.feed import CASE_COLUMNS
 from starmart.functions.counts import totals_of
-from starmart.operators.keyed import look_up
-from starmart.operators.totals import dated_rows
-from starmart.runtime import materialize
-from starmart.star import DISTRICT
+from starmart.operators.keyed import hot_keys, look_up
+from starmart.operators.totals import dated_rows, place_days
+from starmart.runtime import ROWS_PER_TASK, materialize, tasks_for
+from starmart.star import DISTRICT, PROVINCE, WEEK
 
 # Deviations are never measured against less scatter than this, or every rare death would stand out.
 MIN_SCATTER = 0.4
@@ -20,8 +22,10 @@ MAX_SCATTER, MAX_SHARED = 1.5, 4.0
 # What a negative count adds to its score, in units of the district's usual scatter.
 NEGATIVE_PENALTY = 4
 
+_PROVINCE_DAY = ["province_id", "date"]
+
 
-def anomaly_scores(feed: DataFrame, nearby_days: int = 14) -> DataFrame:
+def anomaly_scores(feed: DataFrame, nearby_days: int = 14, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per district and day, with a ``score`` and the count that is most to blame for it.
 
     Counts are compared on the ``asinh`` scale, which is logarithmic for large values and also takes
@@ -34,14 +38,15 @@ def anomaly_scores(feed: DataFrame, nearby_days: int = 14) -> DataFrame:
     A day without nearby days is compared with the rest of the district's history, and a district's only day
     with the province's other districts on that day. Where there are none either, nothing deviates.
     """
-    days = materialize(_own_deviations(feed, nearby_days))
+    days = _own_deviations(feed, nearby_days, rows_per_task)
     shared = {name: f"least(greatest(coalesce({name}_off, 0), -{MAX_SHARED}D), {MAX_SHARED}D)" for name in CASE_COLUMNS}
-    province_days = days.groupBy("province_id", "date").agg(
-        F.count("*").alias("senders"),
-        *[F.expr(f"sum({shared[name]}) AS {name}_shared") for name in CASE_COLUMNS],
-        *[F.expr(f"sum(asinh({name})) AS {name}_levels") for name in CASE_COLUMNS],
-    )
-    compared = look_up(days, province_days, ["province_id", "date"], "left").withColumns(
+    sums = {
+        "senders": F.count("*"),
+        **{f"{name}_shared": F.sum(F.expr(shared[name])) for name in CASE_COLUMNS},
+        **{f"{name}_levels": F.sum(F.asinh(name)) for name in CASE_COLUMNS},
+    }
+    crowded = hot_keys(dated_rows(feed, [PROVINCE]), _PROVINCE_DAY, more_than=rows_per_task)
+    compared = _with_province_sums(days, sums, tasks_for(feed, rows_per_task), crowded).withColumns(
         {
             f"{name}_off": F.coalesce(
                 F.expr(f"{name}_off - coalesce(({name}_shared - {shared[name]}) / (senders + 1), 0)"),
@@ -68,13 +73,30 @@ def anomaly_scores(feed: DataFrame, nearby_days: int = 14) -> DataFrame:
     )
 
 
-def _own_deviations(feed: DataFrame, nearby_days: int) -> DataFrame:
+def _with_province_sums(
+    days: DataFrame, sums: Mapping[str, Column], tasks: int, crowded: DataFrame | None = None
+) -> DataFrame:
+    """Add ``sums`` over each row's province and day. A district without a province stands alone.
+
+    The rows are shuffled once, a week together, so that what a district repeats every day compresses. The
+    ``crowded`` province days are too large for one task; they are summed apart and joined back.
+    """
+    if crowded is not None:
+        days = materialize(days)
+        large, others = (days.join(crowded, _PROVINCE_DAY, how) for how in ("left_semi", "left_anti"))
+        summed = large.groupBy(*_PROVINCE_DAY).agg(*[value.alias(name) for name, value in sums.items()])
+        return _with_province_sums(others, sums, tasks).unionByName(look_up(large, summed, _PROVINCE_DAY))
+    keys = {"_week": WEEK.start(F.col("date")), "_alone": F.when(F.isnull("province_id"), F.col("district_id"))}
+    gathered = days.withColumns(keys).repartition(tasks, "province_id", *keys)
+    same_day = Window.partitionBy(*_PROVINCE_DAY, *keys)
+    return gathered.withColumns({name: value.over(same_day) for name, value in sums.items()}).drop(*keys)
+
+
+def _own_deviations(feed: DataFrame, nearby_days: int, rows_per_task: int) -> DataFrame:
     """Each count with its distance from the district's other days, if it has any, and the district's mean distance."""
-    days = (
-        dated_rows(feed, [DISTRICT])
-        .groupBy("district_id", "date")
-        .agg(F.min("kode_prov").alias("province_id"), F.count("*").alias("row_count"), *totals_of(CASE_COLUMNS))
-    )
+    reports = feed.withColumns({"province_id": F.col("kode_prov"), "row_count": F.lit(1)})
+    aggregates = [F.min("province_id").alias("province_id"), *totals_of(["row_count", *CASE_COLUMNS])]
+    days = place_days(reports, [DISTRICT], aggregates, rows_per_task)
 
     def nearby(value: str | int) -> str:
         """The sum over the other nearby days, from two running sums that each cost one step per row."""

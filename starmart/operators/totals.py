@@ -7,13 +7,16 @@ rows it sent, which is what makes windows over a single place safe.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.feed import CASE_COLUMNS, WATCHED_COUNT
 from starmart.functions.counts import at_least_zero, totals_of
 from starmart.functions.dates import strict_date
 from starmart.functions.evaluation import computed_once
+from starmart.operators.keyed import hot_keys
+from starmart.operators.reshape import stack_rows
+from starmart.runtime import tasks_for
 from starmart.star import DAY, DISTRICT, Level, Period
 
 
@@ -42,6 +45,25 @@ def period_totals(
     return label_period(sum_by_period(dated_rows(feed, levels), levels, period, counts), period)
 
 
+def place_days(feed: DataFrame, levels: Sequence[Level], aggregates: Sequence[Column], rows_per_task: int) -> DataFrame:
+    """One row per place and day, in tasks of about ``rows_per_task`` rows that hold all days of their places.
+
+    Windows and groups within a place then need no further shuffle. Places with more rows than that are also
+    reduced before the shuffle, so each of ``aggregates`` must keep its column's name and be applicable to its
+    own results, like a sum or a minimum.
+    """
+    ids, codes = [level.id_column for level in levels], [level.code for level in levels]
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ids, "date").agg(*aggregates)
+
+    dated = dated_rows(feed, levels)
+    hot = hot_keys(feed.dropna(subset=codes), codes, more_than=rows_per_task)
+    if hot is not None:
+        dated = stack_rows([dated.join(hot, codes, "left_anti"), reduced(dated.join(hot, codes, "left_semi"))])
+    return reduced(dated.repartition(tasks_for(feed, rows_per_task), *ids))
+
+
 def day_values(
     feed: DataFrame, count: str = WATCHED_COUNT, levels: Sequence[Level] = (DISTRICT,), keep_negative: bool = False
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sessions, shared working storage and ways to reuse an intermediate result."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -16,6 +17,9 @@ T = TypeVar("T")
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# As many rows of counts as one task can sort or group in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 # Settings that are fixed when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -114,6 +118,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Count ``rows`` and tell how many tasks hold about ``rows_per_task`` each, or else keep every core busy.
+
+    Adaptive execution sizes tasks by their compressed bytes, and small counts take many times that in memory.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores; a large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

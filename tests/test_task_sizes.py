@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.models import anomalies
 from starmart.operators import bloom, merge
 from tests.support import frame, report, rows_of, settings, shuffles
 
@@ -41,3 +42,21 @@ def test_a_broadcast_filter_misses_no_key_when_overfull_or_of_another_type(spark
     rows = spark.range(2000).select(F.col("id").cast("int"))
     doubtful, rest = map(rows_of, bloom.split_by_keys(rows, spark.range(500), ["id"], 500))
     assert sorted(doubtful + rest) == rows_of(rows) and min(rest) >= (500,)
+
+
+def test_anomaly_scores_move_their_deviations_once(spark, march):
+    moved = shuffles(anomalies.anomaly_scores(frame(spark, march)))
+    derived = [shuffle for shuffle in moved if any(name.endswith(("_off", "_shared")) for name in shuffle.columns)]
+    assert [shuffle.rows for shuffle in derived] == [len(march)] and len(moved) == 2
+
+
+def test_anomaly_scores_are_the_same_where_a_district_or_a_province_day_exceeds_a_task(spark, march):
+    unplaced = [report("2024-03-05", code, None, suspect_diisolasi=code**2) for code in (100, 900)]
+    feed = frame(spark, march + march[:1] * 500 + unplaced)
+    usual, divided = (
+        rows_of(anomalies.anomaly_scores(feed, rows_per_task=size), "district_id", "date", "row_count", "score")
+        for size in (10_000, 300)
+    )
+    assert [row[:3] for row in divided] == [row[:3] for row in usual] and usual[0][2] == 501
+    assert [row[3] for row in divided] == pytest.approx([row[3] for row in usual], abs=1e-9)
+    assert [row[3] for row in usual[-2:]] == [0, 0]
