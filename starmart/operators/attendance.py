@@ -12,9 +12,12 @@ from starmart.operators.totals import dated_rows
 from starmart.star import MONTH, Level
 
 
-def monthly_attendance(feed: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Per place and month: ``first_day``, ``row_count``, and ``days`` with bit n set if day n + 1 has a row."""
-    keys = [*[level.id_column for level in levels], MONTH.start(F.col("date")).alias("first_day")]
+def monthly_attendance(feed: DataFrame, levels: Sequence[Level], by: Sequence[str] = ()) -> DataFrame:
+    """Per place and month: ``first_day``, ``row_count``, and ``days`` with bit n set if day n + 1 has a row.
+
+    Rows that differ in a column of ``by`` are kept apart.
+    """
+    keys = [*[level.id_column for level in levels], *by, MONTH.start(F.col("date")).alias("first_day")]
     days = F.expr("bit_or(shiftleft(1L, day(date) - 1))")
     return dated_rows(feed, levels).groupBy(*keys).agg(F.count("*").alias("row_count"), days.alias("days"))
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.feed import CODE_COLUMNS, FEED_COLUMNS
 from starmart.functions.dates import lenient_date, strict_date
+from starmart.operators.attendance import monthly_attendance
 from starmart.operators.constraints import first_fault, screen
 from starmart.operators.keyed import look_up
 from starmart.operators.reshape import stack_rows
-from starmart.operators.totals import dated_rows
 from starmart.runtime import materialize, run_together
 from starmart.sinks.warehouse import Warehouse
 
@@ -75,13 +75,27 @@ def _match_key(*known: str) -> Column:
 
 def _latest_donors(complete: DataFrame, lacking: DataFrame) -> DataFrame:
     """An as-of join on days. Both sides have one row per key and day first, so the calendar bounds the window."""
-    keys = [_match_key("kode_kab"), _match_key("nama_kab"), _match_key("nama_kab", "kode_prov")]
-    offered = F.explode(F.when(F.col("nama_kab") != "", F.array(*keys)).otherwise(F.array(keys[0])))
     donor = F.struct(
         *[F.min(name).alias(name) for name in CODE_COLUMNS],
         F.expr("min(kode_kab) = max(kode_kab) AND min(kode_prov) = max(kode_prov)").alias("unanimous"),
     )
-    donors = dated_rows(complete).withColumn("key", offered).groupBy("key", "date").agg(donor.alias("donor"))
     asked = lacking.select("key", "date", F.lit(True).alias("asked")).dropna().distinct()
+    donors = _deciding_reports(complete, asked).groupBy("key", "date").agg(donor.alias("donor"))
     latest = F.last("donor", ignorenulls=True).over(Window.partitionBy("key").orderBy("date", "asked"))
     return stack_rows([donors, asked]).withColumn("donor", latest).where("asked").drop("asked")
+
+
+def _deciding_reports(complete: DataFrame, asked: DataFrame) -> DataFrame:
+    """The ``key``, ``date`` and codes of those reports that can be the latest for an ``asked`` key and date.
+
+    The days on which a pair of codes came under one name travel as one word per month. Only the last of them can
+    matter to a later month, and within the month only the last up to each day that is asked for.
+    """
+    keys = [_match_key("kode_kab"), _match_key("nama_kab"), _match_key("nama_kab", "kode_prov")]
+    offered = F.explode(F.when(F.col("nama_kab") != "", F.array(*keys)).otherwise(F.array(keys[0])))
+    months = monthly_attendance(complete, levels=(), by=[*CODE_COLUMNS, "nama_kab"]).withColumn("key", offered)
+    offers = look_up(months, asked.groupBy("key").agg(F.collect_list("date").alias("dates")), ["key"])
+    within_month = "filter(transform(dates, asked -> datediff(asked, first_day)), cut -> cut >= 0 AND cut < 30)"
+    cuts = offers.withColumn("cut", F.explode(F.expr(f"array_append({within_month}, 30)")))
+    earlier = cuts.withColumn("days", F.expr("days & (shiftleft(2L, cut) - 1)")).where("days != 0")
+    return earlier.selectExpr("key", "date_add(first_day, length(bin(days)) - 1) AS date", *CODE_COLUMNS)

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.catalog import cross_check_sql
 from starmart.models import anomalies
 from starmart.operators import bloom, merge
-from tests.support import frame, report, rows_of, settings, shuffles
+from starmart.plans import repair
+from starmart.runtime import materialize
+from tests.support import assert_matches_sql, frame, report, rows_of, settings, shuffles, write_data_folder
 
 DISTRICTS, DAYS = 60, 30
 
@@ -60,3 +63,16 @@ def test_anomaly_scores_are_the_same_where_a_district_or_a_province_day_exceeds_
     assert [row[:3] for row in divided] == [row[:3] for row in usual] and usual[0][2] == 501
     assert [row[3] for row in divided] == pytest.approx([row[3] for row in usual], abs=1e-9)
     assert [row[3] for row in usual[-2:]] == [0, 0]
+
+
+def test_a_repair_moves_months_of_donors_and_still_finds_the_latest_day(spark, march, warehouse, tmp_path, monkeypatch):
+    donors = [report("2024-03-10", 1, 9), report("2024-03-31", 2, 9), report("2024-03-30", 70, nama_kab="District 3")]
+    days = ("2024-02-29", "2024-03-01", "2024-03-10", "2024-03-11", "2024-03-30", "2024-03-31", "2025-01-01")
+    lacking = [report(day, code, None) for day in days for code in (1, 2)]
+    lacking += [report(day, None, province, nama_kab="District 3") for day in days for province in (None, 0, 1)]
+    rows, moved = march + donors + lacking, []
+    monkeypatch.setattr(repair, "materialize", lambda step: moved.extend(shuffles(step)) or materialize(step))
+    repaired = repair.repair_codes(frame(spark, rows).coalesce(1), warehouse)
+    assert 0 < sum(shuffle.rows for shuffle in moved) < len(march)
+    data_dir = write_data_folder(tmp_path, {"staged_counts": rows})
+    assert_matches_sql(repaired, cross_check_sql("missing_code_repair"), data_dir)
