@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.feed import CASES
 from starmart.operators.keyed import hot_keys
 from starmart.operators.numbering import number_unpacked, partition_in_order
-from starmart.runtime import task_count
+from starmart.runtime import PACKED_ROWS_PER_TASK, task_count, tasks_for
 from starmart.sinks.warehouse import Warehouse
 
 LONG_COUNTS = "long_counts"
@@ -24,12 +24,13 @@ def export_long_counts(feed: DataFrame, warehouse: Warehouse, rows_per_task: int
 
     Nothing is summed or dropped. A province's rows of one date normally go to one task, so they are
     shuffled with their ``totals`` still packed and are unpivoted there. Groups of over ``rows_per_task``
-    rows are divided between tasks.
+    rows are divided between tasks. The number of tasks grows with the feed, so that each can sort in memory.
     """
     totals = F.array(*[case.status_detail for case in _ALPHABETICAL])
     packed = feed.select(*_GROUP, "kode_kab", F.lit(0).alias("first_status"), totals.alias("totals"))
     large = hot_keys(feed, _GROUP, more_than=rows_per_task)
-    ranged = partition_in_order(packed, _GROUP) if large is None else _divide_large_groups(packed, large)
+    tasks = max(task_count(feed.sparkSession), tasks_for(feed, PACKED_ROWS_PER_TASK))
+    ranged = partition_in_order(packed, _GROUP, tasks) if large is None else _divide_large_groups(packed, large, tasks)
     numbered = number_unpacked(ranged, F.size("totals"), _unpack, "row_no")
 
     case_columns = [
@@ -41,7 +42,7 @@ def export_long_counts(feed: DataFrame, warehouse: Warehouse, rows_per_task: int
     return table.read()
 
 
-def _divide_large_groups(packed: DataFrame, large: DataFrame) -> DataFrame:
+def _divide_large_groups(packed: DataFrame, large: DataFrame, tasks: int) -> DataFrame:
     """Partition with each count of a large group in a row of its own, so that a range can end anywhere."""
     # Structs are equal even where their fields are null.
     group = F.struct(*_GROUP).alias("group")
@@ -53,7 +54,7 @@ def _divide_large_groups(packed: DataFrame, large: DataFrame) -> DataFrame:
     growth = 1 + (len(CASES) - 1) * large.agg(F.sum("count")).first()[0] / packed.count()
     within_group = [F.col("first_status"), F.col("kode_kab"), F.col("totals")[0], F.spark_partition_id()]
     order = [*_GROUP, *[F.when(F.col("large"), key) for key in within_group]]
-    return partition_in_order(rows, order, math.ceil(growth * task_count(rows.sparkSession))).drop("large")
+    return partition_in_order(rows, order, math.ceil(growth * tasks)).drop("large")
 
 
 def _unpack(packed: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 # As many rows of counts as one task can sort or group in a few hundred megabytes.
 ROWS_PER_TASK = 500_000
 
+# The same for rows that are unpivoted ninefold before they are sorted.
+PACKED_ROWS_PER_TASK = 200_000
+
 # Settings that are fixed when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

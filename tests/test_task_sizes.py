@@ -1,14 +1,15 @@
 """How many rows the jobs move, and how many one task has to hold. The feeds are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import cross_check_sql
 from starmart.models import anomalies
 from starmart.operators import bloom, merge
-from starmart.plans import repair
+from starmart.plans import long_counts, repair
 from starmart.runtime import materialize
-from tests.support import assert_matches_sql, frame, report, rows_of, settings, shuffles, write_data_folder
+from tests.support import assert_matches_sql, data_files, frame, report, rows_of, settings, shuffles, write_data_folder
 
 DISTRICTS, DAYS = 60, 30
 
@@ -76,3 +77,12 @@ def test_a_repair_moves_months_of_donors_and_still_finds_the_latest_day(spark, m
     assert 0 < sum(shuffle.rows for shuffle in moved) < len(march)
     data_dir = write_data_folder(tmp_path, {"staged_counts": rows})
     assert_matches_sql(repaired, cross_check_sql("missing_code_repair"), data_dir)
+
+
+def test_the_long_export_sorts_a_bounded_number_of_rows_in_each_task(spark, march, warehouse, monkeypatch):
+    monkeypatch.setattr(long_counts, "PACKED_ROWS_PER_TASK", 100)
+    long_counts.export_long_counts(frame(spark, march), warehouse)
+    files = sorted(data_files(warehouse.staging(long_counts.LONG_COUNTS)))
+    numbers = [pq.read_table(file)["row_no"].to_pylist() for file in files]
+    assert max(map(len, numbers)) <= 9 * 150
+    assert [number for of_file in numbers for number in of_file] == list(range(1, 9 * len(march) + 1))
