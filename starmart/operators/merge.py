@@ -10,7 +10,7 @@ from starmart.operators.constraints import Screened, first_fault, screen
 from starmart.operators.keyed import BROADCAST_KEYS, latest_per_key, without_keys
 from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import stack_rows
-from starmart.runtime import materialize
+from starmart.runtime import ROWS_PER_TASK, materialize, tasks_for
 from starmart.star import Fact
 
 
@@ -69,6 +69,7 @@ def remap_ids(old: DataFrame, new: DataFrame, fact: Fact) -> DataFrame:
 
 def changed_totals(old: DataFrame, new: DataFrame, fact: Fact) -> DataFrame:
     """The totals that differ between two versions of a fact; a side without the row shows null."""
-    before = old.select(*fact.grain, F.col("total").alias("old_total"))
-    after = new.select(*fact.grain, F.col("total").alias("new_total"))
+    tasks = max(tasks_for(version, ROWS_PER_TASK) for version in (old, new))
+    before = old.select(*fact.grain, F.col("total").alias("old_total")).repartition(tasks, *fact.grain)
+    after = new.select(*fact.grain, F.col("total").alias("new_total")).repartition(tasks, *fact.grain)
     return before.join(after, fact.grain, "full").where("old_total IS DISTINCT FROM new_total")

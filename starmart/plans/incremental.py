@@ -15,6 +15,7 @@ from starmart.operators.merge import (
 )
 from starmart.operators.reshape import unpivot_cases
 from starmart.operators.totals import period_totals
+from starmart.runtime import PACKED_ROWS_PER_TASK, materialize, tasks_for
 from starmart.sinks.tables import Table
 from starmart.sinks.warehouse import Warehouse
 from starmart.star import DAILY_PROVINCE, DAY, MONTH, MONTHLY_DISTRICT, PROVINCE, Fact
@@ -65,7 +66,8 @@ def refresh_touched_months(snapshot: DataFrame, updates: DataFrame, warehouse: W
 
 
 def _store_months(feed: DataFrame, table: Table, months: list[str] | None = None) -> None:
-    # Rebalancing gathers a small month into one file and splits a large one between tasks.
-    wide = period_totals(feed, [PROVINCE], DAY).withColumn("month", MONTH.label(F.col("date")))
-    long = unpivot_cases(wide.hint("rebalance", "month"), ["province_id", "date", "month"])
+    # The writer sorts a task's unpivoted rows by month, so each task gets a range of days of bounded size.
+    wide = materialize(period_totals(feed, [PROVINCE], DAY))
+    ranged = wide.repartitionByRange(tasks_for(wide, PACKED_ROWS_PER_TASK), "date", "province_id")
+    long = unpivot_cases(ranged.withColumn("month", MONTH.label(F.col("date"))), ["province_id", "date", "month"])
     table.replace_parts(long.select(*DAILY_PROVINCE.grain, "total", "month"), "month", months)

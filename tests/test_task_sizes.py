@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 from starmart.catalog import cross_check_sql
 from starmart.models import anomalies
 from starmart.operators import bloom, merge
-from starmart.plans import long_counts, repair
+from starmart.plans import incremental, long_counts, repair
 from starmart.runtime import materialize
-from tests.support import assert_matches_sql, data_files, frame, report, rows_of, settings, shuffles, write_data_folder
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    frame,
+    report,
+    rows_of,
+    settings,
+    shuffles,
+    update,
+    write_data_folder,
+)
 
 DISTRICTS, DAYS = 60, 30
 
@@ -86,3 +96,16 @@ def test_the_long_export_sorts_a_bounded_number_of_rows_in_each_task(spark, marc
     numbers = [pq.read_table(file)["row_no"].to_pylist() for file in files]
     assert max(map(len, numbers)) <= 9 * 150
     assert [number for of_file in numbers for number in of_file] == list(range(1, 9 * len(march) + 1))
+
+
+def test_a_large_month_is_stored_and_compared_in_tasks_of_bounded_size(spark, march, warehouse, monkeypatch):
+    monkeypatch.setattr(incremental, "PACKED_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 900)
+    feed = frame(spark, march).withColumn("kode_prov", F.col("kode_kab"))
+    incremental.store_daily_fact_by_month(feed, warehouse)
+    late = frame(spark, [update(1, "2025-01-20", "2024-03-01", 0, 0, suspect_diisolasi=50)], "feed_updates")
+    changed = incremental.refresh_touched_months(feed, late, warehouse)
+    assert max(shuffle.rows / shuffle.partitions for shuffle in shuffles(changed)) <= 900
+    assert rows_of(changed, "province_id", "case_id", "old_total", "new_total") == [(0, 7, 2, 50)]
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(warehouse.table(incremental.DAILY_BY_MONTH))]
+    assert sum(sizes) == 9 * len(march) and max(sizes) <= 9 * 150
