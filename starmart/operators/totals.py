@@ -16,8 +16,8 @@ from starmart.functions.dates import strict_date
 from starmart.functions.evaluation import computed_once
 from starmart.operators.keyed import hot_keys
 from starmart.operators.reshape import stack_rows
-from starmart.runtime import tasks_for
-from starmart.star import DAY, DISTRICT, Level, Period
+from starmart.runtime import ROWS_PER_TASK, tasks_for
+from starmart.star import DISTRICT, Level, Period
 
 
 def dated_rows(feed: DataFrame, levels: Sequence[Level] = (), date_column: str = "tanggal") -> DataFrame:
@@ -68,5 +68,5 @@ def day_values(
     feed: DataFrame, count: str = WATCHED_COUNT, levels: Sequence[Level] = (DISTRICT,), keep_negative: bool = False
 ) -> DataFrame:
     """One count's daily series as ``value``. Net corrections count as 0 unless ``keep_negative``."""
-    days = period_totals(feed, levels, DAY, [count]).withColumnRenamed(count, "value")
+    days = place_days(feed, levels, totals_of([count]), ROWS_PER_TASK).withColumnRenamed(count, "value")
     return days if keep_negative else days.withColumn("value", at_least_zero("value"))

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import cross_check_sql
-from starmart.models import anomalies
-from starmart.operators import bloom, merge
+from starmart.models import anomalies, growth
+from starmart.operators import bloom, merge, totals
 from starmart.plans import incremental, long_counts, repair
 from starmart.runtime import materialize
 from tests.support import (
@@ -109,3 +109,19 @@ def test_a_large_month_is_stored_and_compared_in_tasks_of_bounded_size(spark, ma
     assert rows_of(changed, "province_id", "case_id", "old_total", "new_total") == [(0, 7, 2, 50)]
     sizes = [pq.read_metadata(file).num_rows for file in data_files(warehouse.table(incremental.DAILY_BY_MONTH))]
     assert sum(sizes) == 9 * len(march) and max(sizes) <= 9 * 150
+
+
+def test_growth_is_fitted_after_one_shuffle_into_tasks_of_bounded_size(spark, march, monkeypatch):
+    monkeypatch.setattr(totals, "ROWS_PER_TASK", 100)
+    rates = growth.growth_rates(frame(spark, march))
+    (shuffle,) = shuffles(rates)
+    assert len(shuffle.columns) == 3 and shuffle.rows / shuffle.partitions <= 100
+    assert rows_of(rates, "district_id", "days") == [(code, DAYS) for code in range(DISTRICTS)]
+
+
+def test_a_hot_district_is_summed_before_its_days_are_gathered(spark, march, monkeypatch):
+    monkeypatch.setattr(totals, "ROWS_PER_TASK", 500)
+    days = totals.day_values(frame(spark, march + march[:1] * 3000))
+    assert sum(shuffle.rows for shuffle in shuffles(days)) < len(march) + 200
+    values = rows_of(days, "district_id", "date", "value")
+    assert len(values) == len(march) and values[0][2] == 2 * 3001
