@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -58,24 +57,23 @@ def keep_running(streams: Sequence[Stream], every: str) -> None:
 def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], deliveries: int = 3) -> None:
     """Feed a stored table to the streams that ``define`` builds on it, to backfill their tables.
 
-    Runs of rows are dealt into ``deliveries`` that land in an inbox one by one. The streams stop
-    after each and resume from their checkpoints, as they would under a periodic trigger.
+    Runs of rows are written as they come, a file each, so that no task has to hold or sort its rows. The files
+    are dealt into ``deliveries`` that land in an inbox one by one. The streams stop after each and resume from
+    their checkpoints, as they would under a periodic trigger.
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark))
     run_length = max(math.ceil(rows.count() / (deliveries * max(rows.rdd.getNumPartitions(), 1))), 1)
-    delivery = F.expr(f"pmod(monotonically_increasing_id() div {run_length}, {deliveries})")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / "waiting")
+    rows.write.option("maxRecordsPerFile", run_length).parquet(folder / "waiting")
 
     folder.make_folder("inbox")
     streams = define(read_inbox(spark, folder / "inbox", rows.schema))
-    waiting = [name for name in folder.names("waiting") if name.startswith("delivery=")]
-    for number, name in enumerate(waiting):
-        folder.move(f"waiting/{name}", f"inbox/{number}")
-        catch_up(streams)
-    if not waiting:
-        # A table without rows still makes one delivery, so that the streams create their tables.
-        rows.write.parquet(folder / "inbox/empty")
+    # A table without rows still makes one file and so one delivery, from which the streams create their tables.
+    waiting = [name for name in folder.names("waiting") if name.startswith("part-")]
+    for number in range(min(deliveries, len(waiting))):
+        folder.make_folder(f"inbox/{number}")
+        for name in waiting[number::deliveries]:
+            folder.move(f"waiting/{name}", f"inbox/{number}/{name}")
         catch_up(streams)
 
 

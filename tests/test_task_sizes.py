@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart.catalog import cross_check_sql
@@ -9,6 +10,7 @@ from starmart.models import anomalies, growth
 from starmart.operators import bloom, merge, totals
 from starmart.plans import incremental, long_counts, repair
 from starmart.runtime import materialize
+from starmart.streaming.runner import Stream, replay
 from tests.support import (
     assert_matches_sql,
     data_files,
@@ -125,3 +127,17 @@ def test_a_hot_district_is_summed_before_its_days_are_gathered(spark, march, mon
     assert sum(shuffle.rows for shuffle in shuffles(days)) < len(march) + 200
     values = rows_of(days, "district_id", "date", "value")
     assert len(values) == len(march) and values[0][2] == 2 * 3001
+
+
+@pytest.fixture
+def no_sorting_writer(monkeypatch):
+    """A writer that divides rows by a column first sorts all rows of its task."""
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("the writer would sort its rows"))
+
+
+@pytest.mark.parametrize(("count", "sizes"), [(600, [200, 200, 200]), (0, [0])])
+def test_a_replay_delivers_every_row_once_without_sorting(spark, tmp_path, no_sorting_writer, count, sizes):
+    batches, rows = [], spark.range(count, numPartitions=2)
+    replay(rows, lambda arriving: [Stream(arriving, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path))])
+    assert [len(batch) for batch in batches] == sizes
+    assert sorted(row for batch in batches for row in batch) == rows_of(rows)
