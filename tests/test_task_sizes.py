@@ -10,6 +10,7 @@ from starmart.models import anomalies, growth
 from starmart.operators import bloom, merge, totals
 from starmart.plans import incremental, long_counts, repair
 from starmart.runtime import materialize
+from starmart.streaming.queries import stream_sliding_week_totals
 from starmart.streaming.runner import Stream, replay
 from tests.support import (
     assert_matches_sql,
@@ -141,3 +142,9 @@ def test_a_replay_delivers_every_row_once_without_sorting(spark, tmp_path, no_so
     replay(rows, lambda arriving: [Stream(arriving, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path))])
     assert [len(batch) for batch in batches] == sizes
     assert sorted(row for batch in batches for row in batch) == rows_of(rows)
+
+
+def test_week_totals_are_backfilled_without_sorting_the_feed(spark, march, tmp_path, no_sorting_writer):
+    data_dir = write_data_folder(tmp_path, {"staged_counts": march})
+    weeks = stream_sliding_week_totals(spark, data_dir)
+    assert_matches_sql(weeks, cross_check_sql("stream_sliding_week_totals"), data_dir)
