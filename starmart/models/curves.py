@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.feed import WATCHED_COUNT
-from starmart.operators.totals import day_values, label_period
+from starmart.functions.counts import at_least_zero
+from starmart.operators.totals import label_period, period_totals
 from starmart.runtime import materialize
-from starmart.star import YEAR
+from starmart.star import DAY, DISTRICT, YEAR
 
 MONTHS = range(1, 13)
 
@@ -19,7 +20,10 @@ GOOD_ENOUGH = 0.25
 
 def yearly_profiles(feed: DataFrame, count: str = WATCHED_COUNT) -> DataFrame:
     """Twelve monthly means, scaled to add up to 1, per district and year that has them all and some cases."""
-    days = day_values(feed, count).select("district_id", "value", F.month("date").alias("month"), "date")
+    # k-means draws its seeds by row position, so the way these rows are partitioned decides the cluster numbers.
+    days = period_totals(feed, [DISTRICT], DAY, [count]).select(
+        "district_id", at_least_zero(count).alias("value"), F.month("date").alias("month"), "date"
+    )
     means = F.array(*[F.expr(f"avg(value) FILTER (WHERE month = {month})") for month in MONTHS])
     years = days.groupBy("district_id", YEAR.start(F.col("date")).alias("date")).agg(means.alias("means"))
     # A month without reports makes the sum null.
