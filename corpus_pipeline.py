@@ -15,34 +15,34 @@ from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.quality import drop_low_quality, fit_quality
 from starmart.llm.queries import sequence_layout
-from starmart.llm.tables import read_table
+from starmart.llm.tables import in_small_batches, read_table
 from starmart.llm.toxicity import drop_toxic, fit_toxicity
 from starmart.runtime import build_session, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the data folder's labelled documents, finds toxic."""
-    return drop_toxic(docs, fit_toxicity(*_labelled(spark, sf_dir)))
+    return drop_toxic(in_small_batches(docs), fit_toxicity(*_labelled(spark, sf_dir)))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is more likely junk than not, given its text and the other documents of its source and language."""
-    return drop_low_quality(docs, fit_quality(*_labelled(spark, sf_dir)), host="source", path="lang")
+    return drop_low_quality(in_small_batches(docs), fit_quality(*_labelled(spark, sf_dir)), host="source", path="lang")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that five-word shingles link at a similarity of 0.8 or more."""
-    return drop_near_duplicates(docs, percent=80, shingle_words=5)
+    return drop_near_duplicates(in_small_batches(docs), percent=80, shingle_words=5)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what holds ten consecutive words of a benchmark item, or the whole of a shorter item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into as few sequences as possible."""
-    return sequence_layout(docs)
+    return sequence_layout(in_small_batches(docs))
 
 
 STAGES = [

@@ -75,6 +75,15 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     return blocks(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they have freed, and Spark reuses a worker for later jobs, so their peaks add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_udf(compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = BLOCK_BYTES) -> Callable[..., Column]:
     """A column function that hands ``compute`` blocks of whole texts and takes one value per text."""
 

@@ -8,16 +8,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.text import blocks, bounds_of, cut_bytes, joined_bytes, owners, ranges, text_blocks
+from starmart.llm.text import blocks, bounds_of, cut_bytes, joined_bytes, owners, ranges, release_memory, text_blocks
 
 ID_TYPE = np.dtype("<u4")
 
-# The more text a block holds, the more of its words are repeats that need no tokenizing.
-_BLOCK_BYTES = 32 << 20
+# A task remembers words with their ids up to this size, so that repeats need no tokenizing, and then starts anew.
+_KNOWN_BYTES = 32 << 20
 
 # The tokenizer is fastest on strings of about this size.
 _CALL_BYTES = 1 << 10
@@ -43,13 +44,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = None
         for batch in batches:
             encoder = encoder or _Encoder(definition)
-            for block in text_blocks(batch["text"], _BLOCK_BYTES):
-                for rows, ids, bounds in encoder.encode(batch["text"][block]):
-                    ended = np.insert(ids, bounds[1:], end_id)
-                    yield _pieces(batch["doc_id"][block][rows], ended, np.diff(bounds) + 1, capacity)
+            for block in text_blocks(batch["text"]):
+                ids, bounds = encoder.encode(batch["text"][block])
+                yield _pieces(batch["doc_id"][block], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+                release_memory()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
@@ -67,7 +69,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 class _Encoder:
-    """Gives exactly a tokenizer's ids, but tokenizes each distinct word of a block only once where it can.
+    """Gives exactly a tokenizer's ids, but does not tokenize a word again that it still remembers.
 
     A plain byte-level tokenizer never merges across the space in front of a visible character, so a text
     may be cut there. Any other tokenizer is given whole texts.
@@ -83,20 +85,37 @@ class _Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Slices of ``texts``, each with the ids of its texts and their bounds."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` and their bounds."""
         data, bounds = joined_bytes(texts)
         cuts = self._cuts(np.frombuffer(data, np.uint8), bounds)
-        first_word = np.searchsorted(cuts, bounds)
         words = cut_bytes(data, cuts).dictionary_encode()
-        del data, cuts
-        ids, starts, counts = self._encode_words(words.dictionary)
-        for rows in text_blocks(texts):
-            firsts = first_word[rows.start : rows.stop + 1]
-            used = words.indices.to_numpy()[firsts[0] : firsts[-1]]
-            sizes = counts[used]
-            yield rows, ids[ranges(starts[used], sizes)], bounds_of(sizes)[firsts - firsts[0]]
+        used = self._remember(words.dictionary)[words.indices.to_numpy()]
+        sizes = self.counts[used]
+        return self.pool[ranges(self.starts[used], sizes)], bounds_of(sizes)[np.searchsorted(cuts, bounds)]
+
+    def _forget(self) -> None:
+        self.known, self.pool = pa.array([], pa.large_binary()), np.zeros(0, ID_TYPE)
+        self.starts = self.counts = np.zeros(0, np.uint32)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct ``words`` among the known ones. Those that are new are tokenized and added."""
+        if sum(part.nbytes for part in (self.known, self.pool, self.starts, self.counts)) > _KNOWN_BYTES:
+            self._forget()
+        # Looking up this way round builds the hash table of the shorter list.
+        found = pc.index_in(self.known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        pool, starts, counts = self._encode_words(new)
+        self.starts = np.append(self.starts, (starts + len(self.pool)).astype(np.uint32))
+        self.counts = np.append(self.counts, counts.astype(np.uint32))
+        self.pool = np.append(self.pool, pool)
+        self.known = pa.concat_arrays([self.known, new])
+        return places
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
