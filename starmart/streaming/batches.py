@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import interval
 from starmart.operators.keyed import latest_per_key
 from starmart.operators.reshape import stack_rows
+from starmart.runtime import ROWS_PER_TASK, tasks_for
 from starmart.sinks.tables import Table
 
 
@@ -91,6 +92,9 @@ class KeyedTable:
     def _current(self, among: Column | None = None) -> DataFrame:
         versions = stack_rows([self.table.read(), *([self.settled.read()] if self.settled.exists() else [])])
         wanted = versions if among is None else versions.where(among)
+        # A key has few versions, so a large table is dealt out before it is sorted, not sorted where it is scanned.
+        if (tasks := tasks_for(wanted, ROWS_PER_TASK)) > self.table.spark.sparkContext.defaultParallelism:
+            wanted = wanted.repartition(tasks, *self.key)
         return latest_per_key(wanted, self.key, ["_batch"]).where("NOT _deleted")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmart.runtime import scratch_folder
+from starmart.runtime import ROWS_PER_TASK, scratch_folder
 from starmart.sinks.folders import Folder
 
 
@@ -59,11 +59,11 @@ def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], del
 
     Runs of rows are written as they come, a file each, so that no task has to hold or sort its rows. The files
     are dealt into ``deliveries`` that land in an inbox one by one. The streams stop after each and resume from
-    their checkpoints, as they would under a periodic trigger.
+    their checkpoints, as they would under a periodic trigger. A large table gets more partitions of state.
     """
-    spark = rows.sparkSession
+    spark, count = rows.sparkSession, rows.count()
     folder = Folder(spark, scratch_folder(spark))
-    run_length = max(math.ceil(rows.count() / (deliveries * max(rows.rdd.getNumPartitions(), 1))), 1)
+    run_length = max(math.ceil(count / (deliveries * max(rows.rdd.getNumPartitions(), 1))), 1)
     rows.write.option("maxRecordsPerFile", run_length).parquet(folder / "waiting")
 
     folder.make_folder("inbox")
@@ -74,7 +74,27 @@ def replay(rows: DataFrame, define: Callable[[DataFrame], Sequence[Stream]], del
         folder.make_folder(f"inbox/{number}")
         for name in waiting[number::deliveries]:
             folder.move(f"waiting/{name}", f"inbox/{number}/{name}")
-        catch_up(streams)
+        with _state_partitions(spark, math.ceil(count / (deliveries * ROWS_PER_TASK))):
+            catch_up(streams)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, at_least: int) -> Iterator[None]:
+    """Give streams that first start in here enough partitions, since adaptive execution never resizes them."""
+    # An executor would otherwise keep the write buffers of all these stores, not just of its running tasks.
+    wanted = {"spark.sql.shuffle.partitions": str(at_least), "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+    too_few = int(spark.conf.get("spark.sql.shuffle.partitions")) < at_least
+    earlier = {name: spark.conf.get(name, None) for name in wanted if too_few}
+    try:
+        for name in earlier:
+            spark.conf.set(name, wanted[name])
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -10,6 +10,9 @@ from starmart.models import anomalies, growth
 from starmart.operators import bloom, merge, totals
 from starmart.plans import incremental, long_counts, repair
 from starmart.runtime import materialize
+from starmart.streaming import batches as stream_tables
+from starmart.streaming import queries as streams
+from starmart.streaming import runner
 from starmart.streaming.queries import stream_sliding_week_totals
 from starmart.streaming.runner import Stream, replay
 from tests.support import (
@@ -148,3 +151,24 @@ def test_week_totals_are_backfilled_without_sorting_the_feed(spark, march, tmp_p
     data_dir = write_data_folder(tmp_path, {"staged_counts": march})
     weeks = stream_sliding_week_totals(spark, data_dir)
     assert_matches_sql(weeks, cross_check_sql("stream_sliding_week_totals"), data_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_sliding_week_totals", "stream_dedupe_updates", "stream_feed_health"])
+def test_a_large_backfill_gets_more_state_partitions_and_the_same_rows(spark, march, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", len(march) // 9, raising=False)
+    updates = [update(number, "2024-04-02", row["tanggal"], row["kode_kab"], 1) for number, row in enumerate(march)]
+    data_dir = write_data_folder(tmp_path, {"staged_counts": march, "feed_updates": updates})
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.checkpoint.dir": str(tmp_path / "shared")}):
+        assert_matches_sql(getattr(streams, name)(spark, data_dir), cross_check_sql(name), data_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert {folder.name for folder in tmp_path.glob("shared/**/state/0/[0-9]*")} == {"0", "1", "2"}
+
+
+def test_the_latest_versions_of_a_large_table_are_chosen_in_tasks_of_bounded_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stream_tables, "ROWS_PER_TASK", 100, raising=False)
+    table = stream_tables.KeyedTable(warehouse.live("totals"), ["id"])
+    for batch_id, count in enumerate((2000, 1000)):
+        table.upsert(spark.range(count).withColumn("total", F.lit(batch_id)), batch_id)
+    (shuffle,) = shuffles(table.read())
+    assert shuffle.rows / shuffle.partitions <= 100
+    assert rows_of(table.read()) == [(number, int(number < 1000)) for number in range(2000)]
