@@ -156,12 +156,13 @@ def test_week_totals_are_backfilled_without_sorting_the_feed(spark, march, tmp_p
 @pytest.mark.parametrize("name", ["stream_sliding_week_totals", "stream_dedupe_updates", "stream_feed_health"])
 def test_a_large_backfill_gets_more_state_partitions_and_the_same_rows(spark, march, tmp_path, monkeypatch, name):
     monkeypatch.setattr(runner, "ROWS_PER_TASK", len(march) // 9, raising=False)
+    monkeypatch.setattr(streams.Warehouse, "scratch", lambda _: streams.Warehouse(spark, str(tmp_path / "warehouse")))
     updates = [update(number, "2024-04-02", row["tanggal"], row["kode_kab"], 1) for number, row in enumerate(march)]
     data_dir = write_data_folder(tmp_path, {"staged_counts": march, "feed_updates": updates})
-    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.checkpoint.dir": str(tmp_path / "shared")}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         assert_matches_sql(getattr(streams, name)(spark, data_dir), cross_check_sql(name), data_dir)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
-    assert {folder.name for folder in tmp_path.glob("shared/**/state/0/[0-9]*")} == {"0", "1", "2"}
+    assert {folder.name for folder in tmp_path.glob("warehouse/**/state/0/[0-9]*")} == {"0", "1", "2"}
 
 
 def test_the_latest_versions_of_a_large_table_are_chosen_in_tasks_of_bounded_size(spark, warehouse, monkeypatch):
